@@ -1,0 +1,225 @@
+"""Best matches among dense vectors, without comparing all pairs.
+
+Candidates are divided into blocks of bounded size. A query first searches its most promising block; the score it
+then has to beat rules out most other blocks by a bound, and it is sent only to those that remain. Nothing is
+broadcast that grows with the data, and a block that many queries visit is copied to many tasks.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodemill.functions.vectors import divided, norm
+from lodemill.operators.batches import to_lists, to_matrix
+from lodemill.plans.local import local_frame
+from lodemill.plans.lookup import Lookup
+from lodemill.plans.numbering import number_rows, top_per_group
+from lodemill.plans.storage import materialize
+
+BLOCK_SIZE = 2048
+
+_MATCH_SCHEMA = "query bigint, candidate bigint, score double"
+_QUERIES_PER_TASK = 4096
+_SCORES_PER_STEP = 1 << 18
+_WAVE_GROWTH = 16
+_SMALLEST_IDS_FIRST = 64
+_MAX_CELLS = 16_384
+# Scores are rounded to single precision, like the factors, so a bound must allow for that much.
+_ROUNDING = 1e-6
+
+
+def best_by_dot_product(
+    queries: DataFrame, candidates: DataFrame, count: int, excluded: DataFrame | None = None, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Exactly the ``count`` candidates with the largest dot product for every query, ties to the smaller id.
+
+    Both inputs are ``(id, vector)``, and ``excluded`` lists ``(query, candidate)`` pairs to pass over. Returns
+    ``(query, candidate, score, place)``.
+
+    No score exceeds the product of the two lengths. So candidates are searched longest first, in waves of growing
+    size, and a query leaves as soon as no remaining candidate is long enough to enter its list.
+    """
+    members = _blocks_by_length(candidates.toDF("candidate", "vector"), block_size)
+    waves = sorted(members.groupBy("wave").agg(F.max("block"), F.max("length"), F.min("candidate")).collect())
+    waiting = queries.toDF("query", "vector")
+    found = local_frame(queries.sparkSession, [], _MATCH_SCHEMA)
+    first_block = 0
+    for done, (wave, last_block, _, _) in enumerate(waves, 1):
+        wave_members = members.where(F.col("wave") == wave)
+        requests = waiting.withColumn("block", F.explode(F.expr(f"sequence({first_block}L, {last_block}L)")))
+        if excluded is not None:
+            requests = _with_exclusions(requests, wave_members, excluded.toDF("query", "candidate"))
+        copies = F.lit(max(math.ceil(waiting.count() / _QUERIES_PER_TASK), 1))
+        searched = _search_blocks(requests.withColumn("copies", copies), wave_members.withColumn("copies", copies), count)
+        found = found.unionByName(materialize(searched))
+        if done == len(waves):
+            break
+        _, _, lengths, ids = zip(*waves[done:], strict=True)
+        waiting = materialize(_still_open(waiting, found, count, max(lengths), min(ids)))
+        open_queries = waiting.count()
+        if not open_queries:
+            break
+        if excluded is not None:
+            still_open = Lookup.bounded(waiting.select("query"), "query", max_rows=open_queries)
+            excluded = still_open.join(excluded.toDF("query", "candidate"), "left_semi")
+        first_block = last_block + 1
+    return _best(found, count)
+
+
+def best_by_cosine(vectors: DataFrame, count: int, tolerance: float = 0.005, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """For every ``(id, vector)``, the ``count`` others with the largest cosine, as ``(query, candidate, score, place)``.
+
+    No vector left out of a list beats its last entry by more than ``tolerance``; 0 makes the search exact. An
+    all-zero vector has cosine 0 with everything.
+
+    The sphere is divided into cells around sampled vectors. A query searches one block of its own cell, then all
+    other blocks of every cell whose border is near enough to hide a better match. The denser the data, the more
+    queries end after the first step.
+    """
+    vectors = vectors.toDF("candidate", "vector").withColumn("length", norm("vector"))
+    units = vectors.select("candidate", divided("vector", F.col("length")).alias("vector"))
+    cells = _Cells.sample(units, block_size // 2)
+    if cells is None:
+        return _best(local_frame(vectors.sparkSession, [], _MATCH_SCHEMA), count)
+    located = materialize(units.withColumn("cell", F.arrow_udf(cells.nearest, "bigint")("vector")))
+    blocks_per_cell = Lookup.bounded(
+        materialize(located.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))), "cell", max_rows=_MAX_CELLS
+    )
+    home = F.pmod(F.xxhash64("candidate"), F.col("blocks")) * _MAX_CELLS + F.col("cell")
+    members = blocks_per_cell.join(located).select("candidate", "vector", home.alias("block"))
+    queries = members.withColumnRenamed("candidate", "query")
+    once = F.lit(1)
+    at_home = materialize(_search_blocks(queries.withColumn("copies", once), members.withColumn("copies", once), count, True))
+
+    to_beat = F.coalesce(F.col("score") + tolerance - _ROUNDING, F.lit(-1.0))
+    could_improve = (to_beat < norm("vector")) | F.col("score").isNull()
+    visits = (
+        _with_last_match(queries, at_home, count)
+        .where(could_improve)
+        .select("query", "vector", F.col("block").alias("home"), F.arrow_udf(cells.within_reach, "array<bigint>")("vector", to_beat).alias("cells"))
+        .withColumn("cell", F.explode("cells"))
+    )
+    blocks = F.sequence("cell", (F.col("blocks") - 1) * _MAX_CELLS + F.col("cell"), F.lit(_MAX_CELLS))
+    requests = blocks_per_cell.join(visits).withColumn("block", F.explode(blocks)).where("block != home")
+    requests = materialize(requests.select("query", "vector", "block"))
+    copies = Lookup.build(requests.groupBy("block").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("copies")), "block")
+    return _best(at_home.unionByName(_search_blocks(copies.join(requests), copies.join(members), count)), count)
+
+
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    return top_per_group(matches, ["query"], [F.desc("score"), "candidate"], count)
+
+
+def _with_last_match(queries: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """Add the ``candidate`` and ``score`` at the end of each query's list, null while the list is not full."""
+    return queries.join(_best(found, count).where(F.col("place") == count), "query", "left")
+
+
+def _blocks_by_length(candidates: DataFrame, block_size: int) -> DataFrame:
+    """Add ``length``, ``block`` and ``wave``.
+
+    The few smallest ids go first whatever their length. They win all ties, which lets all-zero queries leave too.
+    """
+    cutoff = candidates.orderBy("candidate").limit(min(_SMALLEST_IDS_FIRST, block_size // 2)).agg(F.max("candidate")).first()[0]
+    order = [F.col("candidate") > F.lit(cutoff), F.desc("length"), "candidate"]
+    return (
+        number_rows(candidates.withColumn("length", norm("vector")), order, "rank")
+        .withColumn("block", F.expr(f"(rank - 1) div {block_size}"))
+        .withColumn("wave", F.ceil(F.log(float(_WAVE_GROWTH), F.col("block") + 1)))
+    )
+
+
+def _with_exclusions(requests: DataFrame, members: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Add the candidates to pass over. They are listed per block, so no list is longer than a block."""
+    located = Lookup.measure(members.select("candidate", "block"), "candidate").join(excluded)
+    lists = located.groupBy("query", "block").agg(F.collect_set("candidate").alias("excluded"))
+    return requests.join(lists, ["query", "block"], "left")
+
+
+def _still_open(queries: DataFrame, found: DataFrame, count: int, longest: float, smallest_id: int) -> DataFrame:
+    """The queries whose list a candidate with at most this length and at least this id could still enter."""
+    bound, score = norm("vector") * longest * (1 + _ROUNDING), F.col("score")
+    could_enter = score.isNull() | (bound > score) | ((bound == score) & (F.col("candidate") > smallest_id))
+    return _with_last_match(queries, found, count).where(could_enter).select("query", "vector")
+
+
+def _search_blocks(requests: DataFrame, members: DataFrame, count: int, exclude_self: bool = False) -> DataFrame:
+    """The best ``count`` members of each requested block. Both sides carry the block's number of ``copies``."""
+    if "excluded" not in requests.columns:
+        requests = requests.withColumn("excluded", (F.array("query") if exclude_self else F.array()).cast("array<bigint>"))
+    copies = F.col("copies").cast("bigint")
+    requests = requests.select("block", F.pmod(F.xxhash64("query"), copies).alias("copy"), "query", "vector", "excluded")
+    members = members.select("block", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"), "candidate", "vector")
+    members = members.toDF("member_block", "member_copy", "candidate", "member_vector")
+
+    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+        return _block_matches(asked, block.sort_by("candidate"), count)
+
+    return requests.groupBy("block", "copy").cogroup(members.groupBy("member_block", "member_copy")).applyInArrow(search, _MATCH_SCHEMA)
+
+
+def _block_matches(asked: pa.Table, block: pa.Table, count: int) -> pa.Table:
+    """Score one task's queries against one block, which is sorted by id so that the first maximum wins ties."""
+    places = np.zeros((len(asked), count), np.int64)
+    scores = np.full((len(asked), count), -np.inf)
+    if len(asked) and len(block):
+        ids, members = block["candidate"].to_numpy(), to_matrix(block["member_vector"])
+        step = max(_SCORES_PER_STEP // len(block), 1)
+        for start in range(0, len(asked), step):
+            part = asked.slice(start, step)
+            grid = (to_matrix(part["vector"]) @ members.T).astype(np.float32)
+            excluded = part["excluded"].combine_chunks()
+            grid[excluded.value_parent_indices().to_numpy(), np.searchsorted(ids, excluded.flatten().to_numpy())] = -np.inf
+            rows = np.arange(len(part))
+            for place in range(count):
+                best = grid.argmax(axis=1)
+                places[start + rows, place], scores[start + rows, place] = ids[best], grid[rows, best]
+                grid[rows, best] = -np.inf
+    real = scores > -np.inf
+    queries = np.repeat(asked["query"].to_numpy(), real.sum(axis=1))
+    return pa.table({"query": pa.array(queries, pa.int64()), "candidate": places[real], "score": scores[real]})
+
+
+class _Cells:
+    """A division of the unit sphere among at most ``_MAX_CELLS`` centres, each owning the points nearest to it."""
+
+    def __init__(self, centres: np.ndarray):
+        self.centres = centres
+
+    @classmethod
+    def sample(cls, units: DataFrame, cell_size: int) -> _Cells | None:
+        """Centres drawn from the data give dense regions small cells. None if there is no data."""
+        wanted = min(math.ceil(units.count() / cell_size), _MAX_CELLS)
+        if not wanted:
+            return None
+        drawn = units.orderBy(norm("vector") == 0, F.xxhash64("candidate")).limit(wanted).select("vector").toArrow()
+        centres = np.unique(to_matrix(drawn["vector"]), axis=0)
+        return cls(centres[centres.any(axis=1)] if centres.any() else centres)
+
+    def nearest(self, vectors: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([cosines.argmax(axis=1) for _, cosines in self._cosines(vectors)]))
+
+    def within_reach(self, vectors: pa.Array, to_beat: pa.Array) -> pa.Array:
+        """For each vector, the cells that may hold a point whose cosine with it is above ``to_beat``.
+
+        Another cell lies beyond the plane halfway between its centre and the vector's own. From a distance ``d``
+        to that plane, no cosine beyond it exceeds ``sqrt(1 - d²)``.
+        """
+        reach = np.sqrt(1 - np.clip(to_beat.to_numpy(), 0, 1) ** 2)
+        cells, lengths = [], []
+        for rows, cosines in self._cosines(vectors):
+            centre_gaps = np.sqrt(np.maximum(2 - 2 * self.centres[cosines.argmax(axis=1)] @ self.centres.T, 0))
+            near = cosines.max(axis=1, keepdims=True) - cosines <= reach[rows, None] * centre_gaps + _ROUNDING
+            cells.append(np.nonzero(near)[1])
+            lengths.append(near.sum(axis=1))
+        return to_lists(np.concatenate(cells), np.concatenate(lengths))
+
+    def _cosines(self, vectors: pa.Array):
+        matrix, step = to_matrix(vectors), max(_SCORES_PER_STEP // len(self.centres), 1)
+        for start in range(0, len(matrix), step):
+            yield slice(start, start + step), matrix[start : start + step] @ self.centres.T
