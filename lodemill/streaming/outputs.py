@@ -1,0 +1,94 @@
+"""Running streams into results exactly once."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from lodemill.plans.local import local_frame
+from lodemill.sources.versions import Versions
+
+SNAPSHOT_EVERY = 32
+
+Tables = dict[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A job's ``output`` folder and pace. Without an ``interval`` such as ``'1 minute'``, it catches up and stops."""
+
+    spark: SparkSession
+    output: str
+    interval: str | None = None
+
+    @property
+    def batches(self) -> Versions:
+        """What each batch has committed, numbered by batch."""
+        return Versions(self.spark, f"{self.output}/batches")
+
+    def _commit_each_batch(self, stream: DataFrame, tables_of: Callable[[DataFrame, int], Tables], mode: str = "append") -> StreamingQuery:
+        """Commit ``tables_of(batch, batch_id)`` for every batch, unless the batch is a replay of a committed one."""
+
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            if batch_id in self.batches.numbers():
+                # A stateful stream saves its state only as the batch is read.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.batches.commit(batch_id, tables_of(batch, batch_id))
+
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(commit), "batches")
+
+    def _append(self, stream: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
+        """Append the stream to the table ``name``. Spark's file sink keeps its own log of committed files."""
+        writer = stream.writeStream.format("parquet").option("path", f"{self.output}/{name}")
+        return self._start(writer.partitionBy(*partition_by), name)
+
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        paced = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        return paced.option("checkpointLocation", f"{self.output}/progress/{name}").start()
+
+
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Block until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
+@dataclass(frozen=True)
+class ChangingTable:
+    """A result of which each batch writes only the rows it changes; ``combine`` merges all rows of a key.
+
+    Now and then a batch also writes a snapshot of the table as it found it, so reading never goes far back.
+    """
+
+    batches: Versions
+    schema: str
+    combine: Callable[[DataFrame], DataFrame]
+    snapshot_every: int = SNAPSHOT_EVERY
+
+    def tables_for(self, batch_id: int, changes: DataFrame) -> Tables:
+        """What the batch must commit to apply its ``changes``."""
+        return {"changes": changes, "snapshot": self.read()} if self._has_snapshot(batch_id) else {"changes": changes}
+
+    def read(self) -> DataFrame:
+        """The table as of the last committed batch."""
+        numbers = self.batches.numbers()
+        if not numbers:
+            return local_frame(self.batches.spark, [], self.schema)
+        since = max(filter(self._has_snapshot, numbers), default=0)
+        rows = self.batches.read("changes", [number for number in numbers if number >= since])
+        return self.combine(rows.unionByName(self.batches.read("snapshot", [since])) if since else rows)
+
+    def _has_snapshot(self, batch_id: int) -> bool:
+        return batch_id > 0 and batch_id % self.snapshot_every == 0
+
+
+def merged_by(keys: Sequence[str], merge: Callable = F.sum) -> Callable[[DataFrame], DataFrame]:
+    """A ``combine`` that applies the aggregate ``merge`` to every column other than ``keys``."""
+    return lambda rows: rows.groupBy(*keys).agg(*[merge(name).alias(name) for name in rows.columns if name not in keys])
