@@ -61,20 +61,20 @@ def train_and_test(plots: DataFrame) -> tuple[DataFrame, DataFrame]:
 def violations(plots: DataFrame) -> DataFrame:
     """One row for every ``plot_id`` and ``rule`` that it breaks."""
 
-    def not_exactly_one(family: str) -> Column:
-        return F.size(F.filter(family, lambda indicator: indicator == 1)) != 1
+    def not_exactly_one(family: tuple[str, ...]) -> Column:
+        return F.expr(" + ".join(f"int({name} <=> 1)" for name in family)) != 1
 
-    broken = {
+    indicators = (*WILDERNESS_AREAS, *SOIL_TYPES)
+    rules = {
         "missing_feature": ~all_present(FEATURES),
         "missing_class": F.col(LABEL).isNull(),
         "bad_class": ~has_valid_class(),
-        "bad_indicator": F.exists(F.concat("areas", "soils"), lambda indicator: ~indicator.isin(0, 1)),
-        "wilderness_not_one": not_exactly_one("areas"),
-        "soil_not_one": not_exactly_one("soils"),
+        "bad_indicator": (F.least(*indicators) < 0) | (F.greatest(*indicators) > 1),
+        "wilderness_not_one": not_exactly_one(WILDERNESS_AREAS),
+        "soil_not_one": not_exactly_one(SOIL_TYPES),
     }
-    rules = F.array_compact(F.array(*[F.when(condition, rule) for rule, condition in broken.items()]))
-    families = plots.withColumns({"areas": F.array(*WILDERNESS_AREAS), "soils": F.array(*SOIL_TYPES)})
-    return families.select("plot_id", F.explode(rules).alias("rule"))
+    checked = plots.select("plot_id", *[is_broken.alias(rule) for rule, is_broken in rules.items()])
+    return checked.unpivot("plot_id", list(rules), "rule", "broken").where("broken").drop("broken")
 
 
 def feature_vectors(plots: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,13 +5,14 @@ literally and resolves nesting of any depth. Marks without a partner are dropped
 Templates are removed, not expanded.
 """
 
+import re
 from collections.abc import Callable
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lodemill.functions.wikitext import INNERMOST_LINK, TAG, replace_spans
+from lodemill.functions.wikitext import INNERMOST_LINK, TAG, if_present, replace_spans
 
 # Unicode sets the code points from U+FDD0 aside for a program's internal use. While the marks around them are
 # rewritten, they stand in for layout and for characters that must not be read as markup.
@@ -33,7 +34,7 @@ def rendered_text(markup: Column) -> Column:
     text = F.regexp_replace(markup, f"[{_RESERVED}\r]", "")
     for step in (_escape_blocks, _drop_hidden_parts, _render_links, _render_tables, _render_lines, _drop_marks, _lay_out):
         text = step(text)
-    return _rewrite_matches(text, r"&(?:#[0-9]{1,7}|#[xX]\p{XDigit}{1,6}|\p{Alnum}{2,8});", _entity_character)
+    return _rewrite_matches(text, "&", r"&(?:#[0-9]{1,7}|#[xX]\p{XDigit}{1,6}|\p{Alnum}{2,8});", _entity_character)
 
 
 def _replace_all(text: Column, *rules: tuple[str, str]) -> Column:
@@ -42,10 +43,15 @@ def _replace_all(text: Column, *rules: tuple[str, str]) -> Column:
     return text
 
 
-def _rewrite_matches(text: Column, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
-    """Replace every match by an expression of it. Cutting around the matches puts them at the odd positions."""
-    pieces = F.split(F.regexp_replace(text, pattern, f"{_CUT}$0{_CUT}"), _CUT)
-    return F.array_join(F.transform(pieces, lambda piece, at: F.when(at % 2 == 1, rewrite(piece)).otherwise(piece)), "")
+def _rewrite_matches(text: Column, mark: str, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
+    """Replace every match, which holds ``mark``, by an expression of it."""
+
+    def rewritten(whole: Column) -> Column:
+        # Cutting around the matches puts them at the odd positions.
+        pieces = F.split(F.regexp_replace(whole, pattern, f"{_CUT}$0{_CUT}"), _CUT)
+        return F.array_join(F.transform(pieces, lambda piece, at: F.when(at % 2 == 1, rewrite(piece)).otherwise(piece)), "")
+
+    return if_present(text, mark, rewritten)
 
 
 def _inside_out(text: Column, opening: str, shorten: Callable[[Column], Column]) -> Column:
@@ -57,11 +63,10 @@ def _inside_out(text: Column, opening: str, shorten: Callable[[Column], Column])
         return F.when(length == state["before"], state).otherwise(shortened)
 
     def settle(whole: Column) -> Column:
-        passes = F.array_repeat(F.lit(0), F.regexp_count(whole, F.lit(opening)))
+        passes = F.array_repeat(F.lit(0), F.regexp_count(whole, F.lit(re.escape(opening))))
         return F.aggregate(passes, F.struct(whole.alias("text"), F.lit(-1).alias("before")), one_pass)["text"]
 
-    # Passing the text through a lambda evaluates it once, however often the body names it.
-    return F.transform(F.array(text), settle)[0]
+    return if_present(text, opening, settle)
 
 
 def _escape_blocks(text: Column) -> Column:
@@ -71,12 +76,12 @@ def _escape_blocks(text: Column) -> Column:
         inside = F.regexp_replace(block, rf"(?is)\A<!--.*|\A<[^>]*>|</(?:{_ESCAPING_TAGS})\s*>\z", "")
         return F.translate(inside, _MARKUP_CHARACTERS, _STAND_INS)
 
-    return _rewrite_matches(text, rf"(?is)<!--.*?(?:-->|\z)|<({_ESCAPING_TAGS})\b[^<>]*+(?<!/)>.*?(?:</\1\s*>|\z)", content)
+    return _rewrite_matches(text, "<", rf"(?is)<!--.*?(?:-->|\z)|<({_ESCAPING_TAGS})\b[^<>]*+(?<!/)>.*?(?:</\1\s*>|\z)", content)
 
 
 def _drop_hidden_parts(text: Column) -> Column:
     innermost = r"\{\{\{[^{}]*+\}\}\}|\{\{(?:[^{}]++|\{(?!\{)|\}(?!\}))*+\}\}"
-    text = _inside_out(text, r"\{\{", lambda nested: F.regexp_replace(nested, innermost, ""))
+    text = _inside_out(text, "{{", lambda nested: F.regexp_replace(nested, innermost, ""))
     footnote = r"(?i)<ref\b[^<>]*+(?<!/)>(?:[^<]++|<(?!/?ref\b))*+</ref\s*>"
     return _replace_all(replace_spans(text, "<includeonly>", "</includeonly>", ""), (footnote, ""), ("__[A-Z]++__", ""))
 
@@ -85,7 +90,7 @@ def _render_links(text: Column) -> Column:
     """Links show their label and images their caption. Categories show nothing."""
     hidden = rf"(?i:\[\[(?:Category:[^\[\]]*+|(?:File|Image):[^\[\]|]*+(?:\|(?:{_IMAGE_OPTIONS})(?=[|\]]))*+)\]\])"
     text = F.regexp_replace(text, r"(?i)\A\s*+#REDIRECT[\s:]*+(?=\[\[)", "Redirect to: ")
-    text = _inside_out(text, r"\[\[", lambda nested: F.regexp_replace(nested, f"{hidden}|{INNERMOST_LINK}", "$1"))
+    text = _inside_out(text, "[[", lambda nested: F.regexp_replace(nested, f"{hidden}|{INNERMOST_LINK}", "$1"))
     return F.regexp_replace(text, r"\[(?:https?:|ftp:|mailto:|//)[^\[\] ]*+ ?([^\[\]]*+)\]", "$1")
 
 
@@ -101,7 +106,7 @@ def _render_tables(text: Column) -> Column:
 
     closed = r"(?:\n(?! *+(?:\|\}|\{\|)).*+)*+\n *+\|\}"
     table = rf"(?m)^ *+\{{\|.*+(?:{closed})?(?:\n *+(?:[|!]|\{{\|).*+)*+"
-    return _rewrite_matches(text, table, rows)
+    return _rewrite_matches(text, "{|", table, rows)
 
 
 def _render_lines(text: Column) -> Column:
@@ -125,7 +130,7 @@ def _number_items(text: Column, level: int) -> Column:
         pieces = F.split(items, rf"(?m)(?<=^{_LIST_MARK}{{{level}}})(?!{_LIST_MARK})")
         return F.array_join(F.transform(pieces, lambda piece, at: F.concat_ws(". ", F.when(at > 0, at.cast("string")), piece)), "")
 
-    return _rewrite_matches(text, rf"(?m)^({_LIST_MARK}{{{level - 1}}}#).*+(?:\n\1.*+)*+", numbered)
+    return _rewrite_matches(text, "#", rf"(?m)^({_LIST_MARK}{{{level - 1}}}#).*+(?:\n\1.*+)*+", numbered)
 
 
 def _drop_marks(text: Column) -> Column:

@@ -1,5 +1,8 @@
 """Wiki markup reduced to the words of a page."""
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,13 +15,20 @@ EXTERNAL_LINK = r"\[http[^\[\] ]*+(?: ([^\[\]]*+))?\]"
 TAG = r"</?[A-Za-z][^<>]*+>"
 
 
+def if_present(text: Column, mark: str, rewrite: Callable[[Column], Column]) -> Column:
+    """``rewrite(text)`` where the text holds ``mark``. Looking for a mark is far cheaper than a fruitless pass."""
+    # Passing the text through a lambda evaluates it once, however often the body names it.
+    return F.transform(F.array(text), lambda value: F.when(value.contains(mark), rewrite(value)).otherwise(value))[0]
+
+
 def replace_spans(text: Column, opening: str, closing: str, replacement: str) -> Column:
-    """Replace everything from the pattern ``opening`` to the next ``closing``. An unclosed opening stays.
+    """Replace everything from the pattern ``opening`` to the next ``closing`` text. An unclosed opening stays.
 
     Each match is anchored to the previous one, so the search ends at the first unclosed opening. Unanchored, it
     would read to the end of the page again for every later one.
     """
-    return F.regexp_replace(text, rf"(?s)\G(?>(.*?){opening}).*?{closing}", f"$1{replacement}")
+    span = rf"(?s)\G(?>(.*?){opening}).*?{re.escape(closing)}"
+    return if_present(text, closing, lambda value: F.regexp_replace(value, span, f"$1{replacement}"))
 
 
 def plain_text(markup: Column) -> Column:
@@ -27,14 +37,19 @@ def plain_text(markup: Column) -> Column:
     Templates and links are resolved from the inside out, up to :data:`NESTING_PASSES` levels. Unmatched marks stay.
     """
     text = replace_spans(markup, "<!--", "-->", " ")
-    text = F.regexp_replace(text, SELF_CLOSED_REFERENCE, " ")
+    text = _replace(text, "<ref", SELF_CLOSED_REFERENCE, " ")
     text = replace_spans(text, "<ref[^>]*+>", "</ref>", " ")
-    for _ in range(NESTING_PASSES):
-        text = F.regexp_replace(text, INNERMOST_TEMPLATE, " ")
-    text = replace_spans(text, r"\{\|", r"\|\}", " ")
-    for _ in range(NESTING_PASSES):
-        text = F.regexp_replace(text, INNERMOST_LINK, "$1")
-    text = F.regexp_replace(text, EXTERNAL_LINK, "$1")
-    text = F.regexp_replace(text, TAG, " ")
-    text = F.regexp_replace(text, "'{2,}|={2,}", "")
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    text = _replace(text, "}}", INNERMOST_TEMPLATE, " ", NESTING_PASSES)
+    text = replace_spans(text, r"\{\|", "|}", " ")
+    text = _replace(text, "]]", INNERMOST_LINK, "$1", NESTING_PASSES)
+    text = _replace(text, "[http", EXTERNAL_LINK, "$1")
+    text = _replace(text, "<", TAG, " ")
+    text = F.regexp_replace(text, "''+|==+", "")
+    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
+
+
+def _replace(text: Column, mark: str, pattern: str, replacement: str, passes: int = 1) -> Column:
+    """Up to ``passes`` passes of a pattern that cannot match without ``mark``."""
+    if not passes:
+        return text
+    return if_present(text, mark, lambda value: _replace(F.regexp_replace(value, pattern, replacement), mark, pattern, replacement, passes - 1))

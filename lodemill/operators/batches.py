@@ -13,6 +13,7 @@ import pyarrow as pa
 
 # Expanding |x - c|² into products loses about this much, relative to |x|² + |c|².
 _EXPANSION_ERROR = 1e-13
+_CELLS_PER_STEP = 1 << 17
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -26,6 +27,12 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def steps(rows: int, columns: int) -> list[slice]:
+    """Slices of ``rows`` such that a matrix of one slice by ``columns`` fits in the processor's cache."""
+    step = max(_CELLS_PER_STEP // columns, 16)
+    return [slice(start, min(start + step, rows)) for start in range(0, rows, step)]
+
+
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
@@ -48,6 +55,9 @@ class DensePoints:
 
     def nearest(self, centres: np.ndarray) -> np.ndarray:
         """Each point's nearest centre, the first on a tie. Close calls are settled by plain differences."""
+        return np.concatenate([DensePoints(self.matrix[rows])._nearest(centres) for rows in steps(len(self.matrix), len(centres))])
+
+    def _nearest(self, centres: np.ndarray) -> np.ndarray:
         ranking, everyone = self.distance_ranking(centres), np.arange(len(self.matrix))
         chosen = ranking.argmin(axis=1)
         slack = _EXPANSION_ERROR * (squared_lengths(self.matrix) + squared_lengths(centres)[chosen])
@@ -89,7 +99,10 @@ class SparsePoints:
         return np.bincount(self.owners, terms, self.count)
 
 
-def to_points(vectors: pa.Array) -> DensePoints | SparsePoints:
+Points = DensePoints | SparsePoints
+
+
+def to_points(vectors: pa.Array) -> Points:
     """A non-empty column of dense or sparse vectors."""
     if not pa.types.is_struct(vectors.type):
         return DensePoints(to_matrix(vectors))

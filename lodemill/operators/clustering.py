@@ -1,4 +1,4 @@
-"""Euclidean k-means, nearest centres and silhouettes over a ``features`` column.
+"""Euclidean k-means and nearest centres over a ``features`` column of dense or sparse points.
 
 Centres are a NumPy matrix with a row per cluster. They are the only thing broadcast or collected; points stay
 where they are and send partial sums, so a cluster of any size costs no task more than its own partition.
@@ -6,82 +6,116 @@ where they are and send partial sums, so a cluster of any size costs no task mor
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill import DEFAULT_SEED
-from lodemill.errors import NoTrainingRows
-from lodemill.operators.batches import DensePoints, squared_lengths, to_matrix, to_points
-from lodemill.plans.local import collect_bounded, local_frame
+from lodemill.operators.batches import Points, squared_lengths, to_points
+from lodemill.plans.local import local_frame
 
 MAX_ITERATIONS = 40
 TOLERANCE = 1e-5
-MAX_GROUPS = 10_000
 
-# A squared distance this small, relative to the point's squared length, is the rounding error of a mean.
-_ZERO_DISTANCE = 1e-24
+# Partial sums of at most this many numbers in all are added up where they are needed; more are merged by a shuffle.
+_MAX_COLLECTED_NUMBERS = 2_000_000
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int = DEFAULT_SEED, max_iterations: int = MAX_ITERATIONS) -> np.ndarray:
-    """At most ``k`` centres for dense points, from a k-means|| start."""
-    if points.isEmpty():
-        raise NoTrainingRows("no points to cluster")
+    """At most ``k`` centres for dense points, of which there must be some, by MLlib from a k-means|| start."""
     estimator = KMeans(k=k, maxIter=max_iterations, tol=TOLERANCE, seed=seed, solver="block")
     return np.array(estimator.fit(points.select(array_to_vector("features").alias("features"))).clusterCenters())
 
 
+def fit_many(points: DataFrame, cluster_counts: Sequence[int], seed: int = DEFAULT_SEED) -> list[np.ndarray]:
+    """One k-means fit for each of ``cluster_counts``, all in as many passes over the points as a single fit takes.
+
+    One k-means|| start is drawn for the largest k. Its centres are ordered so that each is the one that the
+    earlier ones serve worst, and every k starts from the first k of them.
+    """
+    candidates = fit_kmeans(points, max(cluster_counts), seed, max_iterations=0)
+    [totals] = cluster_totals(points, [candidates])
+    order, gaps = [totals.sizes.argmax()], np.inf
+    while len(order) < np.count_nonzero(totals.sizes):
+        gaps = np.minimum(gaps, squared_lengths(candidates - candidates[order[-1]]))
+        order.append((totals.sizes * gaps).argmax())
+    return refine_centres(points, [candidates[order[:k]] for k in cluster_counts])
+
+
 def refine_centres(
     points: DataFrame, starts: Sequence[np.ndarray], max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
 ) -> list[np.ndarray]:
     """Run k-means from given centres, which MLlib's estimator does not accept. ``points`` should be cached.
 
     All starts advance in the same passes over the points. Each stops after the first iteration in which none of
-    its centres moves more than ``tolerance``. A centre without points stays where it is.
+    its centres moves more than ``tolerance``.
     """
     centre_sets, moving = list(starts), list(range(len(starts)))
     for _ in range(max_iterations):
-        totals = cluster_totals(points, [centre_sets[which] for which in moving])
-        for which, (sizes, sums) in zip(list(moving), totals, strict=True):
-            before = centre_sets[which]
-            centre_sets[which] = np.divide(sums, sizes[:, None], out=before.copy(), where=sizes[:, None] > 0)
-            if squared_lengths(centre_sets[which] - before).max() <= tolerance**2:
+        all_totals = cluster_totals(points, [centre_sets[which] for which in moving])
+        for which, totals in zip(list(moving), all_totals, strict=True):
+            centre_sets[which] = totals.means()
+            if squared_lengths(centre_sets[which] - totals.centres).max() <= tolerance**2:
                 moving.remove(which)
         if not moving:
             break
     return centre_sets
 
 
-def cluster_totals(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each set of centres, the number and the sum of the points nearest to each centre, from one pass."""
-    shared = points.sparkSession.sparkContext.broadcast(list(centre_sets))
+@dataclass(frozen=True)
+class ClusterTotals:
+    """The number and the sum of the points that are nearest to each centre."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    sums: np.ndarray
+
+    def means(self) -> np.ndarray:
+        """The mean of each centre's points. A centre without any stays where it is."""
+        return np.divide(self.sums, self.sizes[:, None], out=self.centres.copy(), where=self.sizes[:, None] > 0)
+
+
+def cluster_totals(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[ClusterTotals]:
+    """The totals for several sets of centres, from one pass."""
+
+    def batch_totals(batch: Points, sets: Sequence[np.ndarray]) -> np.ndarray:
+        parts = []
+        for centres in sets:
+            chosen = batch.nearest(centres)
+            parts.append(np.column_stack([np.bincount(chosen, minlength=len(centres)), batch.sums(chosen, centres.shape)]))
+        return np.concatenate(parts)
+
     ends = np.cumsum([len(centres) for centres in centre_sets])
-    shape = (ends[-1], 1 + centre_sets[0].shape[1])
-
-    def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape)
-        for batch in batches:
-            batch_points = to_points(batch.column(0))
-            for centres, part in zip(shared.value, np.split(totals, ends[:-1]), strict=True):
-                chosen = batch_points.nearest(centres)
-                part[:, 0] += np.bincount(chosen, minlength=len(centres))
-                part[:, 1:] += batch_points.sums(chosen, centres.shape)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "total": totals.flat[cells]})
-
-    partial = points.select("features").mapInArrow(partition_totals, "cell bigint, total double")
-    merged = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    totals = sum_over_points(points, batch_totals, centre_sets, (ends[-1], 1 + centre_sets[0].shape[1]))
+    parts = zip(centre_sets, np.split(totals, ends[:-1]), strict=True)
+    return [ClusterTotals(centres, part[:, 0], part[:, 1:]) for centres, part in parts]
+
+
+def sum_over_points(
+    points: DataFrame, of_batch: Callable[[Points, Any], np.ndarray], model: Any, shape: tuple[int, int]
+) -> np.ndarray:
+    """Add up ``of_batch(batch, model)``, a matrix of ``shape``, over all batches. Each partition sends one sum."""
+    shared = points.sparkSession.sparkContext.broadcast(model)
+    size = shape[0] * shape[1]
+
+    def partition_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((of_batch(to_points(batch.column(0)), shared.value) for batch in batches), np.zeros(shape))
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "total": total.flat[cells]})
+
+    totals = points.select("features").mapInArrow(partition_total, "cell bigint, total double")
+    if points.rdd.getNumPartitions() * size > _MAX_COLLECTED_NUMBERS:
+        totals = totals.groupBy("cell").agg(F.sum("total").alias("total"))
+    collected = totals.toArrow()
     shared.destroy()
-    totals = np.zeros(shape)
-    totals.flat[merged["cell"].to_numpy()] = merged["total"].to_numpy()
-    return [(part[:, 0], part[:, 1:]) for part in np.split(totals, ends[:-1])]
+    return np.bincount(collected["cell"].to_numpy(), collected["total"].to_numpy(), size).astype(float).reshape(shape)
 
 
 def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -92,9 +126,9 @@ def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
         present = features.is_valid().to_numpy(zero_copy_only=False)
         cluster, squared = np.zeros(len(features), np.int32), np.zeros(len(features))
         if present.any():
-            batch_points = to_points(features.drop_null())
-            cluster[present] = batch_points.nearest(shared.value)
-            squared[present] = batch_points.squared_distances(shared.value, cluster[present])
+            batch = to_points(features.drop_null())
+            cluster[present] = batch.nearest(shared.value)
+            squared[present] = batch.squared_distances(shared.value, cluster[present])
         return pa.StructArray.from_arrays([cluster, np.sqrt(squared)], ["cluster", "distance"], mask=pa.array(~present))
 
     found = F.arrow_udf(nearest, "cluster int, distance double")("features")
@@ -104,61 +138,3 @@ def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
 def centre_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
     """The centres as ``(cluster, centre)``."""
     return local_frame(spark, enumerate(centres.tolist()), "cluster int, centre array<double>")
-
-
-@dataclass(frozen=True)
-class Groups:
-    """Per group of points, in order of its name: its size, its mean, and the mean squared distance to that."""
-
-    column: str
-    names: list
-    sizes: np.ndarray
-    means: np.ndarray
-    spreads: np.ndarray
-
-    @classmethod
-    def measure(cls, points: DataFrame, column: str) -> Groups:
-        """Describe the groups of dense points that ``column`` names. Points where it is null belong to none."""
-        slots = (
-            points.where(F.col(column).isNotNull())
-            .select(F.col(column).alias("name"), F.posexplode("features").alias("slot", "value"))
-            .groupBy("name", "slot")
-            .agg(F.count("*").alias("size"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
-        )
-        mean = F.sort_array(F.collect_list(F.struct("slot", "mean")))["mean"]
-        groups = slots.groupBy("name").agg(F.max("size"), mean, F.sum("variance"))
-        rows = sorted(collect_bounded(groups, MAX_GROUPS, f"values of {column}"))
-        if not rows:
-            raise NoTrainingRows(f"no point has a {column}")
-        names, *statistics = zip(*rows, strict=True)
-        return cls(column, list(names), *map(np.array, statistics))
-
-    def name_of(self, index: Column) -> Column:
-        """The name of the group at ``index``."""
-        return F.get(F.lit(self.names), index)
-
-    def silhouettes(self, points: DataFrame) -> DataFrame:
-        """Add the ``silhouette`` under squared Euclidean distance to every point that has a group.
-
-        A point's mean squared distance to all members of a group is its squared distance to their mean plus their
-        spread, so the result is exact without comparing any two points. It is null if there is only one group.
-        """
-        grouped = points.where(F.col(self.column).isNotNull())
-        if len(self.names) < 2:
-            return grouped.withColumn("silhouette", F.lit(None).cast("double"))
-        shared = points.sparkSession.sparkContext.broadcast((self.names, self.sizes, self.means, self.spreads))
-
-        def silhouette(features: pa.Array, group: pa.Array) -> pa.Array:
-            names, sizes, means, spreads = shared.value
-            batch = DensePoints(to_matrix(features))
-            own = pc.index_in(group, pa.array(names, group.type)).to_numpy()
-            ranking = batch.distance_ranking(means) + spreads
-            ranking[np.arange(len(own)), own] = np.inf
-            other = ranking.argmin(axis=1)
-            within = (batch.squared_distances(means, own) + spreads[own]) * sizes[own] / np.maximum(sizes[own] - 1, 1)
-            between = batch.squared_distances(means, other) + spreads[other]
-            larger = np.maximum(within, between)
-            defined = (sizes[own] > 1) & (larger > _ZERO_DISTANCE * squared_lengths(batch.matrix))
-            return pa.array(np.divide(between - within, larger, out=np.zeros(len(own)), where=defined))
-
-        return grouped.withColumn("silhouette", F.arrow_udf(silhouette, "double")("features", self.column))

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodemill import DEFAULT_SEED
-from lodemill.errors import NoTrainingRows
 from lodemill.functions.vectors import sparse_vector
 from lodemill.operators import clustering
 from lodemill.operators.tfidf import Corpus
 from lodemill.plans.layout import spread
 from lodemill.plans.local import local_frame
-from lodemill.plans.storage import cached, materialize
+from lodemill.plans.storage import cached_for_fit, materialize
 
 CONCEPTS_SCHEMA = "concept int, singular_value double, top_terms array<string>, term_weights array<double>"
 
@@ -30,9 +29,7 @@ def latent_concepts(corpus: Corpus, count: int, terms_per_concept: int) -> DataF
     """
     terms = corpus.terms()
     rows = corpus.vectors().where(F.array_max("weights") > 0).select(sparse_vector(len(terms), "term_ids", "weights").alias("row"))
-    with cached(MLUtils.convertVectorColumnsFromML(rows)) as matrix:
-        if not matrix.count():
-            raise NoTrainingRows("the TF-IDF matrix is all zeros")
+    with cached_for_fit(MLUtils.convertVectorColumnsFromML(rows), "documents with any weight") as matrix:
         svd = RowMatrix(matrix).computeSVD(min(count, len(terms)), rCond=_NEGLIGIBLE)
     concepts = []
     for number, (value, weights) in enumerate(zip(svd.s.toArray(), svd.V.toArray().T, strict=True), 1):
@@ -49,10 +46,8 @@ def document_clusters(corpus: Corpus, k: int, seed: int = DEFAULT_SEED) -> DataF
     that averages a few attracts all the rest. The start is therefore a k-means by cosine, whose centres keep
     equal lengths.
     """
-    documents = spread(materialize(corpus.unit_vectors()))
-    with cached(documents.select("features")) as points:
-        if not points.count():
-            raise NoTrainingRows("the TF-IDF matrix is all zeros")
+    documents = materialize(corpus.unit_vectors())
+    with cached_for_fit(spread(documents.select("features")), "documents with any weight") as points:
         vector = sparse_vector(corpus.vocabulary.table.count(), "features.indices", "features.values")
         by_cosine = KMeans(k=k, distanceMeasure="cosine", seed=seed).fit(points.select(vector.alias("features")))
         [centres] = clustering.refine_centres(points, [np.array(by_cosine.clusterCenters())])

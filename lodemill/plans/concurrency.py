@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,7 +19,7 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     """Run ``action`` for every item and return the results in order. Jobs keep the caller's group and tags."""
     with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(_DEFAULT_CONCURRENCY)))) as pool:
         # Each call gets its own copy of the thread's properties, as Spark SQL keeps its execution id among them.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -4,14 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodemill.sources import filesystem
+from lodemill.errors import NoTrainingRows
+from lodemill.sources.filesystem import TemporaryFolder
 from lodemill.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -26,8 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{filesystem.make_temporary_folder(spark, shared_folder(spark), f'lodemill-{uuid.uuid4().hex}')}/{label}"
+    """An unused path in the shared folder, which lasts until the :func:`scratch_scope` or the application ends."""
+    folder = _scope.get() or TemporaryFolder(spark, shared_folder(spark))
+    return f"{folder.path}/{uuid.uuid4().hex}-{label}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch tables made inside the block when it ends, as a long-lived application must."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -40,10 +57,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the many passes of a fit, and release it afterwards."""
+def cached_for_fit(frame: DataFrame, what: str) -> Iterator[DataFrame]:
+    """Keep the rows that a fit passes over many times on the executors, and release them afterwards.
+
+    Raises :class:`NoTrainingRows`, naming ``what`` is missing, if there are none.
+    """
     frame.persist()
     try:
+        if not frame.count():
+            raise NoTrainingRows(f"there are no {what}")
         yield frame
     finally:
         frame.unpersist()

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,12 +28,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(hadoop_path, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder in ``parent`` that is removed when the application ends."""
-    path = f"{parent}/{name}"
-    system, hadoop_path = _resolve(spark, path)
-    if system.exists(hadoop_path):
-        raise FileExistsError(path)
-    system.mkdirs(hadoop_path)
-    system.deleteOnExit(hadoop_path)
-    return path
+class TemporaryFolder:
+    """A new folder with a random name, which is removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/lodemill-{uuid.uuid4().hex}"
+        self._system, self._hadoop_path = _resolve(spark, self.path)
+        self._system.mkdirs(self._hadoop_path)
+        self._system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._hadoop_path)
+        self._system.delete(self._hadoop_path, True)

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodemill.linkage.pairs import PAIR_FORMAT, links, threshold_crosstab
 from lodemill.plans.lookup import Lookup
-from lodemill.sources.records import bad_lines
 from lodemill.streaming.outputs import ChangingTable, StreamJob, Tables
 
 _LINK = ("low_id", "high_id")
@@ -29,12 +28,12 @@ class PairLinks(StreamJob):
     """
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
-        def new_links(judged: DataFrame, batch_id: int) -> Tables:
-            accepted = Lookup.build(links(PAIR_FORMAT.records(judged)).distinct(), *_LINK)
+        def new_links(pairs: DataFrame, batch_id: int) -> Tables:
+            accepted = Lookup.build(links(pairs).distinct(), *_LINK)
             unpublished = accepted.table.join(accepted.join(self.result(), "left_semi"), list(_LINK), "left_anti")
-            return {**self._links.tables_for(batch_id, unpublished), "quarantine": bad_lines(judged)}
+            return self._links.tables_for(batch_id, unpublished)
 
-        return [self._commit_each_batch(PAIR_FORMAT.judge(lines), new_links)]
+        return [self._commit_each_delivery(lines, PAIR_FORMAT, new_links)]
 
     def result(self) -> DataFrame:
         return self._links.read()

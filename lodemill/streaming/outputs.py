@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lodemill.plans.layout import spread
 from lodemill.plans.local import local_frame
+from lodemill.plans.storage import materialize, scratch_scope
+from lodemill.sources.records import LineFormat, bad_lines
 from lodemill.sources.versions import Versions
 
 SNAPSHOT_EVERY = 32
@@ -36,10 +39,22 @@ class StreamJob:
                 # A stateful stream saves its state only as the batch is read.
                 batch.write.format("noop").mode("append").save()
             else:
-                self.batches.commit(batch_id, tables_of(batch, batch_id))
+                with scratch_scope(self.spark):
+                    self.batches.commit(batch_id, tables_of(batch, batch_id))
 
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(commit), "batches")
 
+    def _commit_each_delivery(
+        self, lines: DataFrame, line_format: LineFormat, tables_of: Callable[[DataFrame, int], Tables]
+    ) -> StreamingQuery:
+        """Parse each batch of lines once, and commit its bad lines as ``quarantine`` beside the tables of its records."""
+
+        def tables_and_quarantine(batch: DataFrame, batch_id: int) -> Tables:
+            judged = materialize(line_format.judge(spread(batch)))
+            return {**tables_of(line_format.records(judged), batch_id), "quarantine": bad_lines(judged)}
+
+        return self._commit_each_batch(lines, tables_and_quarantine)
+
     def _append(self, stream: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
         """Append the stream to the table ``name``. Spark's file sink keeps its own log of committed files."""
         writer = stream.writeStream.format("parquet").option("path", f"{self.output}/{name}")

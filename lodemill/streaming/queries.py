@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodemill.linkage.pairs import PAIR_FORMAT
 from lodemill.music.catalogue import Aliases
-from lodemill.plans.layout import spread
 from lodemill.plans.storage import scratch_path
 from lodemill.sources.tables import read_table, table_path
 from lodemill.streaming.inputs import stream_lines, stream_table
@@ -49,7 +48,7 @@ def stream_hourly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_connection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered connection scored against clusters of the stored ones, with an alert if it is unusual."""
     job = ConnectionAlerts(spark, scratch_path(spark, "alerts"))
-    history = spread(read_table(spark, data_dir, "net_connections"))
+    history = read_table(spark, data_dir, "net_connections")
     wait_for(job.start(stream_lines(spark, table_path(data_dir, "connection_lines")), history))
     return job.result().drop("file_name", "line")
 

@@ -9,7 +9,6 @@ from lodemill.music.formats import PLAY_FORMAT
 from lodemill.music.listening import artist_totals
 from lodemill.operators import tfidf
 from lodemill.operators.terms import TermExtractor
-from lodemill.sources.records import bad_lines
 from lodemill.streaming.outputs import ChangingTable, StreamJob, Tables, merged_by
 from lodemill.wiki.pages import landed_pages, page_texts
 
@@ -23,11 +22,11 @@ class PlayTotals(StreamJob):
     """Each artist's play rows and total plays, under aliases that are loaded beforehand. Bad lines go to ``quarantine``."""
 
     def start(self, lines: DataFrame, aliases: Aliases) -> list[StreamingQuery]:
-        def changed_artists(judged: DataFrame, batch_id: int) -> Tables:
-            increments = self._totals.combine(aliases.apply(artist_totals(PLAY_FORMAT.records(judged))))
-            return {**self._totals.tables_for(batch_id, increments), "quarantine": bad_lines(judged)}
+        def changed_artists(plays: DataFrame, batch_id: int) -> Tables:
+            increments = self._totals.combine(aliases.apply(artist_totals(plays)))
+            return self._totals.tables_for(batch_id, increments)
 
-        return [self._commit_each_batch(PLAY_FORMAT.judge(lines), changed_artists)]
+        return [self._commit_each_delivery(lines, PLAY_FORMAT, changed_artists)]
 
     def result(self) -> DataFrame:
         return self._totals.read()

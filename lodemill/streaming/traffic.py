@@ -13,7 +13,7 @@ from lodemill import DEFAULT_SEED
 from lodemill.operators import clustering
 from lodemill.operators.encoding import FeatureEncoding
 from lodemill.plans.local import local_frame
-from lodemill.sources.records import GOOD, bad_lines
+from lodemill.sources.records import GOOD
 from lodemill.sources.versions import Versions
 from lodemill.streaming.outputs import StreamJob, Tables
 from lodemill.traffic.clusters import CLUSTERS, TrafficClusters
@@ -62,6 +62,8 @@ class ConnectionAlerts(StreamJob):
     def start(self, lines: DataFrame, history: DataFrame, k: int = CLUSTERS) -> list[StreamingQuery]:
         baseline = Baseline.fit_once(history, f"{self.output}/baseline", k)
         good, status = F.col("verdict") == GOOD, F.col("status")
+        # A batch is often a single file, and scoring costs far more than moving its lines.
+        lines = lines.repartition(self.spark.sparkContext.defaultParallelism)
         encoded = encode_with(baseline.encoding, CONNECTION_FORMAT.judge(lines))
         encoded = encoded.withColumns({"status": F.when(good, status), "features": F.when(good, F.col("features"))})
         scored = (
@@ -91,16 +93,15 @@ class DriftingCentres(StreamJob):
     ) -> list[StreamingQuery]:
         baseline = Baseline.fit_once(history, f"{self.output}/baseline", k)
 
-        def moved_centres(judged: DataFrame, _: int) -> Tables:
-            encoded = encode_with(baseline.encoding, CONNECTION_FORMAT.records(judged))
+        def moved_centres(connections: DataFrame, _: int) -> Tables:
+            encoded = encode_with(baseline.encoding, connections)
             usable = F.col("status") == OK
             return {
                 "centres": self._updated(baseline, encoded.where(usable), half_life),
                 "rejected": encoded.where(~usable).drop("features"),
-                "quarantine": bad_lines(judged),
             }
 
-        return [self._commit_each_batch(CONNECTION_FORMAT.judge(lines), moved_centres)]
+        return [self._commit_each_delivery(lines, CONNECTION_FORMAT, moved_centres)]
 
     def result(self) -> DataFrame:
         """Per cluster its faded ``weight``, the ``connections`` streamed into it, and its ``drift`` from the baseline."""
@@ -111,12 +112,12 @@ class DriftingCentres(StreamJob):
             _, weights, streamed, _, centres = _columns(self.result())
         else:
             weights, streamed, centres = baseline.sizes, np.zeros_like(baseline.sizes), baseline.centres
-        [(arrived, sums)] = clustering.cluster_totals(points, [centres])
-        faded = weights * 0.5 ** (arrived.sum() / half_life)
-        weights = faded + arrived
-        centres = np.divide(centres * faded[:, None] + sums, weights[:, None], out=centres.copy(), where=arrived[:, None] > 0)
+        [arrived] = clustering.cluster_totals(points, [centres])
+        faded = weights * 0.5 ** (arrived.sizes.sum() / half_life)
+        weights = faded + arrived.sizes
+        centres = clustering.ClusterTotals(centres, weights, centres * faded[:, None] + arrived.sums).means()
         drift = np.linalg.norm(centres - baseline.centres, axis=1)
-        columns = (np.arange(len(centres)), weights, streamed + arrived.astype(int), drift, centres)
+        columns = (np.arange(len(centres)), weights, streamed + arrived.sizes.astype(int), drift, centres)
         return local_frame(self.spark, zip(*[column.tolist() for column in columns], strict=True), _CENTRES_SCHEMA)
 
 

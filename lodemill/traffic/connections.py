@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from lodemill.functions.numeric import all_present, as_doubles, finite
 from lodemill.functions.parsing import null_if_among
 from lodemill.operators.encoding import FeatureEncoding
+from lodemill.plans.layout import spread
+from lodemill.plans.storage import cached_for_fit
 from lodemill.sources.records import Field, LineFormat
 
 # The 41 features of a connection and their types, in the order of the source files. The label follows them.
@@ -96,6 +99,11 @@ class EncodedTraffic:
         return cls(encoding, points, connections.where(~is_complete()))
 
 
+def cached_features(points: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Only the vectors of ``points``, held on all cores for the length of a fit."""
+    return cached_for_fit(spread(points.select("features")), "complete connections")
+
+
 def encode_with(encoding: FeatureEncoding, connections: DataFrame) -> DataFrame:
     """Add to a batch or stream of new connections their ``status``, and their ``features`` where that is ``ok``."""
     status = F.when(~is_complete(), INCOMPLETE).when(encoding.knows_categories(), OK).otherwise(UNSEEN_CATEGORY)

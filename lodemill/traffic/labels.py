@@ -10,33 +10,35 @@ from pyspark.sql import functions as F
 
 from lodemill import DEFAULT_SEED
 from lodemill.operators import clustering, evaluation
+from lodemill.operators.silhouette import MAX_GROUPS, Groups, with_silhouette
 from lodemill.operators.trees import ClassificationTask, Classifier, TreeSettings
+from lodemill.plans.layout import spread
 from lodemill.plans.local import collect_bounded, local_frame
-from lodemill.plans.storage import cached
+from lodemill.traffic.connections import cached_features
 
 LABEL_TREE = TreeSettings(max_depth=10)
 
 
 def nearest_labels(points: DataFrame) -> DataFrame:
     """Add the label whose mean vector is nearest, and the ``distance`` to that mean."""
-    groups = clustering.Groups.measure(points, "label")
+    groups = Groups.measure(points, "label")
     return clustering.assign(points, groups.means).withColumn("nearest_label", groups.name_of(F.col("cluster")))
 
 
 def silhouettes(points: DataFrame) -> DataFrame:
     """The mean silhouette of each label's points, and of all labelled points."""
-    scored = clustering.Groups.measure(points, "label").silhouettes(points)
+    scored = with_silhouette(points, "label")
     per_label = scored.groupBy("label").agg(F.count("*").alias("connections"), F.avg("silhouette").alias("silhouette"))
     return per_label.withColumn("overall_silhouette", F.expr("sum(silhouette * connections) OVER () / sum(connections) OVER ()"))
 
 
 def refined_centres(points: DataFrame) -> DataFrame:
     """k-means over all points, started from the labels' means. Nothing is random, so reruns agree."""
-    groups = clustering.Groups.measure(points, "label")
-    with cached(points.select("features")) as features:
+    groups = Groups.measure(points, "label")
+    with cached_features(points) as features:
         [centres] = clustering.refine_centres(features, [groups.means])
-        [(sizes, _)] = clustering.cluster_totals(features, [centres])
-    rows = zip(groups.names, sizes.astype(int).tolist(), centres.tolist(), strict=True)
+        [totals] = clustering.cluster_totals(features, [centres])
+    rows = zip(groups.names, totals.sizes.astype(int).tolist(), centres.tolist(), strict=True)
     return local_frame(points.sparkSession, rows, "start_label string, connections bigint, centre array<double>")
 
 
@@ -50,11 +52,11 @@ class LabelClassifier:
     @classmethod
     def fit(cls, points: DataFrame, settings: TreeSettings = LABEL_TREE, seed: int = DEFAULT_SEED) -> LabelClassifier:
         labelled = points.where(F.col("label").isNotNull())
-        distinct = collect_bounded(labelled.select("label").distinct(), clustering.MAX_GROUPS, "labels")
+        distinct = collect_bounded(labelled.select("label").distinct(), MAX_GROUPS, "labels")
         labels = sorted(row.label for row in distinct)
         number = F.array_position(F.lit(labels).cast("array<string>"), F.col("label")) - 1
         examples = labelled.select(array_to_vector("features").alias("vector"), number.alias("label"))
-        return cls(labels, ClassificationTask(["vector"], "label", len(labels)).fit(examples, settings, seed))
+        return cls(labels, ClassificationTask(["vector"], "label", len(labels)).fit(spread(examples), settings, seed))
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add the predicted label as ``prediction``."""

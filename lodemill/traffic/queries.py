@@ -25,7 +25,7 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _traffic(spark: SparkSession, data_dir: str) -> EncodedTraffic:
-    return EncodedTraffic.fit(spread(_stored(spark, data_dir)))
+    return EncodedTraffic.fit(_stored(spark, data_dir))
 
 
 def _traffic_and_delivery(spark: SparkSession, data_dir: str) -> list:
