@@ -17,9 +17,14 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
-def divided(vector: Column | str, divisor: Column) -> Column:
-    """Every entry over ``divisor``, or all zeros if that is 0."""
-    return F.transform(vector, lambda entry: F.coalesce(F.try_divide(entry, divisor), F.lit(0.0)))
+def unit(vector: str) -> Column:
+    """The array scaled to length 1. All zeros stay all zeros."""
+
+    # As the last step of the aggregate, the length is computed once and not again for every entry.
+    def scaled(squares: Column) -> Column:
+        return F.transform(vector, lambda entry: F.when(squares > 0, entry / F.sqrt(squares)).otherwise(0.0))
+
+    return F.aggregate(vector, F.lit(0.0), lambda squares, entry: squares + entry.cast("double") * entry, scaled)
 
 
 def one_hot(index: Column, length: int, value: Column) -> Column:

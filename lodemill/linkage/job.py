@@ -2,21 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lodemill.linkage import pairs
 from lodemill.operators import profiling
 from lodemill.plans.storage import materialize
 from lodemill.sources.lines import read_lines
-from lodemill.sources.tables import write_tables
-
-PREVIEW_ROWS = 10
+from lodemill.sources.tables import Tables, write_tables
 
 
 def run(
     spark: SparkSession, source: str, output: str, thresholds: Sequence[float] = pairs.REPORTED_THRESHOLDS
-) -> dict[str, DataFrame]:
-    """Load the CSV file or folder ``source``, and write and return these tables under ``output``.
+) -> Tables:
+    """Report how well the match score separates the pairs in a CSV file or folder.
+
+    Writes these tables under ``output`` and returns them:
 
     - ``pairs``: the typed pairs, beside the quarantine of bad lines
     - ``schema``, ``preview``: the types that the values suggest, and the first pairs
@@ -30,7 +30,7 @@ def run(
     summary = materialize(profiling.summarize(loaded, pairs.NUMERIC_FIELDS))
     reports = {
         "schema": pairs.inferred_schema(lines),
-        "preview": loaded.orderBy("line_id").limit(PREVIEW_ROWS),
+        "preview": profiling.first_rows(loaded, "line_id"),
         "match_counts": pairs.match_counts(loaded),
         "profile_wide": profiling.summary_wide(summary, pairs.NUMERIC_FIELDS),
         "profile_long": profiling.summary_long(summary),

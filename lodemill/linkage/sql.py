@@ -27,6 +27,8 @@ SELECT line_id, {", ".join(f"try_cast({cell} AS {field.column_type}) AS {field.n
 FROM ({JUDGED_PAIR_LINES}) WHERE verdict = 'good'
 """
 
+FIRST_PAIRS = f"{DELIVERED_PAIRS} ORDER BY line_id LIMIT 10"
+
 LINES_WITHOUT_HEADERS = "SELECT file_name, line FROM pair_lines WHERE NOT contains(line, 'id_1')"
 
 INFERRED_TYPES = f"""

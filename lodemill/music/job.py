@@ -13,7 +13,7 @@ from lodemill.operators.factorization import FactorModel
 from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.storage import materialize
 from lodemill.sources.lines import read_lines
-from lodemill.sources.tables import write_tables
+from lodemill.sources.tables import Tables, write_tables
 
 # The user and the artists that the report looks at unless others are named.
 SAMPLE_USER = 2093760
@@ -38,8 +38,10 @@ def run(
     artist_ids: Sequence[int] = SAMPLE_ARTISTS,
     names: InputNames = InputNames(),
     strict: bool = False,
-) -> dict[str, DataFrame]:
-    """Fit a recommender on everyone's plays, save it as ``output/model``, and write and return these tables.
+) -> Tables:
+    """Fit a recommender on everyone's plays and report on one user.
+
+    Saves the ``model`` under ``output``, and writes and returns these tables:
 
     - ``plays``, ``artists``, ``aliases``: the typed inputs, each beside its quarantine of bad lines
     - ``id_ranges``: the smallest and largest user and artist id

@@ -7,19 +7,22 @@ expressions do. These helpers run inside tasks and see only the batch that Spark
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
+# What a bound must allow for, as dot products of dense vectors are rounded to single precision.
+SINGLE_PRECISION = 1e-6
+
 # Expanding |x - c|² into products loses about this much, relative to |x|² + |c|².
 _EXPANSION_ERROR = 1e-13
 _CELLS_PER_STEP = 1 << 17
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def to_matrix(vectors: pa.Array) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix of doubles."""
-    column = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return column.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(column), -1)
+    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
 def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -43,6 +46,10 @@ class DensePoints:
 
     matrix: np.ndarray
 
+    def dot_products(self, others: DensePoints) -> np.ndarray:
+        """With all ``others``. Rounding makes equal vectors tie, in whatever order BLAS added their terms."""
+        return (self.matrix @ others.matrix.T).astype(np.float32)
+
     def distance_ranking(self, centres: np.ndarray) -> np.ndarray:
         """Squared distances to all centres, less the point's own squared length, which does not affect their order."""
         ranking = self.matrix @ (-2 * centres.T)
@@ -84,6 +91,22 @@ class SparsePoints:
     indices: np.ndarray
     values: np.ndarray
 
+    @cached_property
+    def by_index(self) -> SparsePoints:
+        """The same entries sorted by index: an inverted index."""
+        order = np.argsort(self.indices, kind="stable")
+        return SparsePoints(self.count, self.owners[order], self.indices[order], self.values[order])
+
+    def dot_products(self, others: SparsePoints) -> np.ndarray:
+        """With all ``others``. Only entries that share an index are multiplied."""
+        postings = others.by_index
+        first = np.searchsorted(postings.indices, self.indices, "left")
+        partners = np.searchsorted(postings.indices, self.indices, "right") - first
+        met = np.repeat(first - np.cumsum(partners) + partners, partners) + np.arange(partners.sum())
+        cells = np.repeat(self.owners * others.count, partners) + postings.owners[met]
+        products = np.bincount(cells, np.repeat(self.values, partners) * postings.values[met], self.count * others.count)
+        return products.astype(np.float64, copy=False).reshape(self.count, others.count)
+
     def squared_distances(self, centres: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         stored_part = self._per_point(self.values * (self.values - 2 * centres[chosen[self.owners], self.indices]))
         return np.maximum(stored_part + squared_lengths(centres)[chosen], 0)

@@ -26,6 +26,11 @@ def schema_report(frame: DataFrame) -> DataFrame:
     return local_frame(frame.sparkSession, rows, "position int, field string, type string, nullable boolean")
 
 
+def first_rows(frame: DataFrame, order: str, count: int = 10) -> DataFrame:
+    """A preview that is the same on every run: the ``count`` rows that come first by the column ``order``."""
+    return frame.orderBy(order).limit(count)
+
+
 def value_counts(frame: DataFrame, column: str, name: str = "count") -> DataFrame:
     """The number of rows for every value of ``column``, null included."""
     return frame.groupBy(column).agg(F.count("*").alias(name))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodemill.functions.vectors import divided, norm
+from lodemill.functions.vectors import unit
 from lodemill.plans.lookup import Lookup
 from lodemill.plans.numbering import top_per_group, top_rows
 from lodemill.plans.storage import materialize
@@ -69,8 +69,8 @@ class Corpus:
 
     def unit_vectors(self) -> DataFrame:
         """The rows that are not all zeros, scaled to length 1, as sparse ``features`` of ``(indices, values)``."""
-        rows = self.vectors().withColumn("length", norm("weights")).where(F.col("length") > 0)
-        features = F.struct(F.col("term_ids").alias("indices"), divided("weights", F.col("length")).alias("values"))
+        rows = self.vectors().where(F.array_max("weights") > 0)
+        features = F.struct(F.col("term_ids").alias("indices"), unit("weights").alias("values"))
         return rows.select(*self.identity, features.alias("features"))
 
     def top_terms(self, count: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from lodemill.plans.layout import shuffle_partitions
 from lodemill.plans.storage import materialize
 
 BROADCAST_SETTING = "spark.lodemill.broadcastBytes"
@@ -62,8 +63,7 @@ class Lookup:
         key_hash = F.xxhash64(*[F.col(key).cast(self.table.schema[key].dataType) for key in self.keys])
         # One pass in bounded memory finds every key above the share, and at most 1 / share keys in all.
         hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+        salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(facts.sparkSession)).otherwise(1)
         # Salting by input partition separates even equal rows, and a retried task repeats its choice.
         salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
         salted_table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

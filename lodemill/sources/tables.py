@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodemill.plans.concurrency import map_concurrently
 
+Tables = dict[str, DataFrame]
+
 _SUFFIX = ".parquet"
 
 
@@ -30,7 +32,7 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def write_tables(frames: Mapping[str, DataFrame], folder: str) -> Tables:
     """Write each frame to ``folder/<name>``, side by side, and return them as read from there."""
     spark = next(iter(frames.values())).sparkSession
     written = map_concurrently(spark, lambda name: write_table(frames[name], f"{folder}/{name}"), frames)

@@ -1,5 +1,7 @@
 """Folders into which files arrive, as streams."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -8,27 +10,40 @@ from lodemill.sources.lines import LINES_SCHEMA
 from lodemill.sources.tables import is_table
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that arrive at ``path``."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(_watchable(spark, path))
+@dataclass(frozen=True)
+class Inbox:
+    """Where files arrive and how fast they are taken. A file must be complete when it appears.
+
+    Without an ``interval`` such as ``'1 minute'``, a job takes what is there and stops.
+    """
 
+    path: str
+    interval: str | None = None
+    files_per_batch: int | None = None
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of arriving text files, or of a growing ``.parquet`` table of landed lines.
+    @property
+    def trigger(self) -> dict:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
-    Only landing gives lines an id, so ``line_id`` is null for text files.
-    """
-    if is_table(path):
-        return stream_table(spark, path, LINES_SCHEMA, files_per_batch)
-    text = _reader(spark, files_per_batch).text(_watchable(spark, path))
-    return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value AS line")
+    def rows(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows of arriving Parquet files."""
+        return self._reader(spark).schema(schema).parquet(self._watched_path(spark))
 
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The lines of arriving text files, or of a growing ``.parquet`` table of landed lines.
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+        Only landing gives lines an id, so ``line_id`` is null for text files.
+        """
+        if is_table(self.path):
+            return self.rows(spark, LINES_SCHEMA)
+        text = self._reader(spark).text(self._watched_path(spark))
+        return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value AS line")
 
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        reader = spark.readStream
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
-def _watchable(spark: SparkSession, path: str) -> str:
-    """Spark watches folders and patterns, so a single file is named by a pattern that only it matches."""
-    folder, separator, name = path.rpartition("/")
-    return f"{folder}{separator}{{{name}}}" if filesystem.is_file(spark, path) else path
+    def _watched_path(self, spark: SparkSession) -> str:
+        """Spark watches folders and patterns, so a single file is named by a pattern that only it matches."""
+        folder, separator, name = self.path.rpartition("/")
+        return f"{folder}{separator}{{{name}}}" if filesystem.is_file(spark, self.path) else self.path

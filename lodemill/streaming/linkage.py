@@ -5,39 +5,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodemill.linkage.pairs import PAIR_FORMAT, links, threshold_crosstab
 from lodemill.plans.lookup import Lookup
-from lodemill.streaming.outputs import ChangingTable, StreamJob, Tables
+from lodemill.sources.tables import Tables
+from lodemill.streaming.changing_table import ChangingTable
+from lodemill.streaming.job import StreamJob
 
-_LINK = ("low_id", "high_id")
+_LINK = ["low_id", "high_id"]
 
 
 class PairCrosstab(StreamJob):
-    """The table of score thresholds against the truth, over all pairs so far."""
+    """The table of score thresholds against the truth, over all Parquet files of pairs so far."""
 
-    def start(self, pairs: DataFrame) -> list[StreamingQuery]:
-        return [self._commit_each_batch(threshold_crosstab(pairs), lambda table, _: {"crosstab": table}, "complete")]
+    def start(self) -> list[StreamingQuery]:
+        crosstab = threshold_crosstab(self.inbox.rows(self.spark, PAIR_FORMAT.schema))
+        return [self._commit_each_batch(crosstab, lambda table, _: {"crosstab": table}, "complete")]
 
     def result(self) -> DataFrame:
         return self.batches.latest("crosstab")
 
 
 class PairLinks(StreamJob):
-    """Every accepted link, published once by the first batch that holds it. Bad lines go to ``quarantine``.
+    """Every link accepted in arriving comparison files, published once by the first batch that holds it.
 
     A repeat may come after any time, so no watermark could bound a deduplicating state. The published table is the
     memory instead, and a batch is reduced to distinct links before it is checked against that.
     """
 
-    def start(self, lines: DataFrame) -> list[StreamingQuery]:
-        def new_links(pairs: DataFrame, batch_id: int) -> Tables:
-            accepted = Lookup.build(links(pairs).distinct(), *_LINK)
-            unpublished = accepted.table.join(accepted.join(self.result(), "left_semi"), list(_LINK), "left_anti")
-            return self._links.tables_for(batch_id, unpublished)
-
-        return [self._commit_each_delivery(lines, PAIR_FORMAT, new_links)]
+    def start(self) -> list[StreamingQuery]:
+        return [self._commit_each_delivery(PAIR_FORMAT, self._new_links)]
 
     def result(self) -> DataFrame:
         return self._links.read()
 
+    def _new_links(self, pairs: DataFrame, batch_id: int) -> Tables:
+        accepted = Lookup.build(links(pairs).distinct(), *_LINK)
+        published = accepted.join(self.result(), "left_semi")
+        return self._links.upsert(batch_id, accepted.table.join(published, _LINK, "left_anti"))
+
     @property
     def _links(self) -> ChangingTable:
         return ChangingTable(self.batches, "low_id bigint, high_id bigint", combine=lambda rows: rows)

@@ -2,60 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodemill.linkage.pairs import PAIR_FORMAT
 from lodemill.music.catalogue import Aliases
+from lodemill.plans.local import empty_without_training_rows
 from lodemill.plans.storage import scratch_path
 from lodemill.sources.tables import read_table, table_path
-from lodemill.streaming.inputs import stream_lines, stream_table
+from lodemill.streaming.inputs import Inbox
 from lodemill.streaming.linkage import PairCrosstab, PairLinks
-from lodemill.streaming.outputs import wait_for
 from lodemill.streaming.totals import HourlyLabels, PlayTotals, TermCounts
 from lodemill.streaming.traffic import ConnectionAlerts
-from lodemill.traffic.connections import STORED_SCHEMA
 from lodemill.wiki.job import term_extractor
-from lodemill.wiki.pages import LANDED_SCHEMA
+
+
+def _inbox(data_dir: str, table: str) -> Inbox:
+    return Inbox(table_path(data_dir, table))
 
 
 def stream_pair_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and non-matches above and below each threshold, counted as the stored pairs stream in."""
-    job = PairCrosstab(spark, scratch_path(spark, "crosstab"))
-    wait_for(job.start(stream_table(spark, table_path(data_dir, "record_pairs"), PAIR_FORMAT.schema)))
-    return job.result()
+    return PairCrosstab(spark, _inbox(data_dir, "record_pairs"), scratch_path(spark, "crosstab")).run()
 
 
 def stream_pair_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that were published as the comparison files streamed in."""
-    job = PairLinks(spark, scratch_path(spark, "links"))
-    wait_for(job.start(stream_lines(spark, table_path(data_dir, "pair_lines"))))
-    return job.result()
+    return PairLinks(spark, _inbox(data_dir, "pair_lines"), scratch_path(spark, "links")).run()
 
 
 def stream_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's totals after the play files have streamed in."""
-    job = PlayTotals(spark, scratch_path(spark, "play_totals"))
     aliases = Aliases.read(spark, table_path(data_dir, "alias_lines"))
-    wait_for(job.start(stream_lines(spark, table_path(data_dir, "play_lines")), aliases))
-    return job.result()
+    return PlayTotals(spark, _inbox(data_dir, "play_lines"), scratch_path(spark, "play_totals"), aliases).run()
 
 
 def stream_hourly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections per label and hour of capture, late ones included."""
-    job = HourlyLabels(spark, scratch_path(spark, "hourly_labels"))
-    wait_for(job.start(stream_table(spark, table_path(data_dir, "net_connections"), STORED_SCHEMA)))
-    return job.result()
+    return HourlyLabels(spark, _inbox(data_dir, "net_connections"), scratch_path(spark, "hourly_labels")).run()
 
 
+@empty_without_training_rows("line_id bigint, status string, distance double, threshold double, alert boolean")
 def stream_connection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered connection scored against clusters of the stored ones, with an alert if it is unusual."""
-    job = ConnectionAlerts(spark, scratch_path(spark, "alerts"))
     history = read_table(spark, data_dir, "net_connections")
-    wait_for(job.start(stream_lines(spark, table_path(data_dir, "connection_lines")), history))
-    return job.result().drop("file_name", "line")
+    job = ConnectionAlerts(spark, _inbox(data_dir, "connection_lines"), scratch_path(spark, "alerts"), history)
+    return job.run().drop("file_name", "line")
 
 
 def stream_wiki_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's frequencies and IDF after the dump has streamed in."""
-    job = TermCounts(spark, scratch_path(spark, "term_counts"))
     extractor = term_extractor(spark, table_path(data_dir, "stop_words"), table_path(data_dir, "lemma_forms"))
-    wait_for(job.start(stream_table(spark, table_path(data_dir, "wiki_dump"), LANDED_SCHEMA), extractor))
-    return job.result()
+    return TermCounts(spark, _inbox(data_dir, "wiki_dump"), scratch_path(spark, "term_counts"), extractor).run()

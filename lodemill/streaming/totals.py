@@ -1,5 +1,7 @@
 """Running totals of plays, connections and terms."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,31 +11,35 @@ from lodemill.music.formats import PLAY_FORMAT
 from lodemill.music.listening import artist_totals
 from lodemill.operators import tfidf
 from lodemill.operators.terms import TermExtractor
-from lodemill.streaming.outputs import ChangingTable, StreamJob, Tables, merged_by
-from lodemill.wiki.pages import landed_pages, page_texts
-
-_HOUR_KEYS = ("capture_day", "capture_hour", "label")
+from lodemill.sources.tables import Tables
+from lodemill.streaming.changing_table import ChangingTable, merged_by
+from lodemill.streaming.job import StreamJob
+from lodemill.traffic.connections import STORED_SCHEMA
+from lodemill.wiki.pages import LANDED_SCHEMA, landed_pages, page_texts
 
 # No real term is empty. Added to every document, its df is the number of documents, committed with the counts.
 _EVERY_DOCUMENT = ""
 
 
+@dataclass(frozen=True)
 class PlayTotals(StreamJob):
-    """Each artist's play rows and total plays, under aliases that are loaded beforehand. Bad lines go to ``quarantine``."""
+    """Each artist's play rows and total plays over arriving play files, under aliases that are loaded beforehand."""
 
-    def start(self, lines: DataFrame, aliases: Aliases) -> list[StreamingQuery]:
-        def changed_artists(plays: DataFrame, batch_id: int) -> Tables:
-            increments = self._totals.combine(aliases.apply(artist_totals(plays)))
-            return self._totals.tables_for(batch_id, increments)
+    aliases: Aliases
 
-        return [self._commit_each_delivery(lines, PLAY_FORMAT, changed_artists)]
+    def start(self) -> list[StreamingQuery]:
+        return [self._commit_each_delivery(PLAY_FORMAT, self._changed_artists)]
 
     def result(self) -> DataFrame:
         return self._totals.read()
 
+    def _changed_artists(self, plays: DataFrame, batch_id: int) -> Tables:
+        return self._totals.upsert(batch_id, artist_totals(self.aliases.apply(plays)))
+
     @property
     def _totals(self) -> ChangingTable:
-        return ChangingTable(self.batches, "artist_id bigint, play_rows bigint, total_plays bigint", merged_by(["artist_id"]))
+        schema = "artist_id bigint, play_rows bigint, total_plays bigint"
+        return ChangingTable(self.batches, schema, merged_by(["artist_id"]))
 
 
 class HourlyLabels(StreamJob):
@@ -42,15 +48,15 @@ class HourlyLabels(StreamJob):
     There is no watermark, so a row corrects its hour however late it is. The state is one count per hour and label.
     """
 
-    def start(self, connections: DataFrame) -> list[StreamingQuery]:
-        time = F.col("captured_at")
+    def start(self) -> list[StreamingQuery]:
+        connections, time = self.inbox.rows(self.spark, STORED_SCHEMA), F.col("captured_at")
         counts = (
             connections.where(time.isNotNull())
             .groupBy(time.cast("date").alias("capture_day"), F.hour(time).alias("capture_hour"), "label")
             .agg(F.count("*").alias("connections"))
         )
         return [
-            self._commit_each_batch(counts, lambda changed, batch_id: self._counts.tables_for(batch_id, changed), "update"),
+            self._commit_each_batch(counts, lambda changed, batch_id: self._counts.upsert(batch_id, changed), "update"),
             self._append(connections.where(time.isNull()), "untimed"),
         ]
 
@@ -61,25 +67,28 @@ class HourlyLabels(StreamJob):
     def _counts(self) -> ChangingTable:
         # Counts only grow, so an hour's greatest count is its latest.
         schema = "capture_day date, capture_hour int, label string, connections bigint"
-        return ChangingTable(self.batches, schema, merged_by(_HOUR_KEYS, F.max))
+        return ChangingTable(self.batches, schema, merged_by(["capture_day", "capture_hour", "label"], F.max))
 
 
+@dataclass(frozen=True)
 class TermCounts(StreamJob):
-    """Every term's occurrences, document frequency and IDF over all pages so far. Old pages are never read again."""
+    """Every term's occurrences, document frequency and IDF over all pages so far. No page is read twice."""
 
-    def start(self, landed: DataFrame, extractor: TermExtractor) -> list[StreamingQuery]:
-        def changed_terms(batch: DataFrame, batch_id: int) -> Tables:
-            marker = F.struct(F.lit(_EVERY_DOCUMENT).alias("term"), F.lit(0).cast("bigint").alias("tf"))
-            bags = extractor.term_bags(page_texts(landed_pages(batch))).withColumn("bag", F.array_append("bag", marker))
-            return self._counts.tables_for(batch_id, tfidf.term_counts(bags))
+    extractor: TermExtractor
 
-        return [self._commit_each_batch(landed, changed_terms)]
+    def start(self) -> list[StreamingQuery]:
+        return [self._commit_each_batch(self.inbox.rows(self.spark, LANDED_SCHEMA), self._changed_terms)]
 
     def result(self) -> DataFrame:
         counts, is_marker = self._counts.read(), F.col("term") == _EVERY_DOCUMENT
         documents = counts.where(is_marker).agg(F.sum("df")).first()[0] or 0
         return counts.where(~is_marker).withColumn("idf", tfidf.idf(documents, F.col("df")))
 
+    def _changed_terms(self, landed: DataFrame, batch_id: int) -> Tables:
+        marker = F.struct(F.lit(_EVERY_DOCUMENT).alias("term"), F.lit(0).cast("bigint").alias("tf"))
+        bags = self.extractor.term_bags(page_texts(landed_pages(landed)))
+        return self._counts.upsert(batch_id, tfidf.term_counts(bags.withColumn("bag", F.array_append("bag", marker))))
+
     @property
     def _counts(self) -> ChangingTable:
         return ChangingTable(self.batches, "term string, occurrences bigint, df bigint", merged_by(["term"]))

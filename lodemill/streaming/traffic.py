@@ -3,31 +3,34 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lodemill import DEFAULT_SEED
 from lodemill.operators import clustering
 from lodemill.operators.encoding import FeatureEncoding
 from lodemill.plans.local import local_frame
 from lodemill.sources.records import GOOD
+from lodemill.sources.tables import Tables
 from lodemill.sources.versions import Versions
-from lodemill.streaming.outputs import StreamJob, Tables
+from lodemill.streaming.job import StreamJob
 from lodemill.traffic.clusters import CLUSTERS, TrafficClusters
 from lodemill.traffic.connections import CONNECTION_FORMAT, OK, UNSEEN_CATEGORY, EncodedTraffic, encode_with
 
 ALERT_QUANTILE = 0.99
 HALF_LIFE_CONNECTIONS = 10_000
+CENTRES_SCHEMA = "cluster int, weight double, connections bigint, drift double, centre array<double>"
 
 _QUANTILE_ACCURACY = 10_000
 _SCORED_SCHEMA = (
     "line_id bigint, file_name string, line string, reason string,"
     " status string, distance double, threshold double, alert boolean, verdict string"
 )
-_CENTRES_SCHEMA = "cluster int, weight double, connections bigint, drift double, centre array<double>"
 
 
 @dataclass(frozen=True)
@@ -41,86 +44,93 @@ class Baseline:
 
     @classmethod
     def fit_once(cls, history: DataFrame, path: str, k: int = CLUSTERS, seed: int = DEFAULT_SEED) -> Baseline:
-        """The baseline saved under ``path``, which is fitted first if there is none. A resumed stream so keeps its model."""
+        """The baseline saved under ``path``, fitted first if there is none. A resumed stream so keeps its model."""
         saved = Versions(history.sparkSession, path)
         if not saved.numbers():
             traffic = EncodedTraffic.fit(history)
             clusters = TrafficClusters.fit(traffic.points, k, seed)
-            threshold = clusters.assigned.agg(F.percentile_approx("distance", ALERT_QUANTILE, _QUANTILE_ACCURACY).alias("threshold"))
-            saved.commit(0, {"encoding": traffic.encoding.to_table(saved.spark), "clusters": clusters.summary(), "threshold": threshold})
-        _, sizes, centres = _columns(saved.latest("clusters").select("cluster", "connections", "centre"))
-        return cls(FeatureEncoding.from_table(saved.latest("encoding")), centres, sizes, saved.latest("threshold").first()[0])
+            threshold = F.percentile_approx("distance", ALERT_QUANTILE, _QUANTILE_ACCURACY).alias("threshold")
+            tables = {
+                "encoding": traffic.encoding.to_table(saved.spark),
+                "clusters": clusters.summary(),
+                "threshold": clusters.assigned.agg(threshold),
+            }
+            saved.commit(0, tables)
+        sizes, centres = _per_cluster(saved.latest("clusters"), "connections", "centre")
+        encoding = FeatureEncoding.from_table(saved.latest("encoding"))
+        return cls(encoding, centres, sizes, saved.latest("threshold").first().threshold)
 
 
+@dataclass(frozen=True)
 class ConnectionAlerts(StreamJob):
-    """An alert for every connection that is far from all past traffic, or uses a category never seen before.
+    """An alert for every connection that is far from all of ``history``, or uses a category never seen there.
 
-    One table, ``scored``, receives the scored lines and the bad ones as two partitions. It keeps the text of every
-    line that someone has to look at.
+    One table, ``scored``, receives the scored lines and the quarantine of bad ones as two partitions. It keeps the
+    text of every line that someone has to look at.
     """
 
-    def start(self, lines: DataFrame, history: DataFrame, k: int = CLUSTERS) -> list[StreamingQuery]:
-        baseline = Baseline.fit_once(history, f"{self.output}/baseline", k)
+    history: DataFrame
+    k: int = CLUSTERS
+
+    def start(self) -> list[StreamingQuery]:
+        baseline = Baseline.fit_once(self.history, f"{self.output}/baseline", self.k)
+        # A batch is often a single file, and scoring its lines costs far more than moving them.
+        lines = self.inbox.lines(self.spark).repartition(self.spark.sparkContext.defaultParallelism)
         good, status = F.col("verdict") == GOOD, F.col("status")
-        # A batch is often a single file, and scoring costs far more than moving its lines.
-        lines = lines.repartition(self.spark.sparkContext.defaultParallelism)
         encoded = encode_with(baseline.encoding, CONNECTION_FORMAT.judge(lines))
-        encoded = encoded.withColumns({"status": F.when(good, status), "features": F.when(good, F.col("features"))})
-        scored = (
-            clustering.assign(encoded, baseline.centres)
-            .withColumn("threshold", F.lit(baseline.threshold))
-            .withColumn("alert", F.when(status == OK, F.col("distance") > baseline.threshold).otherwise(status == UNSEEN_CATEGORY))
-            .withColumn("line", F.when(~good | F.col("alert"), F.col("line")))
-            .select("line_id", "file_name", "line", "reason", "status", "distance", "threshold", "alert", "verdict")
+        encoded = encoded.withColumns({name: F.when(good, F.col(name)) for name in ("status", "features")})
+        alert = F.when(status == OK, F.col("distance") > baseline.threshold).otherwise(status == UNSEEN_CATEGORY)
+        scored = clustering.assign(encoded, baseline.centres).withColumns(
+            {"threshold": F.lit(baseline.threshold), "alert": alert, "line": F.when(~good | alert, F.col("line"))}
         )
-        return [self._append(scored, "scored", "verdict")]
+        return [self._append(scored.select(StructType.fromDDL(_SCORED_SCHEMA).names), "scored", "verdict")]
 
     def result(self) -> DataFrame:
         scored = self.spark.read.schema(_SCORED_SCHEMA).parquet(f"{self.output}/scored")
         return scored.where(F.col("verdict") == GOOD).drop("reason", "verdict")
 
 
+@dataclass(frozen=True)
 class DriftingCentres(StreamJob):
-    """Cluster centres that follow the traffic.
+    """Cluster centres that start from ``history`` and follow the arriving traffic.
 
     Each centre is the weighted mean of the connections that chose it. All weights halve with every ``half_life``
-    connections that arrive, so old traffic fades at the same rate whatever the size of the batches. Bad lines go
-    to each batch's ``quarantine``, and connections that cannot be encoded to its ``rejected``.
+    connections that arrive, so old traffic fades at the same rate whatever the size of the batches. Connections
+    that cannot be encoded go to each batch's table ``rejected``.
     """
 
-    def start(
-        self, lines: DataFrame, history: DataFrame, k: int = CLUSTERS, half_life: float = HALF_LIFE_CONNECTIONS
-    ) -> list[StreamingQuery]:
-        baseline = Baseline.fit_once(history, f"{self.output}/baseline", k)
-
-        def moved_centres(connections: DataFrame, _: int) -> Tables:
-            encoded = encode_with(baseline.encoding, connections)
-            usable = F.col("status") == OK
-            return {
-                "centres": self._updated(baseline, encoded.where(usable), half_life),
-                "rejected": encoded.where(~usable).drop("features"),
-            }
+    history: DataFrame
+    k: int = CLUSTERS
+    half_life: float = HALF_LIFE_CONNECTIONS
 
-        return [self._commit_each_delivery(lines, CONNECTION_FORMAT, moved_centres)]
+    def start(self) -> list[StreamingQuery]:
+        baseline = Baseline.fit_once(self.history, f"{self.output}/baseline", self.k)
+        return [self._commit_each_delivery(CONNECTION_FORMAT, partial(self._moved_centres, baseline))]
 
     def result(self) -> DataFrame:
-        """Per cluster its faded ``weight``, the ``connections`` streamed into it, and its ``drift`` from the baseline."""
+        """Per cluster its faded ``weight``, the ``connections`` streamed into it, and its ``drift`` from the start."""
         return self.batches.latest("centres")
 
-    def _updated(self, baseline: Baseline, points: DataFrame, half_life: float) -> DataFrame:
-        if self.batches.numbers():
-            _, weights, streamed, _, centres = _columns(self.result())
+    def _moved_centres(self, baseline: Baseline, connections: DataFrame, batch_id: int) -> Tables:
+        if batch_id:
+            weights, streamed, centres = _per_cluster(self.result(), "weight", "connections", "centre")
         else:
             weights, streamed, centres = baseline.sizes, np.zeros_like(baseline.sizes), baseline.centres
-        [arrived] = clustering.cluster_totals(points, [centres])
-        faded = weights * 0.5 ** (arrived.sizes.sum() / half_life)
-        weights = faded + arrived.sizes
-        centres = clustering.ClusterTotals(centres, weights, centres * faded[:, None] + arrived.sums).means()
-        drift = np.linalg.norm(centres - baseline.centres, axis=1)
-        columns = (np.arange(len(centres)), weights, streamed + arrived.sizes.astype(int), drift, centres)
-        return local_frame(self.spark, zip(*[column.tolist() for column in columns], strict=True), _CENTRES_SCHEMA)
-
-
-def _columns(clusters: DataFrame) -> list[np.ndarray]:
-    """The columns of a table with one row per cluster, in the order of its first column."""
-    return [np.array(column) for column in zip(*sorted(clusters.collect()), strict=True)]
+        encoded, usable = encode_with(baseline.encoding, connections), F.col("status") == OK
+        [arrived] = clustering.cluster_totals(encoded.where(usable), [centres])
+        faded = weights * 0.5 ** (arrived.sizes.sum() / self.half_life)
+        merged = clustering.ClusterTotals(centres, faded + arrived.sizes, centres * faded[:, None] + arrived.sums)
+        moved = merged.means()
+        drift = np.linalg.norm(moved - baseline.centres, axis=1)
+        columns = (np.arange(len(moved)), merged.sizes, streamed + arrived.sizes.astype(int), drift, moved)
+        rows = zip(*[column.tolist() for column in columns], strict=True)
+        return {
+            "centres": local_frame(self.spark, rows, CENTRES_SCHEMA),
+            "rejected": encoded.where(~usable).drop("features"),
+        }
+
+
+def _per_cluster(clusters: DataFrame, *columns: str) -> list[np.ndarray]:
+    """Columns of a table with one row per cluster, as arrays in cluster order."""
+    rows = sorted(clusters.select("cluster", *columns).collect())
+    return [np.array([row[column] for row in rows]) for column in columns]

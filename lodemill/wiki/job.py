@@ -9,7 +9,7 @@ from lodemill.plans.layout import spread_by
 from lodemill.plans.local import local_frame
 from lodemill.plans.numbering import stable_ids
 from lodemill.sources.lines import read_words
-from lodemill.sources.tables import is_table, write_tables
+from lodemill.sources.tables import Tables, is_table, write_tables
 from lodemill.sources.xml_records import RECORD_KEYS
 from lodemill.wiki import pages
 
@@ -35,8 +35,10 @@ def run(
     output: str,
     dictionary: str | None = None,
     vocabulary_size: int = VOCABULARY_SIZE,
-) -> dict[str, DataFrame]:
-    """Process every page of ``dump`` once, and write and return these tables under ``output``.
+) -> Tables:
+    """Build the TF-IDF matrix of a wiki dump, processing every page once.
+
+    Writes these tables under ``output`` and returns them:
 
     - ``vocabulary``: the terms by ``term_id``, with their frequencies and IDF
     - ``documents``: the ``title`` of every ``doc_id``; empty pages and those under two terms are no documents

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lodemill.functions.rendering import rendered_text
 from lodemill.operators import tagging, terms, tfidf, topics
+from lodemill.operators.neighbours import best_by_sparse_cosine
 from lodemill.plans.local import empty_without_training_rows
 from lodemill.plans.numbering import stable_ids
-from lodemill.plans.storage import scratch_path
+from lodemill.plans.storage import materialize, scratch_path
 from lodemill.sources.tables import read_table, table_path
 from lodemill.wiki import job, pages
 
@@ -104,6 +105,12 @@ def wiki_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return _corpus(spark, data_dir).top_terms(TOP_TERMS).select("record_id", "place", "title", "term", "weight")
 
 
+def wiki_related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, the five pages most like it by the cosine of their TF-IDF vectors."""
+    related = best_by_sparse_cosine(materialize(_corpus(spark, data_dir).unit_vectors().drop("title")), RELATED_PAGES)
+    return related.selectExpr("query AS record_id", "place", "candidate AS related_id", "score AS similarity")
+
+
 @empty_without_training_rows(topics.CONCEPTS_SCHEMA)
 def wiki_latent_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten main concepts of the corpus, by singular value decomposition of its TF-IDF matrix."""
