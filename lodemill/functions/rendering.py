@@ -25,6 +25,7 @@ _INDENT = 2 * _STAND_INS[0]
 _ESCAPING_TAGS = "nowiki|pre|math|source|syntaxhighlight"
 _BLOCK_TAGS = "br|hr|p|div|li|dt|dd|tr|blockquote|h[1-6]"
 _IMAGE_OPTIONS = r"thumb|thumbnail|frame|frameless|border|left|right|center|none|upright|[0-9x]+px|\w+=[^\[\]|]*"
+_ATTRIBUTE = r' *+[\w-]++ *+= *+(?:"[^"\n]*+"|[^\s|]++)'
 _LIST_MARK = "[*#:;]"
 _NUMBERED_LEVELS = 4
 
@@ -100,8 +101,8 @@ def _render_tables(text: Column) -> Column:
     def rows(table: Column) -> Column:
         return _replace_all(
             table,
-            (r"(?m)^ *+(?:\{\|.*|\|-.*|\|\+|\|\})", _BREAK),
-            (r"(?m)(?:^ *+[|!]|\|\||!!)(?:[^|\n=]*+=[^|\n]*+\|(?!\|))?", _CELL),
+            (rf"(?m)^ *+(?:(?:\{{\||\|-++)(?:{_ATTRIBUTE})*+|\|[+}}])|\z", _BREAK),
+            (rf"(?m)(?:^ *+[|!]|\|\||!!)(?:(?:{_ATTRIBUTE})++ *+\|(?!\|))?", _CELL),
         )
 
     closed = r"(?:\n(?! *+(?:\|\}|\{\|)).*+)*+\n *+\|\}"

@@ -1,5 +1,6 @@
 """Vector arithmetic on array columns."""
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def one_hot(index: Column, length: int, value: Column) -> Column:
     return F.slice(F.concat(F.array_repeat(zero, index), F.array(value), F.array_repeat(zero, length)), 1, length)
 
 
+def dense_vector(name: str, size: int) -> Column:
+    """An array column as an MLlib vector of the same name. Declaring its size saves MLlib a look at the data."""
+    return array_to_vector(F.col(name)).alias(name, metadata={"ml_attr": {"num_attrs": size}})
+
+
 def sparse_vector(size: int, indices: str, values: str) -> Column:
     """An MLlib sparse vector from two array columns, of which ``indices`` ascends.
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill.functions import vectors
-from lodemill.functions.numeric import double_literals, quoted
+from lodemill.functions.literals import double_literals, string_literals
+from lodemill.functions.numeric import quoted
 from lodemill.operators.profiling import summarize
 from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.local import collect_bounded, local_frame
@@ -101,7 +102,7 @@ class FeatureEncoding:
 
     def index(self, field: str) -> Column:
         """The place of a row's category by falling frequency, from 0, or -1 if it was not seen."""
-        categories = F.lit([slot.category for slot in self.indicators.get(field, [])]).cast("array<string>")
+        categories = string_literals(slot.category for slot in self.indicators.get(field, []))
         return F.array_position(categories, F.col(field)).cast("int") - 1
 
     def one_hot(self, field: str, scaled: bool = False) -> Column:

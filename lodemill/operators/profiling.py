@@ -6,10 +6,11 @@ number of fields, and each partition sends only one row per field.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodemill.functions.numeric import as_doubles, double_literals, finite
+from lodemill.functions.literals import double_literals, string_literals
+from lodemill.functions.numeric import as_doubles, finite
 from lodemill.functions.parsing import fits
 from lodemill.plans.local import local_frame
 from lodemill.plans.numbering import top_rows
@@ -110,5 +111,5 @@ def _with_every_position(values: DataFrame, fields: Sequence[str]) -> DataFrame:
     return values.unionByName(positions.coalesce(1), allowMissingColumns=True)
 
 
-def _field_at_position(fields: Sequence[str]):
-    return F.get(F.lit(list(fields)), "position").alias("field")
+def _field_at_position(fields: Sequence[str]) -> Column:
+    return F.get(string_literals(fields), "position").alias("field")

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodemill import DEFAULT_SEED
+from lodemill.functions.literals import string_literals
+from lodemill.functions.vectors import dense_vector
 from lodemill.operators import clustering, evaluation
 from lodemill.operators.silhouette import MAX_GROUPS, Groups, with_silhouette
 from lodemill.operators.trees import ClassificationTask, Classifier, TreeSettings
 from lodemill.plans.layout import spread
 from lodemill.plans.local import collect_bounded, local_frame
-from lodemill.traffic.connections import cached_features
+from lodemill.traffic.connections import EncodedTraffic, cached_features
 
 LABEL_TREE = TreeSettings(max_depth=10)
 
@@ -44,24 +45,28 @@ def refined_centres(points: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LabelClassifier:
-    """A decision tree whose class numbers are places in ``labels``."""
+    """A decision tree on vectors of ``width`` slots, whose class numbers are places in ``labels``."""
 
     labels: list[str]
+    width: int
     tree: Classifier
 
     @classmethod
-    def fit(cls, points: DataFrame, settings: TreeSettings = LABEL_TREE, seed: int = DEFAULT_SEED) -> LabelClassifier:
-        labelled = points.where(F.col("label").isNotNull())
-        distinct = collect_bounded(labelled.select("label").distinct(), MAX_GROUPS, "labels")
-        labels = sorted(row.label for row in distinct)
-        number = F.array_position(F.lit(labels).cast("array<string>"), F.col("label")) - 1
-        examples = labelled.select(array_to_vector("features").alias("vector"), number.alias("label"))
-        return cls(labels, ClassificationTask(["vector"], "label", len(labels)).fit(spread(examples), settings, seed))
+    def fit(
+        cls, traffic: EncodedTraffic, settings: TreeSettings = LABEL_TREE, seed: int = DEFAULT_SEED
+    ) -> LabelClassifier:
+        labelled, width = traffic.points.where(F.col("label").isNotNull()), len(traffic.encoding.slots)
+        labels = sorted(row.label for row in collect_bounded(labelled.select("label").distinct(), MAX_GROUPS, "labels"))
+        number = F.array_position(string_literals(labels), F.col("label")) - 1
+        examples = labelled.select(dense_vector("features", width), number.alias("label"))
+        task = ClassificationTask(["features"], "label", len(labels))
+        return cls(labels, width, task.fit(spread(examples), settings, seed))
 
     def predict(self, points: DataFrame) -> DataFrame:
-        """Add the predicted label as ``prediction``."""
-        predicted = self.tree.predict(points.withColumn("vector", array_to_vector("features")))
-        return predicted.select(*points.columns, F.get(F.lit(self.labels), "prediction").alias("prediction"))
+        """Replace ``features`` by the predicted label, as ``prediction``."""
+        others = points.drop("features").columns
+        predicted = self.tree.predict(points.select(*others, dense_vector("features", self.width)))
+        return predicted.select(*others, F.get(string_literals(self.labels), "prediction").alias("prediction"))
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def connection_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     traffic, delivery = _traffic_and_delivery(spark, data_dir)
     output = scratch_path(spark, "labelling")
     encoded = encode_with(traffic.encoding, delivery).where(F.col("status") == OK)
-    predicted = labels.LabelClassifier.fit(traffic.points).predict(encoded)
+    predicted = labels.LabelClassifier.fit(traffic).predict(encoded)
     predictions = write_table(predicted.select("line_id", "label", "prediction"), f"{output}/predictions")
     write_table(labels.prediction_quality(predictions), f"{output}/quality")
     return predictions

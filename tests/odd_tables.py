@@ -45,7 +45,7 @@ _LINES = {
     + ["5 10 2147483647"] * 3
     + ["-5 2147483648 1", "-7 10 x"],
     "artist_lines": ["10\t \x01Blue Owls\t ", "10\tBlue Owls", "11\tA\tB", "12\t", "13", "x\tName", " 14\tName"]
-    + ["2147483648\tName", "+15\t Owls ", "\tName"],
+    + ["2147483648\tName", "+15\t\xa0Owls\xa0", "\tName"],
     "alias_lines": ["11\t9", "+011\t10\t\t", "12\t11", "20\t21", "21\t22", "22\t21", "23\t23", "24\t23", "\t10", "\tx\t"]
     + ["\t", "\t\t5", "11\t", "1\t2\t3", "x\t1", "30 \t31"],
     "connection_lines": [
@@ -82,13 +82,13 @@ _CONNECTIONS = [
     {"serror_rate": NAN},
     {"rerror_rate": -INFINITY, "captured_at": None},
     {"service": "", "label": ""},
-    {"service": "￮", "label": "￮", "src_bytes": 2**50},
+    {"service": "\uffee", "label": "\uffee", "src_bytes": 2**50},
     {"service": "𝔴eb", "label": "𝔴", "captured_at": datetime(1969, 12, 31, 23, 59, 59)},
     {"flag": None, "label": None},
 ]
 _PIECES = [
     "stray </page> before any page",
-    page("A &amp;lt; B", "Café ÉCOLE b2b 𝔴𝔬𝔯𝔡 𝔴𝔬 étude don't well-known ١٢٣ x²y", ' bytes="5"'),
+    page("A &amp;lt; B", "Café ÉCOLE b2b 𝔴𝔬𝔯𝔡 𝔴𝔬 e\u0301tude don't well-known ١٢٣ x²y", ' bytes="5"'),
     page(None, "untitled words here", ""),
     page("", "{{a|{{b|{{c|{{d|{{e|{{f}}}}}}}}}}}} [[a|b|label [[inner|word]]]] [http://x.example some label] [http://y]"),
     page("Marks", "one&lt;!-- a\n--&gt;two&lt;ref name=a/&gt;six&lt;ref&gt;x&lt;/ref&gt; '=='=== ''\t\x0b{|\n|}ten &lt;!-- open"),
@@ -106,30 +106,30 @@ _PIECES = [
     "closes</text></page></page>",
     "<page><title>Never closed</title><text>lost words</text>",
 ]
+_FORMS = [("words", "word"), ("words", "Word"), ("word", "verb"), (None, "x"), ("again", None)]
+
+# Per table, its odd rows as the values in which they differ from its first row.
+TABLES = {
+    **{
+        name: [{"line_id": 10**6 + at, "file_name": "odd", "line": line} for at, line in enumerate([*lines, "", None])]
+        for name, lines in _LINES.items()
+    },
+    "record_pairs": _PAIRS,
+    "plays": _PLAYS,
+    "cover_plots": [{"plot_id": -at, **change} for at, change in enumerate(_PLOTS, 1)],
+    "net_connections": [{"conn_id": -at, **change} for at, change in enumerate(_CONNECTIONS, 1)],
+    "wiki_dump": [
+        {"record_id": 50_000 * at - 10**7, "file_name": "odd.xml", "page_xml": xml} for at, xml in enumerate(_PIECES)
+    ],
+    "stop_words": [{"word": "école"}, {"word": "here"}],
+    "lemma_forms": [{"form": form, "lemma": lemma} for form, lemma in _FORMS],
+}
 
 
 def write_odd_tables(source: str, folder: Path) -> None:
-    """Copy the tables of ``source``. An odd row is a table's first row with some values changed."""
-    changes = {
-        **{
-            name: [{"line_id": 10**6 + at, "file_name": "odd", "line": line} for at, line in enumerate([*lines, "", None])]
-            for name, lines in _LINES.items()
-        },
-        "record_pairs": _PAIRS,
-        "plays": _PLAYS,
-        "cover_plots": [{"plot_id": -at, **change} for at, change in enumerate(_PLOTS, 1)],
-        "net_connections": [{"conn_id": -at, **change} for at, change in enumerate(_CONNECTIONS, 1)],
-        "wiki_dump": [
-            {"record_id": 50_000 * at - 10**7, "file_name": "odd.xml", "page_xml": xml} for at, xml in enumerate(_PIECES)
-        ],
-        "stop_words": [{"word": "école"}, {"word": "here"}],
-        "lemma_forms": [
-            {"form": form, "lemma": lemma}
-            for form, lemma in [("words", "word"), ("words", "Word"), ("word", "verb"), (None, "x"), ("again", None)]
-        ],
-    }
-    for name, changed_rows in changes.items():
+    """Copy the tables of ``source`` with the odd rows added."""
+    for name, changes in TABLES.items():
         table = pq.read_table(f"{source}/{name}.parquet")
         [first] = table.slice(0, 1).to_pylist()
-        odd = pa.Table.from_pylist([{**first, **change} for change in changed_rows], table.schema)
+        odd = pa.Table.from_pylist([{**first, **change} for change in changes], table.schema)
         pq.write_table(pa.concat_tables([table, odd]), folder / f"{name}.parquet")
