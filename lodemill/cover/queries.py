@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodemill.cover import models, plots
 from lodemill.cover.models import COVER_TASK
+from lodemill.errors import NoTrainingRows
 from lodemill.functions.sampling import TEST, TRAIN
 from lodemill.operators import evaluation
 from lodemill.operators.trees import Classifier, ForestSettings, importance_table
-from lodemill.errors import NoTrainingRows
-from lodemill.plans.layout import spread
 from lodemill.plans.local import empty_without_training_rows
 from lodemill.plans.storage import scratch_path
 from lodemill.sources.tables import read_table, write_table, write_tables
@@ -21,7 +20,7 @@ def _plots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plots.with_split(spread(_plots(spark, data_dir)).where(plots.is_usable()))
+    return plots.with_split(_plots(spark, data_dir).where(plots.is_usable()))
 
 
 def _default_tree(usable: DataFrame) -> Classifier:
@@ -105,7 +104,7 @@ def cover_tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training_rows("plot_id bigint, prediction int, confidence double")
 def cover_classify_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a tree on all usable plots and save it; then load it and publish a class for each unsurveyed plot."""
-    output = scratch_path(spark, "survey")
+    output = scratch_path(spark, "classified")
     COVER_TASK.fit(_usable(spark, data_dir)).save(f"{output}/model")
     predictions = models.classify_unsurveyed(Classifier.load(f"{output}/model"), _plots(spark, data_dir))
     return write_table(predictions, f"{output}/predictions")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lodemill.linkage import job, pairs
 from lodemill.operators import profiling, thresholds
-from lodemill.plans.layout import spread
 from lodemill.plans.local import empty_without_training_rows
 from lodemill.plans.storage import scratch_path
 from lodemill.sources.lines import drop_header_lines, read_lines
@@ -100,4 +99,4 @@ def linked_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training_rows("id_1 bigint, id_2 bigint, is_match boolean, match_probability double, predicted boolean")
 def pair_match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree's verdict on the pairs that it was not trained on."""
-    return pairs.held_out_predictions(spread(_stored(spark, data_dir)))
+    return pairs.held_out_predictions(_stored(spark, data_dir))

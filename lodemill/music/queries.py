@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lodemill.music import job, listening, recommender
 from lodemill.music.catalogue import Aliases, last_alias_per_artist, rows_with_ids
 from lodemill.music.formats import ALIAS_FORMAT, ARTIST_FORMAT, PLAY_FORMAT
+from lodemill.music.holdout import Holdout
 from lodemill.operators.factorization import FactorModel, Feedback
+from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.storage import scratch_path
 from lodemill.sources.lines import read_lines
 from lodemill.sources.tables import read_table, table_path, write_table
@@ -41,11 +43,6 @@ def _training(spark: SparkSession, data_dir: str) -> Feedback:
     return recommender.feedback(_stored(spark, data_dir))
 
 
-def _holdout(spark: SparkSession, data_dir: str) -> recommender.Holdout:
-    stored, delivered = _stored_and_delivered(spark, data_dir)
-    return recommender.Holdout.build(recommender.feedback(stored), delivered)
-
-
 def recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recommender job on the delivered files and return its report on the sample user."""
     names = job.InputNames("play_lines.parquet", "artist_lines.parquet", "alias_lines.parquet")
@@ -159,12 +156,16 @@ def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_holdout_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each user's later discoveries the model foresaw, and how many mere popularity did."""
-    holdout = _holdout(spark, data_dir)
-    return holdout.hits_per_user(holdout.training.fit())
+    stored, delivered = _stored_and_delivered(spark, data_dir)
+    holdout, model = run_concurrently(
+        spark, lambda: Holdout.build(stored, delivered), lambda: recommender.feedback(stored).fit()
+    )
+    return holdout.hits_per_user(model)
 
 
 def recommender_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight settings of the recommender judged on the later delivery. The winning model is saved."""
-    report, winner = _holdout(spark, data_dir).search()
+    stored, delivered = _stored_and_delivered(spark, data_dir)
+    report, winner = Holdout.build(stored, delivered).search(recommender.feedback(stored))
     winner.save(scratch_path(spark, "best_model"))
     return report

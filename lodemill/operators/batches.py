@@ -17,7 +17,7 @@ SINGLE_PRECISION = 1e-6
 
 # Expanding |x - c|² into products loses about this much, relative to |x|² + |c|².
 _EXPANSION_ERROR = 1e-13
-_CELLS_PER_STEP = 1 << 17
+_CELLS_PER_STEP = 1 << 16
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:

@@ -8,7 +8,7 @@ No annotated text is needed, only the dictionary.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodemill.operators.terms import tokens
+from lodemill.operators.terms import page_identity, tokens
 from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.lookup import Lookup
 from lodemill.plans.numbering import top_per_group
@@ -19,12 +19,15 @@ MIN_ENDING_ENTRIES = 3
 MAX_ENDING_LENGTH = 4
 MIN_STEM_LENGTH = 3
 
-_SIDES = {"before": -1, "after": 1}
+_SENTENCE_GAP = r"\s(?<=[.!?][\"')]?\s)(?<!(?<!\p{L})\p{Lu}\.\s)\s*+(?!\p{Ll})|(?<=[。！？])"
+
+# The three things that speak for a reading: its lemma, and the words on either side.
+_CLUES = "stack(3, 'lemma', lemma, 'before', before, 'after', after) AS (clue, word)"
 
 
 def sentences(text: Column | str) -> Column:
     """Text cut after every sentence end, except before a lower-case letter or after an initial."""
-    return F.split(text, r"(?<=[.!?][\"')]?)(?<!(?<!\p{L})\p{Lu}\.)\s++(?!\p{Ll})|(?<=[。！？])")
+    return F.split(text, _SENTENCE_GAP)
 
 
 def tag_sentences(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -34,75 +37,87 @@ def tag_sentences(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
     inflected: ``base``, an ending such as ``-s``, or ``irregular``. A word without any reading keeps its spelling
     and is tagged ``number`` or ``unknown``. The other columns of ``pages`` identify the page.
     """
-    identity = [name for name in pages.columns if name != "text"]
-    token_lists = F.filter(F.transform(sentences("text"), lambda sentence: tokens(sentence)), lambda found: F.size(found) > 0)
-    words = _word_rows(materialize(pages.select(*identity, F.posexplode(token_lists).alias("sentence", "tokens"))))
-    read = _lexicon(dictionary, words).join(words, "left")
-    readings = F.coalesce(F.array_size("readings"), F.lit(0))
-    settled = read.where(readings <= 1).select(*words.columns, F.inline_outer("readings"))
-    chosen = _choose_readings(read.where(readings > 1), settled, [*identity, "sentence", "position"])
-
-    fallback_tag = F.when(F.col("token").rlike(r"\A\p{Nd}+\z"), "number").otherwise("unknown")
-    word = F.struct("position", "token", F.coalesce("lemma", "token").alias("lemma"), F.coalesce("tag", fallback_tag).alias("tag"))
-    return (
-        settled.unionByName(chosen.select(settled.columns))
-        .groupBy(*identity, "sentence")
-        .agg(F.sort_array(F.collect_list(word)).alias("words"))
-        .selectExpr(*identity, "sentence", "words.token AS tokens", "words.lemma AS lemmas", "words.tag AS tags")
+    sentence_keys = [*page_identity(pages), "sentence"]
+    words, listed = run_concurrently(pages.sparkSession, lambda: _words(pages), lambda: _listed_readings(dictionary))
+    read = _lexicon(listed, words).join(words, "left")
+    ambiguous = F.coalesce(F.array_size("readings"), F.lit(0)) > 1
+    settled = read.where(~ambiguous).select(*words.columns, F.inline_outer("readings"))
+    candidates = read.where(ambiguous).select(*words.columns, F.inline("readings"))
+    scored = (
+        _support(settled)
+        .join(candidates.selectExpr("*", _CLUES), "left")
+        .groupBy(candidates.columns)
+        .agg(F.sum("support").alias("score"))
     )
+    chosen = top_per_group(scored, [*sentence_keys, "position"], [F.desc("score"), "lemma", "tag"], 1)
+    return _gather(settled.unionByName(chosen.select(settled.columns)), sentence_keys)
 
 
-def _word_rows(token_lists: DataFrame) -> DataFrame:
-    """One row per token with its lower-case ``form`` and those of its neighbours, empty at the sentence's ends."""
-
-    def word(token: Column, position: Column) -> Column:
-        neighbours = [F.lower(F.coalesce(F.get("tokens", position + step), F.lit(""))).alias(side) for side, step in _SIDES.items()]
-        return F.struct(position.alias("position"), token.alias("token"), F.lower(token).alias("form"), *neighbours)
-
-    return token_lists.select("*", F.inline(F.transform("tokens", word))).drop("tokens")
+def _words(pages: DataFrame) -> DataFrame:
+    """One row per token, with its lower-case ``form`` and those ``before`` and ``after`` it, empty at the ends."""
+    identity = page_identity(pages)
+    token_lists = F.filter(F.transform(sentences("text"), tokens), lambda found: F.size(found) > 0)
+    split = materialize(pages.select(*identity, F.posexplode(token_lists).alias("sentence", "token")))
+    shifted = split.withColumns(
+        {"before": F.array_prepend("token", ""), "after": F.slice(F.array_append("token", ""), 2, F.size("token"))}
+    )
+    in_context = F.slice(F.arrays_zip("before", "token", "after"), 1, F.size("token"))
+    return shifted.select(*identity, "sentence", F.posexplode(in_context).alias("position", "word")).selectExpr(
+        *identity,
+        "sentence",
+        "position",
+        "word.token",
+        "lower(word.token) AS form",
+        "lower(word.before) AS before",
+        "lower(word.after) AS after",
+    )
 
 
-def _lexicon(dictionary: DataFrame, words: DataFrame) -> Lookup:
-    """The ``readings`` of each form: those listed, a listed lemma as itself, or else those guessed from endings."""
+def _listed_readings(dictionary: DataFrame) -> DataFrame:
+    """The dictionary's entries, and each lemma as a form of itself, with their ``tag`` and ``ending``."""
     form, lemma = F.col("form"), F.col("lemma")
     entries = dictionary.dropna().withColumn("form", F.explode(F.array(F.lower(form), F.lower(lemma))))
     ending = F.when(form.startswith(F.lower(lemma)), F.substr(form, F.length(lemma) + 1))
-    inflection = F.when(ending == "", "base").otherwise(F.coalesce(F.concat(F.lit("-"), ending), F.lit("irregular")))
+    inflection = F.when(ending.isNull(), "irregular").when(ending == "", "base").otherwise(F.concat(F.lit("-"), ending))
     tag = F.col("pos") if "pos" in dictionary.columns else inflection
-    listed = materialize(entries.select(form, lemma, tag.alias("tag"), ending.alias("ending")).distinct())
+    return materialize(entries.select(form, lemma, tag.alias("tag"), ending.alias("ending")).distinct())
+
 
+def _lexicon(listed: DataFrame, words: DataFrame) -> Lookup:
+    """The ``readings`` of each form: those listed, or else those guessed from its ending."""
     endings = listed.where("ending != ''").groupBy("ending", "tag").count().where(F.col("count") >= MIN_ENDING_ENTRIES)
     forms = materialize(words.select("form").distinct())
     splits = (
         forms.join(listed, "form", "left_anti")
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(MAX_ENDING_LENGTH))))
-        .where(F.length(form) - F.col("cut") >= MIN_STEM_LENGTH)
+        .where(F.length("form") - F.col("cut") >= MIN_STEM_LENGTH)
         .selectExpr("form", "left(form, length(form) - cut) AS lemma", "right(form, cut) AS ending")
     )
-    guessed = Lookup.build(endings, "ending").join(splits).join(forms.toDF("lemma"), "lemma", "left_semi")
-    readings = listed.select("form", "lemma", "tag").unionByName(guessed.select("form", "lemma", "tag"))
-    return Lookup.build(readings.groupBy("form").agg(F.collect_list(F.struct("lemma", "tag")).alias("readings")), "form")
-
-
-def _choose_readings(ambiguous: DataFrame, settled: DataFrame, word_keys: list[str]) -> DataFrame:
-    """Per word, the reading with the greatest product of its lemma's frequency and both neighbours' support."""
-    examples = materialize(settled.where(F.col("tag").isNotNull()).select("lemma", "tag", *_SIDES))
-    total = examples.count()
-    tag_shares = Lookup.build(examples.groupBy("tag").agg((F.count("*") / max(total, 1)).alias("share")), "tag")
-
-    def support(side: str) -> Lookup:
-        # Proportional to P(tag | neighbour) / P(tag), smoothed by one example that is spread over all tags.
-        counts = tag_shares.join(examples.groupBy(side, "tag").count())
-        return Lookup.build(counts.selectExpr(side, "tag", f"log1p(count / share) AS {side}_support"), side, "tag")
-
-    evidence = run_concurrently(
-        ambiguous.sparkSession,
-        lambda: Lookup.build(examples.groupBy("lemma").agg(F.log1p(F.count("*")).alias("lemma_support")), "lemma"),
-        lambda: support("before"),
-        lambda: support("after"),
+    guessed = Lookup.measure(endings, "ending").join(splits).join(forms.toDF("lemma"), "lemma", "left_semi")
+    readings = listed.drop("ending").unionByName(guessed.select("form", "lemma", "tag"))
+    per_form = readings.groupBy("form").agg(F.collect_list(F.struct("lemma", "tag")).alias("readings"))
+    return Lookup.build(per_form, "form")
+
+
+def _support(settled: DataFrame) -> Lookup:
+    """How strongly each clue speaks for a tag, on a logarithmic scale on which an unseen clue is 0.
+
+    A lemma counts by its frequency. A neighbour counts by P(tag | neighbour) / P(tag), smoothed by one example that
+    is spread over all tags.
+    """
+    clues = settled.where(F.col("tag").isNotNull()).selectExpr("tag", _CLUES)
+    counts = materialize(clues.groupBy("clue", "word", "tag").count())
+    per_tag = counts.groupBy("tag").agg(F.sum("count").alias("total"))
+    shares = Lookup.measure(per_tag.select("tag", (F.col("total") / counts.agg(F.sum("count")).scalar()).alias("share")), "tag")
+    support = "log1p(if(clue = 'lemma', count, count / share)) AS support"
+    return Lookup.measure(shares.join(counts).selectExpr("clue", "word", "tag", support), "clue", "word", "tag")
+
+
+def _gather(words: DataFrame, sentence_keys: list[str]) -> DataFrame:
+    no_reading = F.when(F.col("token").rlike(r"\A\p{Nd}+\z"), "number").otherwise("unknown")
+    return (
+        words.withColumns({"lemma": F.coalesce("lemma", "token"), "tag": F.coalesce("tag", no_reading)})
+        .groupBy(*sentence_keys)
+        .agg(F.sort_array(F.collect_list(F.struct("position", "token", "lemma", "tag"))).alias("words"))
+        .selectExpr(*sentence_keys, "words.token AS tokens", "words.lemma AS lemmas", "words.tag AS tags")
     )
-    candidates = ambiguous.select("*", F.inline("readings"))
-    for lookup in evidence:
-        candidates = lookup.join(candidates, "left")
-    score = sum(F.coalesce(f"{source}_support", F.lit(0.0)) for source in ("lemma", *_SIDES))
-    return top_per_group(candidates, word_keys, [score.desc(), "lemma", "tag"], 1)

@@ -23,6 +23,11 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def page_identity(pages: DataFrame) -> list[str]:
+    """The columns that identify a page."""
+    return [name for name in pages.columns if name != "text"]
+
+
 def lemma_lookup(dictionary: DataFrame) -> Lookup:
     """One ``lemma`` per ``form`` of a dictionary: of several, the first in code point order."""
     return Lookup.build(dictionary.dropna(subset=["form", "lemma"]).groupBy("form").agg(F.min("lemma").alias("lemma")), "form")
@@ -30,7 +35,7 @@ def lemma_lookup(dictionary: DataFrame) -> Lookup:
 
 def lemmatize(pages: DataFrame, lemmas: Lookup) -> DataFrame:
     """Replace ``text`` by ``lemmas``, one per token. A token whose lower case is not a listed form stays as it is."""
-    return _lemma_rows(pages, lemmas).groupBy(*_identity(pages)).agg(_in_text_order("lemma").alias("lemmas"))
+    return _lemma_rows(pages, lemmas).groupBy(*page_identity(pages)).agg(_in_text_order("lemma").alias("lemmas"))
 
 
 @dataclass(frozen=True)
@@ -53,12 +58,12 @@ class TermExtractor:
 
     def term_lists(self, pages: DataFrame) -> DataFrame:
         """The documents, with their ``terms`` in text order."""
-        lists = self._term_rows(pages).groupBy(*_identity(pages)).agg(_in_text_order("term").alias("terms"))
+        lists = self._term_rows(pages).groupBy(*page_identity(pages)).agg(_in_text_order("term").alias("terms"))
         return lists.where(F.size("terms") >= MIN_TERMS_PER_DOCUMENT)
 
     def term_bags(self, pages: DataFrame) -> DataFrame:
         """The documents, with a ``bag`` of ``(term, tf)``. Cheaper than :meth:`term_lists`, as no order is kept."""
-        identity = _identity(pages)
+        identity = page_identity(pages)
         return (
             self._term_rows(pages)
             .groupBy(*identity, "term")
@@ -76,13 +81,9 @@ class TermExtractor:
         return self.stop_words.join(words, "left_anti").withColumn("term", F.lower(lemma))
 
 
-def _identity(pages: DataFrame) -> list[str]:
-    return [name for name in pages.columns if name != "text"]
-
-
 def _lemma_rows(pages: DataFrame, lemmas: Lookup) -> DataFrame:
     """One row per token, and one of nulls for a page without any."""
-    rows = pages.select(*_identity(pages), F.posexplode_outer(tokens("text")).alias("position", "token"))
+    rows = pages.select(*page_identity(pages), F.posexplode_outer(tokens("text")).alias("position", "token"))
     return lemmas.join(rows.withColumn("form", F.lower("token")), "left").withColumn("lemma", F.coalesce("lemma", "token"))
 
 

@@ -11,7 +11,6 @@ from lodemill import DEFAULT_SEED
 from lodemill.functions.vectors import sparse_vector
 from lodemill.operators import clustering
 from lodemill.operators.tfidf import Corpus
-from lodemill.plans.layout import spread
 from lodemill.plans.local import local_frame
 from lodemill.plans.storage import cached_for_fit, materialize
 
@@ -47,7 +46,7 @@ def document_clusters(corpus: Corpus, k: int, seed: int = DEFAULT_SEED) -> DataF
     equal lengths.
     """
     documents = materialize(corpus.unit_vectors())
-    with cached_for_fit(spread(documents.select("features")), "documents with any weight") as points:
+    with cached_for_fit(documents.select("features"), "documents with any weight") as points:
         vector = sparse_vector(corpus.vocabulary.table.count(), "features.indices", "features.values")
         by_cosine = KMeans(k=k, distanceMeasure="cosine", seed=seed).fit(points.select(vector.alias("features")))
         [centres] = clustering.refine_centres(points, [np.array(by_cosine.clusterCenters())])

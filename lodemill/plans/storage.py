@@ -3,12 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodemill.errors import NoTrainingRows
+from lodemill.plans.layout import spread
 from lodemill.sources.filesystem import TemporaryFolder
 from lodemill.sources.tables import write_table
 
@@ -58,14 +59,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached_for_fit(frame: DataFrame, what: str) -> Iterator[DataFrame]:
-    """Keep the rows that a fit passes over many times on the executors, and release them afterwards.
+    """Keep the rows that a fit passes over many times on all cores, and release them afterwards.
 
     Raises :class:`NoTrainingRows`, naming ``what`` is missing, if there are none.
     """
-    frame.persist()
-    try:
+    with ExitStack() as cleanup:
+        cleanup.callback(frame.persist().unpersist)
         if not frame.count():
             raise NoTrainingRows(f"there are no {what}")
-        yield frame
-    finally:
-        frame.unpersist()
+        spread_out = spread(frame)
+        if spread_out is not frame:
+            cleanup.callback(spread_out.persist().unpersist)
+            spread_out.count()
+        yield spread_out

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from lodemill.functions.numeric import all_present, as_doubles, finite
 from lodemill.functions.parsing import null_if_among
 from lodemill.operators.encoding import FeatureEncoding
-from lodemill.plans.layout import spread
 from lodemill.plans.storage import cached_for_fit
 from lodemill.sources.records import Field, LineFormat
 
@@ -101,7 +100,7 @@ class EncodedTraffic:
 
 def cached_features(points: DataFrame) -> AbstractContextManager[DataFrame]:
     """Only the vectors of ``points``, held on all cores for the length of a fit."""
-    return cached_for_fit(spread(points.select("features")), "complete connections")
+    return cached_for_fit(points.select("features"), "complete connections")
 
 
 def encode_with(encoding: FeatureEncoding, connections: DataFrame) -> DataFrame:

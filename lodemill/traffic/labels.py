@@ -13,7 +13,6 @@ from lodemill.functions.vectors import dense_vector
 from lodemill.operators import clustering, evaluation
 from lodemill.operators.silhouette import MAX_GROUPS, Groups, with_silhouette
 from lodemill.operators.trees import ClassificationTask, Classifier, TreeSettings
-from lodemill.plans.layout import spread
 from lodemill.plans.local import collect_bounded, local_frame
 from lodemill.traffic.connections import EncodedTraffic, cached_features
 
@@ -60,7 +59,7 @@ class LabelClassifier:
         number = F.array_position(string_literals(labels), F.col("label")) - 1
         examples = labelled.select(dense_vector("features", width), number.alias("label"))
         task = ClassificationTask(["features"], "label", len(labels))
-        return cls(labels, width, task.fit(spread(examples), settings, seed))
+        return cls(labels, width, task.fit(examples, settings, seed))
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Replace ``features`` by the predicted label, as ``prediction``."""
