@@ -48,8 +48,10 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(run=run)
         for argument in arguments:
-            allowed = {"choices": choices[argument], "metavar": argument, "help": "%(choices)s"} if argument in choices else {}
-            command.add_argument(argument, **_OPTIONS.get(argument, allowed))
+            if argument in choices:
+                command.add_argument(argument, choices=choices[argument], metavar=argument, help="%(choices)s")
+            else:
+                command.add_argument(argument, **_OPTIONS.get(argument, {}))
 
     add("linkage", linkage_job.run, "source", "output", "--thresholds")
     add("recommend", music_job.run, "folder", "output", "--user-id", "--artist-ids", "--seed", "--strict")

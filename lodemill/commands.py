@@ -4,13 +4,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from lodemill.cover import plots
 from lodemill.cover import queries as cover_queries
 from lodemill.cover.models import classify_unsurveyed
-from lodemill.cover.plots import PLOT_FORMAT
 from lodemill.deliveries import queries as delivery_queries
 from lodemill.deliveries.quality import FORMATS
 from lodemill.linkage import queries as linkage_queries
-from lodemill.linkage.pairs import PAIR_FORMAT, pair_table
+from lodemill.linkage.pairs import pair_table
 from lodemill.music import listening
 from lodemill.music import queries as music_queries
 from lodemill.music.catalogue import Aliases
@@ -62,8 +62,8 @@ def ingest(spark: SparkSession, kind: str, source: str, output: str, strict: boo
 
 def classify(spark: SparkSession, model: str, source: str, output: str) -> Tables:
     """Predict the cover of the unsurveyed plots in a CSV with a saved tree."""
-    plots = PLOT_FORMAT.ingest(read_lines(spark, source), f"{output}/plots").withColumnRenamed("line_id", "plot_id")
-    return write_tables({"predictions": classify_unsurveyed(Classifier.load(model), plots)}, output)
+    loaded = plots.load(spark, source, f"{output}/plots")
+    return write_tables({"predictions": classify_unsurveyed(Classifier.load(model), loaded)}, output)
 
 
 def merge_pairs(spark: SparkSession, source: str, table: str, initial: str | None = None) -> Tables:

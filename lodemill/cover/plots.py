@@ -1,6 +1,6 @@
 """Land plots: their file format, the rules they should obey, and what is known of them before any fit."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodemill.functions.numeric import all_present, as_doubles
@@ -8,6 +8,7 @@ from lodemill.functions.parsing import null_if_among
 from lodemill.functions.sampling import TEST, TRAIN, split_side
 from lodemill.operators.evaluation import confusion_counts
 from lodemill.operators.profiling import summarize
+from lodemill.sources.lines import read_lines
 from lodemill.sources.records import Field, LineFormat
 
 # The columns of the source files, in order: ten measures, two families of 0/1 indicators, and the class.
@@ -36,6 +37,14 @@ PLOT_FORMAT = LineFormat(
 
 ELEVATION_BAND_METRES = 100
 
+# What the generic columns of evaluation reports are called when they are about plots.
+REPORT_NAMES = {"actual": LABEL, "rows": "plots"}
+
+
+def load(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Ingest a headerless CSV file or folder. A plot's id is the number of its line."""
+    return PLOT_FORMAT.ingest(read_lines(spark, source), output).withColumnRenamed("line_id", "plot_id")
+
 
 def has_valid_class() -> Column:
     """Whether the class is one of :data:`CLASSES`. Null for a plot that nobody has surveyed."""
@@ -79,8 +88,8 @@ def violations(plots: DataFrame) -> DataFrame:
 
 def feature_vectors(plots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The complete plots as ``(plot_id, features, label)``, and the plots set aside for lacking a feature."""
-    complete = all_present(FEATURES)
-    vectors = plots.where(complete).select("plot_id", as_doubles(FEATURES).alias("features"), F.col(LABEL).cast("double").alias("label"))
+    complete, label = all_present(FEATURES), F.col(LABEL).cast("double")
+    vectors = plots.where(complete).select("plot_id", as_doubles(FEATURES).alias("features"), label.alias("label"))
     return vectors, plots.where(~complete)
 
 

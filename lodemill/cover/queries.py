@@ -12,8 +12,6 @@ from lodemill.plans.local import empty_without_training_rows
 from lodemill.plans.storage import scratch_path
 from lodemill.sources.tables import read_table, write_table, write_tables
 
-_PLOT_TERMS = {"actual": plots.LABEL, "rows": "plots"}
-
 
 def _plots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cover_plots")
@@ -54,18 +52,22 @@ def cover_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cover_baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full confusion matrix of predicting from elevation alone."""
-    return evaluation.dense_confusion(plots.baseline_confusion_counts(_plots(spark, data_dir))).withColumnsRenamed(_PLOT_TERMS)
+    cells = plots.baseline_confusion_counts(_plots(spark, data_dir))
+    return evaluation.dense_confusion(cells).withColumnsRenamed(plots.REPORT_NAMES)
 
 
 def cover_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, weighted F1 and per-class scores of predicting from elevation alone."""
-    return evaluation.class_metrics(plots.baseline_confusion_counts(_plots(spark, data_dir))).withColumnsRenamed(_PLOT_TERMS)
+    cells = plots.baseline_confusion_counts(_plots(spark, data_dir))
+    return evaluation.class_metrics(cells).withColumnsRenamed(plots.REPORT_NAMES)
 
 
-@empty_without_training_rows("node_id int, feature string, threshold double, plots bigint, prediction int, impurity double")
+@empty_without_training_rows(
+    "node_id int, feature string, threshold double, plots bigint, prediction int, impurity double"
+)
 def cover_tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The splits and leaves of the default tree."""
-    return _default_tree(_usable(spark, data_dir)).nodes(spark).withColumnsRenamed(_PLOT_TERMS)
+    return _default_tree(_usable(spark, data_dir)).nodes(spark).withColumnsRenamed(plots.REPORT_NAMES)
 
 
 @empty_without_training_rows("plot_id bigint, split string, cover_type int, prediction int, probability array<double>")
@@ -114,4 +116,5 @@ def cover_classify_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def cover_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random forest's class and class probabilities for the test plots."""
     train, test = plots.train_and_test(_usable(spark, data_dir))
-    return COVER_TASK.fit(train, ForestSettings()).predict(test).select("plot_id", plots.LABEL, "prediction", "probability")
+    forest = COVER_TASK.fit(train, ForestSettings())
+    return forest.predict(test).select("plot_id", plots.LABEL, "prediction", "probability")

@@ -13,7 +13,9 @@ USABLE_PLOTS = f"""
 SELECT * FROM ({_VECTORS}) JOIN ({SPLIT}) USING (plot_id) WHERE list_count(features) = 54 AND cover_type BETWEEN 1 AND 7
 """
 
-FEATURE_VECTORS = f"SELECT plot_id, features, cover_type::double AS label FROM ({_VECTORS}) WHERE list_count(features) = 54"
+FEATURE_VECTORS = f"""
+SELECT plot_id, features, cover_type::double AS label FROM ({_VECTORS}) WHERE list_count(features) = 54
+"""
 
 VIOLATIONS = f"""
 WITH plots AS ({_VECTORS})

@@ -33,8 +33,9 @@ _NUMBERED_LEVELS = 4
 def rendered_text(markup: Column) -> Column:
     """The text that the page shows."""
     text = F.regexp_replace(markup, f"[{_RESERVED}\r]", "")
-    for step in (_escape_blocks, _drop_hidden_parts, _render_links, _render_tables, _render_lines, _drop_marks, _lay_out):
-        text = step(text)
+    text = _drop_hidden_parts(_escape_blocks(text))
+    text = _render_lines(_render_tables(_render_links(text)))
+    text = _lay_out(_drop_marks(text))
     return _rewrite_matches(text, "&", r"&(?:#[0-9]{1,7}|#[xX]\p{XDigit}{1,6}|\p{Alnum}{2,8});", _entity_character)
 
 
@@ -50,7 +51,8 @@ def _rewrite_matches(text: Column, mark: str, pattern: str, rewrite: Callable[[C
     def rewritten(whole: Column) -> Column:
         # Cutting around the matches puts them at the odd positions.
         pieces = F.split(F.regexp_replace(whole, pattern, f"{_CUT}$0{_CUT}"), _CUT)
-        return F.array_join(F.transform(pieces, lambda piece, at: F.when(at % 2 == 1, rewrite(piece)).otherwise(piece)), "")
+        pieces = F.transform(pieces, lambda piece, at: F.when(at % 2 == 1, rewrite(piece)).otherwise(piece))
+        return F.array_join(pieces, "")
 
     return if_present(text, mark, rewritten)
 
@@ -77,7 +79,8 @@ def _escape_blocks(text: Column) -> Column:
         inside = F.regexp_replace(block, rf"(?is)\A<!--.*|\A<[^>]*>|</(?:{_ESCAPING_TAGS})\s*>\z", "")
         return F.translate(inside, _MARKUP_CHARACTERS, _STAND_INS)
 
-    return _rewrite_matches(text, "<", rf"(?is)<!--.*?(?:-->|\z)|<({_ESCAPING_TAGS})\b[^<>]*+(?<!/)>.*?(?:</\1\s*>|\z)", content)
+    comment_or_block = rf"(?is)<!--.*?(?:-->|\z)|<({_ESCAPING_TAGS})\b[^<>]*+(?<!/)>.*?(?:</\1\s*>|\z)"
+    return _rewrite_matches(text, "<", comment_or_block, content)
 
 
 def _drop_hidden_parts(text: Column) -> Column:
@@ -129,7 +132,8 @@ def _number_items(text: Column, level: int) -> Column:
 
     def numbered(items: Column) -> Column:
         pieces = F.split(items, rf"(?m)(?<=^{_LIST_MARK}{{{level}}})(?!{_LIST_MARK})")
-        return F.array_join(F.transform(pieces, lambda piece, at: F.concat_ws(". ", F.when(at > 0, at.cast("string")), piece)), "")
+        pieces = F.transform(pieces, lambda piece, at: F.concat_ws(". ", F.when(at > 0, at.cast("string")), piece))
+        return F.array_join(pieces, "")
 
     return _rewrite_matches(text, "#", rf"(?m)^({_LIST_MARK}{{{level - 1}}}#).*+(?:\n\1.*+)*+", numbered)
 

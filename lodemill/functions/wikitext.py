@@ -50,6 +50,8 @@ def plain_text(markup: Column) -> Column:
 
 def _replace(text: Column, mark: str, pattern: str, replacement: str, passes: int = 1) -> Column:
     """Up to ``passes`` passes of a pattern that cannot match without ``mark``."""
-    if not passes:
-        return text
-    return if_present(text, mark, lambda value: _replace(F.regexp_replace(value, pattern, replacement), mark, pattern, replacement, passes - 1))
+
+    def rewrite(value: Column) -> Column:
+        return _replace(F.regexp_replace(value, pattern, replacement), mark, pattern, replacement, passes - 1)
+
+    return if_present(text, mark, rewrite) if passes else text

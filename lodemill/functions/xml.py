@@ -12,7 +12,8 @@ _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&
 def closed_record(after_start: Column, tag: str) -> Column:
     """The whole record, given the text between its start tag and the next one. Null if it was cut off."""
     end = f"</{tag}>"
-    return F.when(after_start.contains(end), F.concat(F.lit(f"<{tag}>"), F.substring_index(after_start, end, 1), F.lit(end)))
+    record = F.concat(F.lit(f"<{tag}>"), F.substring_index(after_start, end, 1), F.lit(end))
+    return F.when(after_start.contains(end), record)
 
 
 def records(xml: Column, tag: str) -> Column:

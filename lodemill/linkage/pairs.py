@@ -13,7 +13,7 @@ from lodemill.functions.parsing import null_if_among, unquote_fields
 from lodemill.functions.sampling import TEST, split_side
 from lodemill.operators import profiling, thresholds
 from lodemill.operators.graphs import connected_components
-from lodemill.operators.merging import MergedTable, latest_per_key, upsert
+from lodemill.operators.merging import MergedTable, latest_per_key, replace_rows
 from lodemill.operators.trees import ClassificationTask
 from lodemill.plans.lookup import Lookup
 from lodemill.sources.lines import drop_header_lines
@@ -64,18 +64,24 @@ def match_counts(pairs: DataFrame) -> DataFrame:
 
 def field_separation(pairs: DataFrame) -> DataFrame:
     """Each comparison's mean among matches and among non-matches. Fields with a wide ``gap`` belong in a score."""
-    summaries = [
-        profiling.summarize(pairs.where(condition), COMPARISONS).selectExpr("field", f"count AS {side}_values", f"mean AS {side}_mean")
-        for side, condition in (("match", "is_match"), ("non_match", "NOT is_match"))
-    ]
-    return summaries[0].join(summaries[1], "field").selectExpr(
-        "field", "match_values", "non_match_values", "match_mean", "non_match_mean", "match_mean - non_match_mean AS gap"
+    # One row of nulls, which is on neither side, keeps every field in the report of an empty table.
+    padded = pairs.unionByName(pairs.sparkSession.sql("SELECT boolean(NULL) AS is_match"), allowMissingColumns=True)
+    return (
+        profiling.summarize(padded, COMPARISONS, by=["is_match"])
+        .groupBy("field")
+        .agg(
+            F.expr("sum(if(is_match, count, 0)) AS match_values"),
+            F.expr("sum(if(NOT is_match, count, 0)) AS non_match_values"),
+            F.expr("max(mean) FILTER (WHERE is_match) AS match_mean"),
+            F.expr("max(mean) FILTER (WHERE NOT is_match) AS non_match_mean"),
+        )
+        .withColumn("gap", F.col("match_mean") - F.col("non_match_mean"))
     )
 
 
 def threshold_counts(pairs: DataFrame, levels: Sequence[float]) -> DataFrame:
     """How many matches and non-matches each level of the score accepts and rejects."""
-    return thresholds.threshold_counts(pairs.select(match_score().alias("score"), "is_match"), "score", "is_match", levels)
+    return thresholds.threshold_counts(pairs.withColumn("score", match_score()), "score", "is_match", levels)
 
 
 def threshold_crosstab(pairs: DataFrame, levels: Sequence[float] = REPORTED_THRESHOLDS) -> DataFrame:
@@ -113,4 +119,4 @@ def held_out_predictions(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
 
 def pair_table(versions: Versions) -> MergedTable:
     """The stored pairs, in which the last delivered comparison of a pair replaces all earlier ones."""
-    return MergedTable(versions, PAIR_FORMAT, lambda stored, new: upsert(stored, latest_per_key(new, IDS, "line_id"), IDS))
+    return MergedTable(versions, PAIR_FORMAT, IDS, lambda pairs: latest_per_key(pairs, IDS, "line_id"), replace_rows)

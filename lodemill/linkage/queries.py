@@ -59,7 +59,8 @@ def pair_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_profile_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of :func:`pair_profile` with one column per field."""
-    return profiling.summary_wide(profiling.summarize(_stored(spark, data_dir), pairs.NUMERIC_FIELDS), pairs.NUMERIC_FIELDS)
+    summary = profiling.summarize(_stored(spark, data_dir), pairs.NUMERIC_FIELDS)
+    return profiling.summary_wide(summary, pairs.NUMERIC_FIELDS)
 
 
 def pair_field_separation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,17 +15,18 @@ SELECT *, [nullif(nullif(CASE WHEN cell LIKE '"%"' THEN cell[2:-2] ELSE cell END
 FROM pair_lines
 """
 
-_ALL_FIT = " AND ".join(f"coalesce({fits(cell, field.sql_type)}, {not field.required})" for field, cell in _CELLS.items())
+_TYPED = ", ".join(f"try_cast({cell} AS {field.column_type}) AS {field.name}" for field, cell in _CELLS.items())
+_ALL_FIT = " AND ".join(
+    f"coalesce({fits(cell, field.sql_type)}, {not field.required})" for field, cell in _CELLS.items()
+)
+
 JUDGED_PAIR_LINES = f"""
 SELECT *, CASE WHEN contains(line, 'id_1') THEN 'skipped'
                WHEN len(cells) = 12 AND {_ALL_FIT} THEN 'good' ELSE 'bad' END AS verdict
 FROM ({_SPLIT_LINES})
 """
 
-DELIVERED_PAIRS = f"""
-SELECT line_id, {", ".join(f"try_cast({cell} AS {field.column_type}) AS {field.name}" for field, cell in _CELLS.items())}
-FROM ({JUDGED_PAIR_LINES}) WHERE verdict = 'good'
-"""
+DELIVERED_PAIRS = f"SELECT line_id, {_TYPED} FROM ({JUDGED_PAIR_LINES}) WHERE verdict = 'good'"
 
 FIRST_PAIRS = f"{DELIVERED_PAIRS} ORDER BY line_id LIMIT 10"
 

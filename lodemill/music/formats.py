@@ -11,7 +11,7 @@ _PADDING = "".join(map(chr, range(0x21)))
 
 def _split_catalogue_line(line: Column) -> Column:
     cells = F.split(line, "\t", 2)
-    return F.transform(cells, lambda cell, position: F.when(position == 0, cell).otherwise(F.btrim(cell, F.lit(_PADDING))))
+    return F.transform(cells, lambda cell, at: F.when(at == 0, cell).otherwise(F.btrim(cell, F.lit(_PADDING))))
 
 
 # "user artist count", separated by single spaces.

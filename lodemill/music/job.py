@@ -72,4 +72,5 @@ def user_report(plays: DataFrame, artists: DataFrame, model: FactorModel, user_i
     history = plays.where(F.col("user_id") == user_id).select(F.lit("history").alias("section"), "artist_id").distinct()
     recommended = recommender.best_for_user(model, user_id).withColumn("section", F.lit("recommended"))
     listed = materialize(history.unionByName(recommended, allowMissingColumns=True))
-    return listed.join(catalogue.name_lists(artists, listed), "artist_id").select("section", "artist_id", "names", "place", "score")
+    named = listed.join(catalogue.name_lists(artists, listed), "artist_id")
+    return named.select("section", "artist_id", "names", "place", "score")

@@ -1,4 +1,4 @@
-"""Music questions about a data folder with the tables ``plays``, ``play_lines``, ``artist_lines`` and ``alias_lines``."""
+"""Music questions about a data folder with ``plays``, ``play_lines``, ``artist_lines`` and ``alias_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,8 @@ def play_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artists_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the artist catalogue into a table, without the lines that cannot be read."""
-    return ARTIST_FORMAT.ingest(_lines(spark, data_dir, "artist_lines"), scratch_path(spark, "artists")).drop("file_name")
+    lines = _lines(spark, data_dir, "artist_lines")
+    return ARTIST_FORMAT.ingest(lines, scratch_path(spark, "artists")).drop("file_name")
 
 
 def artist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +79,8 @@ def aliases_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender's training rows: every play under its right artist id, beside the id it came with."""
-    plays = read_table(spark, data_dir, "plays").selectExpr("user_id", "artist_id AS source_artist_id", "artist_id", "play_count")
-    return _aliases(spark, data_dir).apply(plays)
+    plays = read_table(spark, data_dir, "plays").withColumn("source_artist_id", F.col("artist_id"))
+    return _aliases(spark, data_dir).apply(plays).select("user_id", "source_artist_id", "artist_id", "play_count")
 
 
 def alias_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_listeners_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's listeners over stored and delivered plays, estimated by merging a sketch of each."""
-    return listening.estimated_listeners([listening.listener_sketches(plays) for plays in _stored_and_delivered(spark, data_dir)])
+    sketches = [listening.listener_sketches(plays) for plays in _stored_and_delivered(spark, data_dir)]
+    return listening.estimated_listeners(sketches)
 
 
 def play_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +135,8 @@ def als_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a table of the five best-scoring artists for every user."""
-    return write_table(recommender.best_for_everyone(_training(spark, data_dir).fit()), scratch_path(spark, "recommendations"))
+    model = _training(spark, data_dir).fit()
+    return write_table(recommender.best_for_everyone(model), scratch_path(spark, "recommendations"))
 
 
 def recommend_unheard_named(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,9 +90,11 @@ SELECT DISTINCT user_id, line_id, artist_id, name FROM ({CANONICAL_PLAYS}) JOIN
 """
 
 POPULARITY = f"""
-SELECT artist_id, name, listeners, play_rows, total_plays, row_number() OVER (ORDER BY listeners DESC, artist_id) AS place
+SELECT artist_id, name, listeners, play_rows, total_plays,
+       row_number() OVER (ORDER BY listeners DESC, artist_id) AS place
 FROM (
-    SELECT artist_id, count(DISTINCT user_id) AS listeners, count(*) AS play_rows, sum(play_count)::bigint AS total_plays
+    SELECT artist_id, count(DISTINCT user_id) AS listeners, count(*) AS play_rows,
+           sum(play_count)::bigint AS total_plays
     FROM ({CANONICAL_PLAYS}) GROUP BY artist_id
 )
 LEFT JOIN (SELECT artist_id, arg_max(name, line_id) AS name FROM ({CATALOGUE}) GROUP BY artist_id) USING (artist_id)

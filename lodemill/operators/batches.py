@@ -1,6 +1,6 @@
 """One Arrow batch of vectors as NumPy arrays.
 
-Comparing every row with hundreds of centres is a matrix product, which BLAS does far faster than array
+Comparing every row with hundreds of others is a matrix product, which BLAS does far faster than array
 expressions do. These helpers run inside tasks and see only the batch that Spark hands them.
 """
 
@@ -17,6 +17,8 @@ SINGLE_PRECISION = 1e-6
 
 # Expanding |x - c|² into products loses about this much, relative to |x|² + |c|².
 _EXPANSION_ERROR = 1e-13
+# A squared distance this small, relative to |x|², is only the rounding error of a mean of copies of x.
+_ZERO_DISTANCE = 1e-24
 _CELLS_PER_STEP = 1 << 16
 
 
@@ -32,14 +34,20 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 def steps(rows: int, columns: int) -> list[slice]:
     """Slices of ``rows`` such that a matrix of one slice by ``columns`` fits in the processor's cache."""
-    step = max(_CELLS_PER_STEP // columns, 16)
+    step = max(_CELLS_PER_STEP // columns, 8)
     return [slice(start, min(start + step, rows)) for start in range(0, rows, step)]
 
 
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    """The squared length of every row."""
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
+def add_into(shape: tuple[int, int], cells: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """A matrix of zeros to which each amount was added at its cell, counted row by row."""
+    return np.bincount(cells, amounts, shape[0] * shape[1]).astype(np.float64, copy=False).reshape(shape)
+
+
 @dataclass(frozen=True)
 class DensePoints:
     """Points given as ``array<double>``."""
@@ -58,11 +66,17 @@ class DensePoints:
 
     def squared_distances(self, centres: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """To each point's chosen centre, from plain differences, which stay precise close to the centre."""
-        return squared_lengths(self.matrix - centres[chosen])
+        squared = squared_lengths(self.matrix - centres[chosen])
+        return np.where(squared < _ZERO_DISTANCE * squared_lengths(self.matrix), 0, squared)
 
     def nearest(self, centres: np.ndarray) -> np.ndarray:
         """Each point's nearest centre, the first on a tie. Close calls are settled by plain differences."""
-        return np.concatenate([DensePoints(self.matrix[rows])._nearest(centres) for rows in steps(len(self.matrix), len(centres))])
+        parts = (DensePoints(self.matrix[rows]) for rows in steps(len(self.matrix), len(centres)))
+        return np.concatenate([part._nearest(centres) for part in parts])
+
+    def sums(self, chosen: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """Per centre, the sum of the points that chose it."""
+        return add_into(shape, (chosen[:, None] * shape[1] + np.arange(shape[1])).ravel(), self.matrix.ravel())
 
     def _nearest(self, centres: np.ndarray) -> np.ndarray:
         ranking, everyone = self.distance_ranking(centres), np.arange(len(self.matrix))
@@ -72,19 +86,14 @@ class DensePoints:
         if np.count_nonzero(close) > len(everyone):
             points, rivals = np.nonzero(close)
             ranking.fill(np.inf)
-            ranking[points, rivals] = squared_lengths(self.matrix[points] - centres[rivals])
+            ranking[points, rivals] = DensePoints(self.matrix[points]).squared_distances(centres, rivals)
             chosen = ranking.argmin(axis=1)
         return chosen
 
-    def sums(self, chosen: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        """Per centre, the sum of the points that chose it."""
-        cells = chosen[:, None] * shape[1] + np.arange(shape[1])
-        return np.bincount(cells.ravel(), self.matrix.ravel(), shape[0] * shape[1]).reshape(shape)
-
 
 @dataclass(frozen=True)
 class SparsePoints:
-    """Points given as ``struct<indices, values>``, flattened to one entry per stored value."""
+    """``count`` points given as ``struct<indices, values>``, flattened to one entry per stored value."""
 
     count: int
     owners: np.ndarray
@@ -92,31 +101,37 @@ class SparsePoints:
     values: np.ndarray
 
     @cached_property
-    def by_index(self) -> SparsePoints:
-        """The same entries sorted by index: an inverted index."""
+    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An inverted index: where the entries of each index start, and their owners and values in that order."""
         order = np.argsort(self.indices, kind="stable")
-        return SparsePoints(self.count, self.owners[order], self.indices[order], self.values[order])
+        starts = np.searchsorted(self.indices[order], np.arange(self.indices.max() + 2))
+        return starts, self.owners[order], self.values[order]
 
     def dot_products(self, others: SparsePoints) -> np.ndarray:
         """With all ``others``. Only entries that share an index are multiplied."""
-        postings = others.by_index
-        first = np.searchsorted(postings.indices, self.indices, "left")
-        partners = np.searchsorted(postings.indices, self.indices, "right") - first
-        met = np.repeat(first - np.cumsum(partners) + partners, partners) + np.arange(partners.sum())
-        cells = np.repeat(self.owners * others.count, partners) + postings.owners[met]
-        products = np.bincount(cells, np.repeat(self.values, partners) * postings.values[met], self.count * others.count)
-        return products.astype(np.float64, copy=False).reshape(self.count, others.count)
+        starts, owners, values = others.postings
+        first = starts.take(self.indices, mode="clip")
+        partners = starts.take(self.indices + 1, mode="clip") - first
+        met = np.repeat(first + partners - np.cumsum(partners), partners)
+        met += np.arange(len(met))
+        cells, products = owners.take(met), values.take(met)
+        cells += np.repeat(self.owners * others.count, partners)
+        products *= np.repeat(self.values, partners)
+        return add_into((self.count, others.count), cells, products)
 
     def squared_distances(self, centres: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """To each point's chosen centre."""
         stored_part = self._per_point(self.values * (self.values - 2 * centres[chosen[self.owners], self.indices]))
         return np.maximum(stored_part + squared_lengths(centres)[chosen], 0)
 
     def nearest(self, centres: np.ndarray) -> np.ndarray:
+        """Each point's nearest centre, the first on a tie."""
         ranking = [centre @ centre - 2 * self._per_point(self.values * centre[self.indices]) for centre in centres]
         return np.argmin(ranking, axis=0)
 
     def sums(self, chosen: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        return np.bincount(chosen[self.owners] * shape[1] + self.indices, self.values, shape[0] * shape[1]).reshape(shape)
+        """Per centre, the sum of the points that chose it."""
+        return add_into(shape, chosen[self.owners] * shape[1] + self.indices, self.values)
 
     def _per_point(self, terms: np.ndarray) -> np.ndarray:
         return np.bincount(self.owners, terms, self.count)
@@ -131,4 +146,4 @@ def to_points(vectors: pa.Array) -> Points:
         return DensePoints(to_matrix(vectors))
     indices, values = vectors.field("indices"), vectors.field("values")
     owners = indices.value_parent_indices().to_numpy()
-    return SparsePoints(len(vectors), owners, indices.flatten().to_numpy(), values.flatten().to_numpy())
+    return SparsePoints(len(vectors), owners, indices.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy())

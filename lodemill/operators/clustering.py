@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill import DEFAULT_SEED
-from lodemill.operators.batches import Points, squared_lengths, to_points
+from lodemill.operators.batches import Points, add_into, squared_lengths, to_points
 from lodemill.plans.local import local_frame
 
 MAX_ITERATIONS = 40
@@ -89,7 +89,8 @@ def cluster_totals(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list
         parts = []
         for centres in sets:
             chosen = batch.nearest(centres)
-            parts.append(np.column_stack([np.bincount(chosen, minlength=len(centres)), batch.sums(chosen, centres.shape)]))
+            sizes = np.bincount(chosen, minlength=len(centres))
+            parts.append(np.column_stack([sizes, batch.sums(chosen, centres.shape)]))
         return np.concatenate(parts)
 
     ends = np.cumsum([len(centres) for centres in centre_sets])
@@ -103,7 +104,6 @@ def sum_over_points(
 ) -> np.ndarray:
     """Add up ``of_batch(batch, model)``, a matrix of ``shape``, over all batches. Each partition sends one sum."""
     shared = points.sparkSession.sparkContext.broadcast(model)
-    size = shape[0] * shape[1]
 
     def partition_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((of_batch(to_points(batch.column(0)), shared.value) for batch in batches), np.zeros(shape))
@@ -111,11 +111,11 @@ def sum_over_points(
         yield pa.record_batch({"cell": cells, "total": total.flat[cells]})
 
     totals = points.select("features").mapInArrow(partition_total, "cell bigint, total double")
-    if points.rdd.getNumPartitions() * size > _MAX_COLLECTED_NUMBERS:
+    if points.rdd.getNumPartitions() * shape[0] * shape[1] > _MAX_COLLECTED_NUMBERS:
         totals = totals.groupBy("cell").agg(F.sum("total").alias("total"))
     collected = totals.toArrow()
     shared.destroy()
-    return np.bincount(collected["cell"].to_numpy(), collected["total"].to_numpy(), size).astype(float).reshape(shape)
+    return add_into(shape, collected["cell"].to_numpy(), collected["total"].to_numpy())
 
 
 def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -25,11 +25,12 @@ _SLOT_SCHEMA = "slot int, field string, category string, mean double, stddev dou
 
 def category_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The ``rows`` of every ``category`` of every ``field``, from one pass."""
-    return rows.unpivot([], list(fields), "field", "category").groupBy("field", "category").agg(F.count("*").alias("rows"))
+    values = rows.unpivot([], list(fields), "field", "category")
+    return values.groupBy("field", "category").agg(F.count("*").alias("rows"))
 
 
 def category_index(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """:func:`category_counts` numbered from 0 per field as in :class:`FeatureEncoding`, for any number of categories."""
+    """Any number of :func:`category_counts`, numbered from 0 per field in the order of :class:`FeatureEncoding`."""
     ranked = number_rows(category_counts(rows, fields), [F.desc("rows"), "category"], "place", within=["field"])
     return ranked.selectExpr("field", "category", "int(place - 1) AS category_index", "rows")
 
@@ -59,16 +60,19 @@ class FeatureEncoding:
     @classmethod
     def fit(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> FeatureEncoding:
         """Learn from rows without missing values. Indicators are never built: their counts give their moments."""
-        summaries, counts = run_concurrently(
-            rows.sparkSession,
-            lambda: summarize(rows, numeric).collect() if numeric else [],
-            lambda: collect_bounded(category_counts(rows, categorical), MAX_CATEGORIES, "categories") if categorical else [],
-        )
-        moments = {row.field: row for row in summaries}
-        return cls(
-            [_number_slot(moments[field]) for field in numeric if moments[field]["count"]],
-            {field: _indicator_slots([row for row in counts if row.field == field]) for field in categorical if counts},
-        )
+
+        def numbers() -> list[Slot]:
+            summaries = {row.field: row for row in summarize(rows, numeric).collect()} if numeric else {}
+            return [_number_slot(summaries[field]) for field in numeric if summaries[field]["count"]]
+
+        def indicators() -> dict[str, list[Slot]]:
+            if not categorical:
+                return {}
+            counts = collect_bounded(category_counts(rows, categorical), MAX_CATEGORIES, "categories")
+            per_field = {field: [row for row in counts if row.field == field] for field in categorical}
+            return {field: _indicator_slots(found) for field, found in per_field.items() if found}
+
+        return cls(*run_concurrently(rows.sparkSession, numbers, indicators))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> FeatureEncoding:
@@ -125,10 +129,11 @@ def _number_slot(summary: Row) -> Slot:
 
 def _indicator_slots(counts: list[Row]) -> list[Slot]:
     total = sum(row.rows for row in counts)
-    return [
-        Slot(row.field, row.category, row.rows / total, math.sqrt(row.rows * (total - row.rows) / (total * max(total - 1, 1))))
-        for row in sorted(counts, key=lambda row: (-row.rows, row.category))
-    ]
+    slots = []
+    for row in sorted(counts, key=lambda row: (-row.rows, row.category)):
+        variance = row.rows * (total - row.rows) / (total * max(total - 1, 1))
+        slots.append(Slot(row.field, row.category, row.rows / total, math.sqrt(variance)))
+    return slots
 
 
 def _slot_table(spark: SparkSession, slots: Sequence[Slot]) -> DataFrame:

@@ -17,8 +17,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns ``(node, end, hops, looped)``. A node on or leading into a longer loop has a null end and null hops.
     Every pass doubles the distance covered, by jumping to where the target had got so far.
     """
-    at_rest = F.col("node") == F.col("target")
-    paths = materialize(pointers.select("node", "target", (~at_rest).cast("bigint").alias("hops"), at_rest.alias("ended")))
+    first_hops = pointers.selectExpr("node", "target", "bigint(node != target) AS hops", "node = target AS ended")
+    paths = materialize(first_hops)
     nodes, unfinished = paths.agg(F.count("*"), F.count_if(~F.col("ended"))).first()
     while unfinished:
         onward = Lookup.bounded(paths.toDF("target", "next", "next_hops", "next_ended"), "target", max_rows=nodes)
@@ -34,7 +34,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         if unfinished == before:
             # Of the nodes that have an end, the nearest one reaches it in every pass. So only loops are left.
             break
-    return paths.selectExpr("node", "if(ended, target, NULL) AS end", "if(ended, hops, NULL) AS hops", "NOT ended AS looped")
+    return paths.selectExpr(
+        "node", "if(ended, target, NULL) AS end", "if(ended, hops, NULL) AS hops", "NOT ended AS looped"
+    )
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -68,5 +70,9 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
     return (
         edges.withColumn("node", F.explode(F.array("high", "low")))
         .groupBy("node")
-        .agg(F.min("low").alias("least"), F.count_if(is_high_end).alias("smaller"), F.count_if(~is_high_end).alias("larger"))
+        .agg(
+            F.min("low").alias("least"),
+            F.count_if(is_high_end).alias("smaller"),
+            F.count_if(~is_high_end).alias("larger"),
+        )
     )

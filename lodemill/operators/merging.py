@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodemill.plans.local import local_frame
 from lodemill.plans.lookup import Lookup
-from lodemill.plans.storage import materialize
+from lodemill.plans.storage import materialize, scratch_scope
 from lodemill.sources.records import LineFormat, bad_lines
 from lodemill.sources.versions import Versions
 
@@ -16,6 +16,8 @@ KEPT = "kept"
 INSERTED = "inserted"
 UPDATED = "updated"
 
+SNAPSHOT_EVERY = 16
+
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """For every key, its whole row with the greatest ``sequence``. As an aggregate, it shrinks before the shuffle."""
@@ -23,56 +25,77 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], sequence: str) -> Data
     return frame.groupBy(*keys).agg(F.max_by(F.struct(*others), sequence).alias("latest")).select(*keys, "latest.*")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` with all rows of a changed key replaced by its one row in ``changes``, and each row's ``action``."""
-    changes = materialize(changes.select(*stored.columns))
-    changed_keys = Lookup.measure(changes.select(*keys), *keys)
-    kept = changed_keys.join(stored, "left_anti").withColumn("action", F.lit(KEPT))
-    replaced = changed_keys.join(stored.select(*keys), "left_semi").distinct().withColumn("action", F.lit(UPDATED))
-    return kept.unionByName(changes.join(replaced, list(keys), "left").fillna(INSERTED, ["action"]))
+def replace_rows(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rule that a delivered row takes the place of all stored rows of its key."""
+    replaced = stored.select(*keys).distinct().withColumn("action", F.lit(UPDATED))
+    return delivered.join(replaced, list(keys), "left").fillna(INSERTED, ["action"])
 
 
-def add_totals(stored: DataFrame, amounts: DataFrame, keys: Sequence[str], total: str) -> DataFrame:
-    """Per key, the sum of ``total`` over both tables, and the ``action`` that the ``amounts`` caused."""
-    both = stored.select(*keys, total, F.lit(False).alias("new")).unionByName(
-        amounts.select(*keys, total, F.lit(True).alias("new"))
-    )
-    action = F.when(F.bool_and("new"), INSERTED).when(F.bool_or("new"), UPDATED).otherwise(KEPT)
-    return both.groupBy(*keys).agg(F.sum(total).alias(total), action.alias("action"))
+def add_rows(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rule that a delivered row's values are added to those stored for its key."""
+    sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+    action = F.when(F.bool_or("is_stored"), UPDATED).otherwise(INSERTED)
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(delivered, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*sums, action.alias("action"))
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table that absorbs delivered files through ``merge(stored rows, new records)``.
+    """A keyed table into which delivered files are upserted.
+
+    ``per_key`` reduces a delivery's records to one row per key, and ``rule`` combines those with the stored rows of
+    the same keys. A merge writes only the rows that it changes. The stored rows are scanned but not rewritten,
+    except for a fresh snapshot every ``snapshot_every`` merges, which keeps reading cheap.
 
-    Every version commits the rows together with the names of all files absorbed so far. A rerun after a stop
+    Every version commits its changes together with the names of all files absorbed so far. A rerun after a stop
     therefore either repeats the whole merge or finds nothing to do. A file's name must be unique and its content
     final.
     """
 
     versions: Versions
     line_format: LineFormat
-    merge: Callable[[DataFrame, DataFrame], DataFrame]
+    keys: Sequence[str]
+    per_key: Callable[[DataFrame], DataFrame]
+    rule: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+    snapshot_every: int = SNAPSHOT_EVERY
 
     def create(self, rows: DataFrame) -> None:
         """Store the first version, unless the table exists."""
         if not self.versions.numbers():
-            no_files = local_frame(rows.sparkSession, [], "file_name string")
-            self.versions.commit(0, {"rows": rows.withColumn("action", F.lit(KEPT)), "files": no_files})
+            self.versions.commit(0, {"snapshot": rows, "files": local_frame(rows.sparkSession, [], "file_name string")})
 
     def absorb(self, lines: DataFrame) -> None:
         """Merge the files among ``lines`` that are new. Their bad lines go to the version's ``quarantine``."""
         absorbed = self.versions.latest("files")
-        judged = materialize(self.line_format.judge(Lookup.measure(absorbed, "file_name").join(lines, "left_anti")))
-        if judged.isEmpty():
-            return
-        tables = {
-            "rows": self.merge(self.rows().drop("action"), self.line_format.records(judged)),
-            "files": absorbed.unionByName(judged.select("file_name").distinct()),
-            "quarantine": bad_lines(judged),
-        }
-        self.versions.commit(self.versions.numbers()[-1] + 1, tables)
+        new_lines = Lookup.measure(absorbed, "file_name").join(lines, "left_anti")
+        with scratch_scope(lines.sparkSession):
+            judged = materialize(self.line_format.judge(new_lines))
+            if judged.isEmpty():
+                return
+            number, stored = self.versions.numbers()[-1] + 1, self.rows().drop("action")
+            delivered = materialize(self.per_key(self.line_format.records(judged)).select(stored.columns))
+            touched = self._keys_of(delivered).join(stored, "left_semi")
+            tables = {
+                "changes": self.rule(touched, delivered, self.keys).withColumn("version", F.lit(number)),
+                "files": absorbed.unionByName(judged.select("file_name").distinct()),
+                "quarantine": bad_lines(judged),
+            }
+            if number % self.snapshot_every == 0:
+                tables["snapshot"] = stored
+            self.versions.commit(number, tables)
 
     def rows(self) -> DataFrame:
         """The current rows, with the ``action`` of the last merge on each."""
-        return self.versions.latest("rows")
+        newest = max(self.versions.numbers())
+        since = newest - newest % self.snapshot_every
+        kept = self.versions.read("snapshot", [since]).withColumn("action", F.lit(KEPT))
+        merges = range(max(since, 1), newest + 1)
+        if not merges:
+            return kept
+        changes = self.versions.read("changes", merges)
+        latest = latest_per_key(changes, self.keys, "version") if len(merges) > 1 else changes
+        changed = latest.withColumn("action", F.when(F.col("version") == newest, F.col("action")).otherwise(KEPT))
+        return self._keys_of(changes).join(kept, "left_anti").unionByName(changed.drop("version"))
+
+    def _keys_of(self, rows: DataFrame) -> Lookup:
+        return Lookup.measure(rows.select(*self.keys), *self.keys)

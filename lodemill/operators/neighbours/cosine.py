@@ -30,7 +30,8 @@ def best_by_cosine(
     other blocks of every cell whose border is near enough to hide a better match. The denser the data, the more
     queries end after the first step.
     """
-    units = vectors.toDF("candidate", "vector").withColumns({"length": F.signum(norm("vector")), "vector": unit("vector")})
+    vectors = vectors.toDF("candidate", "vector")
+    units = vectors.withColumns({"length": F.signum(norm("vector")), "vector": unit("vector")})
     total = vectors.count()
     if not total:
         return blocks.best(blocks.no_matches(vectors.sparkSession), count)
@@ -46,13 +47,14 @@ def best_by_cosine(
 
     queries = members.selectExpr("candidate AS query", "vector", "length", "block AS home")
     to_beat = F.coalesce(F.col("score") + tolerance - SINGLE_PRECISION, F.lit(-1.0))
+    near_cells = F.arrow_udf(cells.within_reach, "array<bigint>")("vector", to_beat)
     reachable = (
         blocks.with_last_match(queries, at_home, count)
         .where(to_beat < F.col("length"))
-        .select("query", "home", F.explode(F.arrow_udf(cells.within_reach, "array<bigint>")("vector", to_beat)).alias("cell"))
+        .select("query", "home", F.explode(near_cells).alias("cell"))
     )
     visits = blocks_per_cell.join(reachable).withColumn("block", F.explode(all_blocks)).where("block != home")
-    abroad = blocks.search_visited_blocks(visits.select("query", "block"), members, count)
+    abroad = blocks.search_visited_blocks(visits.select("query", "block"), members, count, block_size)
     return blocks.best(at_home.unionByName(abroad), count)
 
 

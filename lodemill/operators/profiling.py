@@ -101,7 +101,8 @@ def infer_types(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 def _finite_values(frame: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     # Packing in a step of its own keeps the loop over the fields in a method that is small enough to be compiled.
     packed = frame.select(*by, as_doubles(fields).alias("values"))
-    values = packed.select(*by, F.posexplode_outer("values").alias("position", "value")).withColumn("value", finite("value"))
+    values = packed.select(*by, F.posexplode_outer("values").alias("position", "value"))
+    values = values.withColumn("value", finite("value"))
     return values if by else _with_every_position(values, fields)
 
 

@@ -107,8 +107,8 @@ def _support(settled: DataFrame) -> Lookup:
     """
     clues = settled.where(F.col("tag").isNotNull()).selectExpr("tag", _CLUES)
     counts = materialize(clues.groupBy("clue", "word", "tag").count())
-    per_tag = counts.groupBy("tag").agg(F.sum("count").alias("total"))
-    shares = Lookup.measure(per_tag.select("tag", (F.col("total") / counts.agg(F.sum("count")).scalar()).alias("share")), "tag")
+    share = F.sum("count") / F.lit(counts.agg(F.sum("count")).first()[0])
+    shares = Lookup.measure(counts.groupBy("tag").agg(share.alias("share")), "tag")
     support = "log1p(if(clue = 'lemma', count, count / share)) AS support"
     return Lookup.measure(shares.join(counts).selectExpr("clue", "word", "tag", support), "clue", "word", "tag")
 

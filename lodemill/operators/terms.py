@@ -30,7 +30,8 @@ def page_identity(pages: DataFrame) -> list[str]:
 
 def lemma_lookup(dictionary: DataFrame) -> Lookup:
     """One ``lemma`` per ``form`` of a dictionary: of several, the first in code point order."""
-    return Lookup.build(dictionary.dropna(subset=["form", "lemma"]).groupBy("form").agg(F.min("lemma").alias("lemma")), "form")
+    entries = dictionary.dropna(subset=["form", "lemma"])
+    return Lookup.build(entries.groupBy("form").agg(F.min("lemma").alias("lemma")), "form")
 
 
 def lemmatize(pages: DataFrame, lemmas: Lookup) -> DataFrame:
@@ -53,7 +54,9 @@ class TermExtractor:
     @classmethod
     def build(cls, dictionary: DataFrame, stop_words: DataFrame, fold_stop_words: bool = False) -> TermExtractor:
         words = stop_words.select(F.lower("word").alias("word")) if fold_stop_words else stop_words
-        lookups = run_concurrently(words.sparkSession, lambda: lemma_lookup(dictionary), lambda: Lookup.build(words, "word"))
+        lookups = run_concurrently(
+            words.sparkSession, lambda: lemma_lookup(dictionary), lambda: Lookup.build(words, "word")
+        )
         return cls(*lookups, fold_stop_words)
 
     def term_lists(self, pages: DataFrame) -> DataFrame:
@@ -84,7 +87,8 @@ class TermExtractor:
 def _lemma_rows(pages: DataFrame, lemmas: Lookup) -> DataFrame:
     """One row per token, and one of nulls for a page without any."""
     rows = pages.select(*page_identity(pages), F.posexplode_outer(tokens("text")).alias("position", "token"))
-    return lemmas.join(rows.withColumn("form", F.lower("token")), "left").withColumn("lemma", F.coalesce("lemma", "token"))
+    looked_up = lemmas.join(rows.withColumn("form", F.lower("token")), "left")
+    return looked_up.withColumn("lemma", F.coalesce("lemma", "token"))
 
 
 def _in_text_order(name: str) -> Column:

@@ -45,12 +45,6 @@ def with_precision_and_recall(counts: DataFrame) -> DataFrame:
 
 def crosstab(counts: DataFrame, empty_cell: int | None = None) -> DataFrame:
     """:func:`threshold_counts` as ``(threshold, above, matches, non_matches)``, for the sides that have any rows."""
-
-    def cell(count: str):
-        return F.when(F.col(count) > 0, F.col(count)).otherwise(empty_cell)
-
-    def side(above: bool, matches: str, non_matches: str):
-        return F.struct(F.lit(above).alias("above"), cell(matches).alias("matches"), cell(non_matches).alias("non_matches"))
-
-    sides = counts.select("threshold", F.inline(F.array(side(True, "tp", "fp"), side(False, "fn", "tn"))))
-    return sides.where(F.greatest("matches", "non_matches") > 0)
+    sides = counts.selectExpr("threshold", "stack(2, true, tp, fp, false, fn, tn) AS (above, matches, non_matches)")
+    cells = {name: F.when(F.col(name) > 0, F.col(name)).otherwise(empty_cell) for name in ("matches", "non_matches")}
+    return sides.where("matches + non_matches > 0").withColumns(cells)

@@ -27,7 +27,8 @@ def latent_concepts(corpus: Corpus, count: int, terms_per_concept: int) -> DataF
     vectors as long as the vocabulary are collected.
     """
     terms = corpus.terms()
-    rows = corpus.vectors().where(F.array_max("weights") > 0).select(sparse_vector(len(terms), "term_ids", "weights").alias("row"))
+    row = sparse_vector(len(terms), "term_ids", "weights")
+    rows = corpus.vectors().where(F.array_max("weights") > 0).select(row.alias("row"))
     with cached_for_fit(MLUtils.convertVectorColumnsFromML(rows), "documents with any weight") as matrix:
         svd = RowMatrix(matrix).computeSVD(min(count, len(terms)), rCond=_NEGLIGIBLE)
     concepts = []

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill.sources.records import Field
@@ -21,7 +21,7 @@ def read_by_position(spark: SparkSession, path: str, names: Sequence[str]) -> Da
 def conform(frame: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Bind columns by name to a record type. A missing required value, or one that cannot be cast, fails the job."""
 
-    def bound(field: Field):
+    def bound(field: Field) -> Column:
         source = F.col(field.name)
         value = source.try_cast(field.column_type)
         broken = value.isNull() & (source.isNotNull() | F.lit(field.required))

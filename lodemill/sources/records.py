@@ -1,13 +1,12 @@
 """Typed records from lines of text, with a verdict on every line."""
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodemill.functions.literals import string_literals
 from lodemill.functions.numeric import quoted
 from lodemill.functions.parsing import fits
 from lodemill.plans.layout import with_column_once
@@ -92,21 +91,15 @@ class LineFormat:
 
     def _faults(self, cells: Column) -> Column:
         """What is wrong with a line, or empty text. One loop over the cells keeps the plan small for wide formats."""
-        rules = F.expr(
-            "array({})".format(
-                ", ".join(
-                    f"struct('{field.name}' AS name, '{field.sql_type}' AS type, {field.required} AS required)"
-                    for field in self.fields
-                )
-            )
-        )
+        names = string_literals(field.name for field in self.fields)
+        types = string_literals(field.sql_type for field in self.fields)
+        required = F.expr(f"array({', '.join(str(field.required) for field in self.fields)})")
 
-        def cell_fault(cell: Column, position: Column) -> Column:
-            rule = rules[position]
-            fault = F.when(cell.isNull(), F.when(rule["required"], F.concat(rule["name"], F.lit(" is missing"))))
+        def cell_fault(cell: Column, at: Column) -> Column:
+            fault = F.when(cell.isNull(), F.when(required[at], F.concat(names[at], F.lit(" is missing"))))
             for sql_type in dict.fromkeys(field.sql_type for field in self.fields):
-                misfit = F.when(~fits(cell, sql_type), F.concat(rule["name"], F.lit(f" is not a valid {sql_type}")))
-                fault = fault.when(rule["type"] == sql_type, misfit)
+                misfit = F.when(~fits(cell, sql_type), F.concat(names[at], F.lit(f" is not a valid {sql_type}")))
+                fault = fault.when(types[at] == sql_type, misfit)
             return fault
 
         expected = len(self.fields)

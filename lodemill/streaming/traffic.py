@@ -15,6 +15,7 @@ from lodemill import DEFAULT_SEED
 from lodemill.operators import clustering
 from lodemill.operators.encoding import FeatureEncoding
 from lodemill.plans.local import local_frame
+from lodemill.plans.storage import materialize
 from lodemill.sources.records import GOOD
 from lodemill.sources.tables import Tables
 from lodemill.sources.versions import Versions
@@ -48,7 +49,8 @@ class Baseline:
         saved = Versions(history.sparkSession, path)
         if not saved.numbers():
             traffic = EncodedTraffic.fit(history)
-            clusters = TrafficClusters.fit(traffic.points, k, seed)
+            fitted = TrafficClusters.fit(traffic.points, k, seed)
+            clusters = TrafficClusters(fitted.centres, materialize(fitted.assigned.select("cluster", "distance")))
             threshold = F.percentile_approx("distance", ALERT_QUANTILE, _QUANTILE_ACCURACY).alias("threshold")
             tables = {
                 "encoding": traffic.encoding.to_table(saved.spark),

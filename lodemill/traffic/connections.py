@@ -106,4 +106,5 @@ def cached_features(points: DataFrame) -> AbstractContextManager[DataFrame]:
 def encode_with(encoding: FeatureEncoding, connections: DataFrame) -> DataFrame:
     """Add to a batch or stream of new connections their ``status``, and their ``features`` where that is ``ok``."""
     status = F.when(~is_complete(), INCOMPLETE).when(encoding.knows_categories(), OK).otherwise(UNSEEN_CATEGORY)
-    return connections.withColumn("status", status).withColumn("features", F.when(F.col("status") == OK, encoding.vector()))
+    features = F.when(F.col("status") == OK, encoding.vector())
+    return connections.withColumn("status", status).withColumn("features", features)

@@ -11,7 +11,7 @@ from lodemill import DEFAULT_SEED
 from lodemill.functions.literals import string_literals
 from lodemill.functions.vectors import dense_vector
 from lodemill.operators import clustering, evaluation
-from lodemill.operators.silhouette import MAX_GROUPS, Groups, with_silhouette
+from lodemill.operators.silhouette import MAX_GROUPS, measure_groups, with_silhouette
 from lodemill.operators.trees import ClassificationTask, Classifier, TreeSettings
 from lodemill.plans.local import collect_bounded, local_frame
 from lodemill.traffic.connections import EncodedTraffic, cached_features
@@ -21,24 +21,26 @@ LABEL_TREE = TreeSettings(max_depth=10)
 
 def nearest_labels(points: DataFrame) -> DataFrame:
     """Add the label whose mean vector is nearest, and the ``distance`` to that mean."""
-    groups = Groups.measure(points, "label")
-    return clustering.assign(points, groups.means).withColumn("nearest_label", groups.name_of(F.col("cluster")))
+    labels, groups = measure_groups(points, "label")
+    nearest_label = F.get(string_literals(labels), "cluster")
+    return clustering.assign(points, groups.means).withColumn("nearest_label", nearest_label)
 
 
 def silhouettes(points: DataFrame) -> DataFrame:
     """The mean silhouette of each label's points, and of all labelled points."""
     scored = with_silhouette(points, "label")
     per_label = scored.groupBy("label").agg(F.count("*").alias("connections"), F.avg("silhouette").alias("silhouette"))
-    return per_label.withColumn("overall_silhouette", F.expr("sum(silhouette * connections) OVER () / sum(connections) OVER ()"))
+    overall = F.expr("sum(silhouette * connections) OVER () / sum(connections) OVER ()")
+    return per_label.withColumn("overall_silhouette", overall)
 
 
 def refined_centres(points: DataFrame) -> DataFrame:
     """k-means over all points, started from the labels' means. Nothing is random, so reruns agree."""
-    groups = Groups.measure(points, "label")
+    labels, groups = measure_groups(points, "label")
     with cached_features(points) as features:
         [centres] = clustering.refine_centres(features, [groups.means])
         [totals] = clustering.cluster_totals(features, [centres])
-    rows = zip(groups.names, totals.sizes.astype(int).tolist(), centres.tolist(), strict=True)
+    rows = zip(labels, totals.sizes.astype(int).tolist(), centres.tolist(), strict=True)
     return local_frame(points.sparkSession, rows, "start_label string, connections bigint, centre array<double>")
 
 
@@ -70,4 +72,4 @@ class LabelClassifier:
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """Accuracy and weighted F1 over the predictions for connections that have a label."""
-    return evaluation.overall_metrics(evaluation.confusion_counts(predictions.where(F.col("label").isNotNull()), "label"))
+    return evaluation.overall_metrics(evaluation.confusion_counts(predictions.dropna(subset="label"), "label"))

@@ -13,7 +13,15 @@ from lodemill.sources.lines import read_lines
 from lodemill.sources.tables import read_table, table_path, write_table, write_tables
 from lodemill.traffic import job, labels
 from lodemill.traffic.clusters import SWEEP_SCHEMA, TrafficClusters
-from lodemill.traffic.connections import CATEGORICAL, CONNECTION_FORMAT, NUMERIC, OK, EncodedTraffic, encode_with, is_complete
+from lodemill.traffic.connections import (
+    CATEGORICAL,
+    CONNECTION_FORMAT,
+    NUMERIC,
+    OK,
+    EncodedTraffic,
+    encode_with,
+    is_complete,
+)
 
 PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99, 0.999)
 QUANTILE_ACCURACY = 5000
@@ -60,7 +68,8 @@ def connection_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def connection_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The protocols, services and flags of the complete connections, each numbered by falling frequency."""
-    return category_index(_stored(spark, data_dir).where(is_complete()), CATEGORICAL).withColumnRenamed("rows", "connections")
+    complete = _stored(spark, data_dir).where(is_complete())
+    return category_index(complete, CATEGORICAL).withColumnRenamed("rows", "connections")
 
 
 def connection_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +87,8 @@ def connection_feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
 def connection_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors that clustering works on. The encoding and the incomplete connections are written aside."""
     traffic = _traffic(spark, data_dir)
-    write_tables({"encoding": traffic.encoding.to_table(spark), "incomplete": traffic.incomplete}, scratch_path(spark, "features"))
+    side_tables = {"encoding": traffic.encoding.to_table(spark), "incomplete": traffic.incomplete}
+    write_tables(side_tables, scratch_path(spark, "features"))
     return traffic.points.select("conn_id", "features")
 
 
@@ -106,7 +116,8 @@ def connection_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def connection_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of :func:`connection_label_classifier` on the delivered connections with a label."""
-    return labels.prediction_quality(connection_label_classifier(spark, data_dir)).withColumnRenamed("rows", "connections")
+    predictions = connection_label_classifier(spark, data_dir)
+    return labels.prediction_quality(predictions).withColumnRenamed("rows", "connections")
 
 
 @empty_without_training_rows("cluster int, connections bigint, cost double, centre array<double>")
@@ -127,7 +138,9 @@ def connection_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clusters(spark, data_dir).label_mix()
 
 
-@empty_without_training_rows("place int, conn_id bigint, label string, cluster int, distance double, centre array<double>")
+@empty_without_training_rows(
+    "place int, conn_id bigint, label string, cluster int, distance double, centre array<double>"
+)
 def connection_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred connections that are least like any cluster of traffic."""
     return _clusters(spark, data_dir).anomalies(ANOMALIES)
@@ -136,7 +149,8 @@ def connection_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training_rows("conn_id bigint, label string, nearest_label string, distance double")
 def connection_nearest_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known kind of traffic that each connection is nearest to, to suggest missing labels and doubt others."""
-    return labels.nearest_labels(_traffic(spark, data_dir).points).select("conn_id", "label", "nearest_label", "distance")
+    nearest = labels.nearest_labels(_traffic(spark, data_dir).points)
+    return nearest.select("conn_id", "label", "nearest_label", "distance")
 
 
 @empty_without_training_rows("label string, connections bigint, silhouette double, overall_silhouette double")

@@ -31,16 +31,15 @@ _IS_COMPLETE = "len([x FOR x IN numbers IF isfinite(x)]) + list_count(categories
 _COMPLETE = f"SELECT * FROM (SELECT conn_id, label, {_FEATURE_LISTS} FROM net_connections) WHERE {_IS_COMPLETE}"
 
 CATEGORY_INDEX = f"""
-SELECT field, category, (row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, category) - 1)::int AS category_index,
+SELECT field, category,
+       (row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, category) - 1)::int AS category_index,
        count(*) AS connections
 FROM (SELECT unnest({list(CATEGORICAL)}) AS field, unnest(categories) AS category FROM ({_COMPLETE}))
 GROUP BY field, category
 """
 
-_KNOWN_CATEGORIES = f"""
-SELECT [{", ".join(f"list(category ORDER BY category_index) FILTER (field = '{name}')" for name in CATEGORICAL)}] AS known
-FROM ({CATEGORY_INDEX})
-"""
+_ORDERED_LISTS = [f"list(category ORDER BY category_index) FILTER (field = '{name}')" for name in CATEGORICAL]
+_KNOWN_CATEGORIES = f"SELECT [{', '.join(_ORDERED_LISTS)}] AS known FROM ({CATEGORY_INDEX})"
 
 _INDICATORS = {
     name: f"[(category = categories[{position}])::double FOR category IN array_pop_back(known[{position}])]"

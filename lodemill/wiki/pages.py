@@ -29,9 +29,9 @@ def landed_pages(landed: DataFrame) -> DataFrame:
 
 def page_fields(pages: DataFrame) -> DataFrame:
     """Replace ``xml`` by ``title`` and ``markup``. Pages without markup go; redirects and talk pages stay."""
-    fields = with_column_once(pages, "markup", xml.element_text(F.col("xml"), "text"))
-    titled = fields.where(F.col("markup").rlike(r"[^ \t\r\n]")).withColumn("title", xml.element_text(F.col("xml"), "title"))
-    return titled.select(*pages.drop("xml").columns, "title", "markup")
+    markup, title = (xml.element_text(F.col("xml"), tag) for tag in ("text", "title"))
+    filled = with_column_once(pages, "markup", markup).where(F.col("markup").rlike(r"[^ \t\r\n]"))
+    return filled.select(*pages.drop("xml").columns, title.alias("title"), "markup")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

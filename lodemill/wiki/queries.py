@@ -82,7 +82,7 @@ def wiki_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable id for every document's matrix row, with its title."""
-    return stable_ids(_bags(spark, data_dir).drop("bag"), ["record_id"], "doc_id").select("record_id", "doc_id", "title")
+    return stable_ids(_bags(spark, data_dir), ["record_id"], "doc_id").select("record_id", "doc_id", "title")
 
 
 def wiki_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ _MARKUP_RULES = (
     (r"\x27\x27+|==+", ""),
     (r"[ \t\n\v\f\r]+", " "),
 )
-_PLAIN = reduce(lambda text, rule: f"regexp_replace({text}, '(?s){rule[0]}', '{rule[1]}', 'g')", _MARKUP_RULES, "markup")
+_PLAIN = reduce(
+    lambda text, rule: f"regexp_replace({text}, '(?s){rule[0]}', '{rule[1]}', 'g')", _MARKUP_RULES, "markup"
+)
 
 _PAGES_IN_XML = """
 ['<page>' || split_part(piece, '</page>', 1) || '</page>'
@@ -31,7 +33,8 @@ def _stages(pages: str) -> str:
     """The whole way from ``pages`` of ``(record_id, page)`` to the matrix, as common table expressions."""
     return rf"""
     WITH fields AS (
-        SELECT record_id, {_decoded(r"regexp_extract_all(page, '(?s)<title(?:\s[^>]*)?>(.*?)</title>', 1)[1]")} AS title,
+        SELECT record_id,
+               {_decoded(r"regexp_extract_all(page, '(?s)<title(?:\s[^>]*)?>(.*?)</title>', 1)[1]")} AS title,
                {_decoded(r"regexp_extract(page, '(?s)<text(?:\s[^>]*)?>(.*?)</text>', 1)")} AS markup
         FROM ({pages})
         WHERE regexp_extract(page, '<text(?:\s[^>]*|/)?>') NOT LIKE '%/>' AND regexp_matches(markup, '[^ \t\r\n]')
@@ -85,7 +88,8 @@ PLAIN_TEXTS = f"{_LANDED} SELECT * FROM texts"
 LEMMA_LISTS = f"""
 {_LANDED}
 SELECT record_id, title, coalesce(found, []) AS lemmas
-FROM texts LEFT JOIN (SELECT record_id, list(lemma ORDER BY position) AS found FROM lemmas GROUP BY ALL) USING (record_id)
+FROM texts
+LEFT JOIN (SELECT record_id, list(lemma ORDER BY position) AS found FROM lemmas GROUP BY ALL) USING (record_id)
 """
 
 TERM_LISTS = f"{_LANDED} SELECT record_id, title, list(term ORDER BY position) AS terms FROM terms GROUP BY ALL"
@@ -108,6 +112,7 @@ LEFT JOIN (
 
 TOP_TERMS = f"""
 {_LANDED}
-SELECT record_id, row_number() OVER (PARTITION BY record_id ORDER BY weight DESC, term_id)::int AS place, title, term, weight
+SELECT record_id, row_number() OVER (PARTITION BY record_id ORDER BY weight DESC, term_id)::int AS place,
+       title, term, weight
 FROM entries QUALIFY place <= 10
 """

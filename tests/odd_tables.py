@@ -46,8 +46,8 @@ _LINES = {
     + ["-5 2147483648 1", "-7 10 x"],
     "artist_lines": ["10\t \x01Blue Owls\t ", "10\tBlue Owls", "11\tA\tB", "12\t", "13", "x\tName", " 14\tName"]
     + ["2147483648\tName", "+15\t\xa0Owls\xa0", "\tName"],
-    "alias_lines": ["11\t9", "+011\t10\t\t", "12\t11", "20\t21", "21\t22", "22\t21", "23\t23", "24\t23", "\t10", "\tx\t"]
-    + ["\t", "\t\t5", "11\t", "1\t2\t3", "x\t1", "30 \t31"],
+    "alias_lines": ["11\t9", "+011\t10\t\t", "12\t11", "20\t21", "21\t22", "22\t21", "23\t23", "24\t23"]
+    + ["\t10", "\tx\t", "\t", "\t\t5", "11\t", "1\t2\t3", "x\t1", "30 \t31"],
     "connection_lines": [
         connection_line(),
         connection_line(at1="TCP"),
@@ -90,8 +90,9 @@ _PIECES = [
     "stray </page> before any page",
     page("A &amp;lt; B", "Café ÉCOLE b2b 𝔴𝔬𝔯𝔡 𝔴𝔬 e\u0301tude don't well-known ١٢٣ x²y", ' bytes="5"'),
     page(None, "untitled words here", ""),
-    page("", "{{a|{{b|{{c|{{d|{{e|{{f}}}}}}}}}}}} [[a|b|label [[inner|word]]]] [http://x.example some label] [http://y]"),
-    page("Marks", "one&lt;!-- a\n--&gt;two&lt;ref name=a/&gt;six&lt;ref&gt;x&lt;/ref&gt; '=='=== ''\t\x0b{|\n|}ten &lt;!-- open"),
+    page("", "{{a|{{b|{{c|{{d|{{e|{{f}}}}}}}}}}}} [[a|b|label [[inner|word]]]]"),
+    page("Links", "[http://x.example some label] [http://y] '=='=== ''\t\x0b{|\n|}ten"),
+    page("Marks", "one&lt;!-- a\n--&gt;two&lt;ref name=a/&gt;six&lt;ref&gt;x&lt;/ref&gt; &lt;!-- open"),
     page("Blank", " \t\r\n"),
     page("No tokens", "!!! ???"),
     page("Twice", "again again"),

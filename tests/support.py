@@ -48,12 +48,15 @@ def assert_same_rows(found: Sequence[tuple], expected: Sequence[tuple]) -> None:
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as DuckDB gives for ``sql``."""
     expected = duckdb_over(data_dir).sql(sql)
-    assert frame.dtypes == [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types, strict=True)]
+    assert frame.dtypes == list(zip(expected.columns, [_spark_type(str(kind)) for kind in expected.types], strict=True))
     assert_same_rows(rows_of(frame), expected.fetchall())
 
 
-def lines_frame(spark: SparkSession, lines: Sequence[str | None], file_name: str = "part.txt", first_id: int = 1) -> DataFrame:
-    return local_frame(spark, [(line_id, file_name, line) for line_id, line in enumerate(lines, first_id)], LINES_SCHEMA)
+def lines_frame(
+    spark: SparkSession, lines: Sequence[str | None], file_name: str = "part.txt", first_id: int = 1
+) -> DataFrame:
+    rows = [(line_id, file_name, line) for line_id, line in enumerate(lines, first_id)]
+    return local_frame(spark, rows, LINES_SCHEMA)
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -55,7 +55,8 @@ def tree(usable):
 def test_nodes_predictions_and_importances_describe_the_same_tree(spark, sample_dir, usable, tree):
     nodes = {node.node_id: node for node in tree.nodes(spark).collect()}
     reached, leaves = defaultdict(lambda: np.zeros(8)), {}
-    for plot_id, split, label, values in sql_rows(sample_dir, f"SELECT plot_id, split, cover_type, features FROM ({USABLE_PLOTS})"):
+    labelled = sql_rows(sample_dir, f"SELECT plot_id, split, cover_type, features FROM ({USABLE_PLOTS})")
+    for plot_id, split, label, values in labelled:
         at = 1
         reached[at][label] += split == "train"
         while nodes[at].feature:
@@ -72,7 +73,7 @@ def test_nodes_predictions_and_importances_describe_the_same_tree(spark, sample_
             children = nodes[2 * at], nodes[2 * at + 1]
             gains[node.feature] += node.rows * node.impurity - sum(child.rows * child.impurity for child in children)
     importances = tree.importances(spark).collect()
-    assert [row.importance for row in importances] == pytest.approx([gains[row.feature] / gains.total() for row in importances])
+    assert all(row.importance == pytest.approx(gains[row.feature] / gains.total()) for row in importances)
     assert (len(importances), importances[0].feature) == (54, "elevation")
 
     predictions = tree.predict(usable).select("plot_id", "probability").collect()
@@ -97,7 +98,8 @@ def test_reloaded_tree_predicts_the_same_whatever_the_column_order(spark, sample
 def test_forest_is_accurate_on_held_out_plots(spark, sample_dir):
     rows = cover.cover_forest_predictions(spark, sample_dir).collect()
     assert np.mean([row.prediction == row.cover_type for row in rows]) >= 0.78
-    assert all(row.prediction == np.argmax(row.probability) and sum(row.probability) == pytest.approx(1) for row in rows)
+    assert all(row.prediction == np.argmax(row.probability) for row in rows)
+    assert all(sum(row.probability) == pytest.approx(1) for row in rows)
 
 
 def test_grid_search_prefers_deep_trees_and_tests_only_the_winner(spark, sample_dir):

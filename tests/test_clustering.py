@@ -43,7 +43,8 @@ def test_encoding_scales_without_centring_and_survives_saving(spark):
     encoding = FeatureEncoding.fit(rows, ["x", "constant"], ["kind", "only"])
     assert FeatureEncoding.from_table(encoding.to_table(spark)) == encoding
     expected = [[0.4629, 0, 0, 0], [0.9258, 0, 0, 2], [1.3887, 0, 1.7321, 0], [2.7775, 0, 1.7321, 0]]
-    np.testing.assert_allclose([vector for _, vector in rows_of(rows.select("x", encoding.vector()))], expected, atol=1e-4)
+    vectors = [vector for _, vector in rows_of(rows.select("x", encoding.vector()))]
+    np.testing.assert_allclose(vectors, expected, atol=1e-4)
     assert rows_of(rows.select(encoding.one_hot("only")).distinct()) == [([],)]
 
 
@@ -101,7 +102,7 @@ def test_warm_start_matches_plain_iterations(spark, sample_dir):
     centres = np.array([points[labels == name].mean(axis=0) for name in names])
     for _ in range(40):
         own, before = squared_distances(points, centres).argmin(axis=1), centres
-        centres = np.array([points[own == at].mean(axis=0) if at in own else centre for at, centre in enumerate(before)])
+        centres = np.array([points[own == at].mean(axis=0) if at in own else old for at, old in enumerate(before)])
         if np.linalg.norm(centres - before, axis=1).max() <= 1e-5:
             break
     sizes = np.bincount(squared_distances(points, centres).argmin(axis=1), minlength=len(names))

@@ -9,8 +9,10 @@ from lodemill.cli import build_parser, main
 from lodemill.commands import named_queries
 from lodemill.cover import job as cover_job
 from lodemill.linkage import sql as linkage_sql
+from lodemill.linkage.pairs import pair_table
 from lodemill.music import sql as music_sql
 from lodemill.operators.trees import TreeSettings
+from lodemill.sources.versions import Versions
 from lodemill.wiki import sql as wiki_sql
 from tests.support import assert_matches_sql, data_folder, rows_of, sql_rows
 
@@ -80,7 +82,8 @@ def test_clustering_from_csv_files(spark, sample_dir, tmp_path):
 def test_tfidf_from_xml_files(spark, small_dir, tmp_path):
     stop_words, dictionary = tmp_path / "stop.txt", tmp_path / "lemmas.tsv"
     stop_words.write_text("".join(f"{word}\n" for (word,) in sql_rows(small_dir, "SELECT word FROM stop_words")))
-    dictionary.write_text("".join(f"{form}\t{lemma or ''}\n" for form, lemma in sql_rows(small_dir, "FROM lemma_forms")))
+    entries = sql_rows(small_dir, "SELECT form, lemma FROM lemma_forms")
+    dictionary.write_text("".join(f"{form}\t{lemma or ''}\n" for form, lemma in entries))
     dump = export_files(small_dir, "wiki_dump", tmp_path / "dump")
     main(["tfidf", dump, str(stop_words), f"{tmp_path}/out", "--dictionary", str(dictionary)], spark)
     matrix = spark.read.parquet(f"{tmp_path}/out/matrix")
@@ -97,8 +100,9 @@ def test_merging_the_same_files_again_changes_nothing(spark, small_dir, tmp_path
     source = export_files(small_dir, "pair_lines", tmp_path / "pairs")
     for _ in range(2):
         main(["merge-pairs", source, f"{tmp_path}/table", "--initial", f"{small_dir}/record_pairs.parquet"], spark)
-    _, merged = sorted(tmp_path.glob("table/*/rows"))
-    assert_matches_sql(spark.read.parquet(str(merged)), small_dir, linkage_sql.MERGED_PAIRS)
+    table = pair_table(Versions(spark, f"{tmp_path}/table"))
+    assert table.versions.numbers() == [0, 1]
+    assert_matches_sql(table.rows(), small_dir, linkage_sql.MERGED_PAIRS)
 
 
 def test_watching_an_inbox_a_few_files_at_a_time(spark, small_dir, tmp_path):

@@ -41,7 +41,7 @@ def test_dot_product_search_is_exact_with_ties_and_zeros(spark, with_exclusions)
     queries = draw.integers(-3, 4, (60, 3)).astype(float)
     candidates = (draw.integers(-2, 3, (400, 3)) * draw.choice([1, 1, 1, 2, 9], (400, 1))).astype(float)
     queries[:3] = 0
-    excluded = [(1, item) for item in range(50)] + [(5, item) for item in range(398)] + [(6, item) for item in range(400)]
+    excluded = [(query, item) for query, count in [(1, 50), (5, 398), (6, 400)] for item in range(count)]
     excluded = excluded + draw.integers(0, (60, 400), (2000, 2)).tolist() if with_exclusions else []
     scores = queries @ candidates.T
     for query, candidate in excluded:

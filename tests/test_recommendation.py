@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from lodemill.music import queries, recommender, sql
+from lodemill.music.holdout import Holdout
 from lodemill.operators.factorization import AlsSettings, FactorModel, Feedback
 from lodemill.plans.local import local_frame
 from tests.support import data_folder, rows_of, sql_rows
@@ -126,18 +127,18 @@ def test_unheard_lists_skip_played_and_nameless_artists(spark, sample_dir, train
         assert lists[user] == best_items(scores, artists | (scores.keys() - names.keys()))
 
 
-def test_holdout_hits_match_brute_force_and_the_model_beats_popularity(spark, training, model, scores_of, heard, delivered):
+def test_holdout_hits_match_brute_force_and_beat_popularity(spark, model, scores_of, heard, stored, delivered):
     listeners = Counter(artist for artists in heard.values() for artist in artists)
     new = defaultdict(set)
     for user, artist, _ in delivered:
         if user in heard and artist in listeners and artist not in heard[user]:
             new[user].add(artist)
-    expected = [
-        (user, len(found), *[len(found & set(best_items(scores, heard[user]))) for scores in (listeners, scores_of(user))])
-        for user, found in new.items()
-    ]
-    report = recommender.Holdout.build(training, local_frame(spark, delivered, PLAYS_SCHEMA)).hits_per_user(model)
-    assert sorted(rows_of(report)) == sorted(expected)
+    expected = []
+    for user, found in new.items():
+        lists = [best_items(scores, heard[user]) for scores in (listeners, scores_of(user))]
+        expected.append((user, len(found), *[len(found.intersection(listed)) for listed in lists]))
+    holdout = Holdout.build(local_frame(spark, stored, PLAYS_SCHEMA), local_frame(spark, delivered, PLAYS_SCHEMA))
+    assert sorted(rows_of(holdout.hits_per_user(model))) == sorted(expected)
     assert sum(row[3] for row in expected) > sum(row[2] for row in expected)
 
 
@@ -154,7 +155,8 @@ def test_similar_artists_share_more_listeners_than_chance(training, model, store
         listeners[artist].add(user)
 
     def mean_overlap(pairs) -> float:
-        return np.mean([len(listeners[a] & listeners[b]) / len(listeners[a] | listeners[b]) for a, b in pairs if a != b])
+        audiences = [(listeners[one], listeners[other]) for one, other in pairs if one != other]
+        return np.mean([len(one & other) / len(one | other) for one, other in audiences])
 
     pairs = rows_of(recommender.similar_artists(training, model).select("artist_id", "similar_id"))
     assert Counter(artist for artist, _ in pairs) == {artist: 5 for _, artist, count in stored if count > 0}

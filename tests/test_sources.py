@@ -3,6 +3,7 @@
 import gzip
 import random
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -73,7 +74,8 @@ def test_csv_types_are_inferred_and_bound_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('"id","share","blank"\n1,0.5,?\n')
     (tmp_path / "b.csv").write_text('"id","share","blank"\n2,?,?\n')
     table = csv.read_with_header(spark, str(tmp_path))
-    assert [row[1:3] for row in rows_of(schema_report(table))] == [("id", "int"), ("share", "double"), ("blank", "string")]
+    inferred = rows_of(schema_report(table).drop("nullable"))
+    assert inferred == [(1, "id", "int"), (2, "share", "double"), (3, "blank", "string")]
     bound = csv.conform(table, [Field("blank", "double"), Field("id", "bigint", required=True)])
     assert (bound.dtypes, rows_of(bound)) == ([("blank", "double"), ("id", "bigint")], [(None, 1), (None, 2)])
     with pytest.raises(SparkRuntimeException, match="share needs a value"):
@@ -88,7 +90,8 @@ def test_headerless_csv_is_named_by_position(spark, tmp_path):
 
 def test_catalogue_names_lose_only_their_padding(spark):
     lines = lines_frame(spark, ["10\t Blue Owls ", "11\tA\tB", "12\t", "13", " 14\tName"])
-    assert rows_of(ARTIST_FORMAT.parse(lines).select("artist_id", "name")) == [(10, "Blue Owls"), (11, "A\tB"), (12, "")]
+    names = rows_of(ARTIST_FORMAT.parse(lines).select("artist_id", "name"))
+    assert names == [(10, "Blue Owls"), (11, "A\tB"), (12, "")]
 
 
 def test_bad_lines_are_quarantined_with_their_reason(spark, tmp_path):
@@ -125,9 +128,10 @@ def test_a_failed_commit_leaves_no_version(spark, tmp_path):
         versions.commit(0, {"a": spark.range(3)})
 
 
-def test_a_file_is_added_to_the_totals_once_despite_stops_and_reruns(spark, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [2, 16])
+def test_a_file_is_added_to_the_totals_once_despite_stops_and_reruns(spark, tmp_path, snapshot_every):
     aliases = Aliases.from_records(ALIAS_FORMAT.parse(lines_frame(spark, ["11\t10"])))
-    table = totals_table(Versions(spark, str(tmp_path)), aliases)
+    table = replace(totals_table(Versions(spark, str(tmp_path)), aliases), snapshot_every=snapshot_every)
     stored = local_frame(spark, [(1, 10, 5), (2, 10, 1)], "user_id bigint, artist_id bigint, total_plays bigint")
     monday = lines_frame(spark, ["1 11 2", "1 10 2", "oops"], "monday.txt")
     both = monday.union(lines_frame(spark, ["3 10 7"], "tuesday.txt", first_id=10))

@@ -95,7 +95,8 @@ def test_alerts_score_each_line_once_and_catch_a_new_attack(spark, table_job, sa
     def distance(vector):
         return np.linalg.norm(baseline.centres - vector, axis=1).min()
 
-    for row, (line_id, status, vector) in zip(scored, sorted(sql_rows(sample_dir, traffic_sql.ENCODED_DELIVERY)), strict=True):
+    encoded = sorted(sql_rows(sample_dir, traffic_sql.ENCODED_DELIVERY))
+    for row, (line_id, status, vector) in zip(scored, encoded, strict=True):
         assert (row.line_id, row.status, row.threshold) == (line_id, status, baseline.threshold)
         assert row.distance == (pytest.approx(distance(vector)) if vector else None)
         assert row.alert == (row.distance > row.threshold if vector else status == "unseen_category")

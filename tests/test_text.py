@@ -82,9 +82,11 @@ def test_sentences_do_not_end_at_initials_or_before_lower_case(spark):
 
 def test_context_decides_between_the_readings_of_a_word(spark):
     entries = [("leaves", "leaf", "noun"), ("leaves", "leave", "verb"), ("saw", "saw", "noun"), ("saw", "see", "verb")]
-    entries += [(f"{noun}s", noun, "noun") for noun in ("tree", "dog", "road")] + [("ran", "run", "verb"), (None, "x", None)]
+    entries += [(f"{noun}s", noun, "noun") for noun in ("tree", "dog", "road")]
+    entries += [("ran", "run", "verb"), (None, "x", None)]
     dictionary = local_frame(spark, entries, "form string, lemma string, pos string")
-    pages = texts(spark, ["The leaves. She leaves. The saw. She saw 2 owls.", "The trees. The dog. She ran. An owl.", "..."])
+    ambiguous, plain = "The leaves. She leaves. The saw. She saw 2 owls.", "The trees. The dog. She ran. An owl."
+    pages = texts(spark, [ambiguous, plain, "..."])
     sentences = rows_of(tagging.tag_sentences(pages, dictionary).where("id = 0").drop("id"))
     assert [lemmas[1] for _, _, lemmas, _ in sentences] == ["leaf", "leave", "saw", "see"]
     assert sentences[3][2:] == (["She", "see", "2", "owl"], ["unknown", "verb", "number", "noun"])
@@ -100,7 +102,7 @@ def test_tagged_sentences_cover_every_token_in_order(spark, odd_dir):
 
 
 def tfidf_matrix(data_dir):
-    idf = [row[0] for row in sql_rows(data_dir, f"SELECT idf FROM ({sql.INVERSE_DOCUMENT_FREQUENCIES}) ORDER BY term_id")]
+    idf = [row[-1] for row in sorted(sql_rows(data_dir, sql.INVERSE_DOCUMENT_FREQUENCIES))]
     documents = sorted(sql_rows(data_dir, sql.TERM_FREQUENCIES))
     counts = np.zeros((len(documents), len(idf)))
     for row, (_, _, term_ids, frequencies) in zip(counts, documents, strict=True):
@@ -148,4 +150,5 @@ def test_related_pages_are_the_exact_best(spark, sample_dir, unit_documents):
     assert len(rows) == (best > 0).sum()
     for record_id, place, related_id, similarity in rows:
         page = ids.index(record_id)
-        assert [best[page, place - 1], cosines[page, ids.index(related_id)]] == pytest.approx([similarity] * 2, abs=1e-12)
+        assert similarity == pytest.approx(best[page, place - 1], abs=1e-12)
+        assert similarity == pytest.approx(cosines[page, ids.index(related_id)], abs=1e-12)
