@@ -28,7 +28,7 @@ _OPTIONS = {
     "--dictionary": {"help": "word forms and their lemmas, as a tab-separated file or a .parquet table"},
     "--vocabulary-size": {"type": int, "help": "how many of the commonest terms to keep"},
     "--initial": {"help": "Parquet rows to start the table from, if it does not exist yet"},
-    "--output": {"help": "where to write the result as a Parquet table"},
+    "--output": {"help": "a new folder for the result, and for the tables and models made on the way"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'; else catch up and stop"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
 }

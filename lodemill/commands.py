@@ -16,8 +16,9 @@ from lodemill.music import queries as music_queries
 from lodemill.music.catalogue import Aliases
 from lodemill.operators.trees import Classifier
 from lodemill.plans.local import Query
+from lodemill.plans.storage import OUTPUT_SETTING
 from lodemill.sources.lines import read_lines
-from lodemill.sources.tables import Tables, write_table, write_tables
+from lodemill.sources.tables import Tables, write_tables
 from lodemill.sources.versions import Versions
 from lodemill.streaming import queries as streaming_queries
 from lodemill.streaming.inputs import Inbox
@@ -50,9 +51,16 @@ def named_queries() -> dict[str, Query]:
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> Tables:
-    """Answer a named query over a folder of Parquet tables."""
-    result = named_queries()[name](spark, data_dir)
-    return {name: write_table(result, output) if output else result}
+    """Answer a named query over a folder of Parquet tables.
+
+    With ``output``, the answer is written to ``output/result``, beside the tables and models that the query delivers.
+    """
+    spark.conf.set(OUTPUT_SETTING, output or "")
+    try:
+        answer = {"result": named_queries()[name](spark, data_dir)}
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    return write_tables(answer, output) if output else answer
 
 
 def ingest(spark: SparkSession, kind: str, source: str, output: str, strict: bool = False) -> Tables:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodemill.linkage import job, pairs
 from lodemill.operators import profiling, thresholds
 from lodemill.plans.local import empty_without_training_rows
-from lodemill.plans.storage import scratch_path
+from lodemill.plans.storage import output_path
 from lodemill.sources.lines import drop_header_lines, read_lines
 from lodemill.sources.tables import read_table, table_path
 from lodemill.sources.versions import Versions
@@ -24,7 +24,7 @@ def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linkage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the linkage job on the delivered files and return its table of thresholds against the truth."""
-    return job.run(spark, table_path(data_dir, "pair_lines"), scratch_path(spark, "linkage"))["crosstab"]
+    return job.run(spark, table_path(data_dir, "pair_lines"), output_path(spark, "linkage"))["crosstab"]
 
 
 def pair_lines_without_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def pairs_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery into a typed table, with bad lines in quarantine."""
-    return pairs.PAIR_FORMAT.ingest(_delivered(spark, data_dir), scratch_path(spark, "pairs")).drop("file_name")
+    return pairs.PAIR_FORMAT.ingest(_delivered(spark, data_dir), output_path(spark, "pairs")).drop("file_name")
 
 
 def pair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def pair_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair table after the delivery was merged into it, with what happened to each row."""
-    table = pairs.pair_table(Versions(spark, scratch_path(spark, "pair_table")))
+    table = pairs.pair_table(Versions(spark, output_path(spark, "pair_table")))
     table.create(_stored(spark, data_dir))
     table.absorb(_delivered(spark, data_dir))
     return table.rows()

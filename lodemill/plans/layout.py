@@ -9,10 +9,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores. A large scan is not shuffled."""
+def spread(scan: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Give every core, or ``at_most`` so many, a share of a scan with fewer splits. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    wanted = min(cores, at_most or cores)
+    return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
 
 
 def spread_by(scan: DataFrame, *keys: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate results that outlive the loss of any executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from lodemill.sources.filesystem import TemporaryFolder
 from lodemill.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.lodemill.outputDir"
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -36,6 +38,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{uuid.uuid4().hex}-{label}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a query delivers a table or model: in the session's output folder, or in scratch space without one."""
+    folder = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{folder}/{name}" if folder else scratch_path(spark, name)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free all scratch tables made inside the block when it ends, as a long-lived application must."""
@@ -58,16 +66,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached_for_fit(frame: DataFrame, what: str) -> Iterator[DataFrame]:
-    """Keep the rows that a fit passes over many times on all cores, and release them afterwards.
+def cached_for_fit(frame: DataFrame, what: str, rows_per_task: int = 2000) -> Iterator[DataFrame]:
+    """Keep the rows that a fit passes over many times on the executors, and release them afterwards.
 
-    Raises :class:`NoTrainingRows`, naming ``what`` is missing, if there are none.
+    Too few partitions are divided among as many cores as can be given ``rows_per_task`` rows each. Raises
+    :class:`NoTrainingRows`, naming ``what`` is missing, if there are no rows.
     """
     with ExitStack() as cleanup:
         cleanup.callback(frame.persist().unpersist)
-        if not frame.count():
+        rows = frame.count()
+        if not rows:
             raise NoTrainingRows(f"there are no {what}")
-        spread_out = spread(frame)
+        spread_out = spread(frame, at_most=math.ceil(rows / rows_per_task))
         if spread_out is not frame:
             cleanup.callback(spread_out.persist().unpersist)
             spread_out.count()

@@ -8,7 +8,7 @@ from lodemill.operators.encoding import FeatureEncoding, category_index
 from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.layout import spread
 from lodemill.plans.local import empty_without_training_rows
-from lodemill.plans.storage import scratch_path
+from lodemill.plans.storage import output_path
 from lodemill.sources.lines import read_lines
 from lodemill.sources.tables import read_table, table_path, write_table, write_tables
 from lodemill.traffic import job, labels
@@ -47,13 +47,13 @@ def _clusters(spark: SparkSession, data_dir: str) -> TrafficClusters:
 @empty_without_training_rows(SWEEP_SCHEMA)
 def connection_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clustering job on the delivered files and return its cost and silhouette for eight values of k."""
-    return job.run(spark, table_path(data_dir, "connection_lines"), scratch_path(spark, "clustering"))["sweep"]
+    return job.run(spark, table_path(data_dir, "connection_lines"), output_path(spark, "clustering"))["sweep"]
 
 
 def connections_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered connections into a typed table, with bad lines in quarantine."""
     lines = read_lines(spark, table_path(data_dir, "connection_lines"))
-    return CONNECTION_FORMAT.ingest(lines, scratch_path(spark, "connections")).drop("file_name")
+    return CONNECTION_FORMAT.ingest(lines, output_path(spark, "connections")).drop("file_name")
 
 
 def connection_top_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +88,14 @@ def connection_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors that clustering works on. The encoding and the incomplete connections are written aside."""
     traffic = _traffic(spark, data_dir)
     side_tables = {"encoding": traffic.encoding.to_table(spark), "incomplete": traffic.incomplete}
-    write_tables(side_tables, scratch_path(spark, "features"))
+    write_tables(side_tables, output_path(spark, "features"))
     return traffic.points.select("conn_id", "features")
 
 
 def connection_encode_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery under the saved encoding of the stored connections. What it cannot encode is quarantined too."""
     traffic, delivery = _traffic_and_delivery(spark, data_dir)
-    output = scratch_path(spark, "delivery")
+    output = output_path(spark, "delivery")
     saved = write_table(traffic.encoding.to_table(spark), f"{output}/encoding")
     encoded = encode_with(FeatureEncoding.from_table(saved), delivery)
     write_table(encoded.where(F.col("status") != OK).drop("features"), f"{output}/rejected")
@@ -106,7 +106,7 @@ def connection_encode_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def connection_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of each delivered connection, by a tree fitted on the stored ones. Its quality is written beside it."""
     traffic, delivery = _traffic_and_delivery(spark, data_dir)
-    output = scratch_path(spark, "labelling")
+    output = output_path(spark, "labelling")
     encoded = encode_with(traffic.encoding, delivery).where(F.col("status") == OK)
     predicted = labels.LabelClassifier.fit(traffic).predict(encoded)
     predictions = write_table(predicted.select("line_id", "label", "prediction"), f"{output}/predictions")

@@ -8,7 +8,7 @@ from lodemill.operators import tagging, terms, tfidf, topics
 from lodemill.operators.neighbours import best_by_sparse_cosine
 from lodemill.plans.local import empty_without_training_rows
 from lodemill.plans.numbering import stable_ids
-from lodemill.plans.storage import materialize, scratch_path
+from lodemill.plans.storage import materialize, output_path
 from lodemill.sources.tables import read_table, table_path
 from lodemill.wiki import job, pages
 
@@ -41,7 +41,7 @@ def _corpus(spark: SparkSession, data_dir: str) -> tfidf.Corpus:
 def wiki_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the TF-IDF job on the dump and return its matrix in long form."""
     dump, stop_words, dictionary = (table_path(data_dir, name) for name in ("wiki_dump", "stop_words", "lemma_forms"))
-    return job.run(spark, dump, stop_words, scratch_path(spark, "tfidf"), dictionary)["matrix"].drop("doc_id")
+    return job.run(spark, dump, stop_words, output_path(spark, "tfidf"), dictionary)["matrix"].drop("doc_id")
 
 
 def wiki_dump_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from lodemill.cover import queries as cover
 from lodemill.cover.sql import USABLE_PLOTS
 from lodemill.linkage.queries import pair_match_classifier
 from lodemill.operators import evaluation
+from lodemill.operators.tree_search import search
 from lodemill.operators.trees import ClassificationTask, Classifier, TreeSettings
 from lodemill.plans.local import local_frame
 from lodemill.sources.tables import read_table
@@ -38,7 +39,7 @@ def test_every_setting_of_a_search_takes_effect(spark):
     rows = spark.range(1600).selectExpr("id", "id % 16 AS x", "id % 16 div 2 AS label")
     grid = [TreeSettings(max_depth=8), TreeSettings(max_depth=1), TreeSettings(max_depth=8, max_bins=2)]
     grid += TreeSettings.grid(impurity=("gini", "entropy"), min_gain=(0.5,))
-    trials = ClassificationTask(["x"], "label", 8).search(rows, F.col("id") < 160, grid)
+    trials = search(ClassificationTask(["x"], "label", 8), rows, F.col("id") < 160, grid)
     assert [trial.accuracy for trial in trials] == [1, 0.25, 0.25, 0.125, 1]
 
 
@@ -81,6 +82,14 @@ def test_nodes_predictions_and_importances_describe_the_same_tree(spark, sample_
     np.testing.assert_allclose([row.probability for row in predictions], expected / expected.sum(axis=1, keepdims=True))
 
 
+def test_settings_that_share_a_fit_score_exactly_as_their_own_fits(usable):
+    held_out = F.col("split") == "test"
+    grid = TreeSettings.grid(impurity=("entropy",), max_depth=(1, 4, 12), min_gain=(0.0, 0.1))
+    for trial in search(models.COVER_TASK, usable, held_out, grid):
+        own_fit = models.COVER_TASK.fit(usable.where(~held_out), trial.settings)
+        assert trial.accuracy == evaluation.accuracy(own_fit.predict(usable.where(held_out)), "cover_type")
+
+
 def test_default_tree_is_accurate_on_both_sides(usable, tree):
     rows = models.pivoted(models.confusion_by_split(tree, usable)).collect()
     for side in ("train", "test"):

@@ -8,6 +8,7 @@ import pytest
 from lodemill.cli import build_parser, main
 from lodemill.commands import named_queries
 from lodemill.cover import job as cover_job
+from lodemill.cover import sql as cover_sql
 from lodemill.linkage import sql as linkage_sql
 from lodemill.linkage.pairs import pair_table
 from lodemill.music import sql as music_sql
@@ -111,9 +112,11 @@ def test_watching_an_inbox_a_few_files_at_a_time(spark, small_dir, tmp_path):
     assert len(list(tmp_path.glob("out/batches/*/changes"))) == 2
 
 
-def test_named_queries_can_be_written(spark, small_dir, tmp_path):
-    main(["query", "pair_match_counts", small_dir, "--output", f"{tmp_path}/out"], spark)
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), small_dir, linkage_sql.MATCH_COUNTS)
+def test_a_named_query_delivers_its_tables_beside_its_result(spark, small_dir, tmp_path):
+    main(["query", "cover_train_test_split", small_dir, "--output", f"{tmp_path}/out"], spark)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/result"), small_dir, cover_sql.SPLIT)
+    test_side = spark.read.parquet(f"{tmp_path}/out/plots/test").select("plot_id", "split")
+    assert_matches_sql(test_side, small_dir, f"SELECT * FROM ({cover_sql.SPLIT}) WHERE split = 'test'")
     with pytest.raises(SystemExit):
         build_parser().parse_args(["query", "no_such_query", small_dir])
 
