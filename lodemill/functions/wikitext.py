@@ -22,12 +22,12 @@ def if_present(text: Column, mark: str, rewrite: Callable[[Column], Column]) ->
 
 
 def replace_spans(text: Column, opening: str, closing: str, replacement: str) -> Column:
-    """Replace everything from the pattern ``opening`` to the next ``closing`` text. An unclosed opening stays.
+    """Replace everything from the pattern ``opening``, which starts with ``<`` or ``{``, to the next ``closing``.
 
-    Each match is anchored to the previous one, so the search ends at the first unclosed opening. Unanchored, it
-    would read to the end of the page again for every later one.
+    An unclosed opening stays. Each match is anchored to the previous one, so the search ends there. Unanchored, it
+    would read to the end of the page again for every later opening.
     """
-    span = rf"(?s)\G(?>(.*?){opening}).*?{re.escape(closing)}"
+    span = rf"(?s)\G((?:[^<{{]++|(?!{opening}).)*+){opening}.*?{re.escape(closing)}"
     return if_present(text, closing, lambda value: F.regexp_replace(value, span, f"$1{replacement}"))
 
 

@@ -25,8 +25,8 @@ def records(xml: Column, tag: str) -> Column:
 def element_text(xml: Column, tag: str) -> Column:
     """The decoded content of the first ``tag`` element: empty if it is self-closed, null if missing or unclosed."""
     name = re.escape(tag)
-    contents = F.regexp_extract_all(xml, F.lit(rf"(?s)<{name}(?:\s[^>]*?)?(?:/>|>(.*?)</{name}>)"))
-    text = F.get(contents, 0)
+    element = rf"<{name}(?:\s[^>]*?)?(?:/>|>((?:[^<]++|<(?!/{name}>))*+)</{name}>)"
+    text = F.get(F.regexp_extract_all(xml, F.lit(element)), 0)
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return text

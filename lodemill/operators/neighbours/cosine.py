@@ -16,7 +16,8 @@ from lodemill.operators.neighbours import blocks
 from lodemill.plans.lookup import Lookup
 from lodemill.plans.storage import materialize
 
-MAX_CELLS = 16_384
+# A prime, so that the blocks of one cell, numbered in steps of it, land in different partitions.
+MAX_CELLS = 16_381
 
 
 def best_by_cosine(
