@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lodemill.music import queries, recommender, sql
 from lodemill.music.holdout import Holdout
@@ -44,8 +45,8 @@ def two_tastes() -> list[tuple[int, int, int]]:
     return plays + [(user, 0, 1) for user in range(61)] + [(0, 0, 2)] * 300 + [(1, 2, -4), (70, 70, 0), (71, 3, -1)]
 
 
-@pytest.mark.parametrize(("id_offset", "rows_per_block"), [(0, 10_000), (2**40, 10_000), (0, 200)])
-def test_factors_fit_narrow_wide_and_oversized_ids(spark, id_offset, rows_per_block):
+@pytest.mark.parametrize(("id_offset", "rows_per_block"), [(9, 10_000), (2**40, 10_000), (0, 200)])
+def test_factors_fit_negative_wide_and_oversized_ids(spark, id_offset, rows_per_block):
     plays = [(user + id_offset, item - id_offset, count) for user, item, count in two_tastes()]
     settings = AlsSettings(rank=3, alpha=2.0)
     model = Feedback(local_frame(spark, plays, "user bigint, item bigint, amount int"), rows_per_block).fit(settings)
@@ -57,6 +58,13 @@ def test_factors_fit_narrow_wide_and_oversized_ids(spark, id_offset, rows_per_bl
         assert all(item % 2 == user % 2 for item in best_items(scores))
 
 
+def test_ids_that_would_all_share_one_block_are_spread(spark):
+    blocks = spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * blocks).selectExpr(f"id * {blocks} AS user", "id AS item", "1 AS amount")
+    loads = Feedback(rows, rows_per_block=100)._ratings.groupBy(F.col("user") % blocks).count()
+    assert [load for _, load in rows_of(loads)] == [100] * blocks
+
+
 @pytest.mark.parametrize("plays", [[], [(1, 1, 0)], [(1, 1, 4), (2, 1, 0), (1, 2, -1)]])
 def test_too_few_plays_for_the_rank_still_fit(spark, plays):
     model = recommender.feedback(local_frame(spark, plays, PLAYS_SCHEMA)).fit()
