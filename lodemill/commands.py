@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from lodemill.cover import plots
 from lodemill.cover import queries as cover_queries
-from lodemill.cover.models import classify_unsurveyed
+from lodemill.cover.models import classify_unlabelled
 from lodemill.deliveries import queries as delivery_queries
 from lodemill.deliveries.quality import FORMATS
 from lodemill.linkage import queries as linkage_queries
@@ -69,13 +69,13 @@ def ingest(spark: SparkSession, kind: str, source: str, output: str, strict: boo
 
 
 def classify(spark: SparkSession, model: str, source: str, output: str) -> Tables:
-    """Predict the cover of the unsurveyed plots in a CSV with a saved tree."""
+    """Predict the cover of the unlabelled plots in a CSV with a saved tree."""
     loaded = plots.load(spark, source, f"{output}/plots")
-    return write_tables({"predictions": classify_unsurveyed(Classifier.load(model), loaded)}, output)
+    return write_tables({"predictions": classify_unlabelled(Classifier.load(model), loaded)}, output)
 
 
 def merge_pairs(spark: SparkSession, source: str, table: str, initial: str | None = None) -> Tables:
-    """Merge comparison files into a pair table, which the first run creates from the pairs at ``initial``."""
+    """Merge comparison files into a pair table, which starts empty or from the pairs at ``initial``."""
     merged = pair_table(Versions(spark, table))
     if initial:
         merged.create(spark.read.parquet(initial))
@@ -84,7 +84,7 @@ def merge_pairs(spark: SparkSession, source: str, table: str, initial: str | Non
 
 
 def merge_plays(spark: SparkSession, source: str, aliases: str, table: str, initial: str | None = None) -> Tables:
-    """Add play files to a table of totals, which the first run creates from the plays at ``initial``."""
+    """Add play files to a table of totals, which starts empty or from the plays at ``initial``."""
     alias_table = Aliases.read(spark, aliases)
     merged = listening.totals_table(Versions(spark, table), alias_table)
     if initial:

@@ -47,7 +47,7 @@ def load(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def has_valid_class() -> Column:
-    """Whether the class is one of :data:`CLASSES`. Null for a plot that nobody has surveyed."""
+    """Whether the class is one of :data:`CLASSES`. Null for an unlabelled plot."""
     return F.col(LABEL).between(CLASSES[0], CLASSES[-1])
 
 

@@ -105,10 +105,10 @@ def cover_tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_training_rows("plot_id bigint, prediction int, confidence double")
 def cover_classify_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a tree on all usable plots and save it; then load it and publish a class for each unsurveyed plot."""
+    """Fit a tree on all usable plots and save it; then load it and publish a class for each unlabelled plot."""
     output = output_path(spark, "classified")
     COVER_TASK.fit(_usable(spark, data_dir)).save(f"{output}/model")
-    predictions = models.classify_unsurveyed(Classifier.load(f"{output}/model"), _plots(spark, data_dir))
+    predictions = models.classify_unlabelled(Classifier.load(f"{output}/model"), _plots(spark, data_dir))
     return write_table(predictions, f"{output}/predictions")
 
 

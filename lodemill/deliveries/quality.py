@@ -25,7 +25,7 @@ FORMATS = {
 def quality_report(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     """Good, skipped and bad lines per ``source`` and file. Each source is a key of :data:`FORMATS`."""
     reports = [
-        verdict_counts(FORMATS[source].judge(lines)).select(F.lit(source).alias("source"), "*")
+        verdict_counts(FORMATS[source].check(lines)).select(F.lit(source).alias("source"), "*")
         for source, lines in deliveries.items()
     ]
     return reduce(DataFrame.unionByName, reports)

@@ -1,18 +1,18 @@
 """The delivery report stated in DuckDB SQL, as an independent check of the Spark plan."""
 
-from lodemill.linkage.sql import JUDGED_PAIR_LINES
-from lodemill.music.sql import JUDGED_ALIAS_LINES, JUDGED_ARTIST_LINES, JUDGED_PLAY_LINES
-from lodemill.traffic.sql import JUDGED_CONNECTION_LINES
+from lodemill.linkage.sql import CHECKED_PAIR_LINES
+from lodemill.music.sql import CHECKED_ALIAS_LINES, CHECKED_ARTIST_LINES, CHECKED_PLAY_LINES
+from lodemill.traffic.sql import CHECKED_CONNECTION_LINES
 
 VERDICTS_PER_FILE = f"""
 SELECT source, file_name, count(*) AS total_lines, count(*) FILTER (verdict = 'good') AS good_lines,
        count(*) FILTER (verdict = 'skipped') AS skipped_lines, count(*) FILTER (verdict = 'bad') AS bad_lines
 FROM (
-    SELECT 'pair_lines' AS source, file_name, verdict FROM ({JUDGED_PAIR_LINES})
-    UNION ALL SELECT 'play_lines', file_name, verdict FROM ({JUDGED_PLAY_LINES})
-    UNION ALL SELECT 'artist_lines', file_name, verdict FROM ({JUDGED_ARTIST_LINES})
-    UNION ALL SELECT 'alias_lines', file_name, verdict FROM ({JUDGED_ALIAS_LINES})
-    UNION ALL SELECT 'connection_lines', file_name, verdict FROM ({JUDGED_CONNECTION_LINES})
+    SELECT 'pair_lines' AS source, file_name, verdict FROM ({CHECKED_PAIR_LINES})
+    UNION ALL SELECT 'play_lines', file_name, verdict FROM ({CHECKED_PLAY_LINES})
+    UNION ALL SELECT 'artist_lines', file_name, verdict FROM ({CHECKED_ARTIST_LINES})
+    UNION ALL SELECT 'alias_lines', file_name, verdict FROM ({CHECKED_ALIAS_LINES})
+    UNION ALL SELECT 'connection_lines', file_name, verdict FROM ({CHECKED_CONNECTION_LINES})
 )
 GROUP BY ALL
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 NESTING_PASSES = 5
 
-SELF_CLOSED_REFERENCE = r"<ref[^>]*/>"
+SELF_CLOSED_FOOTNOTE = r"<ref[^>]*/>"
 INNERMOST_TEMPLATE = r"\{\{[^{}]*+\}\}"
 INNERMOST_LINK = r"\[\[(?:[^\[\]|]*+\|)*+([^\[\]|]*+)\]\]"
 EXTERNAL_LINK = r"\[http[^\[\] ]*+(?: ([^\[\]]*+))?\]"
@@ -32,12 +32,12 @@ def replace_spans(text: Column, opening: str, closing: str, replacement: str) ->
 
 
 def plain_text(markup: Column) -> Column:
-    """The readable text on one line: no comments, references, templates, tables or tags, and links by their label.
+    """The readable text on one line: no comments, footnotes, templates, tables or tags, and links by their label.
 
     Templates and links are resolved from the inside out, up to :data:`NESTING_PASSES` levels. Unmatched marks stay.
     """
     text = replace_spans(markup, "<!--", "-->", " ")
-    text = _replace(text, "<ref", SELF_CLOSED_REFERENCE, " ")
+    text = _replace(text, "<ref", SELF_CLOSED_FOOTNOTE, " ")
     text = replace_spans(text, "<ref[^>]*+>", "</ref>", " ")
     text = _replace(text, "}}", INNERMOST_TEMPLATE, " ", NESTING_PASSES)
     text = replace_spans(text, r"\{\|", "|}", " ")

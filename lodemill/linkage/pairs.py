@@ -119,4 +119,8 @@ def held_out_predictions(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
 
 def pair_table(versions: Versions) -> MergedTable:
     """The stored pairs, in which the last delivered comparison of a pair replaces all earlier ones."""
-    return MergedTable(versions, PAIR_FORMAT, IDS, lambda pairs: latest_per_key(pairs, IDS, "line_id"), replace_rows)
+
+    def last_comparisons(delivered: DataFrame) -> DataFrame:
+        return latest_per_key(delivered, IDS, "line_id").select(PAIR_FORMAT.names)
+
+    return MergedTable(versions, PAIR_FORMAT, IDS, last_comparisons, replace_rows)

@@ -4,7 +4,7 @@ from lodemill.linkage.pairs import COMPARISONS, NUMERIC_FIELDS, PAIR_FORMAT
 from lodemill.sources.records_sql import fits
 
 _CELLS = {field: f"cells[{position}]" for position, field in enumerate(PAIR_FORMAT.fields, 1)}
-_SCORE = " + ".join(
+SCORE = " + ".join(
     f"(CASE WHEN isfinite({name}::double) THEN {name}::double ELSE 0 END)"
     for name in ("cmp_lname_c1", "cmp_plz", "cmp_by", "cmp_bd", "cmp_bm")
 )
@@ -20,13 +20,13 @@ _ALL_FIT = " AND ".join(
     f"coalesce({fits(cell, field.sql_type)}, {not field.required})" for field, cell in _CELLS.items()
 )
 
-JUDGED_PAIR_LINES = f"""
+CHECKED_PAIR_LINES = f"""
 SELECT *, CASE WHEN contains(line, 'id_1') THEN 'skipped'
                WHEN len(cells) = 12 AND {_ALL_FIT} THEN 'good' ELSE 'bad' END AS verdict
 FROM ({_SPLIT_LINES})
 """
 
-DELIVERED_PAIRS = f"SELECT line_id, {_TYPED} FROM ({JUDGED_PAIR_LINES}) WHERE verdict = 'good'"
+DELIVERED_PAIRS = f"SELECT line_id, {_TYPED} FROM ({CHECKED_PAIR_LINES}) WHERE verdict = 'good'"
 
 FIRST_PAIRS = f"{DELIVERED_PAIRS} ORDER BY line_id LIMIT 10"
 
@@ -78,14 +78,14 @@ FIELD_SEPARATION = " UNION ALL ".join(
     for name in COMPARISONS
 )
 
-SCORES = f"SELECT id_1, id_2, {_SCORE} AS score, score >= 4 AS above, is_match FROM record_pairs"
+SCORES = f"SELECT id_1, id_2, {SCORE} AS score, score >= 4 AS above, is_match FROM record_pairs"
 
 
 def _crosstab(pairs: str) -> str:
     return f"""
     SELECT threshold, score >= threshold AS above, nullif(count(*) FILTER (is_match), 0) AS matches,
            nullif(count(*) FILTER (NOT is_match), 0) AS non_matches
-    FROM (SELECT {_SCORE} AS score, is_match, unnest([4, 2])::double AS threshold FROM {pairs})
+    FROM (SELECT {SCORE} AS score, is_match, unnest([4, 2])::double AS threshold FROM {pairs})
     GROUP BY ALL
     """
 
@@ -128,8 +128,3 @@ reachable(record_id, reached) AS (
 )
 SELECT record_id, min(reached) AS entity_id, count(*) AS entity_size FROM reachable GROUP BY record_id
 """
-
-DELIVERED_LINKS = f"""
-SELECT DISTINCT least(id_1, id_2) AS low_id, greatest(id_1, id_2) AS high_id
-FROM ({DELIVERED_PAIRS}) WHERE id_1 <> id_2 AND {_SCORE} >= 4
-"""

@@ -68,7 +68,7 @@ def run(
 
 
 def user_report(plays: DataFrame, artists: DataFrame, model: FactorModel, user_id: int) -> DataFrame:
-    """A user's artists in the sections ``history`` and ``recommended``, so that one can be judged by the other."""
+    """A user's artists in the sections ``history`` and ``recommended``, so that one can be compared with the other."""
     history = plays.where(F.col("user_id") == user_id).select(F.lit("history").alias("section"), "artist_id").distinct()
     recommended = recommender.best_for_user(model, user_id).withColumn("section", F.lit("recommended"))
     listed = materialize(history.unionByName(recommended, allowMissingColumns=True))

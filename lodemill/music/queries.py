@@ -167,7 +167,7 @@ def recommender_holdout_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommender_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight settings of the recommender judged on the later delivery. The winning model is saved."""
+    """Eight settings of the recommender evaluated on the later delivery. The winning model is saved."""
     stored, delivered = _stored_and_delivered(spark, data_dir)
     report, winner = Holdout.build(stored, delivered).search(recommender.feedback(stored))
     winner.save(output_path(spark, "best_model"))

@@ -7,17 +7,17 @@ def _integers(count: int) -> str:
     return " AND ".join(fits(f"cells[{position + 1}]", "int") for position in range(count))
 
 
-JUDGED_PLAY_LINES = f"""
+CHECKED_PLAY_LINES = f"""
 SELECT *, CASE WHEN len(cells) = 3 AND {_integers(3)} THEN 'good' ELSE 'bad' END AS verdict
 FROM (SELECT *, string_split(rtrim(line, ' '), ' ') AS cells FROM play_lines)
 """
 
-JUDGED_ARTIST_LINES = f"""
+CHECKED_ARTIST_LINES = f"""
 SELECT *, CASE WHEN len(cells) > 1 AND {_integers(1)} THEN 'good' ELSE 'bad' END AS verdict
 FROM (SELECT *, string_split(line, chr(9)) AS cells FROM artist_lines)
 """
 
-JUDGED_ALIAS_LINES = f"""
+CHECKED_ALIAS_LINES = f"""
 SELECT *, CASE WHEN len(cells) = 2 AND cells[1] = '' THEN 'skipped'
                WHEN len(cells) = 2 AND {_integers(2)} THEN 'good' ELSE 'bad' END AS verdict
 FROM (SELECT *, string_split(rtrim(line, chr(9)), chr(9)) AS cells FROM alias_lines)
@@ -26,20 +26,20 @@ FROM (SELECT *, string_split(rtrim(line, chr(9)), chr(9)) AS cells FROM alias_li
 DELIVERED_PLAYS = f"""
 SELECT line_id, try_cast(cells[1] AS bigint) AS user_id, try_cast(cells[2] AS bigint) AS artist_id,
        try_cast(cells[3] AS int) AS play_count
-FROM ({JUDGED_PLAY_LINES}) WHERE verdict = 'good'
+FROM ({CHECKED_PLAY_LINES}) WHERE verdict = 'good'
 """
 
 CATALOGUE = rf"""
 SELECT line_id, try_cast(cells[1] AS bigint) AS artist_id,
        regexp_replace(line[strpos(line, chr(9)):], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name
-FROM ({JUDGED_ARTIST_LINES}) WHERE verdict = 'good'
+FROM ({CHECKED_ARTIST_LINES}) WHERE verdict = 'good'
 """
 
 SAMPLE_ARTIST_ROWS = f"SELECT * FROM ({CATALOGUE}) WHERE artist_id IN (1003929, 1208690, 1003926)"
 
 ALIASES = f"""
 SELECT try_cast(cells[1] AS bigint) AS artist_id, arg_max(try_cast(cells[2] AS bigint), line_id) AS canonical_id
-FROM ({JUDGED_ALIAS_LINES}) WHERE verdict = 'good' GROUP BY ALL
+FROM ({CHECKED_ALIAS_LINES}) WHERE verdict = 'good' GROUP BY ALL
 """
 
 ID_RANGES = f"""
@@ -107,8 +107,3 @@ FROM (SELECT user_id, artist_id, sum(play_count) AS stored FROM ({CANONICAL_PLAY
 FULL JOIN (SELECT user_id, artist_id, sum(play_count) AS delivered FROM ({CANONICAL_DELIVERY}) GROUP BY ALL)
 USING (user_id, artist_id)
 """
-
-DELIVERED_ARTIST_TOTALS = f"""
-SELECT artist_id, count(*) AS play_rows, sum(play_count)::bigint AS total_plays
-FROM ({CANONICAL_DELIVERY}) GROUP BY artist_id
-"""

@@ -66,19 +66,20 @@ class MergedTable:
 
     def absorb(self, lines: DataFrame) -> None:
         """Merge the files among ``lines`` that are new. Their bad lines go to the version's ``quarantine``."""
+        self.create(self.per_key(self.line_format.parse(lines)).limit(0))
         absorbed = self.versions.latest("files")
         new_lines = Lookup.measure(absorbed, "file_name").join(lines, "left_anti")
         with scratch_scope(lines.sparkSession):
-            judged = materialize(self.line_format.judge(new_lines))
-            if judged.isEmpty():
+            checked = materialize(self.line_format.check(new_lines))
+            if checked.isEmpty():
                 return
             number, stored = self.versions.numbers()[-1] + 1, self.rows().drop("action")
-            delivered = materialize(self.per_key(self.line_format.records(judged)).select(stored.columns))
+            delivered = materialize(self.per_key(self.line_format.records(checked)).select(stored.columns))
             touched = self._keys_of(delivered).join(stored, "left_semi")
             tables = {
                 "changes": self.rule(touched, delivered, self.keys).withColumn("version", F.lit(number)),
-                "files": absorbed.unionByName(judged.select("file_name").distinct()),
-                "quarantine": bad_lines(judged),
+                "files": absorbed.unionByName(checked.select("file_name").distinct()),
+                "quarantine": bad_lines(checked),
             }
             if number % self.snapshot_every == 0:
                 tables["snapshot"] = stored

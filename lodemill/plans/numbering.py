@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,13 +43,16 @@ def number_runs(frame: DataFrame, run_keys: Sequence[str], name: str, restart_by
 
     A run is the rows with equal ``run_keys``, which must lie side by side in one partition: a file split, or a
     partition of a sort. Runs follow each other in key order, and numbers start again for every value of
-    ``restart_by``, a subset of the keys. Only one row per run is needed to find where each run starts.
+    ``restart_by``, a subset of the keys. Only one row per run is collected, to find where each run starts.
     """
     rows = materialize(frame.withColumn("_position", F.monotonically_increasing_id()))
-    runs = rows.groupBy(*run_keys).agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.partitionBy(*restart_by).orderBy(*run_keys))
-    shifts = Lookup.build(runs.select(*run_keys, (rows_so_far - F.col("last")).alias("_shift")), *run_keys)
-    return shifts.join(rows).select(*frame.columns, (F.col("_position") + F.col("_shift")).alias(name))
+    extents = rows.groupBy(*run_keys).agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
+    runs = extents.toArrow().sort_by([(key, "ascending") for key in run_keys])
+    sizes = runs.to_pandas()
+    rows_so_far = (sizes.groupby(list(restart_by)) if restart_by else sizes)["_rows"].cumsum()
+    shifts = runs.select(run_keys).append_column("_shift", pa.array(rows_so_far - sizes["_last"]))
+    shifted = Lookup(frame.sparkSession.createDataFrame(shifts), tuple(run_keys), runs.nbytes).join(rows)
+    return shifted.select(*frame.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 
 def stable_ids(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -57,25 +57,25 @@ class LineFormat:
         """The columns of the records, in DDL."""
         return ", ".join(f"{quoted(field.name)} {field.column_type}" for field in self.fields)
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def check(self, lines: DataFrame) -> DataFrame:
         """Add to a batch or stream of lines their ``verdict``, the ``reason`` for a bad one, and the typed fields."""
         line = F.col("line")
-        judged = with_column_once(lines.withColumn("cells", self.split(line)), "faults", self._faults(F.col("cells")))
+        checked = with_column_once(lines.withColumn("cells", self.split(line)), "faults", self._faults(F.col("cells")))
         verdict = F.when(self.skip(line), SKIPPED).when(F.col("faults") == "", GOOD).otherwise(BAD)
         typed = [
             F.expr(f"try_cast(get(cells, {position}) AS {field.column_type}) AS {quoted(field.name)}")
             for position, field in enumerate(self.fields)
         ]
         reason = F.when(verdict == BAD, F.col("faults"))
-        return judged.select(*lines.columns, verdict.alias("verdict"), reason.alias("reason"), *typed)
+        return checked.select(*lines.columns, verdict.alias("verdict"), reason.alias("reason"), *typed)
 
-    def records(self, judged: DataFrame) -> DataFrame:
-        """The good lines among judged ones, as ``line_id``, ``file_name`` and the fields."""
-        return judged.where(F.col("verdict") == GOOD).select("line_id", "file_name", *self.names)
+    def records(self, checked: DataFrame) -> DataFrame:
+        """The good lines among checked ones, as ``line_id``, ``file_name`` and the fields."""
+        return checked.where(F.col("verdict") == GOOD).select("line_id", "file_name", *self.names)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """The records of the good lines, for a reader that has no use for the others."""
-        return self.records(self.judge(lines))
+        return self.records(self.check(lines))
 
     def ingest(self, lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
         """Write the typed table and its quarantine, and return the typed table.
@@ -86,8 +86,8 @@ class LineFormat:
         bad = F.col("verdict") == BAD
         complaint = F.format_string("bad line %d in %s: %s", "line_id", "file_name", "reason")
         kept_line = F.when(bad, F.raise_error(complaint).cast("string") if strict else F.col("line"))
-        judged = self.judge(lines).where(F.col("verdict") != SKIPPED).withColumn("line", kept_line)
-        return self.records(write_table(judged, output, "verdict"))
+        checked = self.check(lines).where(F.col("verdict") != SKIPPED).withColumn("line", kept_line)
+        return self.records(write_table(checked, output, "verdict"))
 
     def _faults(self, cells: Column) -> Column:
         """What is wrong with a line, or empty text. One loop over the cells keeps the plan small for wide formats."""
@@ -110,12 +110,12 @@ class LineFormat:
         )
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
-    """The bad lines among judged or ingested ones, with what is needed to find and mend them."""
-    return judged.where(F.col("verdict") == BAD).select("line_id", "file_name", "line", "reason")
+def bad_lines(checked: DataFrame) -> DataFrame:
+    """The bad lines among checked or ingested ones, with what is needed to find and mend them."""
+    return checked.where(F.col("verdict") == BAD).select("line_id", "file_name", "line", "reason")
 
 
-def verdict_counts(judged: DataFrame) -> DataFrame:
+def verdict_counts(checked: DataFrame) -> DataFrame:
     """Per file, the number of its lines in all and with each verdict."""
     counts = [F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_lines") for verdict in (GOOD, SKIPPED, BAD)]
-    return judged.groupBy("file_name").agg(F.count("*").alias("total_lines"), *counts)
+    return checked.groupBy("file_name").agg(F.count("*").alias("total_lines"), *counts)

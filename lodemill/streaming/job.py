@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lodemill.plans.layout import spread
+from lodemill.plans.local import local_frame
 from lodemill.plans.storage import materialize, scratch_scope
 from lodemill.sources.records import LineFormat, bad_lines
 from lodemill.sources.tables import Tables
@@ -52,6 +53,10 @@ class StreamJob(ABC):
         """What each batch has committed, numbered by batch."""
         return Versions(self.spark, f"{self.output}/batches")
 
+    def _latest(self, table: str, schema: str) -> DataFrame:
+        """A table that every batch commits whole. It is empty until the first file has arrived."""
+        return self.batches.latest(table) if self.batches.numbers() else local_frame(self.spark, [], schema)
+
     def _commit_each_batch(self, stream: DataFrame, tables_of: BatchTables, mode: str = "append") -> StreamingQuery:
         """Commit ``tables_of(batch, batch_id)`` for every batch, unless the batch is a replay of a committed one."""
 
@@ -69,8 +74,8 @@ class StreamJob(ABC):
         """Parse each batch of lines once, and commit the tables of its records with its bad lines as ``quarantine``."""
 
         def tables_and_quarantine(lines: DataFrame, batch_id: int) -> Tables:
-            judged = materialize(line_format.judge(spread(lines)))
-            return {**tables_of(line_format.records(judged), batch_id), "quarantine": bad_lines(judged)}
+            checked = materialize(line_format.check(spread(lines)))
+            return {**tables_of(line_format.records(checked), batch_id), "quarantine": bad_lines(checked)}
 
         return self._commit_each_batch(self.inbox.lines(self.spark), tables_and_quarantine)
 

@@ -20,7 +20,7 @@ class PairCrosstab(StreamJob):
         return [self._commit_each_batch(crosstab, lambda table, _: {"crosstab": table}, "complete")]
 
     def result(self) -> DataFrame:
-        return self.batches.latest("crosstab")
+        return self._latest("crosstab", "threshold double, above boolean, matches bigint, non_matches bigint")
 
 
 class PairLinks(StreamJob):

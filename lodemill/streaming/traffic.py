@@ -79,7 +79,7 @@ class ConnectionAlerts(StreamJob):
         # A batch is often a single file, and scoring its lines costs far more than moving them.
         lines = self.inbox.lines(self.spark).repartition(self.spark.sparkContext.defaultParallelism)
         good, status = F.col("verdict") == GOOD, F.col("status")
-        encoded = encode_with(baseline.encoding, CONNECTION_FORMAT.judge(lines))
+        encoded = encode_with(baseline.encoding, CONNECTION_FORMAT.check(lines))
         encoded = encoded.withColumns({name: F.when(good, F.col(name)) for name in ("status", "features")})
         alert = F.when(status == OK, F.col("distance") > baseline.threshold).otherwise(status == UNSEEN_CATEGORY)
         scored = clustering.assign(encoded, baseline.centres).withColumns(
@@ -111,7 +111,7 @@ class DriftingCentres(StreamJob):
 
     def result(self) -> DataFrame:
         """Per cluster its faded ``weight``, the ``connections`` streamed into it, and its ``drift`` from the start."""
-        return self.batches.latest("centres")
+        return self._latest("centres", CENTRES_SCHEMA)
 
     def _moved_centres(self, baseline: Baseline, connections: DataFrame, batch_id: int) -> Tables:
         if batch_id:

@@ -6,14 +6,14 @@ from lodemill.traffic.connections import CATEGORICAL, CONNECTION_FORMAT, NUMERIC
 _CELLS = {field: f"nullif(cells[{position}], '')" for position, field in enumerate(CONNECTION_FORMAT.fields, 1)}
 _ALL_FIT = " AND ".join(f"coalesce({fits(cell, field.sql_type)}, true)" for field, cell in _CELLS.items())
 
-JUDGED_CONNECTION_LINES = f"""
+CHECKED_CONNECTION_LINES = f"""
 SELECT *, CASE WHEN len(cells) = 42 AND {_ALL_FIT} THEN 'good' ELSE 'bad' END AS verdict
 FROM (SELECT *, string_split(line, ',') AS cells FROM connection_lines)
 """
 
 DELIVERED_CONNECTIONS = f"""
 SELECT line_id, {", ".join(f"try_cast({cell} AS {field.sql_type}) AS {field.name}" for field, cell in _CELLS.items())}
-FROM ({JUDGED_CONNECTION_LINES}) WHERE verdict = 'good'
+FROM ({CHECKED_CONNECTION_LINES}) WHERE verdict = 'good'
 """
 
 TOP_LABELS = """
@@ -21,11 +21,6 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, label NULLS FIRST)::int AS pla
 FROM net_connections GROUP BY label QUALIFY place <= 10
 """
 
-HOURLY_LABELS = """
-SELECT captured_at::date AS capture_day, hour(captured_at)::int AS capture_hour, label, count(*) AS connections
-FROM net_connections WHERE captured_at IS NOT NULL GROUP BY ALL
-"""
-
 _FEATURE_LISTS = f"[{', '.join(NUMERIC)}]::double[] AS numbers, [{', '.join(CATEGORICAL)}] AS categories"
 _IS_COMPLETE = "len([x FOR x IN numbers IF isfinite(x)]) + list_count(categories) = 41"
 _COMPLETE = f"SELECT * FROM (SELECT conn_id, label, {_FEATURE_LISTS} FROM net_connections) WHERE {_IS_COMPLETE}"

@@ -79,29 +79,30 @@ TFIDF_MATRIX = f"""
 SELECT title, term_id, term, tf, weight FROM entries
 """
 
-_LANDED = _stages(f"SELECT record_id, ({_PAGES_IN_XML})[1] AS page FROM wiki_dump")
+WITH_TEXT_STAGES = _stages(f"SELECT record_id, ({_PAGES_IN_XML})[1] AS page FROM wiki_dump")
 
-PAGE_FIELDS = f"{_LANDED} SELECT * FROM fields"
+PAGE_FIELDS = f"{WITH_TEXT_STAGES} SELECT * FROM fields"
 
-PLAIN_TEXTS = f"{_LANDED} SELECT * FROM texts"
+PLAIN_TEXTS = f"{WITH_TEXT_STAGES} SELECT * FROM texts"
 
 LEMMA_LISTS = f"""
-{_LANDED}
+{WITH_TEXT_STAGES}
 SELECT record_id, title, coalesce(found, []) AS lemmas
 FROM texts
 LEFT JOIN (SELECT record_id, list(lemma ORDER BY position) AS found FROM lemmas GROUP BY ALL) USING (record_id)
 """
 
-TERM_LISTS = f"{_LANDED} SELECT record_id, title, list(term ORDER BY position) AS terms FROM terms GROUP BY ALL"
-
-TERM_COUNTS = f"{_LANDED} SELECT * FROM term_counts"
+TERM_LISTS = f"""
+{WITH_TEXT_STAGES}
+SELECT record_id, title, list(term ORDER BY position) AS terms FROM terms GROUP BY ALL
+"""
 
-VOCABULARY = f"{_LANDED} SELECT term_id, term, occurrences FROM vocabulary"
+VOCABULARY = f"{WITH_TEXT_STAGES} SELECT term_id, term, occurrences FROM vocabulary"
 
-INVERSE_DOCUMENT_FREQUENCIES = f"{_LANDED} SELECT term_id, term, df, idf FROM vocabulary"
+INVERSE_DOCUMENT_FREQUENCIES = f"{WITH_TEXT_STAGES} SELECT term_id, term, df, idf FROM vocabulary"
 
 TERM_FREQUENCIES = f"""
-{_LANDED}
+{WITH_TEXT_STAGES}
 SELECT record_id, title, coalesce(term_ids, []) AS term_ids, coalesce(counts, []) AS counts
 FROM (SELECT DISTINCT record_id, title FROM terms)
 LEFT JOIN (
@@ -111,7 +112,7 @@ LEFT JOIN (
 """
 
 TOP_TERMS = f"""
-{_LANDED}
+{WITH_TEXT_STAGES}
 SELECT record_id, row_number() OVER (PARTITION BY record_id ORDER BY weight DESC, term_id)::int AS place,
        title, term, weight
 FROM entries QUALIFY place <= 10

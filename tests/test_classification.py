@@ -1,4 +1,4 @@
-"""Trees against their own training rows and against held-out rows, and the metrics that judge them."""
+"""Trees against their own training rows and against held-out rows, and the metrics that measure them."""
 
 from collections import Counter, defaultdict
 
@@ -100,8 +100,8 @@ def test_default_tree_is_accurate_on_both_sides(usable, tree):
 def test_reloaded_tree_predicts_the_same_whatever_the_column_order(spark, sample_dir, tree, tmp_path):
     table = read_table(spark, sample_dir, "cover_plots")
     tree.save(str(tmp_path / "tree"))
-    reloaded = models.classify_unsurveyed(Classifier.load(str(tmp_path / "tree")), table.select(table.columns[::-1]))
-    assert rows_of(reloaded) == rows_of(models.classify_unsurveyed(tree, table)) != []
+    reloaded = models.classify_unlabelled(Classifier.load(str(tmp_path / "tree")), table.select(table.columns[::-1]))
+    assert rows_of(reloaded) == rows_of(models.classify_unlabelled(tree, table)) != []
 
 
 def test_forest_is_accurate_on_held_out_plots(spark, sample_dir):

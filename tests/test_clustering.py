@@ -60,7 +60,7 @@ def test_large_partial_sums_are_merged_by_a_shuffle(spark, monkeypatch):
     assert (totals.sizes.tolist(), totals.means().tolist()) == ([2, 1, 0], [[1.5], [9], [99]])
 
 
-def test_shared_fits_converge_and_are_judged_exactly(spark):
+def test_shared_fits_converge_and_are_assessed_exactly(spark):
     draw = np.random.default_rng(10)
     points = np.concatenate([draw.normal(centre, 1, (40, 2)) for centre in (0, 20, 40, 60)] + [np.full((80, 2), 90.1)])
     frame = points_frame(spark, points)

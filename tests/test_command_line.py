@@ -68,8 +68,8 @@ def test_cover_from_a_headerless_csv_and_classifying_with_its_model(spark, small
     assert evaluation["default", "train"].accuracy == correct / evaluation["default", "train"].plots
 
     main(["classify", f"{tmp_path}/out/tuned_model", str(source), f"{tmp_path}/later"], spark)
-    unsurveyed = [plot for plot in plots if plot[-1] is None and None not in plot[:-1]]
-    assert spark.read.parquet(f"{tmp_path}/later/predictions").count() == len(unsurveyed)
+    unlabelled = [plot for plot in plots if plot[-1] is None and None not in plot[:-1]]
+    assert spark.read.parquet(f"{tmp_path}/later/predictions").count() == len(unlabelled)
 
 
 def test_clustering_from_csv_files(spark, sample_dir, tmp_path):

@@ -12,6 +12,7 @@ from lodemill.music import queries as music
 from lodemill.music import sql as music_sql
 from lodemill.plans.lookup import BROADCAST_SETTING
 from lodemill.streaming import queries as streaming
+from lodemill.streaming import sql as streaming_sql
 from lodemill.traffic import queries as traffic
 from lodemill.traffic import sql as traffic_sql
 from lodemill.wiki import queries as wiki
@@ -69,11 +70,11 @@ EXPECTED = {
     wiki.wiki_idf: wiki_sql.INVERSE_DOCUMENT_FREQUENCIES,
     wiki.wiki_top_terms: wiki_sql.TOP_TERMS,
     deliveries.delivery_quality_report: deliveries_sql.VERDICTS_PER_FILE,
-    streaming.stream_pair_crosstab: linkage_sql.STORED_CROSSTAB,
-    streaming.stream_pair_links: linkage_sql.DELIVERED_LINKS,
-    streaming.stream_play_totals: music_sql.DELIVERED_ARTIST_TOTALS,
-    streaming.stream_hourly_labels: traffic_sql.HOURLY_LABELS,
-    streaming.stream_wiki_term_counts: wiki_sql.TERM_COUNTS,
+    streaming.stream_pair_crosstab: streaming_sql.CROSSTAB,
+    streaming.stream_pair_links: streaming_sql.LINKS,
+    streaming.stream_play_totals: streaming_sql.ARTIST_TOTALS,
+    streaming.stream_hourly_labels: streaming_sql.HOURLY_LABELS,
+    streaming.stream_wiki_term_counts: streaming_sql.TERM_COUNTS,
 }
 
 
@@ -93,4 +94,4 @@ def test_query_agrees_with_sql_when_nothing_can_be_broadcast(spark, sample_dir,
 
 def test_hours_do_not_shift_with_the_session_time_zone(spark, odd_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
-        assert_matches_sql(streaming.stream_hourly_labels(spark, odd_dir), odd_dir, traffic_sql.HOURLY_LABELS)
+        assert_matches_sql(streaming.stream_hourly_labels(spark, odd_dir), odd_dir, streaming_sql.HOURLY_LABELS)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from lodemill.linkage.pairs import PAIR_FORMAT
+from lodemill.linkage.pairs import PAIR_FORMAT, pair_table
 from lodemill.music.catalogue import Aliases
 from lodemill.music.formats import ALIAS_FORMAT, ARTIST_FORMAT, PLAY_FORMAT
 from lodemill.music.listening import totals_table
@@ -144,3 +144,9 @@ def test_a_file_is_added_to_the_totals_once_despite_stops_and_reruns(spark, tmp_
         table.absorb(delivery)
     assert rows_of(table.rows()) == [(1, 10, 9, "kept"), (2, 10, 1, "kept"), (3, 10, 7, "inserted")]
     assert [row.line for row in table.versions.read("quarantine", [1, 2]).collect()] == ["oops"]
+
+
+def test_the_first_delivery_can_start_a_table(spark, tmp_path):
+    table = pair_table(Versions(spark, str(tmp_path)))
+    table.absorb(lines_frame(spark, ["1,2,?,?,1,?,1,1,1,1,1,TRUE", "1,2,?,?,0,?,1,1,1,1,1,FALSE"]))
+    assert rows_of(table.rows().select("id_1", "id_2", "is_match", "action")) == [(1, 2, False, "inserted")]

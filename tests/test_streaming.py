@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from lodemill.linkage import sql as linkage_sql
-from lodemill.music import sql as music_sql
 from lodemill.music.catalogue import Aliases
 from lodemill.plans.local import local_frame
 from lodemill.sources.records import bad_lines
 from lodemill.sources.tables import read_table, table_path
 from lodemill.sources.versions import Versions
+from lodemill.streaming import sql as streaming_sql
 from lodemill.streaming.changing_table import ChangingTable, merged_by
 from lodemill.streaming.inputs import Inbox
 from lodemill.streaming.job import StreamJob
@@ -20,7 +20,6 @@ from lodemill.streaming.linkage import PairCrosstab, PairLinks
 from lodemill.streaming.totals import HourlyLabels, PlayTotals, TermCounts
 from lodemill.streaming.traffic import Baseline, ConnectionAlerts, DriftingCentres
 from lodemill.traffic import sql as traffic_sql
-from lodemill.wiki import sql as wiki_sql
 from lodemill.wiki.job import term_extractor
 from tests.support import assert_matches_sql, rows_of, sql_rows
 
@@ -57,26 +56,32 @@ def text_job(spark, tmp_path):
 
 def test_crosstab_counts_every_pair_once(table_job, odd_dir):
     result = run_with_a_crash(PairCrosstab(*table_job), odd_dir, "record_pairs")
-    assert_matches_sql(result, odd_dir, linkage_sql.STORED_CROSSTAB)
+    assert_matches_sql(result, odd_dir, streaming_sql.CROSSTAB)
+
+
+def test_a_job_whose_inbox_is_still_empty_has_an_empty_result(table_job):
+    job = PairCrosstab(*table_job)
+    Path(job.inbox.path).mkdir()
+    assert job.run().collect() == []
 
 
 def test_links_are_published_once_even_if_delivered_again(text_job, sample_dir):
     job = PairLinks(*text_job)
     run_with_a_crash(job, sample_dir, "pair_lines")
-    [(bad,)] = sql_rows(sample_dir, f"SELECT count(*) FROM ({linkage_sql.JUDGED_PAIR_LINES}) WHERE verdict = 'bad'")
+    [(bad,)] = sql_rows(sample_dir, f"SELECT count(*) FROM ({linkage_sql.CHECKED_PAIR_LINES}) WHERE verdict = 'bad'")
     assert job.batches.read("quarantine", job.batches.numbers()).count() == bad
     Path(job.inbox.path, "again.txt").write_text(Path(job.inbox.path, "0.txt").read_text())
-    assert_matches_sql(job.run(), sample_dir, linkage_sql.DELIVERED_LINKS)
+    assert_matches_sql(job.run(), sample_dir, streaming_sql.LINKS)
 
 
 def test_play_totals_count_every_line_once(spark, text_job, sample_dir):
     job = PlayTotals(*text_job, Aliases.read(spark, table_path(sample_dir, "alias_lines")))
-    assert_matches_sql(run_with_a_crash(job, sample_dir, "play_lines"), sample_dir, music_sql.DELIVERED_ARTIST_TOTALS)
+    assert_matches_sql(run_with_a_crash(job, sample_dir, "play_lines"), sample_dir, streaming_sql.ARTIST_TOTALS)
 
 
 def test_late_connections_correct_their_hour(spark, table_job, odd_dir):
     job = HourlyLabels(*table_job)
-    assert_matches_sql(run_with_a_crash(job, odd_dir, "net_connections"), odd_dir, traffic_sql.HOURLY_LABELS)
+    assert_matches_sql(run_with_a_crash(job, odd_dir, "net_connections"), odd_dir, streaming_sql.HOURLY_LABELS)
     untimed = spark.read.parquet(f"{job.output}/untimed").select("conn_id")
     assert_matches_sql(untimed, odd_dir, "SELECT conn_id FROM net_connections WHERE captured_at IS NULL")
 
@@ -84,7 +89,7 @@ def test_late_connections_correct_their_hour(spark, table_job, odd_dir):
 def test_term_counts_and_idf_cover_all_batches(spark, table_job, odd_dir):
     extractor = term_extractor(spark, table_path(odd_dir, "stop_words"), table_path(odd_dir, "lemma_forms"))
     result = run_with_a_crash(TermCounts(*table_job, extractor), odd_dir, "wiki_dump")
-    assert_matches_sql(result, odd_dir, wiki_sql.TERM_COUNTS)
+    assert_matches_sql(result, odd_dir, streaming_sql.TERM_COUNTS)
 
 
 def test_alerts_score_each_line_once_and_catch_a_new_attack(spark, table_job, sample_dir):
