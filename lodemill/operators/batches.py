@@ -19,6 +19,8 @@ SINGLE_PRECISION = 1e-6
 _EXPANSION_ERROR = 1e-13
 # A squared distance this small, relative to |x|², is only the rounding error of a mean of copies of x.
 _ZERO_DISTANCE = 1e-24
+# An index that more than this share of sparse points hold is cheaper to multiply as a dense column.
+_COMMON_SHARE = 0.2
 _CELLS_PER_STEP = 1 << 16
 
 
@@ -91,6 +93,17 @@ class DensePoints:
         return chosen
 
 
+@dataclass(frozen=True)
+class InvertedPoints:
+    """Sparse points by index: a dense row for each ``common`` index, and a run of entries for each of the others."""
+
+    common: np.ndarray
+    common_rows: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class SparsePoints:
     """``count`` points given as ``struct<indices, values>``, flattened to one entry per stored value."""
@@ -101,23 +114,35 @@ class SparsePoints:
     values: np.ndarray
 
     @cached_property
-    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An inverted index: where the entries of each index start, and their owners and values in that order."""
-        order = np.argsort(self.indices, kind="stable")
-        starts = np.searchsorted(self.indices[order], np.arange(self.indices.max() + 2))
-        return starts, self.owners[order], self.values[order]
+    def inverted(self) -> InvertedPoints:
+        """The same points arranged by index, built once for all the queries that meet them."""
+        holders = np.bincount(self.indices)
+        common = np.flatnonzero(holders > _COMMON_SHARE * self.count)
+        holders[common] = 0
+        rare = np.flatnonzero(holders[self.indices])
+        rare = rare[np.argsort(self.indices[rare], kind="stable")]
+        starts = np.concatenate([[0], np.cumsum(holders)])
+        return InvertedPoints(common, self.columns(common).T, starts, self.owners[rare], self.values[rare])
+
+    def columns(self, indices: np.ndarray) -> np.ndarray:
+        """The values at the sorted ``indices`` as a dense matrix."""
+        wanted = np.isin(self.indices, indices)
+        cells = self.owners[wanted] * len(indices) + np.searchsorted(indices, self.indices[wanted])
+        return add_into((self.count, len(indices)), cells, self.values[wanted])
 
     def dot_products(self, others: SparsePoints) -> np.ndarray:
-        """With all ``others``. Only entries that share an index are multiplied."""
-        starts, owners, values = others.postings
-        first = starts.take(self.indices, mode="clip")
-        partners = starts.take(self.indices + 1, mode="clip") - first
+        """With all ``others``: a matrix product over their common indices, plus the rare entries that meet."""
+        inverted = others.inverted
+        first = inverted.starts.take(self.indices, mode="clip")
+        partners = inverted.starts.take(self.indices + 1, mode="clip") - first
         met = np.repeat(first + partners - np.cumsum(partners), partners)
         met += np.arange(len(met))
-        cells, products = owners.take(met), values.take(met)
+        cells, products = inverted.owners.take(met), inverted.values.take(met)
         cells += np.repeat(self.owners * others.count, partners)
         products *= np.repeat(self.values, partners)
-        return add_into((self.count, others.count), cells, products)
+        grid = add_into((self.count, others.count), cells, products)
+        grid += self.columns(inverted.common) @ inverted.common_rows
+        return grid
 
     def squared_distances(self, centres: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """To each point's chosen centre."""

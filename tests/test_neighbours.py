@@ -67,11 +67,12 @@ def test_cosine_search_lists_all_others_when_they_are_few(spark):
     assert lists_of(best_by_cosine(dense(spark, vectors), COUNT, block_size=2))[0] == [(2, 0.0), (1, -1.0)]
 
 
-def test_sparse_cosine_search_is_exact_with_a_third_of_copies(spark):
+def test_sparse_cosine_search_is_exact_with_many_copies_and_near_copies(spark):
     draw = np.random.default_rng(7)
     matrix = draw.exponential(size=(300, 120)) * (draw.random((300, 120)) < 1 / np.arange(2, 122))
     matrix[np.arange(300), draw.integers(0, 119, 300)] += 1
     matrix[:100], matrix[:, -1], matrix[-1] = matrix[0], 0, np.eye(120)[-1]
+    matrix[100:140] = matrix[100] * draw.uniform(0.9, 1.1, (40, 120))
     matrix = unit_rows(matrix)
     rows = [(at, (np.flatnonzero(row).tolist(), row[row > 0].tolist())) for at, row in enumerate(matrix)]
     vectors = local_frame(spark, rows, "id bigint, vector struct<indices: array<int>, values: array<double>>")
