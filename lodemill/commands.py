@@ -126,5 +126,5 @@ def watch_centres(spark: SparkSession, inbox: Inbox, output: str, history: str)
 def watch_terms(
     spark: SparkSession, inbox: Inbox, output: str, stop_words: str, dictionary: str | None = None
 ) -> Tables:
-    """Keep term frequencies and IDF current as Parquet files of landed pages arrive."""
+    """Keep term frequencies and IDF current as XML dump files arrive."""
     return {"terms": TermCounts(spark, inbox, output, term_extractor(spark, stop_words, dictionary)).run()}

@@ -5,10 +5,11 @@ precede which words; those counts then decide among the readings of the others,
 No annotated text is needed, only the dictionary.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodemill.operators.terms import page_identity, tokens
+from lodemill.functions.text import lower_case, sentences, tokens
+from lodemill.operators.terms import page_identity
 from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.lookup import Lookup
 from lodemill.plans.numbering import top_per_group
@@ -19,17 +20,10 @@ MIN_ENDING_ENTRIES = 3
 MAX_ENDING_LENGTH = 4
 MIN_STEM_LENGTH = 3
 
-_SENTENCE_GAP = r"\s(?<=[.!?][\"')]?\s)(?<!(?<!\p{L})\p{Lu}\.\s)\s*+(?!\p{Ll})|(?<=[。！？])"
-
 # The three things that speak for a reading: its lemma, and the words on either side.
 _CLUES = "stack(3, 'lemma', lemma, 'before', before, 'after', after) AS (clue, word)"
 
 
-def sentences(text: Column | str) -> Column:
-    """Text cut after every sentence end, except before a lower-case letter or after an initial."""
-    return F.split(text, _SENTENCE_GAP)
-
-
 def tag_sentences(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per ``sentence`` of each page's ``text``, from 0, with its ``tokens``, ``lemmas`` and ``tags``.
 
@@ -62,22 +56,22 @@ def _words(pages: DataFrame) -> DataFrame:
         {"before": F.array_prepend("token", ""), "after": F.slice(F.array_append("token", ""), 2, F.size("token"))}
     )
     in_context = F.slice(F.arrays_zip("before", "token", "after"), 1, F.size("token"))
-    return shifted.select(*identity, "sentence", F.posexplode(in_context).alias("position", "word")).selectExpr(
+    return shifted.select(*identity, "sentence", F.posexplode(in_context).alias("position", "word")).select(
         *identity,
         "sentence",
         "position",
         "word.token",
-        "lower(word.token) AS form",
-        "lower(word.before) AS before",
-        "lower(word.after) AS after",
+        lower_case("word.token").alias("form"),
+        lower_case("word.before").alias("before"),
+        lower_case("word.after").alias("after"),
     )
 
 
 def _listed_readings(dictionary: DataFrame) -> DataFrame:
     """The dictionary's entries, and each lemma as a form of itself, with their ``tag`` and ``ending``."""
     form, lemma = F.col("form"), F.col("lemma")
-    entries = dictionary.dropna().withColumn("form", F.explode(F.array(F.lower(form), F.lower(lemma))))
-    ending = F.when(form.startswith(F.lower(lemma)), F.substr(form, F.length(lemma) + 1))
+    entries = dictionary.dropna().withColumn("form", F.explode(F.array(lower_case(form), lower_case(lemma))))
+    ending = F.when(form.startswith(lower_case(lemma)), F.substr(form, F.length(lemma) + 1))
     inflection = F.when(ending.isNull(), "irregular").when(ending == "", "base").otherwise(F.concat(F.lit("-"), ending))
     tag = F.col("pos") if "pos" in dictionary.columns else inflection
     return materialize(entries.select(form, lemma, tag.alias("tag"), ending.alias("ending")).distinct())

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodemill.functions.text import lower_case, tokens
 from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.lookup import Lookup
 
@@ -18,11 +19,6 @@ MIN_TERM_LENGTH = 3
 MIN_TERMS_PER_DOCUMENT = 2
 
 
-def tokens(text: Column | str) -> Column:
-    """The longest runs of Unicode letters and decimal digits."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
-
-
 def page_identity(pages: DataFrame) -> list[str]:
     """The columns that identify a page."""
     return [name for name in pages.columns if name != "text"]
@@ -53,7 +49,7 @@ class TermExtractor:
 
     @classmethod
     def build(cls, dictionary: DataFrame, stop_words: DataFrame, fold_stop_words: bool = False) -> TermExtractor:
-        words = stop_words.select(F.lower("word").alias("word")) if fold_stop_words else stop_words
+        words = stop_words.select(lower_case("word").alias("word")) if fold_stop_words else stop_words
         lookups = run_concurrently(
             words.sparkSession, lambda: lemma_lookup(dictionary), lambda: Lookup.build(words, "word")
         )
@@ -80,14 +76,14 @@ class TermExtractor:
     def _term_rows(self, pages: DataFrame) -> DataFrame:
         lemma = F.col("lemma")
         words = _lemma_rows(pages, self.lemmas).where(lemma.rlike(rf"\A\p{{L}}{{{MIN_TERM_LENGTH},}}+\z"))
-        words = words.withColumn("word", F.lower(lemma) if self.fold_stop_words else lemma)
-        return self.stop_words.join(words, "left_anti").withColumn("term", F.lower(lemma))
+        words = words.withColumn("word", lower_case(lemma) if self.fold_stop_words else lemma)
+        return self.stop_words.join(words, "left_anti").withColumn("term", lower_case(lemma))
 
 
 def _lemma_rows(pages: DataFrame, lemmas: Lookup) -> DataFrame:
     """One row per token, and one of nulls for a page without any."""
     rows = pages.select(*page_identity(pages), F.posexplode_outer(tokens("text")).alias("position", "token"))
-    looked_up = lemmas.join(rows.withColumn("form", F.lower("token")), "left")
+    looked_up = lemmas.join(rows.withColumn("form", lower_case("token")), "left")
     return looked_up.withColumn("lemma", F.coalesce("lemma", "token"))
 
 

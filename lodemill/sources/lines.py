@@ -15,7 +15,7 @@ LINES_SCHEMA = "line_id bigint, file_name string, line string"
 SPLIT_KEYS = ("file_path", "file_block_start")
 
 
-def scan_text(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+def scan_text(spark: SparkSession, path: str | list[str], separator: str | None = None) -> DataFrame:
     """The ``line`` values of text files, with the ``file_name`` and the split that each came from."""
     origin = [F.col("_metadata")[name].alias(name) for name in ("file_name", *SPLIT_KEYS)]
     return spark.read.text(path, lineSep=separator).select(*origin, F.col("value").alias("line"))

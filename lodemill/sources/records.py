@@ -58,10 +58,12 @@ class LineFormat:
         return ", ".join(f"{quoted(field.name)} {field.column_type}" for field in self.fields)
 
     def check(self, lines: DataFrame) -> DataFrame:
-        """Add to a batch or stream of lines their ``verdict``, the ``reason`` for a bad one, and the typed fields."""
+        """Add to a batch or stream of lines a ``verdict``, and a ``reason`` if bad or the typed fields if good."""
         line = F.col("line")
-        checked = with_column_once(lines.withColumn("cells", self.split(line)), "faults", self._faults(F.col("cells")))
+        split = lines.withColumn("cells", self.split(line))
         verdict = F.when(self.skip(line), SKIPPED).when(F.col("faults") == "", GOOD).otherwise(BAD)
+        checked = with_column_once(split, "faults", self._faults(F.col("cells")))
+        checked = checked.withColumn("cells", F.when(verdict == GOOD, F.col("cells")))
         typed = [
             F.expr(f"try_cast(get(cells, {position}) AS {field.column_type}) AS {quoted(field.name)}")
             for position, field in enumerate(self.fields)

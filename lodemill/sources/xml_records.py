@@ -18,8 +18,8 @@ RECORD_KEYS = ("file_name", "record_id", "part")
 _PIECES_PER_STRETCH = 1 << 16
 
 
-def read_xml_records(spark: SparkSession, path: str, tag: str) -> DataFrame:
-    """Read the records of XML files.
+def read_xml_records(spark: SparkSession, path: str | list[str], tag: str) -> DataFrame:
+    """Read the records of XML files. ``file_name`` is the whole path, as names may repeat across folders.
 
     The start tag serves as the line separator, which lets Spark divide one file among many tasks. Its XML source
     would give each file to a single task.

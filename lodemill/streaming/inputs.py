@@ -9,6 +9,8 @@ from lodemill.sources import filesystem
 from lodemill.sources.lines import LINES_SCHEMA
 from lodemill.sources.tables import is_table
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -39,6 +41,11 @@ class Inbox:
         text = self._reader(spark).text(self._watched_path(spark))
         return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value AS line")
 
+    def paths(self, spark: SparkSession) -> DataFrame:
+        """The ``path`` of every arriving file, for a job that reads the files itself."""
+        reader = self._reader(spark).format("binaryFile").schema(_FILE_SCHEMA)
+        return reader.load(self._watched_path(spark)).select("path")
+
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader

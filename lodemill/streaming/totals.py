@@ -11,11 +11,13 @@ from lodemill.music.formats import PLAY_FORMAT
 from lodemill.music.listening import artist_totals
 from lodemill.operators import tfidf
 from lodemill.operators.terms import TermExtractor
-from lodemill.sources.tables import Tables
+from lodemill.plans.layout import spread_by
+from lodemill.sources.tables import Tables, is_table
+from lodemill.sources.xml_records import RECORD_KEYS, read_xml_records
 from lodemill.streaming.changing_table import ChangingTable, merged_by
 from lodemill.streaming.job import StreamJob
 from lodemill.traffic.connections import STORED_SCHEMA
-from lodemill.wiki.pages import LANDED_SCHEMA, landed_pages, page_texts
+from lodemill.wiki.pages import LANDED_SCHEMA, PAGE_TAG, landed_pages, page_texts
 
 # No real term is empty. Added to every document, its df is the number of documents, committed with the counts.
 _EVERY_DOCUMENT = ""
@@ -72,23 +74,30 @@ class HourlyLabels(StreamJob):
 
 @dataclass(frozen=True)
 class TermCounts(StreamJob):
-    """Every term's occurrences, document frequency and IDF over all pages so far. No page is read twice."""
+    """Every term's occurrences, document frequency and IDF over arriving XML dumps or landed pages, each read once."""
 
     extractor: TermExtractor
 
     def start(self) -> list[StreamingQuery]:
-        return [self._commit_each_batch(self.inbox.rows(self.spark, LANDED_SCHEMA), self._changed_terms)]
+        landed = is_table(self.inbox.path)
+        arrivals = self.inbox.rows(self.spark, LANDED_SCHEMA) if landed else self.inbox.paths(self.spark)
+        return [self._commit_each_batch(arrivals, self._changed_terms)]
 
     def result(self) -> DataFrame:
         counts, is_marker = self._counts.read(), F.col("term") == _EVERY_DOCUMENT
         documents = counts.where(is_marker).agg(F.sum("df")).first()[0] or 0
         return counts.where(~is_marker).withColumn("idf", tfidf.idf(documents, F.col("df")))
 
-    def _changed_terms(self, landed: DataFrame, batch_id: int) -> Tables:
+    def _changed_terms(self, arrivals: DataFrame, batch_id: int) -> Tables:
         marker = F.struct(F.lit(_EVERY_DOCUMENT).alias("term"), F.lit(0).cast("bigint").alias("tf"))
-        bags = self.extractor.term_bags(page_texts(landed_pages(landed)))
+        bags = self.extractor.term_bags(page_texts(self._pages(arrivals)))
         return self._counts.upsert(batch_id, tfidf.term_counts(bags.withColumn("bag", F.array_append("bag", marker))))
 
+    def _pages(self, arrivals: DataFrame) -> DataFrame:
+        if is_table(self.inbox.path):
+            return landed_pages(arrivals)
+        return spread_by(read_xml_records(self.spark, [row.path for row in arrivals.collect()], PAGE_TAG), *RECORD_KEYS)
+
     @property
     def _counts(self) -> ChangingTable:
         return ChangingTable(self.batches, "term string, occurrences bigint, df bigint", merged_by(["term"]))

@@ -80,7 +80,6 @@ class ConnectionAlerts(StreamJob):
         lines = self.inbox.lines(self.spark).repartition(self.spark.sparkContext.defaultParallelism)
         good, status = F.col("verdict") == GOOD, F.col("status")
         encoded = encode_with(baseline.encoding, CONNECTION_FORMAT.check(lines))
-        encoded = encoded.withColumns({name: F.when(good, F.col(name)) for name in ("status", "features")})
         alert = F.when(status == OK, F.col("distance") > baseline.threshold).otherwise(status == UNSEEN_CATEGORY)
         scored = clustering.assign(encoded, baseline.centres).withColumns(
             {"threshold": F.lit(baseline.threshold), "alert": alert, "line": F.when(~good | alert, F.col("line"))}

@@ -21,6 +21,7 @@ from lodemill.streaming.totals import HourlyLabels, PlayTotals, TermCounts
 from lodemill.streaming.traffic import Baseline, ConnectionAlerts, DriftingCentres
 from lodemill.traffic import sql as traffic_sql
 from lodemill.wiki.job import term_extractor
+from tests.odd_tables import page
 from tests.support import assert_matches_sql, rows_of, sql_rows
 
 
@@ -92,6 +93,18 @@ def test_term_counts_and_idf_cover_all_batches(spark, table_job, odd_dir):
     assert_matches_sql(result, odd_dir, streaming_sql.TERM_COUNTS)
 
 
+def test_term_counts_from_arriving_xml_files(spark, text_job, odd_dir):
+    extractor = term_extractor(spark, table_path(odd_dir, "stop_words"), table_path(odd_dir, "lemma_forms"))
+    job = TermCounts(*text_job, extractor)
+    Path(job.inbox.path).mkdir()
+    dumps = {"a 1.xml": page("A", "oak oak elm") + page("B", "lonely"), "b.xml": "", "c.xml": page("C", "oak ash")}
+    for name, xml in dumps.items():
+        Path(job.inbox.path, name).write_text(xml)
+        job.run()
+    rare = pytest.approx(np.log(3 / 2))
+    assert rows_of(job.result()) == [("ash", 1, 1, rare), ("elm", 1, 1, rare), ("oak", 3, 2, 0)]
+
+
 def test_alerts_score_each_line_once_and_catch_a_new_attack(spark, table_job, sample_dir):
     job = ConnectionAlerts(*table_job, read_table(spark, sample_dir, "net_connections"))
     scored = sorted(run_with_a_crash(job, sample_dir, "connection_lines").collect())

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodemill.functions.rendering import rendered_text
+from lodemill.functions.text import sentences
 from lodemill.functions.wikitext import plain_text
 from lodemill.operators import tagging, topics
 from lodemill.operators.terms import TermExtractor
@@ -66,6 +67,16 @@ def test_stop_words_are_tested_before_lower_casing_unless_folded(spark):
     assert extractor(spark, ["THE"], fold_stop_words=True).term_lists(pages).first().terms == ["café", "river"]
 
 
+def test_terms_do_not_depend_on_the_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        assert extractor(spark).term_lists(texts(spark, ["IRÈNE IRIS"])).first().terms == ["irène", "iris"]
+    finally:
+        locale.setDefault(usual)
+
+
 def test_vocabulary_cut_off_breaks_ties_by_term_and_keeps_emptied_documents(spark):
     bags = extractor(spark).term_bags(texts(spark, ["zzz zzz zzz bbb aaa", "aaa ccc", "ddd eee", "lonely"]))
     corpus = Corpus.build(bags, vocabulary_size=3)
@@ -76,7 +87,7 @@ def test_vocabulary_cut_off_breaks_ties_by_term_and_keeps_emptied_documents(spar
 
 
 def test_sentences_do_not_end_at_initials_or_before_lower_case(spark):
-    found = texts(spark, ['J. Doe left, e.g. early. "Why?" Because! 終。次']).select(tagging.sentences("text")).first()[0]
+    found = texts(spark, ['J. Doe left, e.g. early. "Why?" Because! 終。次']).select(sentences("text")).first()[0]
     assert found == ["J. Doe left, e.g. early.", '"Why?"', "Because!", "終。", "次"]
 
 
@@ -87,9 +98,9 @@ def test_context_decides_between_the_readings_of_a_word(spark):
     dictionary = local_frame(spark, entries, "form string, lemma string, pos string")
     ambiguous, plain = "The leaves. She leaves. The saw. She saw 2 owls.", "The trees. The dog. She ran. An owl."
     pages = texts(spark, [ambiguous, plain, "..."])
-    sentences = rows_of(tagging.tag_sentences(pages, dictionary).where("id = 0").drop("id"))
-    assert [lemmas[1] for _, _, lemmas, _ in sentences] == ["leaf", "leave", "saw", "see"]
-    assert sentences[3][2:] == (["She", "see", "2", "owl"], ["unknown", "verb", "number", "noun"])
+    tagged = rows_of(tagging.tag_sentences(pages, dictionary).where("id = 0").drop("id"))
+    assert [lemmas[1] for _, _, lemmas, _ in tagged] == ["leaf", "leave", "saw", "see"]
+    assert tagged[3][2:] == (["She", "see", "2", "owl"], ["unknown", "verb", "number", "noun"])
 
 
 def test_tagged_sentences_cover_every_token_in_order(spark, odd_dir):
