@@ -30,7 +30,8 @@ _MAX_COLLECTED_NUMBERS = 2_000_000
 
 def fit_kmeans(points: DataFrame, k: int, seed: int = DEFAULT_SEED, max_iterations: int = MAX_ITERATIONS) -> np.ndarray:
     """At most ``k`` centres for dense points, of which there must be some, by MLlib from a k-means|| start."""
-    estimator = KMeans(k=k, maxIter=max_iterations, tol=TOLERANCE, seed=seed, solver="block")
+    # MLlib's block solver fails when the start has fewer than k centres.
+    estimator = KMeans(k=k, maxIter=max_iterations, tol=TOLERANCE, seed=seed, solver="row")
     return np.array(estimator.fit(points.select(array_to_vector("features").alias("features"))).clusterCenters())
 
 

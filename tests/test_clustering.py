@@ -75,6 +75,11 @@ def test_shared_fits_converge_and_are_assessed_exactly(spark):
     assert max(qualities, key=lambda quality: quality.silhouette).clusters == 5
 
 
+def test_fewer_distinct_points_than_clusters_are_their_own_centres(spark):
+    centres = clustering.fit_kmeans(points_frame(spark, [[1, 0], [5, 5], [9, 0]] * 2), k=60)
+    assert sorted(centres.tolist()) == [[1, 0], [5, 5], [9, 0]]
+
+
 def test_equal_points_make_one_cluster_without_a_silhouette(spark):
     frame = points_frame(spark, [[0.5, 2]] * 7)
     assert silhouette.assess(frame, clustering.fit_many(frame, [3])) == [silhouette.ClusteringQuality(1, 0.0, None)]
