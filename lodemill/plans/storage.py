@@ -69,16 +69,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 def cached_for_fit(frame: DataFrame, what: str, rows_per_task: int = 2000) -> Iterator[DataFrame]:
     """Keep the rows that a fit passes over many times on the executors, and release them afterwards.
 
-    Too few partitions are divided among as many cores as can be given ``rows_per_task`` rows each. Raises
+    The rows are divided among all cores, but not into tasks of much fewer than ``rows_per_task``. Raises
     :class:`NoTrainingRows`, naming ``what`` is missing, if there are no rows.
     """
     with ExitStack() as cleanup:
         cleanup.callback(frame.persist().unpersist)
-        rows = frame.count()
-        if not rows:
+        most_tasks = math.ceil(frame.count() / rows_per_task)
+        if not most_tasks:
             raise NoTrainingRows(f"there are no {what}")
-        spread_out = spread(frame, at_most=math.ceil(rows / rows_per_task))
-        if spread_out is not frame:
+        spread_out = spread(frame, at_most=most_tasks)
+        if spread_out is frame:
+            yield frame.coalesce(min(most_tasks, frame.rdd.getNumPartitions()))
+        else:
             cleanup.callback(spread_out.persist().unpersist)
             spread_out.count()
-        yield spread_out
+            yield spread_out

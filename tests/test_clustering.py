@@ -125,7 +125,17 @@ def test_cluster_reports_agree_with_the_centres(spark, sample_dir):
     for cluster, size, cost, centre in clusters.summary().collect():
         assert (size, centre) == ((own == cluster).sum(), clusters.centres[cluster].tolist())
         assert cost == pytest.approx(nearest[own == cluster].sum(), abs=1e-9)
-    farthest = ids[np.argsort(-nearest, kind="stable")[:100]]
+    farthest = ids[np.argsort(-np.sqrt(nearest).round(10), kind="stable")[:100]]
     assert [row.conn_id for row in sorted(clusters.anomalies(100).collect())] == farthest.tolist()
     commonest = clusters.label_mix().groupBy("cluster").max("connections").collect()
     assert sum(row[1] for row in commonest) >= 0.85 * len(points)
+
+
+def test_equally_distant_anomalies_come_in_id_order(spark):
+    centres = np.array([[(0.1 + 0.7) / 2]])
+    rows = [(1, None, [0.1]), (2, None, [0.7])]
+    points = local_frame(spark, rows, "conn_id int, label string, features array<double>")
+    assigned = clustering.assign(points, centres)
+    nearer, farther = rows_of(assigned.select("conn_id", "distance"))
+    assert 0 < farther[1] - nearer[1] < 1e-15
+    assert rows_of(TrafficClusters(centres, assigned).anomalies(2).select("place", "conn_id")) == [(1, 1), (2, 2)]
