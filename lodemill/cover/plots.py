@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodemill.functions.numeric import all_present, as_doubles
-from lodemill.functions.parsing import null_if_among
 from lodemill.functions.sampling import TEST, TRAIN, split_side
 from lodemill.operators.evaluation import confusion_counts
 from lodemill.operators.profiling import summarize
@@ -32,7 +31,8 @@ CLASSES = range(1, 8)
 
 PLOT_FORMAT = LineFormat(
     fields=tuple(Field(name, "int") for name in (*FEATURES, LABEL)),
-    split=lambda line: null_if_among(F.split(line, ","), ""),
+    separator=",",
+    nulls=("",),
 )
 
 ELEVATION_BAND_METRES = 100

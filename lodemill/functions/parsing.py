@@ -11,6 +11,14 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
 
+# The everyday spellings of each type, too short to be out of range. Text that matches needs no further test.
+EVERYDAY_SYNTAX = {
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,18}+(?:\.[0-9]*+)?+",
+    "boolean": r"(?i:true|false)",
+}
+
 
 def fits(text: Column, sql_type: str) -> Column:
     """Whether non-null ``text`` is exactly an ``int``, ``bigint``, finite ``double``, ``boolean`` or ``string``."""
@@ -25,11 +33,6 @@ def fits(text: Column, sql_type: str) -> Column:
     raise ValueError(f"no text syntax is defined for type {sql_type!r}")
 
 
-def null_if_among(cells: Column, *tokens: str) -> Column:
-    """The array ``cells`` with null in place of every cell that equals one of ``tokens``."""
-    return F.transform(cells, lambda cell: F.when(~cell.isin(*tokens), cell))
-
-
 def unquote_fields(line: Column) -> Column:
     """A comma-separated line without the one pair of double quotes that may enclose each field."""
     return F.regexp_replace(line, r'"(?<![^,]")([^,]*)"(?![^,])', "$1")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from lodemill import DEFAULT_SEED
 from lodemill.functions.numeric import finite_or_zero
-from lodemill.functions.parsing import null_if_among, unquote_fields
+from lodemill.functions.parsing import unquote_fields
 from lodemill.functions.sampling import TEST, split_side
 from lodemill.operators import profiling, thresholds
 from lodemill.operators.graphs import connected_components
 from lodemill.operators.merging import MergedTable, latest_per_key, replace_rows
 from lodemill.operators.trees import ClassificationTask
+from lodemill.plans.layout import with_column_once
 from lodemill.plans.lookup import Lookup
 from lodemill.sources.lines import drop_header_lines
 from lodemill.sources.records import Field, LineFormat, id_field
@@ -40,7 +41,9 @@ PAIR_FORMAT = LineFormat(
         *(Field(name, "int") for name in AGREEMENTS),
         Field("is_match", "boolean", required=True),
     ),
-    split=lambda line: null_if_among(F.split(unquote_fields(line), ","), "?", ""),
+    separator=",",
+    nulls=("?", ""),
+    tidy=unquote_fields,
     skip=lambda line: line.contains(HEADER_MARKER),
 )
 
@@ -52,7 +55,7 @@ def match_score() -> Column:
 
 def inferred_schema(lines: DataFrame) -> DataFrame:
     """The type that each field's values actually have, over all data lines with the right number of fields."""
-    rows = drop_header_lines(lines, HEADER_MARKER).select(PAIR_FORMAT.split(F.col("line")).alias("cells"))
+    rows = with_column_once(drop_header_lines(lines, HEADER_MARKER), "cells", PAIR_FORMAT.cells(F.col("line")))
     return profiling.infer_types(rows.where(F.size("cells") == len(PAIR_FORMAT.fields)), PAIR_FORMAT.names)
 
 

@@ -1,37 +1,35 @@
 """The text formats of play counts, the artist catalogue and artist aliases."""
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lodemill.sources.records import Field, LineFormat, id_field
 
-# What is trimmed from both ends of a name: the ASCII control characters and the space.
-_PADDING = "".join(map(chr, range(0x21)))
-
-
-def _split_catalogue_line(line: Column) -> Column:
-    cells = F.split(line, "\t", 2)
-    return F.transform(cells, lambda cell, at: F.when(at == 0, cell).otherwise(F.btrim(cell, F.lit(_PADDING))))
-
-
 # "user artist count", separated by single spaces.
 PLAY_FORMAT = LineFormat(
     fields=(id_field("user_id"), id_field("artist_id"), Field("play_count", "int", required=True)),
-    split=lambda line: F.split(F.rtrim(line), " "),
+    separator=" ",
+    tidy=F.rtrim,
 )
 
 # Only the two ids that a play line starts with, whatever follows them.
 PLAY_IDS_FORMAT = LineFormat(
     fields=(id_field("user_id"), id_field("artist_id")),
-    split=lambda line: F.slice(F.split(line, " ", 3), 1, 2),
+    separator=" ",
+    tidy=lambda line: F.substring_index(line, " ", 2),
 )
 
-# "id<tab>name", where the name may hold further tabs or be empty.
-ARTIST_FORMAT = LineFormat(fields=(id_field("artist_id"), Field("name", "string")), split=_split_catalogue_line)
+# "id<tab>name". The name may be empty or hold further tabs; spaces and control characters around it are dropped.
+ARTIST_FORMAT = LineFormat(
+    fields=(id_field("artist_id"), Field("name", "string")),
+    separator="\t",
+    open_ended=True,
+    tidy=lambda line: F.regexp_replace(line, r"(?s)\t[\x00-\x20]*+(.*[^\x00-\x20])?.*", "\t$1"),
+)
 
 # "misspelt id<tab>right id". Lines without a misspelt id are a known habit of the source, not an error.
 ALIAS_FORMAT = LineFormat(
     fields=(id_field("artist_id"), id_field("canonical_id")),
-    split=lambda line: F.split(F.rtrim(line, F.lit("\t")), "\t"),
+    separator="\t",
+    tidy=lambda line: F.rtrim(line, F.lit("\t")),
     skip=lambda line: line.rlike(r"\A\t[^\t]++\t*+\z"),
 )

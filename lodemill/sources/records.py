@@ -1,5 +1,6 @@
 """Typed records from lines of text, with a verdict on every line."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodemill.functions.literals import string_literals
 from lodemill.functions.numeric import quoted
-from lodemill.functions.parsing import fits
+from lodemill.functions.parsing import EVERYDAY_SYNTAX, fits
 from lodemill.plans.layout import with_column_once
 from lodemill.sources.tables import write_table
 
@@ -40,12 +41,16 @@ def id_field(name: str) -> Field:
 class LineFormat:
     """How to read one kind of line.
 
-    ``split`` turns a line into an array of cells, null where a value is absent. ``skip`` tells the lines that are
-    expected and carry no record, such as headers.
+    A line is first tidied by ``tidy`` and then cut at every ``separator``, except that an ``open_ended`` last field
+    takes all the rest. A cell that equals one of ``nulls`` has no value. ``skip`` tells the lines that are expected
+    and carry no record, such as headers.
     """
 
     fields: tuple[Field, ...]
-    split: Callable[[Column], Column]
+    separator: str
+    nulls: tuple[str, ...] = ()
+    open_ended: bool = False
+    tidy: Callable[[Column], Column] = lambda line: line
     skip: Callable[[Column], Column] = lambda line: F.lit(False)
 
     @property
@@ -57,19 +62,24 @@ class LineFormat:
         """The columns of the records, in DDL."""
         return ", ".join(f"{quoted(field.name)} {field.column_type}" for field in self.fields)
 
+    def cells(self, line: Column) -> Column:
+        """The text of a line's cells, null where they have no value."""
+        return F.transform(self._split(self.tidy(line)), lambda cell: F.when(~cell.isin(*self.nulls), cell))
+
     def check(self, lines: DataFrame) -> DataFrame:
-        """Add to a batch or stream of lines a ``verdict``, and a ``reason`` if bad or the typed fields if good."""
-        line = F.col("line")
-        split = lines.withColumn("cells", self.split(line))
-        verdict = F.when(self.skip(line), SKIPPED).when(F.col("faults") == "", GOOD).otherwise(BAD)
-        checked = with_column_once(split, "faults", self._faults(F.col("cells")))
-        checked = checked.withColumn("cells", F.when(verdict == GOOD, F.col("cells")))
-        typed = [
-            F.expr(f"try_cast(get(cells, {position}) AS {field.column_type}) AS {quoted(field.name)}")
-            for position, field in enumerate(self.fields)
-        ]
-        reason = F.when(verdict == BAD, F.col("faults"))
-        return checked.select(*lines.columns, verdict.alias("verdict"), reason.alias("reason"), *typed)
+        """Add to a batch or stream of lines a ``verdict``, and a ``reason`` if bad or the typed fields if good.
+
+        One pattern clears the everyday lines. Only the others are examined cell by cell.
+        """
+        line, tidied = F.col("line"), F.col("_tidied")
+        faults = self._faults(line)
+        sound = F.when(tidied.rlike(self._everyday_line()), True).otherwise(faults == "")
+        verdict = F.when(self.skip(line), SKIPPED).when(sound, GOOD).otherwise(BAD)
+        checked = with_column_once(lines.withColumn("_tidied", self.tidy(line)), "verdict", verdict)
+        split = checked.withColumn("_cells", F.when(F.col("verdict") == GOOD, self._split(tidied)))
+        # Beside the reason's loop, Spark generates the casts as small methods, not as one too large to be compiled.
+        reason = F.when(F.col("verdict") == BAD, faults).alias("reason")
+        return split.select(*lines.columns, "verdict", reason, *map(self._typed_cell, range(len(self.fields))))
 
     def records(self, checked: DataFrame) -> DataFrame:
         """The good lines among checked ones, as ``line_id``, ``file_name`` and the fields."""
@@ -91,7 +101,27 @@ class LineFormat:
         checked = self.check(lines).where(F.col("verdict") != SKIPPED).withColumn("line", kept_line)
         return self.records(write_table(checked, output, "verdict"))
 
-    def _faults(self, cells: Column) -> Column:
+    def _split(self, tidied: Column) -> Column:
+        return F.split(tidied, re.escape(self.separator), len(self.fields) if self.open_ended else -1)
+
+    def _typed_cell(self, position: int) -> Column:
+        field, cell = self.fields[position], f"get(_cells, {position})"
+        has_value = " AND ".join(f"{cell} != {null!r}" for null in self.nulls) or "true"
+        return F.expr(f"try_cast(if({has_value}, {cell}, NULL) AS {field.column_type}) AS {quoted(field.name)}")
+
+    def _everyday_line(self) -> str:
+        """A pattern that only good lines match."""
+        separator, cells = re.escape(self.separator), []
+        nulls = [rf"{re.escape(null)}(?![^{separator}])" for null in self.nulls]
+        for field in self.fields:
+            value = EVERYDAY_SYNTAX.get(field.sql_type, f"[^{separator}]*+")
+            if field.required:
+                cells.append("".join(f"(?!{null})" for null in nulls) + value)
+            else:
+                cells.append("|".join([value, *nulls]))
+        return r"\A" + separator.join(f"(?>{cell})" for cell in cells) + r"\z"
+
+    def _faults(self, line: Column) -> Column:
         """What is wrong with a line, or empty text. One loop over the cells keeps the plan small for wide formats."""
         names = string_literals(field.name for field in self.fields)
         types = string_literals(field.sql_type for field in self.fields)
@@ -104,9 +134,9 @@ class LineFormat:
                 fault = fault.when(types[at] == sql_type, misfit)
             return fault
 
-        expected = len(self.fields)
+        cells, expected = self.cells(line), len(self.fields)
         return (
-            F.when(F.col("line").isNull(), "the line is unreadable")
+            F.when(line.isNull(), "the line is unreadable")
             .when(F.size(cells) != expected, F.format_string(f"expected {expected} fields, found %d", F.size(cells)))
             .otherwise(F.array_join(F.transform(cells, cell_fault), "; "))
         )

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodemill.functions.numeric import all_present, as_doubles, finite
-from lodemill.functions.parsing import null_if_among
 from lodemill.operators.encoding import FeatureEncoding
 from lodemill.plans.storage import cached_for_fit
 from lodemill.sources.records import Field, LineFormat
@@ -65,7 +64,8 @@ _RATES = tuple(name for name in FEATURES if FEATURE_TYPES[name] == "double")
 
 CONNECTION_FORMAT = LineFormat(
     fields=(*(Field(name, sql_type) for name, sql_type in FEATURE_TYPES.items()), Field("label", "string")),
-    split=lambda line: null_if_among(F.split(line, ","), ""),
+    separator=",",
+    nulls=("",),
 )
 
 # Stored connections also have what the collector adds.

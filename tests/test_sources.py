@@ -113,8 +113,9 @@ def test_strict_ingestion_fails_on_bad_lines_but_not_on_skipped_ones(spark, tmp_
         ALIAS_FORMAT.ingest(lines_frame(spark, ["1\t2", "x\t3"]), str(tmp_path / "broken"), strict=True)
 
 
-def test_a_line_is_split_only_once(spark):
-    assert physical_plan(PLAY_FORMAT.parse(lines_frame(spark, ["1 2 3"]).repartition(2))).count("split(") == 1
+def test_filtering_by_verdict_does_not_check_a_line_again(spark):
+    plan = physical_plan(PLAY_FORMAT.parse(lines_frame(spark, ["1 2 3"]).repartition(2)))
+    assert plan.count("RLIKE(_tidied") == plan.count("split(_tidied") == plan.count("is not a valid") == 1
 
 
 def test_a_failed_commit_leaves_no_version(spark, tmp_path):
