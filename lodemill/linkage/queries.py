@@ -42,11 +42,6 @@ def pairs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.PAIR_FORMAT.ingest(_delivered(spark, data_dir), output_path(spark, "pairs")).drop("file_name")
 
 
-def pair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten delivered pairs, for a look at the data before anything is run on it."""
-    return profiling.first_rows(pairs.PAIR_FORMAT.parse(_delivered(spark, data_dir)), "line_id").drop("file_name")
-
-
 def pair_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored pairs there are, and how many of them are matches."""
     return pairs.match_counts(_stored(spark, data_dir))

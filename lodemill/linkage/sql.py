@@ -28,7 +28,7 @@ FROM ({_SPLIT_LINES})
 
 DELIVERED_PAIRS = f"SELECT line_id, {_TYPED} FROM ({CHECKED_PAIR_LINES}) WHERE verdict = 'good'"
 
-FIRST_PAIRS = f"{DELIVERED_PAIRS} ORDER BY line_id LIMIT 10"
+FIRST_PAIRS = f"SELECT * EXCLUDE (line_id) FROM ({DELIVERED_PAIRS}) ORDER BY line_id LIMIT 10"
 
 LINES_WITHOUT_HEADERS = "SELECT file_name, line FROM pair_lines WHERE NOT contains(line, 'id_1')"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill.music import job, listening, recommender
-from lodemill.music.catalogue import Aliases, last_alias_per_artist, rows_with_ids
+from lodemill.music.catalogue import Aliases, last_alias_per_artist
 from lodemill.music.formats import ALIAS_FORMAT, ARTIST_FORMAT, PLAY_FORMAT
 from lodemill.music.holdout import Holdout
 from lodemill.operators.factorization import FactorModel, Feedback
@@ -65,11 +65,6 @@ def artists_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ARTIST_FORMAT.ingest(lines, output_path(spark, "artists")).drop("file_name")
 
 
-def artist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the catalogue for the rows of the sample artists."""
-    return rows_with_ids(_catalogue(spark, data_dir), job.SAMPLE_ARTISTS).drop("file_name")
-
-
 def aliases_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the alias file into a table of one replacement per misspelt id, with bad lines in quarantine."""
     output = output_path(spark, "aliases")

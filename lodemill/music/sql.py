@@ -35,7 +35,7 @@ SELECT line_id, try_cast(cells[1] AS bigint) AS artist_id,
 FROM ({CHECKED_ARTIST_LINES}) WHERE verdict = 'good'
 """
 
-SAMPLE_ARTIST_ROWS = f"SELECT * FROM ({CATALOGUE}) WHERE artist_id IN (1003929, 1208690, 1003926)"
+SAMPLE_ARTIST_ROWS = f"SELECT artist_id, name FROM ({CATALOGUE}) WHERE artist_id IN (1003929, 1208690, 1003926)"
 
 ALIASES = f"""
 SELECT try_cast(cells[1] AS bigint) AS artist_id, arg_max(try_cast(cells[2] AS bigint), line_id) AS canonical_id

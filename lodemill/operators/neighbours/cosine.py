@@ -35,7 +35,7 @@ def best_by_cosine(
     units = vectors.withColumns({"length": F.signum(norm("vector")), "vector": unit("vector")})
     total = vectors.count()
     if not total:
-        return blocks.best(blocks.no_matches(vectors.sparkSession), count)
+        return blocks.no_lists(vectors.sparkSession)
     cells = _Cells.sample(units, min(math.ceil(2 * total / block_size), MAX_CELLS))
     located = materialize(units.withColumn("cell", F.arrow_udf(cells.nearest, "bigint")("vector")))
     sizes = located.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))

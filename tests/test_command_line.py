@@ -37,6 +37,8 @@ def test_linkage_from_csv_files(spark, small_dir, tmp_path, capsys):
     main(["linkage", export_files(small_dir, "pair_lines", tmp_path / "pairs"), f"{tmp_path}/out"], spark)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/crosstab"), small_dir, linkage_sql.DELIVERED_CROSSTAB)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/schema"), small_dir, linkage_sql.INFERRED_TYPES)
+    preview = spark.read.parquet(f"{tmp_path}/out/preview").drop("line_id", "file_name")
+    assert_matches_sql(preview, small_dir, linkage_sql.FIRST_PAIRS)
     assert "non_matches" in capsys.readouterr().out
 
 
@@ -45,6 +47,8 @@ def test_recommender_from_text_files(spark, small_dir, tmp_path):
     export_files(small_dir, "artist_lines", tmp_path / "artist_data.txt")
     export_files(small_dir, "alias_lines", tmp_path / "artist_alias.txt")
     main(["recommend", str(tmp_path), f"{tmp_path}/out", "--user-id", "2093760", "--seed", "1"], spark)
+    looked_up = spark.read.parquet(f"{tmp_path}/out/artist_lookup").select("artist_id", "name")
+    assert_matches_sql(looked_up, small_dir, music_sql.SAMPLE_ARTIST_ROWS)
     report = spark.read.parquet(f"{tmp_path}/out/user_report")
     history = f"""
         SELECT artist_id, coalesce(list(name ORDER BY line_id) FILTER (name IS NOT NULL), []) AS names

@@ -24,7 +24,6 @@ EXPECTED = {
     linkage.pair_lines_without_headers: linkage_sql.LINES_WITHOUT_HEADERS,
     linkage.pairs_schema_report: linkage_sql.INFERRED_TYPES,
     linkage.pairs_ingest: linkage_sql.DELIVERED_PAIRS,
-    linkage.pair_preview: linkage_sql.FIRST_PAIRS,
     linkage.pair_match_counts: linkage_sql.MATCH_COUNTS,
     linkage.pair_profile: linkage_sql.PROFILE,
     linkage.pair_profile_wide: linkage_sql.WIDE_PROFILE,
@@ -37,7 +36,6 @@ EXPECTED = {
     music.plays_ingest: music_sql.DELIVERED_PLAYS,
     music.play_id_ranges: music_sql.ID_RANGES,
     music.artists_ingest: music_sql.CATALOGUE,
-    music.artist_lookup: music_sql.SAMPLE_ARTIST_ROWS,
     music.aliases_ingest: music_sql.ALIASES,
     music.plays_canonical: music_sql.CANONICAL_PLAYS,
     music.alias_names: music_sql.NAMED_ALIASES,
