@@ -116,6 +116,26 @@ def test_watching_an_inbox_a_few_files_at_a_time(spark, small_dir, tmp_path):
     assert len(list(tmp_path.glob("out/batches/*/changes"))) == 2
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "ingest artist_lines {data}/artist_lines.parquet {out}",
+        "merge-plays {data}/play_lines.parquet {data}/alias_lines.parquet {out} --initial {data}/plays.parquet",
+        "watch-pair-crosstab {data}/record_pairs.parquet {out}",
+        "watch-pair-links {data}/pair_lines.parquet {out}",
+        "watch-labels {data}/net_connections.parquet {out}",
+        "watch-alerts {data}/connection_lines.parquet {out} {data}/net_connections.parquet",
+        "watch-centres {data}/connection_lines.parquet {out} {data}/net_connections.parquet",
+        "watch-terms {data}/wiki_dump.parquet {out} {data}/stop_words.parquet",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_other_commands_write_and_show_rows(spark, small_dir, tmp_path, capsys, command):
+    main([word.format(data=small_dir, out=tmp_path / "out") for word in command.split()], spark)
+    assert list(tmp_path.glob("out/**/*.parquet"))
+    assert len(re.findall(r"(?m)^\|", capsys.readouterr().out)) > 1
+
+
 def test_a_named_query_delivers_its_tables_beside_its_result(spark, small_dir, tmp_path):
     main(["query", "cover_train_test_split", small_dir, "--output", f"{tmp_path}/out"], spark)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/result"), small_dir, cover_sql.SPLIT)
