@@ -16,6 +16,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(hadoop_path)
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The full, escaped URI that Spark takes ``path`` to mean, for libraries that do not know its defaults."""
+    system, hadoop_path = _resolve(spark, path)
+    return system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
     system, hadoop_path = _resolve(spark, pattern)
