@@ -5,8 +5,8 @@ rest as if it were clean would teach the model to miss toxic text. The non-negat
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017), subtracts the hidden positives' part of the
 loss instead, which needs only their share of the corpus: the class prior.
 
-Features are the presence of words and word beginnings, and weights are never negative. So an insult counts the same
-in a text of any length, and harmless text around it cannot dilute it.
+Features say whether a text holds a word or word beginning, and whether it repeats it. Weights are never negative. So an
+insult counts the same in a text of any length, and harmless text around it cannot dilute it.
 """
 
 from collections.abc import Iterator
@@ -29,6 +29,8 @@ _MIN_CONFIRMED_HOLDERS = 3
 _BAND_EDGES = (-3, -2, -1, 0)
 # The low bits of a feature's hash are left free, to carry the number of its text or a mark through a sort.
 _FREE_BITS = np.uint64(0xFFFF)
+# Flipping these bits turns a feature into the feature of holding it more than once.
+_REPEATED = np.uint64(0x5555 << 48)
 _HASH_RANGE = 1 << 40
 
 
@@ -39,7 +41,8 @@ class Training:
     A feature is used if confirmed documents are over ``min_lift`` times as frequent among those that hold it as in
     the corpus, with a log-likelihood ratio of ``min_evidence``. The ``max_features`` best make the model. It is the
     mean of ``classifiers`` fits to bootstrap copies of at most ``max_confirmed`` confirmed and ``max_unlabelled``
-    random documents.
+    random documents. Each step hides a share ``dropout`` of the features, so that rare insults get weights of their
+    own even where a common one already gives the document away.
     """
 
     min_lift: float = 2.0
@@ -51,6 +54,7 @@ class Training:
     steps: int = 300
     learning_rate: float = 0.1
     weight_penalty: float = 0.1
+    dropout: float = 0.3
     seed: int = DEFAULT_SEED
 
 
@@ -151,8 +155,8 @@ def _minimize_risk(
     clean])``. The bracket estimates the loss on clean documents, so below zero it only measures overfitting. It is
     clamped in each band of scores apart, or memorised examples at the top could pay for errors everywhere else.
     """
-    columns, lengths = entries_of(examples["features"].combine_chunks())
-    rows = owners_of(lengths)
+    held, lengths = entries_of(examples["features"].combine_chunks())
+    entries = np.stack([owners_of(lengths), held])
     toxic, everyone = (random.gamma(examples[name].to_numpy()) for name in ("confirmed", "unlabelled"))
     penalty = training.weight_penalty * prior / max(toxic.sum(), 1)
     toxic *= prior / (toxic.sum() or 1)
@@ -160,6 +164,7 @@ def _minimize_risk(
     fit, momentum, scale = np.zeros((3, size + 1))
     fit[-1] = np.log(prior / max(1 - prior, 1e-9))
     for step in range(1, training.steps + 1):
+        rows, columns = entries[:, random.random(len(held)) >= training.dropout]
         margins = fit[-1] + np.bincount(rows, fit[columns], len(lengths))
         scores = _sigmoid(margins)
         bands = np.digitize(margins, _BAND_EDGES)
@@ -179,7 +184,8 @@ def _distinct_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
         words = Words(texts[rows])
         parts = [(words.hashes, words.owners), *map(words.stems, _STEM_LENGTHS)]
         keys = np.sort(np.concatenate([hashes & ~_FREE_BITS | owners.view(np.uint64) for hashes, owners in parts]))
-        keys = keys[opens_run(keys)]
+        is_first = opens_run(keys)
+        keys = np.append(keys[is_first], keys[1:][is_first[:-1] & ~is_first[1:]] ^ _REPEATED)
         yield keys & ~_FREE_BITS, (keys & _FREE_BITS).view(np.int64) + rows.start
 
 
