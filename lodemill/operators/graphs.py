@@ -1,14 +1,14 @@
 """Chains and components of any length, in a number of passes that grows with its logarithm.
 
 Neighbourhoods are only ever aggregated and joined, never gathered, so a hub may hold any share of the edges.
-Every pass ends in a written table, from which the work resumes if executors are lost.
+Every pass ends in a written table, from which the work resumes if executors are lost, and frees the one before.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodemill.plans.lookup import Lookup
-from lodemill.plans.storage import materialize
+from lodemill.plans.storage import RollingTable
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -18,11 +18,12 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Every pass doubles the distance covered, by jumping to where the target had got so far.
     """
     first_hops = pointers.selectExpr("node", "target", "bigint(node != target) AS hops", "node = target AS ended")
-    paths = materialize(first_hops)
+    passes = RollingTable(pointers.sparkSession)
+    paths = passes.store(first_hops)
     nodes, unfinished = paths.agg(F.count("*"), F.count_if(~F.col("ended"))).first()
     while unfinished:
         onward = Lookup.bounded(paths.toDF("target", "next", "next_hops", "next_ended"), "target", max_rows=nodes)
-        paths = materialize(
+        paths = passes.store(
             onward.join(paths, "left").selectExpr(
                 "node",
                 "coalesce(next, target) AS target",
@@ -45,10 +46,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``component`` is that smallest node. The method alternates the large-star and small-star steps of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014), which never increase the number of edges.
     """
-    edges = materialize(_downward(edges, F.col(left), F.col(right)).distinct())
+    edge_passes, node_passes = RollingTable(edges.sparkSession), RollingTable(edges.sparkSession)
+    edges = edge_passes.store(_downward(edges, F.col(left), F.col(right)).distinct())
     max_nodes = 2 * edges.count()
     while True:
-        nodes = materialize(_neighbourhoods(edges))
+        nodes = node_passes.store(_neighbourhoods(edges))
         if nodes.where("smaller > 1 OR (smaller = 1 AND larger > 0)").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
         # Large star: every node hands its larger neighbours over to the least node of its neighbourhood.
@@ -57,7 +59,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         # Small star: every node keeps only its least neighbour, and hands its other smaller ones over to that.
         least = Lookup.bounded(edges.groupBy("high").agg(F.min("low").alias("least")), "high", max_rows=max_nodes)
         handed_over = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-        edges = materialize(_downward(least.join(edges), handed_over, F.col("least")).distinct())
+        edges = edge_passes.store(_downward(least.join(edges), handed_over, F.col("least")).distinct())
 
 
 def _downward(edges: DataFrame, left: Column, right: Column) -> DataFrame:

@@ -16,13 +16,22 @@ def spread(scan: DataFrame, at_most: int | None = None) -> DataFrame:
     return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
 
 
-def spread_by(scan: DataFrame, *keys: str) -> DataFrame:
-    """Partition a scan by ``keys``, at least as finely as its splits and the cores.
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by ``keys``, as finely as any shuffle and the cores, however few bytes they are.
 
-    Rows may then be exploded and grouped again by their key any number of times without another shuffle.
+    They may then be exploded and grouped again by their key any number of times without another shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(max(cores, scan.rdd.getNumPartitions()), *keys)
+    spark = frame.sparkSession
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *keys)
+
+
+def pinned(scan: DataFrame) -> DataFrame:
+    """A scan whose files and splits are fixed now, so that every later pass finds each row in the same place.
+
+    Spark otherwise divides the files anew for every action, by the cores and settings that it has by then.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -12,6 +12,9 @@ from lodemill.errors import ModelTooLarge, NoTrainingRows
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+MODEL_ROWS_SETTING = "spark.lodemill.modelRows"
+_DEFAULT_MODEL_ROWS = 5_000_000
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows. Going through Arrow makes it a constant in the plan, read without Python workers."""
@@ -20,11 +23,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of ``frame``. More than ``limit`` is an error, never a truncated result."""
+def collect_bounded(frame: DataFrame, what: str) -> list[Row]:
+    """All rows of a model's table. More than the session allows is an error, never a truncated result."""
+    limit = int(frame.sparkSession.conf.get(MODEL_ROWS_SETTING, str(_DEFAULT_MODEL_ROWS)))
     rows = frame.take(limit + 1)
     if len(rows) > limit:
-        raise ModelTooLarge(f"the data has more than {limit:,} {what}")
+        raise ModelTooLarge(f"the data has more than {limit:,} {what}; raise {MODEL_ROWS_SETTING} if memory allows")
     return rows
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ BROADCAST_SETTING = "spark.lodemill.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _SLOT_BYTES = 8
 _ROW_OVERHEAD_BYTES = 24
-_HOT_KEY_SHARE = 0.002
+_CELLS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -51,19 +52,33 @@ class Lookup:
         keys = tuple(names.get(key, key) for key in self.keys)
         return replace(self, table=self.table.toDF(*[names.get(name, name) for name in self.table.columns]), keys=keys)
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``facts`` with the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is within the session's broadcast limit."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+        return self.size_bytes <= int(limit)
+
+    def join(self, facts: DataFrame, how: str = "inner", salted: bool = True) -> DataFrame:
+        """Join ``facts`` with the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        Salting costs a pass over the keys of ``facts``. Where those are mostly unique, it can be left to Spark to
+        split a skewed partition, by turning ``salted`` off.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined as {how!r}")
-        if self.size_bytes <= int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
+        if self.is_broadcast:
             return facts.join(F.broadcast(self.table), list(self.keys), how)
-        return self._salted_join(facts, how)
+        return self._salted_join(facts, how) if salted else facts.join(self.table.hint("merge"), list(self.keys), how)
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
+        """Keys are counted in a fixed number of cells, and a cell gets a salt per partition's worth of its rows."""
+        partitions = shuffle_partitions(facts.sparkSession)
         key_hash = F.xxhash64(*[F.col(key).cast(self.table.schema[key].dataType) for key in self.keys])
-        # One pass in bounded memory finds every key above the share, and at most 1 / share keys in all.
-        hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
-        salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(facts.sparkSession)).otherwise(1)
+        cell = F.pmod(key_hash, F.lit(_CELLS_PER_PARTITION * partitions)).cast("int")
+        counts = dict(facts.groupBy(cell).count().collect())
+        fair_share = max(sum(counts.values()) / partitions, 1)
+        needed = (math.ceil(counts.get(number, 1) / fair_share) for number in range(_CELLS_PER_PARTITION * partitions))
+        salts = F.get(F.split(F.lit(",".join(map(str, needed))), ",").cast("array<int>"), cell)
         # Salting by input partition separates even equal rows, and a retried task repeats its choice.
         salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
         salted_table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

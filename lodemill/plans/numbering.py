@@ -6,11 +6,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodemill.plans.layout import pinned, spread_by
 from lodemill.plans.lookup import Lookup
 from lodemill.plans.storage import materialize
 
 Order = Sequence[Column | str]
 
+ID_BUCKET = "id_bucket"
 # Part of the definition of stable ids: changing it changes them all.
 _ID_BUCKETS = 1 << 16
 
@@ -35,31 +37,43 @@ def number_rows(frame: DataFrame, order: Order, name: str, within: Sequence[str]
     ``order`` must have no ties. The sort is range-partitioned, so even a single group is spread over the cluster.
     """
     runs = frame.orderBy(*within, *order).withColumn("_run", F.spark_partition_id())
-    return number_runs(runs, [*within, "_run"], name, restart_by=within).drop("_run")
+    return _numbered(materialize(_with_position(runs)), [*within, "_run"], name, within).drop("_run")
 
 
-def number_runs(frame: DataFrame, run_keys: Sequence[str], name: str, restart_by: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 in the order they already have, without shuffling them.
+def number_runs(scan: DataFrame, run_keys: Sequence[str], name: str, restart_by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of a scan from 1 in the order they already have, without shuffling or copying them.
 
-    A run is the rows with equal ``run_keys``, which must lie side by side in one partition: a file split, or a
-    partition of a sort. Runs follow each other in key order, and numbers start again for every value of
-    ``restart_by``, a subset of the keys. Only one row per run is collected, to find where each run starts.
+    A run is the rows with equal ``run_keys``, which must lie side by side in one partition, as those of a file split
+    do. Runs follow each other in key order, and numbers start again for every value of ``restart_by``, a subset of the
+    keys. A first pass counts the rows of each run, and only those counts are collected.
     """
-    rows = materialize(frame.withColumn("_position", F.monotonically_increasing_id()))
+    return _numbered(_with_position(pinned(scan)), run_keys, name, restart_by)
+
+
+def _with_position(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("_position", F.monotonically_increasing_id())
+
+
+def _numbered(rows: DataFrame, run_keys: Sequence[str], name: str, restart_by: Sequence[str]) -> DataFrame:
     extents = rows.groupBy(*run_keys).agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
     runs = extents.toArrow().sort_by([(key, "ascending") for key in run_keys])
     sizes = runs.to_pandas()
     rows_so_far = (sizes.groupby(list(restart_by)) if restart_by else sizes)["_rows"].cumsum()
     shifts = runs.select(run_keys).append_column("_shift", pa.array(rows_so_far - sizes["_last"]))
-    shifted = Lookup(frame.sparkSession.createDataFrame(shifts), tuple(run_keys), runs.nbytes).join(rows)
-    return shifted.select(*frame.columns, (F.col("_position") + F.col("_shift")).alias(name))
+    shifted = Lookup(rows.sparkSession.createDataFrame(shifts), tuple(run_keys), runs.nbytes).join(rows)
+    return shifted.select(*rows.drop("_position").columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 
 def stable_ids(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Give rows with unique ``keys`` unique ids from 0 up, with gaps, whatever their order and partitioning."""
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)).cast("bigint")
-    return (
-        frame.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(_ID_BUCKETS)))
-        .withColumn(name, (place - 1) * _ID_BUCKETS + F.col("_bucket"))
-        .drop("_bucket")
-    )
+    return bucketed_ids(frame, keys, name).drop(ID_BUCKET)
+
+
+def bucketed_ids(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """:func:`stable_ids`, with the column :data:`ID_BUCKET` by which the rows are now partitioned.
+
+    As long as that column is kept, they can be exploded and grouped again without another shuffle.
+    """
+    bucketed = frame.withColumn(ID_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(_ID_BUCKETS)))
+    place = F.row_number().over(Window.partitionBy(ID_BUCKET).orderBy(*keys)).cast("bigint")
+    return spread_by(bucketed, ID_BUCKET).withColumn(name, (place - 1) * _ID_BUCKETS + F.col(ID_BUCKET))

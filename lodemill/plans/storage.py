@@ -39,7 +39,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    """Where a query delivers a table or model: in the session's output folder, or in scratch space without one."""
+    """Where the query ``name`` delivers its tables and models: in the session's output folder, or else in scratch."""
     folder = spark.conf.get(OUTPUT_SETTING, None)
     return f"{folder}/{name}" if folder else scratch_path(spark, name)
 
@@ -65,6 +65,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_path(frame.sparkSession, "table"))
 
 
+class RollingTable:
+    """The state of an iteration. Storing a new state frees the one before it, which must not be read again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, scratch_path(spark, "passes")
+        self._current: TemporaryFolder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. ``frame`` may be computed from the previous state."""
+        previous, self._current = self._current, TemporaryFolder(self._spark, self._parent)
+        stored = write_table(frame, f"{self._current.path}/table")
+        if previous:
+            previous.remove()
+        return stored
+
+
 @contextmanager
 def cached_for_fit(frame: DataFrame, what: str, rows_per_task: int = 2000) -> Iterator[DataFrame]:
     """Keep the rows that a fit passes over many times on the executors, and release them afterwards.

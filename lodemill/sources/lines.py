@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill.plans.layout import spread
-from lodemill.plans.numbering import number_runs
+from lodemill.plans.numbering import number_runs, top_rows
+from lodemill.sources.filesystem import to_uri
 from lodemill.sources.tables import is_table
 
 LINES_SCHEMA = "line_id bigint, file_name string, line string"
@@ -21,13 +22,25 @@ def scan_text(spark: SparkSession, path: str | list[str], separator: str | None
     return spark.read.text(path, lineSep=separator).select(*origin, F.col("value").alias("line"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a delivery. Those of text files are numbered from 1, files taken in order of their paths."""
-    if is_table(path):
-        lines = spark.read.parquet(path)
+def read_lines(spark: SparkSession, path: str | list[str], whole_names: bool = False) -> DataFrame:
+    """The lines of a delivery. Those of text files are numbered from 1, files taken in order of their paths.
+
+    With ``whole_names``, ``file_name`` is a file's full path, or for a landed file its name within its table's path.
+    """
+    if isinstance(path, str) and is_table(path):
+        whole_name = F.concat(F.lit(f"{to_uri(spark, path)}/"), "file_name")
+        lines = spark.read.parquet(path).withColumn("file_path", whole_name)
     else:
         lines = number_runs(scan_text(spark, path), SPLIT_KEYS, "line_id")
-    return spread(lines.select("line_id", "file_name", "line"))
+    name = F.col("file_path" if whole_names else "file_name").alias("file_name")
+    return spread(lines.select("line_id", name, "line"))
+
+
+def preview_lines(lines: DataFrame, marker: str, count: int = 10) -> DataFrame:
+    """The first readable lines with their ``place``, in the ``stage`` ``raw`` and the stage ``without_headers``."""
+    stages = {"raw": lines.dropna(subset="line"), "without_headers": drop_header_lines(lines, marker)}
+    raw, data = (top_rows(rows, ["line_id"], count).withColumn("stage", F.lit(name)) for name, rows in stages.items())
+    return raw.unionByName(data).select("stage", "place", "file_name", "line")
 
 
 def drop_header_lines(lines: DataFrame, marker: str) -> DataFrame:

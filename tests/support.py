@@ -5,11 +5,13 @@ import os
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from lodemill.plans.local import local_frame
+from lodemill.plans.storage import scratch_path
 from lodemill.sources.lines import LINES_SCHEMA
 
 _DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -59,6 +61,21 @@ def lines_frame(
     return local_frame(spark, rows, LINES_SCHEMA)
 
 
+def export_files(data_dir: str, table: str, folder: Path) -> str:
+    """Write a table of ``(id, file name, text)`` as the files that it was landed from."""
+    folder.mkdir()
+    for _, name, text in sorted(sql_rows(data_dir, f"SELECT * FROM {table}")):
+        if text is not None:
+            with (folder / name).open("a") as file:
+                print(text, file=file)
+    return str(folder)
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The tables that are now in the enclosing scratch scope."""
+    return set(Path(urlparse(scratch_path(spark, "any")).path).parent.rglob("_SUCCESS"))
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from lodemill.errors import ModelTooLarge, NoTrainingRows
 from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.layout import spread
-from lodemill.plans.local import collect_bounded, local_frame
+from lodemill.plans.local import MODEL_ROWS_SETTING, collect_bounded, local_frame
 from lodemill.plans.lookup import BROADCAST_SETTING, Lookup
 from lodemill.plans.numbering import number_rows, stable_ids, top_per_group
-from lodemill.plans.storage import CHECKPOINT_SETTING, cached_for_fit, materialize, scratch_scope, shared_folder
-from tests.support import physical_plan, rows_of, settings
+from lodemill.plans.storage import (
+    CHECKPOINT_SETTING,
+    RollingTable,
+    cached_for_fit,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
+from tests.support import physical_plan, rows_of, scratch_tables, settings
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -81,9 +88,10 @@ def test_only_a_narrow_scan_is_spread(spark):
 
 
 def test_too_many_rows_for_a_model_is_an_error(spark):
-    assert len(collect_bounded(spark.range(3), 3, "labels")) == 3
-    with pytest.raises(ModelTooLarge):
-        collect_bounded(spark.range(4), 3, "labels")
+    with settings(spark, {MODEL_ROWS_SETTING: 3}):
+        assert len(collect_bounded(spark.range(3), "labels")) == 3
+        with pytest.raises(ModelTooLarge, match=MODEL_ROWS_SETTING):
+            collect_bounded(spark.range(4), "labels")
 
 
 def test_fit_cache_is_released_even_without_rows(spark):
@@ -103,6 +111,14 @@ def test_scratch_scope_frees_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+def test_an_iteration_keeps_only_its_last_state(spark):
+    with scratch_scope(spark):
+        passes, state = RollingTable(spark), spark.range(1)
+        for _ in range(3):
+            state = passes.store(state.selectExpr("id + 1 AS id"))
+        assert rows_of(state) == [(3,)] and len(scratch_tables(spark)) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=cluster, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})
