@@ -79,7 +79,7 @@ def merge_pairs(spark: SparkSession, source: str, table: str, initial: str | Non
     merged = pair_table(Versions(spark, table))
     if initial:
         merged.create(spark.read.parquet(initial))
-    merged.absorb(read_lines(spark, source))
+    merged.absorb(read_lines(spark, source, whole_names=True))
     return {"pairs": merged.rows()}
 
 
@@ -89,7 +89,7 @@ def merge_plays(spark: SparkSession, source: str, aliases: str, table: str, init
     merged = listening.totals_table(Versions(spark, table), alias_table)
     if initial:
         merged.create(listening.pair_totals(alias_table.apply(spark.read.parquet(initial))))
-    merged.absorb(read_lines(spark, source))
+    merged.absorb(read_lines(spark, source, whole_names=True))
     return {"totals": merged.rows()}
 
 

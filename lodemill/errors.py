@@ -7,3 +7,7 @@ class NoTrainingRows(ValueError):
 
 class ModelTooLarge(ValueError):
     """The data asks for a model with more categories, classes or centres than a task should hold."""
+
+
+class ChangedFile(ValueError):
+    """A file that was merged into a table has been delivered again with different content."""

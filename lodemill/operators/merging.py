@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodemill.errors import ChangedFile
 from lodemill.plans.local import local_frame
 from lodemill.plans.lookup import Lookup
 from lodemill.plans.storage import materialize, scratch_scope
@@ -18,6 +19,8 @@ UPDATED = "updated"
 
 SNAPSHOT_EVERY = 16
 
+_FILES_SCHEMA = "file_name string, digest decimal(38, 0)"
+
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """For every key, its whole row with the greatest ``sequence``. As an aggregate, it shrinks before the shuffle."""
@@ -39,6 +42,15 @@ def add_rows(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> Da
     return both.groupBy(*keys).agg(*sums, action.alias("action"))
 
 
+def _new_files(lines: DataFrame, absorbed: DataFrame) -> DataFrame:
+    """The name and digest of each file among ``lines`` that is not ``absorbed``. The digest sums the lines' hashes."""
+    files = lines.groupBy("file_name").agg(F.sum(F.xxhash64("line").cast("decimal(28, 0)")).alias("digest"))
+    files = materialize(files.join(absorbed.withColumnRenamed("digest", "known"), "file_name", "left"))
+    if changed := files.where("digest != known").first():
+        raise ChangedFile(f"{changed.file_name} was merged before, with other lines than it has now")
+    return files.where("known IS NULL").drop("known")
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A keyed table into which delivered files are upserted.
@@ -47,9 +59,9 @@ class MergedTable:
     the same keys. A merge writes only the rows that it changes. The stored rows are scanned but not rewritten,
     except for a fresh snapshot every ``snapshot_every`` merges, which keeps reading cheap.
 
-    Every version commits its changes together with the names of all files absorbed so far. A rerun after a stop
-    therefore either repeats the whole merge or finds nothing to do. A file's name must be unique and its content
-    final.
+    Every version commits its changes together with the name and a digest of each file absorbed so far. A rerun after
+    a stop therefore either repeats the whole merge or finds nothing to do. Names should be whole paths, as deliveries
+    often reuse a name in a new folder.
     """
 
     versions: Versions
@@ -62,23 +74,27 @@ class MergedTable:
     def create(self, rows: DataFrame) -> None:
         """Store the first version, unless the table exists."""
         if not self.versions.numbers():
-            self.versions.commit(0, {"snapshot": rows, "files": local_frame(rows.sparkSession, [], "file_name string")})
+            self.versions.commit(0, {"snapshot": rows, "files": local_frame(rows.sparkSession, [], _FILES_SCHEMA)})
 
     def absorb(self, lines: DataFrame) -> None:
-        """Merge the files among ``lines`` that are new. Their bad lines go to the version's ``quarantine``."""
+        """Merge the files among ``lines`` that are new. Their bad lines go to the version's ``quarantine``.
+
+        Raises :class:`ChangedFile`, and merges nothing, if a known name comes with other lines than before.
+        """
         self.create(self.per_key(self.line_format.parse(lines)).limit(0))
         absorbed = self.versions.latest("files")
-        new_lines = Lookup.measure(absorbed, "file_name").join(lines, "left_anti")
         with scratch_scope(lines.sparkSession):
-            checked = materialize(self.line_format.check(new_lines))
-            if checked.isEmpty():
+            new_files = _new_files(lines, absorbed)
+            if new_files.isEmpty():
                 return
+            new_lines = Lookup.measure(new_files, "file_name").join(lines, "left_semi")
+            checked = materialize(self.line_format.check(new_lines))
             number, stored = self.versions.numbers()[-1] + 1, self.rows().drop("action")
             delivered = materialize(self.per_key(self.line_format.records(checked)).select(stored.columns))
             touched = self._keys_of(delivered).join(stored, "left_semi")
             tables = {
                 "changes": self.rule(touched, delivered, self.keys).withColumn("version", F.lit(number)),
-                "files": absorbed.unionByName(checked.select("file_name").distinct()),
+                "files": absorbed.unionByName(new_files),
                 "quarantine": bad_lines(checked),
             }
             if number % self.snapshot_every == 0:

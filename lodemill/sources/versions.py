@@ -1,6 +1,7 @@
 """Results that change over time, kept as numbered sets of Parquet tables that are written once."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -14,40 +15,47 @@ _MARKER = "_COMMITTED"
 
 @dataclass(frozen=True)
 class Versions:
-    """The versions in one folder, which has one writer at a time.
+    """The versions in one folder, numbered from 0 without gaps. The folder has one writer at a time.
 
     Every attempt writes to a subfolder of its own and counts only once its marker file exists. A job that stops
     halfway leaves nothing that readers see, and nothing is renamed or replaced, so this holds on object stores too.
+    The folder itself is never listed, so a long history slows nothing down.
     """
 
     spark: SparkSession
     folder: str
 
-    def numbers(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return sorted(self._subfolders())
+    def __contains__(self, number: int) -> bool:
+        return self._committed(number) is not None
+
+    def numbers(self) -> range:
+        """The committed versions, oldest first. The newest is found by doubling and then halving."""
+        beyond = 0
+        while beyond in self:
+            beyond = 2 * beyond + 1
+        return range(bisect_left(range(beyond), True, beyond // 2, key=lambda number: number not in self))
 
     def commit(self, number: int, tables: Mapping[str, DataFrame]) -> None:
-        """Publish ``tables`` together as version ``number``."""
-        if number in self._subfolders():
+        """Publish ``tables`` together as version ``number``, which must be the next one."""
+        if number in self:
             raise FileExistsError(f"version {number} of {self.folder} is already committed")
-        attempt = f"{self.folder}/{number:010d}-{uuid.uuid4().hex}"
+        if number and number - 1 not in self:
+            raise FileNotFoundError(f"version {number - 1} of {self.folder} is missing")
+        attempt = f"{self.folder}/{number:010d}/{uuid.uuid4().hex}"
         write_tables(tables, attempt)
         filesystem.create_marker(self.spark, f"{attempt}/{_MARKER}")
 
     def read(self, table: str, numbers: Iterable[int]) -> DataFrame:
         """The rows of ``table`` in all the given versions."""
-        subfolders = self._subfolders()
-        paths = [f"{subfolders[number]}/{table}" for number in numbers]
-        if not paths:
-            raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        return self.spark.read.parquet(*paths)
+        subfolders = [self._committed(number) for number in numbers]
+        if not subfolders or None in subfolders:
+            raise FileNotFoundError(f"no such version has been committed to {self.folder}")
+        return self.spark.read.parquet(*[f"{subfolder}/{table}" for subfolder in subfolders])
 
     def latest(self, table: str) -> DataFrame:
         """The rows of ``table`` in the newest version."""
         return self.read(table, self.numbers()[-1:])
 
-    def _subfolders(self) -> dict[int, str]:
-        markers = filesystem.glob(self.spark, f"{self.folder}/*/{_MARKER}")
-        paths = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        return {int(path.rpartition("/")[2].partition("-")[0]): path for path in paths}
+    def _committed(self, number: int) -> str | None:
+        markers = filesystem.glob(self.spark, f"{self.folder}/{number:010d}/*/{_MARKER}")
+        return markers[0].removesuffix(f"/{_MARKER}") if markers else None

@@ -4,6 +4,7 @@ import gzip
 import random
 import re
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -15,12 +16,13 @@ from lodemill.music.formats import ALIAS_FORMAT, ARTIST_FORMAT, PLAY_FORMAT
 from lodemill.music.listening import totals_table
 from lodemill.operators.profiling import schema_report
 from lodemill.plans.local import local_frame
-from lodemill.sources import csv
+from lodemill.plans.storage import scratch_scope
+from lodemill.sources import csv, filesystem
 from lodemill.sources.lines import read_lines, read_words
 from lodemill.sources.records import Field, bad_lines
 from lodemill.sources.versions import Versions
 from lodemill.sources.xml_records import read_xml_records, split_xml_pieces
-from tests.support import lines_frame, physical_plan, rows_of, settings
+from tests.support import lines_frame, physical_plan, rows_of, scratch_tables, settings
 
 
 def split_size(size: int) -> dict[str, int]:
@@ -47,6 +49,14 @@ def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_pat
     assert {row.file_name for row in lines} == {"a.txt", "b.txt.gz"}
 
 
+def test_raw_files_are_not_copied_and_keep_their_numbers_under_later_settings(spark, tmp_path):
+    (tmp_path / "a.xml").write_text("".join(f"<item>{number}</item>\n" for number in range(1, 301)))
+    with settings(spark, split_size(200)), scratch_scope(spark):
+        lines, records = read_lines(spark, f"{tmp_path}/a.xml"), read_xml_records(spark, f"{tmp_path}/a.xml", "item")
+        assert not scratch_tables(spark)
+    assert lines.where("line = '<item>' || line_id || '</item>'").count() == records.count() == 300
+
+
 def test_stop_words_are_neither_trimmed_nor_folded(spark, tmp_path):
     (tmp_path / "stop.txt").write_text("the\nThe\n the\nthe\n")
     assert rows_of(read_words(spark, str(tmp_path / "stop.txt"))) == [(" the",), ("The",), ("the",)]
@@ -122,13 +132,22 @@ def test_a_failed_commit_leaves_no_version(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     with pytest.raises(SparkRuntimeException):
         versions.commit(0, {"a": spark.range(1), "b": spark.range(1).select(F.raise_error("stopped").cast("int"))})
-    assert versions.numbers() == []
+    assert not versions.numbers()
     versions.commit(0, {"a": spark.range(2)})
     assert versions.latest("a").count() == 2
     with pytest.raises(FileExistsError):
         versions.commit(0, {"a": spark.range(3)})
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 4, 7, 8, 1000])
+def test_the_newest_version_is_found_without_listing_them_all(spark, tmp_path, count):
+    for number in range(count):
+        filesystem.create_marker(spark, f"{tmp_path}/{number:010d}/attempt/_COMMITTED")
+    with patch.object(filesystem, "glob", wraps=filesystem.glob) as glob:
+        assert Versions(spark, str(tmp_path)).numbers() == range(count)
+    assert glob.call_count <= 21
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 16])
 def test_a_file_is_added_to_the_totals_once_despite_stops_and_reruns(spark, tmp_path, snapshot_every):
     aliases = Aliases.from_records(ALIAS_FORMAT.parse(lines_frame(spark, ["11\t10"])))
@@ -139,7 +158,7 @@ def test_a_file_is_added_to_the_totals_once_despite_stops_and_reruns(spark, tmp_
     table.create(stored)
     table.absorb(monday)
     # As if the job had stopped just before committing.
-    max(tmp_path.glob("*/_COMMITTED")).unlink()
+    max(tmp_path.glob("*/*/_COMMITTED")).unlink()
     for delivery in (monday, both, both):
         table.create(stored)
         table.absorb(delivery)
