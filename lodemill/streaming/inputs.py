@@ -1,5 +1,6 @@
 """Folders into which files arrive, as streams."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,21 @@ from lodemill.sources.lines import LINES_SCHEMA
 from lodemill.sources.tables import is_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# By default Spark ignores a file that is a week older than the newest, as moved or backfilled files can be.
+_NEVER_TOO_OLD = "365000d"
 
 
 @dataclass(frozen=True)
 class Inbox:
     """Where files arrive and how fast they are taken. A file must be complete when it appears.
 
-    Without an ``interval`` such as ``'1 minute'``, a job takes what is there and stops.
+    Without an ``interval`` such as ``'1 minute'``, a job takes what is there, in as many batches as that needs,
+    and stops. Every file is taken, whatever its modification time.
     """
 
     path: str
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
     @property
     def trigger(self) -> dict:
@@ -34,23 +38,29 @@ class Inbox:
     def lines(self, spark: SparkSession) -> DataFrame:
         """The lines of arriving text files, or of a growing ``.parquet`` table of landed lines.
 
-        Only landing gives lines an id, so ``line_id`` is null for text files.
+        Text files cannot be numbered as they stream by, so their ``line_id`` is null. See :meth:`arrivals`.
         """
         if is_table(self.path):
             return self.rows(spark, LINES_SCHEMA)
         text = self._reader(spark).text(self._watched_path(spark))
         return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value AS line")
 
-    def paths(self, spark: SparkSession) -> DataFrame:
-        """The ``path`` of every arriving file, for a job that reads the files itself."""
+    def arrivals(self, spark: SparkSession, landed_schema: str) -> DataFrame:
+        """The rows of a growing ``.parquet`` table, or else the ``path`` of each raw file, for its batch to read."""
+        if is_table(self.path):
+            return self.rows(spark, landed_schema)
         reader = self._reader(spark).format("binaryFile").schema(_FILE_SCHEMA)
         return reader.load(self._watched_path(spark)).select("path")
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_NEVER_TOO_OLD)
 
     def _watched_path(self, spark: SparkSession) -> str:
         """Spark watches folders and patterns, so a single file is named by a pattern that only it matches."""
         folder, separator, name = self.path.rpartition("/")
         return f"{folder}{separator}{{{name}}}" if filesystem.is_file(spark, self.path) else self.path
+
+
+def arrived_paths(batch: DataFrame) -> list[str]:
+    """A batch's raw files, at most ``files_per_batch``, each as a pattern that only it matches."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in batch.collect()]

@@ -5,19 +5,22 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lodemill.plans.layout import spread
 from lodemill.plans.local import local_frame
 from lodemill.plans.storage import materialize, scratch_scope
+from lodemill.sources.lines import LINES_SCHEMA, read_lines
 from lodemill.sources.records import LineFormat, bad_lines
-from lodemill.sources.tables import Tables
+from lodemill.sources.tables import Tables, is_table
 from lodemill.sources.versions import Versions
-from lodemill.streaming.inputs import Inbox
+from lodemill.streaming.inputs import Inbox, arrived_paths
 
 BatchTables = Callable[[DataFrame, int], Tables]
 
 _POLL_SECONDS = 1
+_LINE_IDS_PER_BATCH = 10**12
 
 
 @dataclass(frozen=True)
@@ -55,13 +58,13 @@ class StreamJob(ABC):
 
     def _latest(self, table: str, schema: str) -> DataFrame:
         """A table that every batch commits whole. It is empty until the first file has arrived."""
-        return self.batches.latest(table) if self.batches.numbers() else local_frame(self.spark, [], schema)
+        return self.batches.latest(table) if 0 in self.batches else local_frame(self.spark, [], schema)
 
     def _commit_each_batch(self, stream: DataFrame, tables_of: BatchTables, mode: str = "append") -> StreamingQuery:
         """Commit ``tables_of(batch, batch_id)`` for every batch, unless the batch is a replay of a committed one."""
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            if batch_id in self.batches.numbers():
+            if batch_id in self.batches:
                 # A stateful stream saves its state only as the batch is read.
                 batch.write.format("noop").mode("append").save()
                 return
@@ -71,18 +74,27 @@ class StreamJob(ABC):
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(commit), "batches")
 
     def _commit_each_delivery(self, line_format: LineFormat, tables_of: BatchTables) -> StreamingQuery:
-        """Parse each batch of lines once, and commit the tables of its records with its bad lines as ``quarantine``."""
-
-        def tables_and_quarantine(lines: DataFrame, batch_id: int) -> Tables:
-            checked = materialize(line_format.check(spread(lines)))
+        """Parse each batch of lines once, and commit the tables of its records with its bad lines as ``quarantine``.
+
+        Landed lines keep their ids. Those of text files are numbered in file order, from a base that each batch has
+        to itself.
+        """
+
+        def tables_and_quarantine(arrivals: DataFrame, batch_id: int) -> Tables:
+            if is_table(self.inbox.path):
+                lines = spread(arrivals)
+            else:
+                line_id = F.col("line_id") + batch_id * _LINE_IDS_PER_BATCH
+                lines = read_lines(self.spark, arrived_paths(arrivals)).withColumn("line_id", line_id)
+            checked = materialize(line_format.check(lines))
             return {**tables_of(line_format.records(checked), batch_id), "quarantine": bad_lines(checked)}
 
-        return self._commit_each_batch(self.inbox.lines(self.spark), tables_and_quarantine)
+        return self._commit_each_batch(self.inbox.arrivals(self.spark, LINES_SCHEMA), tables_and_quarantine)
 
-    def _append(self, stream: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
+    def _append(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append the stream to the table ``name``. Spark's file sink keeps its own log of committed files."""
         writer = stream.writeStream.format("parquet").option("path", f"{self.output}/{name}")
-        return self._start(writer.partitionBy(*partition_by), name)
+        return self._start(writer, name)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         progress = f"{self.output}/progress/{name}"

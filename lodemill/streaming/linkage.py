@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lodemill.linkage.pairs import PAIR_FORMAT, links, threshold_crosstab
-from lodemill.plans.lookup import Lookup
-from lodemill.sources.tables import Tables
-from lodemill.streaming.changing_table import ChangingTable
 from lodemill.streaming.job import StreamJob
 
-_LINK = ["low_id", "high_id"]
-
 
 class PairCrosstab(StreamJob):
     """The table of score thresholds against the truth, over all Parquet files of pairs so far."""
@@ -26,21 +21,13 @@ class PairCrosstab(StreamJob):
 class PairLinks(StreamJob):
     """Every link accepted in arriving comparison files, published once by the first batch that holds it.
 
-    A repeat may come after any time, so no watermark could bound a deduplicating state. The published table is the
-    memory instead, and a batch is reduced to distinct links before it is checked against that.
+    The links seen so far are keyed state, which a batch probes only for its own links. A repeat may come after any
+    time, so there is no watermark. Beside that, each batch commits its bad lines as ``quarantine``.
     """
 
     def start(self) -> list[StreamingQuery]:
-        return [self._commit_each_delivery(PAIR_FORMAT, self._new_links)]
+        accepted = links(PAIR_FORMAT.parse(self.inbox.lines(self.spark)))
+        return [self._append(accepted.distinct(), "links"), self._commit_each_delivery(PAIR_FORMAT, lambda *_: {})]
 
     def result(self) -> DataFrame:
-        return self._links.read()
-
-    def _new_links(self, pairs: DataFrame, batch_id: int) -> Tables:
-        accepted = Lookup.build(links(pairs).distinct(), *_LINK)
-        published = accepted.join(self.result(), "left_semi")
-        return self._links.upsert(batch_id, accepted.table.join(published, _LINK, "left_anti"))
-
-    @property
-    def _links(self) -> ChangingTable:
-        return ChangingTable(self.batches, "low_id bigint, high_id bigint", combine=lambda rows: rows)
+        return self.spark.read.schema("low_id bigint, high_id bigint").parquet(f"{self.output}/links")

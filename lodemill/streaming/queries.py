@@ -19,34 +19,34 @@ def _inbox(data_dir: str, table: str) -> Inbox:
 
 def stream_pair_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and non-matches above and below each threshold, counted as the stored pairs stream in."""
-    return PairCrosstab(spark, _inbox(data_dir, "record_pairs"), output_path(spark, "crosstab")).run()
+    return PairCrosstab(spark, _inbox(data_dir, "record_pairs"), output_path(spark, "stream_pair_crosstab")).run()
 
 
 def stream_pair_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that were published as the comparison files streamed in."""
-    return PairLinks(spark, _inbox(data_dir, "pair_lines"), output_path(spark, "links")).run()
+    return PairLinks(spark, _inbox(data_dir, "pair_lines"), output_path(spark, "stream_pair_links")).run()
 
 
 def stream_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's totals after the play files have streamed in."""
     aliases = Aliases.read(spark, table_path(data_dir, "alias_lines"))
-    return PlayTotals(spark, _inbox(data_dir, "play_lines"), output_path(spark, "artist_totals"), aliases).run()
+    return PlayTotals(spark, _inbox(data_dir, "play_lines"), output_path(spark, "stream_play_totals"), aliases).run()
 
 
 def stream_hourly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections per label and hour of capture, late ones included."""
-    return HourlyLabels(spark, _inbox(data_dir, "net_connections"), output_path(spark, "hourly_labels")).run()
+    return HourlyLabels(spark, _inbox(data_dir, "net_connections"), output_path(spark, "stream_hourly_labels")).run()
 
 
 @empty_without_training_rows("line_id bigint, status string, distance double, threshold double, alert boolean")
 def stream_connection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered connection scored against clusters of the stored ones, with an alert if it is unusual."""
     history = read_table(spark, data_dir, "net_connections")
-    job = ConnectionAlerts(spark, _inbox(data_dir, "connection_lines"), output_path(spark, "alerts"), history)
-    return job.run().drop("file_name", "line")
+    job = ConnectionAlerts(spark, _inbox(data_dir, "connection_lines"), output_path(spark, "stream_connection_alerts"), history)
+    return job.run().drop("file_name")
 
 
 def stream_wiki_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's frequencies and IDF after the dump has streamed in."""
     extractor = term_extractor(spark, table_path(data_dir, "stop_words"), table_path(data_dir, "lemma_forms"))
-    return TermCounts(spark, _inbox(data_dir, "wiki_dump"), output_path(spark, "term_counts"), extractor).run()
+    return TermCounts(spark, _inbox(data_dir, "wiki_dump"), output_path(spark, "stream_wiki_term_counts"), extractor).run()

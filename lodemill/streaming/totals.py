@@ -15,6 +15,7 @@ from lodemill.plans.layout import spread_by
 from lodemill.sources.tables import Tables, is_table
 from lodemill.sources.xml_records import RECORD_KEYS, read_xml_records
 from lodemill.streaming.changing_table import ChangingTable, merged_by
+from lodemill.streaming.inputs import arrived_paths
 from lodemill.streaming.job import StreamJob
 from lodemill.traffic.connections import STORED_SCHEMA
 from lodemill.wiki.pages import LANDED_SCHEMA, PAGE_TAG, landed_pages, page_texts
@@ -79,9 +80,7 @@ class TermCounts(StreamJob):
     extractor: TermExtractor
 
     def start(self) -> list[StreamingQuery]:
-        landed = is_table(self.inbox.path)
-        arrivals = self.inbox.rows(self.spark, LANDED_SCHEMA) if landed else self.inbox.paths(self.spark)
-        return [self._commit_each_batch(arrivals, self._changed_terms)]
+        return [self._commit_each_batch(self.inbox.arrivals(self.spark, LANDED_SCHEMA), self._changed_terms)]
 
     def result(self) -> DataFrame:
         counts, is_marker = self._counts.read(), F.col("term") == _EVERY_DOCUMENT
@@ -90,13 +89,13 @@ class TermCounts(StreamJob):
 
     def _changed_terms(self, arrivals: DataFrame, batch_id: int) -> Tables:
         marker = F.struct(F.lit(_EVERY_DOCUMENT).alias("term"), F.lit(0).cast("bigint").alias("tf"))
-        bags = self.extractor.term_bags(page_texts(self._pages(arrivals)))
+        bags = self.extractor.term_bags(self._texts(arrivals))
         return self._counts.upsert(batch_id, tfidf.term_counts(bags.withColumn("bag", F.array_append("bag", marker))))
 
-    def _pages(self, arrivals: DataFrame) -> DataFrame:
+    def _texts(self, arrivals: DataFrame) -> DataFrame:
         if is_table(self.inbox.path):
-            return landed_pages(arrivals)
-        return spread_by(read_xml_records(self.spark, [row.path for row in arrivals.collect()], PAGE_TAG), *RECORD_KEYS)
+            return spread_by(page_texts(landed_pages(arrivals)), "record_id")
+        return spread_by(page_texts(read_xml_records(self.spark, arrived_paths(arrivals), PAGE_TAG)), *RECORD_KEYS)
 
     @property
     def _counts(self) -> ChangingTable:

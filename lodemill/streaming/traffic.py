@@ -9,14 +9,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from lodemill import DEFAULT_SEED
 from lodemill.operators import clustering
+from lodemill.operators.batches import DensePoints
 from lodemill.operators.encoding import FeatureEncoding
 from lodemill.plans.local import local_frame
+from lodemill.plans.numbering import number_rows
 from lodemill.plans.storage import materialize
-from lodemill.sources.records import GOOD
 from lodemill.sources.tables import Tables
 from lodemill.sources.versions import Versions
 from lodemill.streaming.job import StreamJob
@@ -24,14 +24,10 @@ from lodemill.traffic.clusters import CLUSTERS, TrafficClusters
 from lodemill.traffic.connections import CONNECTION_FORMAT, OK, UNSEEN_CATEGORY, EncodedTraffic, encode_with
 
 ALERT_QUANTILE = 0.99
-HALF_LIFE_CONNECTIONS = 10_000
 CENTRES_SCHEMA = "cluster int, weight double, connections bigint, drift double, centre array<double>"
 
 _QUANTILE_ACCURACY = 10_000
-_SCORED_SCHEMA = (
-    "line_id bigint, file_name string, line string, reason string,"
-    " status string, distance double, threshold double, alert boolean, verdict string"
-)
+_SCORED_SCHEMA = "line_id bigint, file_name string, status string, distance double, threshold double, alert boolean"
 
 
 @dataclass(frozen=True)
@@ -62,13 +58,19 @@ class Baseline:
         encoding = FeatureEncoding.from_table(saved.latest("encoding"))
         return cls(encoding, centres, sizes, saved.latest("threshold").first().threshold)
 
+    def score(self, connections: DataFrame) -> DataFrame:
+        """Add each connection's ``status``, its ``distance`` from the nearest centre, ``threshold`` and ``alert``."""
+        status = F.col("status")
+        alert = F.when(status == OK, F.col("distance") > self.threshold).otherwise(status == UNSEEN_CATEGORY)
+        measured = clustering.assign(encode_with(self.encoding, connections), self.centres).drop("features")
+        return measured.withColumns({"threshold": F.lit(self.threshold), "alert": alert})
+
 
 @dataclass(frozen=True)
 class ConnectionAlerts(StreamJob):
     """An alert for every connection that is far from all of ``history``, or uses a category never seen there.
 
-    One table, ``scored``, receives the scored lines and the quarantine of bad ones as two partitions. It keeps the
-    text of every line that someone has to look at.
+    Each batch commits its ``scored`` lines, which keep all their fields, beside the ``quarantine`` of its bad ones.
     """
 
     history: DataFrame
@@ -76,33 +78,26 @@ class ConnectionAlerts(StreamJob):
 
     def start(self) -> list[StreamingQuery]:
         baseline = Baseline.fit_once(self.history, f"{self.output}/baseline", self.k)
-        # A batch is often a single file, and scoring its lines costs far more than moving them.
-        lines = self.inbox.lines(self.spark).repartition(self.spark.sparkContext.defaultParallelism)
-        good, status = F.col("verdict") == GOOD, F.col("status")
-        encoded = encode_with(baseline.encoding, CONNECTION_FORMAT.check(lines))
-        alert = F.when(status == OK, F.col("distance") > baseline.threshold).otherwise(status == UNSEEN_CATEGORY)
-        scored = clustering.assign(encoded, baseline.centres).withColumns(
-            {"threshold": F.lit(baseline.threshold), "alert": alert, "line": F.when(~good | alert, F.col("line"))}
-        )
-        return [self._append(scored.select(StructType.fromDDL(_SCORED_SCHEMA).names), "scored", "verdict")]
+        return [self._commit_each_delivery(CONNECTION_FORMAT, lambda batch, _: {"scored": baseline.score(batch)})]
 
     def result(self) -> DataFrame:
-        scored = self.spark.read.schema(_SCORED_SCHEMA).parquet(f"{self.output}/scored")
-        return scored.where(F.col("verdict") == GOOD).drop("reason", "verdict")
+        nothing, numbers = local_frame(self.spark, [], _SCORED_SCHEMA), self.batches.numbers()
+        return self.batches.read("scored", numbers).select(nothing.columns) if numbers else nothing
 
 
 @dataclass(frozen=True)
 class DriftingCentres(StreamJob):
     """Cluster centres that start from ``history`` and follow the arriving traffic.
 
-    Each centre is the weighted mean of the connections that chose it. All weights halve with every ``half_life``
-    connections that arrive, so old traffic fades at the same rate whatever the size of the batches. Connections
-    that cannot be encoded go to each batch's table ``rejected``.
+    Each centre is the weighted mean of the connections that chose it. A connection's weight halves with every
+    ``half_life`` connections that come after it, in its own batch or a later one, so traffic fades at the same rate
+    whatever the size of the batches. By default that is as many as ``history`` holds. Connections that cannot be
+    encoded go to each batch's table ``rejected``.
     """
 
     history: DataFrame
     k: int = CLUSTERS
-    half_life: float = HALF_LIFE_CONNECTIONS
+    half_life: float | None = None
 
     def start(self) -> list[StreamingQuery]:
         baseline = Baseline.fit_once(self.history, f"{self.output}/baseline", self.k)
@@ -118,12 +113,13 @@ class DriftingCentres(StreamJob):
         else:
             weights, streamed, centres = baseline.sizes, np.zeros_like(baseline.sizes), baseline.centres
         encoded, usable = encode_with(baseline.encoding, connections), F.col("status") == OK
-        [arrived] = clustering.cluster_totals(encoded.where(usable), [centres])
-        faded = weights * 0.5 ** (arrived.sizes.sum() / self.half_life)
+        half_life = self.half_life or float(baseline.sizes.sum())
+        counts, arrived = _faded_totals(encoded.where(usable), centres, half_life)
+        faded = weights * 0.5 ** (counts.sum() / half_life)
         merged = clustering.ClusterTotals(centres, faded + arrived.sizes, centres * faded[:, None] + arrived.sums)
         moved = merged.means()
         drift = np.linalg.norm(moved - baseline.centres, axis=1)
-        columns = (np.arange(len(moved)), merged.sizes, streamed + arrived.sizes.astype(int), drift, moved)
+        columns = (np.arange(len(moved)), merged.sizes, streamed + counts, drift, moved)
         rows = zip(*[column.tolist() for column in columns], strict=True)
         return {
             "centres": local_frame(self.spark, rows, CENTRES_SCHEMA),
@@ -131,6 +127,23 @@ class DriftingCentres(StreamJob):
         }
 
 
+def _faded_totals(
+    points: DataFrame, centres: np.ndarray, half_life: float
+) -> tuple[np.ndarray, clustering.ClusterTotals]:
+    """How many points choose each centre, and their totals with each point weighted by its age in the batch."""
+
+    def batch_totals(batch: DensePoints, centres: np.ndarray) -> np.ndarray:
+        weights, vectors = batch.matrix[:, :1], batch.matrix[:, 1:]
+        terms = np.hstack([np.ones_like(weights), weights, weights * vectors])
+        return DensePoints(terms).sums(DensePoints(vectors).nearest(centres), (len(centres), terms.shape[1]))
+
+    newest_first = number_rows(points.select("line_id", "features"), [F.desc("line_id")], "place")
+    weight = F.pow(F.lit(0.5), (F.col("place") - 1) / half_life)
+    weighted = newest_first.select(F.array_prepend("features", weight).alias("features"))
+    totals = clustering.sum_over_points(weighted, batch_totals, centres, (len(centres), 2 + centres.shape[1]))
+    return totals[:, 0].astype(int), clustering.ClusterTotals(centres, totals[:, 1], totals[:, 2:])
+
+
 def _per_cluster(clusters: DataFrame, *columns: str) -> list[np.ndarray]:
     """Columns of a table with one row per cluster, as arrays in cluster order."""
     rows = sorted(clusters.select("cluster", *columns).collect())

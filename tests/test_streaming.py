@@ -1,5 +1,7 @@
 """Streams fed in several batches, stopped and resumed, against the batch result over all their input."""
 
+import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +11,6 @@ import pytest
 from lodemill.linkage import sql as linkage_sql
 from lodemill.music.catalogue import Aliases
 from lodemill.plans.local import local_frame
-from lodemill.sources.records import bad_lines
 from lodemill.sources.tables import read_table, table_path
 from lodemill.sources.versions import Versions
 from lodemill.streaming import sql as streaming_sql
@@ -22,11 +23,11 @@ from lodemill.streaming.traffic import Baseline, ConnectionAlerts, DriftingCentr
 from lodemill.traffic import sql as traffic_sql
 from lodemill.wiki.job import term_extractor
 from tests.odd_tables import page
-from tests.support import assert_matches_sql, rows_of, sql_rows
+from tests.support import assert_matches_sql, export_files, rows_of, sql_rows
 
 
 def run_with_a_crash(job: StreamJob, data_dir: str, table: str):
-    """Deliver every other row, lose Spark's record of having finished them, deliver the rest and resume."""
+    """Deliver every other row, lose Spark's record of finishing them, deliver the rest dated long ago, and resume."""
     rows, inbox = pq.read_table(table_path(data_dir, table)), Path(job.inbox.path)
     inbox.mkdir()
 
@@ -42,6 +43,7 @@ def run_with_a_crash(job: StreamJob, data_dir: str, table: str):
     for record in Path(job.output).glob("progress/*/commits/*0*"):
         record.unlink()
     deliver(1)
+    os.utime(*inbox.glob("1.*"), (0, time.time() - 365 * 86_400))
     return job.run()
 
 
@@ -97,7 +99,7 @@ def test_term_counts_from_arriving_xml_files(spark, text_job, odd_dir):
     extractor = term_extractor(spark, table_path(odd_dir, "stop_words"), table_path(odd_dir, "lemma_forms"))
     job = TermCounts(*text_job, extractor)
     Path(job.inbox.path).mkdir()
-    dumps = {"a 1.xml": page("A", "oak oak elm") + page("B", "lonely"), "b.xml": "", "c.xml": page("C", "oak ash")}
+    dumps = {"a [1].xml": page("A", "oak oak elm") + page("B", "lonely"), "b.xml": "", "c.xml": page("C", "oak ash")}
     for name, xml in dumps.items():
         Path(job.inbox.path, name).write_text(xml)
         job.run()
@@ -123,7 +125,7 @@ def test_alerts_score_each_line_once_and_catch_a_new_attack(spark, table_job, sa
     labels = dict(sql_rows(sample_dir, f"SELECT line_id, label FROM ({traffic_sql.DELIVERED_CONNECTIONS})"))
     assert np.mean([row.alert for row in scored]) <= 0.06
     assert np.mean([row.alert for row in scored if labels[row.line_id] == "night_siphon"]) >= 0.7
-    quarantined = bad_lines(spark.read.parquet(f"{job.output}/scored")).count()
+    quarantined = job.batches.read("quarantine", job.batches.numbers()).count()
     assert quarantined + len(scored) == read_table(spark, sample_dir, "connection_lines").count()
 
 
@@ -135,8 +137,9 @@ def test_drifting_centres_match_plain_fading_means(spark, table_job, odd_dir):
     line_ids = pq.read_table(table_path(odd_dir, "connection_lines"))["line_id"].to_pylist()
     centres, weights = baseline.centres, baseline.sizes
     for half in (0, 1):
-        points = np.array([vectors[line_id] for line_id in line_ids[half::2] if line_id in vectors])
+        points = np.array([vectors[line_id] for line_id in sorted(line_ids[half::2]) if line_id in vectors])
         members = np.eye(4)[np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)]
+        members *= 0.5 ** (np.arange(len(points))[::-1, None] / 100)
         faded = weights * 0.5 ** (len(points) / 100)
         weights = faded + members.sum(axis=0)
         centres = (centres * faded[:, None] + members.T @ points) / weights[:, None]
@@ -145,6 +148,21 @@ def test_drifting_centres_match_plain_fading_means(spark, table_job, odd_dir):
     assert sum(row.connections for row in found) == len(vectors)
 
 
+def test_total_weight_does_not_depend_on_the_batches(spark, tmp_path, odd_dir):
+    history, totals = read_table(spark, odd_dir, "net_connections"), []
+    inbox = export_files(odd_dir, "connection_lines", tmp_path / "inbox")
+    for files in (100, 2):
+        job = DriftingCentres(spark, Inbox(inbox, files_per_batch=files), f"{tmp_path}/{files}", history, k=4)
+        totals.append((sum(row.weight for row in job.run().collect()), len(job.batches.numbers())))
+    assert totals[0] == (pytest.approx(totals[1][0]), 1) and totals[1][1] > 1
+
+
+def test_lines_of_csv_files_get_unique_ids(spark, text_job, odd_dir):
+    job = ConnectionAlerts(*text_job, read_table(spark, odd_dir, "net_connections"), k=4)
+    line_ids = [row.line_id for row in run_with_a_crash(job, odd_dir, "connection_lines").collect()]
+    assert len(set(line_ids) - {None}) == len(line_ids) == len(sql_rows(odd_dir, traffic_sql.DELIVERED_CONNECTIONS))
+
+
 def test_snapshots_shorten_reads_without_changing_totals(spark, tmp_path):
     schema = "key int, total bigint"
     table = ChangingTable(Versions(spark, str(tmp_path)), schema, merged_by(["key"]), snapshot_every=2)
