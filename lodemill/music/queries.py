@@ -46,12 +46,12 @@ def _training(spark: SparkSession, data_dir: str) -> Feedback:
 def recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recommender job on the delivered files and return its report on the sample user."""
     names = job.InputNames("play_lines.parquet", "artist_lines.parquet", "alias_lines.parquet")
-    return job.run(spark, data_dir, output_path(spark, "recommender"), names=names)["user_report"]
+    return job.run(spark, data_dir, output_path(spark, "recommender_job"), names=names)["user_report"]
 
 
 def plays_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered play counts into a typed table, with bad lines in quarantine."""
-    return PLAY_FORMAT.ingest(_lines(spark, data_dir, "play_lines"), output_path(spark, "plays")).drop("file_name")
+    return PLAY_FORMAT.ingest(_lines(spark, data_dir, "play_lines"), output_path(spark, "plays_ingest")).drop("file_name")
 
 
 def play_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +62,12 @@ def play_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def artists_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the artist catalogue into a table, without the lines that cannot be read."""
     lines = _lines(spark, data_dir, "artist_lines")
-    return ARTIST_FORMAT.ingest(lines, output_path(spark, "artists")).drop("file_name")
+    return ARTIST_FORMAT.ingest(lines, output_path(spark, "artists_ingest")).drop("file_name")
 
 
 def aliases_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the alias file into a table of one replacement per misspelt id, with bad lines in quarantine."""
-    output = output_path(spark, "aliases")
+    output = output_path(spark, "aliases_ingest")
     records = ALIAS_FORMAT.ingest(_lines(spark, data_dir, "alias_lines"), f"{output}/lines")
     return write_table(last_alias_per_artist(records), f"{output}/table")
 
@@ -107,7 +107,7 @@ def artist_listeners_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def play_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per user and artist after the delivery was added to them, with what happened to each."""
     aliases = _aliases(spark, data_dir)
-    table = listening.totals_table(Versions(spark, output_path(spark, "play_totals")), aliases)
+    table = listening.totals_table(Versions(spark, output_path(spark, "play_totals_merge")), aliases)
     table.create(listening.pair_totals(aliases.apply(read_table(spark, data_dir, "plays"))))
     table.absorb(_lines(spark, data_dir, "play_lines"))
     return table.rows()
@@ -115,14 +115,14 @@ def play_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors learned for every user and artist, read from the two tables that the fit writes."""
-    model = _training(spark, data_dir).fit(path=output_path(spark, "factors"))
+    model = _training(spark, data_dir).fit(path=output_path(spark, "als_factors"))
     return model.users.selectExpr("'user' AS side", "*").unionByName(model.items.selectExpr("'artist' AS side", "*"))
 
 
 def als_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered pairs scored by a saved and reloaded model. Those with a new user or artist are not ``known``."""
     stored, delivered = _stored_and_delivered(spark, data_dir)
-    path = output_path(spark, "model")
+    path = output_path(spark, "als_pair_scores/model")
     recommender.feedback(stored).fit(path=path)
     scored = FactorModel.load(spark, path).score(delivered, "user_id", "artist_id")
     return scored.select("line_id", "user_id", "artist_id", F.col("score").isNotNull().alias("known"), "score")
@@ -131,7 +131,7 @@ def als_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a table of the five best-scoring artists for every user."""
     model = _training(spark, data_dir).fit()
-    return write_table(recommender.best_for_everyone(model), output_path(spark, "recommendations"))
+    return write_table(recommender.best_for_everyone(model), output_path(spark, "recommend_all_users"))
 
 
 def recommend_unheard_named(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,5 +165,5 @@ def recommender_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight settings of the recommender evaluated on the later delivery. The winning model is saved."""
     stored, delivered = _stored_and_delivered(spark, data_dir)
     report, winner = Holdout.build(stored, delivered).search(recommender.feedback(stored))
-    winner.save(output_path(spark, "best_model"))
+    winner.save(output_path(spark, "recommender_grid_search/best_model"))
     return report

@@ -1,12 +1,13 @@
 """The best matches of every vector, as ``(query, candidate, score, place)``.
 
-All three searches divide the candidates into blocks of bounded size. A query first searches its most promising
+The dense searches divide the candidates into blocks of bounded size. A query first searches its most promising
 block. The score that it then has to beat rules out other blocks by a bound, and it is sent only to those that
-remain. No candidate is dropped by a cap, and only a few rows per query and block leave a task.
+remain. No candidate is dropped by a cap, and only a few rows per query and block leave a task. The sparse search
+is approximate, as no bound rules out much among sparse vectors.
 """
 
 from lodemill.operators.neighbours.cosine import best_by_cosine
-from lodemill.operators.neighbours.dot_product import best_by_dot_product
+from lodemill.operators.neighbours.dot_product import best_by_dot_product, best_for_few_queries
 from lodemill.operators.neighbours.sparse_cosine import best_by_sparse_cosine
 
-__all__ = ["best_by_cosine", "best_by_dot_product", "best_by_sparse_cosine"]
+__all__ = ["best_by_cosine", "best_by_dot_product", "best_by_sparse_cosine", "best_for_few_queries"]

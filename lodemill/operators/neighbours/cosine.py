@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from lodemill.functions.vectors import norm, unit
 from lodemill.operators.batches import SINGLE_PRECISION, steps, to_lists, to_matrix
 from lodemill.operators.neighbours import blocks
+from lodemill.plans.layout import shuffle_partitions
 from lodemill.plans.lookup import Lookup
 from lodemill.plans.storage import materialize
 
-# A prime, so that the blocks of one cell, numbered in steps of it, land in different partitions.
-MAX_CELLS = 16_381
-
 
 def best_by_cosine(
     vectors: DataFrame, count: int, tolerance: float = 0.005, block_size: int = blocks.BLOCK_SIZE
@@ -36,13 +34,14 @@ def best_by_cosine(
     total = vectors.count()
     if not total:
         return blocks.no_lists(vectors.sparkSession)
-    cells = _Cells.sample(units, min(math.ceil(2 * total / block_size), MAX_CELLS))
+    cells = _Cells.sample(units, math.ceil(2 * total / block_size))
     located = materialize(units.withColumn("cell", F.arrow_udf(cells.nearest, "bigint")("vector")))
     sizes = located.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks_per_cell = Lookup.bounded(sizes, "cell", max_rows=MAX_CELLS)
-    # The blocks of cell c are numbered c, c + MAX_CELLS, c + 2 * MAX_CELLS and so on.
-    own_block = F.col("cell") + F.pmod(F.xxhash64("candidate"), F.col("blocks")) * MAX_CELLS
-    all_blocks = F.sequence("cell", F.col("blocks") * MAX_CELLS - 1, F.lit(MAX_CELLS))
+    blocks_per_cell = Lookup.bounded(sizes, "cell", max_rows=len(cells.centres))
+    # The blocks of cell c are numbered c, c + stride, c + 2 * stride and so on, and so land in consecutive partitions.
+    stride = len(cells.centres) * shuffle_partitions(vectors.sparkSession) + 1
+    own_block = F.col("cell") + F.pmod(F.xxhash64("candidate"), F.col("blocks")) * stride
+    all_blocks = F.sequence("cell", F.col("blocks") * stride - 1, F.lit(stride))
     members = blocks_per_cell.join(located).withColumn("block", own_block)
     at_home = blocks.search_own_blocks(members, count)
 

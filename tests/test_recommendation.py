@@ -11,7 +11,8 @@ from lodemill.music import queries, recommender, sql
 from lodemill.music.holdout import Holdout
 from lodemill.operators.factorization import AlsSettings, FactorModel, Feedback
 from lodemill.plans.local import local_frame
-from tests.support import data_folder, rows_of, sql_rows
+from lodemill.plans.lookup import BROADCAST_SETTING
+from tests.support import rows_of, settings, sql_rows
 
 PLAYS_SCHEMA = "user_id bigint, artist_id bigint, play_count int"
 
@@ -58,11 +59,15 @@ def test_factors_fit_negative_wide_and_oversized_ids(spark, id_offset, rows_per_
         assert all(item % 2 == user % 2 for item in best_items(scores))
 
 
-def test_ids_that_would_all_share_one_block_are_spread(spark):
-    blocks = spark.sparkContext.defaultParallelism
-    rows = spark.range(100 * blocks).selectExpr(f"id * {blocks} AS user", "id AS item", "1 AS amount")
-    loads = Feedback(rows, rows_per_block=100)._ratings.groupBy(F.col("user") % blocks).count()
-    assert [load for _, load in rows_of(loads)] == [100] * blocks
+def test_factors_do_not_depend_on_blocks_batches_or_broadcasts(spark):
+    rows = local_frame(spark, two_tastes(), "user bigint, item bigint, amount int")
+    few_steps = AlsSettings(rank=3, iterations=2)
+    whole, divided = Feedback(rows).fit(few_steps), Feedback(rows, rows_per_block=50)
+    assert divided.by_item.rows.where("id = 0").select("block").distinct().count() > 1
+    with settings(spark, {BROADCAST_SETTING: 0, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        users = factors_of(divided.fit(few_steps).users)
+    for user, factors in factors_of(whole.users).items():
+        np.testing.assert_allclose(users[user], factors, atol=1e-5)
 
 
 @pytest.mark.parametrize("plays", [[], [(1, 1, 0)], [(1, 1, 4), (2, 1, 0), (1, 2, -1)]])
@@ -171,10 +176,45 @@ def test_similar_artists_share_more_listeners_than_chance(training, model, store
     assert mean_overlap(pairs) > 2 * mean_overlap(np.random.default_rng(9).choice(list(listeners), (20_000, 2)))
 
 
-def test_grid_search_marks_the_setting_with_most_hits(spark):
-    report = queries.recommender_grid_search(spark, data_folder("sf0.001")).collect()
+def test_grid_search_marks_the_setting_with_most_hits(spark, sample_dir):
+    report = queries.recommender_grid_search(spark, sample_dir).collect()
     assert len({row[:3] for row in report}) == 8 and len({row.hits for row in report}) > 1
     assert [row.hits for row in report if row.best] == [max(row.hits for row in report)]
+    popular_hits = queries.recommender_holdout_hits(spark, sample_dir).agg(F.sum("popular_hits")).first()[0]
+    assert max(row.hits for row in report) > popular_hits
+
+
+def test_published_factors_score_plays_far_above_chance(spark, sample_dir, stored):
+    published = queries.als_factors(spark, sample_dir)
+    users, items = (factors_of(published.where(F.col("side") == side).drop("side")) for side in ("user", "artist"))
+    assert_users_minimize_the_loss(stored, users, items)
+    played = np.mean([users[user] @ items[artist] for user, artist, _ in stored])
+    assert played > 0 and played >= 3 * np.mean([*users.values()], axis=0) @ np.mean([*items.values()], axis=0)
+
+
+def test_delivered_pairs_are_scored_if_known_and_higher_if_trained(spark, sample_dir, heard, delivered):
+    rows, artists = queries.als_pair_scores(spark, sample_dir).collect(), set().union(*heard.values())
+    assert Counter(row[1:3] for row in rows) == Counter(play[:2] for play in delivered)
+    assert all(row.known == (row.user_id in heard and row.artist_id in artists) != (row.score is None) for row in rows)
+    scores = defaultdict(list)
+    for row in (row for row in rows if row.known):
+        scores[row.artist_id in heard[row.user_id]].append(row.score)
+    assert 0 < np.mean(scores[False]) < np.mean(scores[True])
+
+
+def test_every_user_gets_their_five_best_artists(spark, sample_dir, scores_of, heard):
+    rows = sorted(queries.recommend_all_users(spark, sample_dir).collect())
+    listed = [(row.user_id, row.artist_id) for row in rows]
+    assert listed == [(user, artist) for user in sorted(heard) for artist in best_items(scores_of(user))]
+    assert np.mean([artist in heard[user] for user, artist in listed]) >= 0.1
+    assert len({artist for _, artist in listed}) >= 12
+
+
+def test_every_new_user_gets_one_list(spark, sample_dir, heard, delivered):
+    artists = set().union(*heard.values())
+    newcomers = {user for user, artist, _ in delivered if user not in heard and artist in artists}
+    places = sorted(rows_of(queries.recommend_new_users(spark, sample_dir).select("user_id", "place")))
+    assert places == [(user, place) for user in sorted(newcomers) for place in range(1, 6)] != []
 
 
 def test_listener_estimates_are_close(spark, sample_dir, stored, delivered):
