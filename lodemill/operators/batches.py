@@ -7,7 +7,6 @@ expressions do. These helpers run inside tasks and see only the batch that Spark
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,6 @@ SINGLE_PRECISION = 1e-6
 _EXPANSION_ERROR = 1e-13
 # A squared distance this small, relative to |x|², is only the rounding error of a mean of copies of x.
 _ZERO_DISTANCE = 1e-24
-# An index that more than this share of sparse points hold is cheaper to multiply as a dense column.
-_COMMON_SHARE = 0.2
 _CELLS_PER_STEP = 1 << 16
 
 
@@ -93,17 +90,6 @@ class DensePoints:
         return chosen
 
 
-@dataclass(frozen=True)
-class InvertedPoints:
-    """Sparse points by index: a dense row for each ``common`` index, and a run of entries for each of the others."""
-
-    common: np.ndarray
-    common_rows: np.ndarray
-    starts: np.ndarray
-    owners: np.ndarray
-    values: np.ndarray
-
-
 @dataclass(frozen=True)
 class SparsePoints:
     """``count`` points given as ``struct<indices, values>``, flattened to one entry per stored value."""
@@ -113,36 +99,18 @@ class SparsePoints:
     indices: np.ndarray
     values: np.ndarray
 
-    @cached_property
-    def inverted(self) -> InvertedPoints:
-        """The same points arranged by index, built once for all the queries that meet them."""
-        holders = np.bincount(self.indices)
-        common = np.flatnonzero(holders > _COMMON_SHARE * self.count)
-        holders[common] = 0
-        rare = np.flatnonzero(holders[self.indices])
-        rare = rare[np.argsort(self.indices[rare], kind="stable")]
-        starts = np.concatenate([[0], np.cumsum(holders)])
-        return InvertedPoints(common, self.columns(common).T, starts, self.owners[rare], self.values[rare])
-
-    def columns(self, indices: np.ndarray) -> np.ndarray:
-        """The values at the sorted ``indices`` as a dense matrix."""
-        wanted = np.isin(self.indices, indices)
-        cells = self.owners[wanted] * len(indices) + np.searchsorted(indices, self.indices[wanted])
-        return add_into((self.count, len(indices)), cells, self.values[wanted])
-
-    def dot_products(self, others: SparsePoints) -> np.ndarray:
-        """With all ``others``: a matrix product over their common indices, plus the rare entries that meet."""
-        inverted = others.inverted
-        first = inverted.starts.take(self.indices, mode="clip")
-        partners = inverted.starts.take(self.indices + 1, mode="clip") - first
-        met = np.repeat(first + partners - np.cumsum(partners), partners)
-        met += np.arange(len(met))
-        cells, products = inverted.owners.take(met), inverted.values.take(met)
-        cells += np.repeat(self.owners * others.count, partners)
-        products *= np.repeat(self.values, partners)
-        grid = add_into((self.count, others.count), cells, products)
-        grid += self.columns(inverted.common) @ inverted.common_rows
-        return grid
+    def times(self, directions: np.ndarray) -> np.ndarray:
+        """Each point's dot products with the rows of a dense matrix."""
+        return np.column_stack([self._per_point(self.values * row[self.indices]) for row in directions])
+
+    def paired_products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The dot product of each point in ``left`` with its partner in ``right``."""
+        used, columns = np.unique(self.indices, return_inverse=True)
+        dense = add_into((self.count, len(used)), self.owners * len(used) + columns, self.values)
+        sizes = np.bincount(self.owners, minlength=self.count)
+        pairs = np.repeat(np.arange(len(right)), sizes[right])
+        entries = (np.cumsum(sizes)[right] - np.cumsum(sizes[right]))[pairs] + np.arange(len(pairs))
+        return add_into((1, len(right)), pairs, self.values[entries] * dense[left[pairs], columns[entries]])[0]
 
     def squared_distances(self, centres: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """To each point's chosen centre."""
@@ -151,15 +119,14 @@ class SparsePoints:
 
     def nearest(self, centres: np.ndarray) -> np.ndarray:
         """Each point's nearest centre, the first on a tie."""
-        ranking = [centre @ centre - 2 * self._per_point(self.values * centre[self.indices]) for centre in centres]
-        return np.argmin(ranking, axis=0)
+        return (squared_lengths(centres) - 2 * self.times(centres)).argmin(axis=1)
 
     def sums(self, chosen: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
         """Per centre, the sum of the points that chose it."""
         return add_into(shape, chosen[self.owners] * shape[1] + self.indices, self.values)
 
     def _per_point(self, terms: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners, terms, self.count)
+        return add_into((1, self.count), self.owners, terms)[0]
 
 
 Points = DensePoints | SparsePoints

@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
-from lodemill.operators.neighbours import best_by_cosine, best_by_dot_product, best_by_sparse_cosine
+from lodemill.operators.neighbours import best_by_cosine, best_by_dot_product, best_by_sparse_cosine, blocks
+from lodemill.operators.neighbours.sparse_cosine import REACH, scored_pairs
 from lodemill.plans.local import local_frame
+from tests.support import physical_plan
 
 COUNT = 5
 
@@ -35,6 +37,19 @@ def assert_best_cosines(lists, cosines, tolerance, above=-np.inf):
         assert list(found.values()) == pytest.approx(best, abs=tolerance + 1e-6)
 
 
+def assert_mostly_best(lists, cosines):
+    """All scores are true and falling, and 90% of the exact answer's places are filled with a match as good."""
+    right = places = 0
+    for query, row in enumerate(cosines):
+        best = np.sort(np.delete(row, query)[np.delete(row, query) > 0])[::-1][:COUNT]
+        found = dict(lists.get(query, []))
+        scores = list(found.values())
+        assert query not in found and len(found) == len(lists.get(query, [])) <= len(best)
+        assert scores == pytest.approx(row[list(found)].tolist(), abs=1e-12) and scores == sorted(scores, reverse=True)
+        right, places = right + sum(score >= best[-1] - 1e-9 for score in scores), places + len(best)
+    assert right >= 0.9 * places
+
+
 @pytest.mark.parametrize("with_exclusions", [False, True])
 def test_dot_product_search_is_exact_with_ties_and_zeros(spark, with_exclusions):
     draw = np.random.default_rng(5)
@@ -67,7 +82,7 @@ def test_cosine_search_lists_all_others_when_they_are_few(spark):
     assert lists_of(best_by_cosine(dense(spark, vectors), COUNT, block_size=2))[0] == [(2, 0.0), (1, -1.0)]
 
 
-def test_sparse_cosine_search_is_exact_with_many_copies_and_near_copies(spark):
+def test_sparse_cosine_search_finds_the_best_among_many_copies_and_near_copies(spark):
     draw = np.random.default_rng(7)
     matrix = draw.exponential(size=(300, 120)) * (draw.random((300, 120)) < 1 / np.arange(2, 122))
     matrix[np.arange(300), draw.integers(0, 119, 300)] += 1
@@ -76,6 +91,20 @@ def test_sparse_cosine_search_is_exact_with_many_copies_and_near_copies(spark):
     matrix = unit_rows(matrix)
     rows = [(at, (np.flatnonzero(row).tolist(), row[row > 0].tolist())) for at, row in enumerate(matrix)]
     vectors = local_frame(spark, rows, "id bigint, vector struct<indices: array<int>, values: array<double>>")
-    lists = lists_of(best_by_sparse_cosine(vectors, COUNT, block_size=16))
-    assert_best_cosines(lists, matrix @ matrix.T, tolerance=0, above=0)
+    lists = lists_of(best_by_sparse_cosine(vectors, COUNT))
+    assert_mostly_best(lists, matrix @ matrix.T)
     assert 299 not in lists
+
+
+@pytest.mark.parametrize("size", [500, 5000])
+def test_pairs_scored_per_member_do_not_grow_with_a_group(spark, size):
+    vector = "struct(array(3) AS indices, array(1D) AS values) AS vector"
+    members = spark.range(size).selectExpr("0 AS group", "id % 7 AS closeness", "id AS member", vector)
+    assert scored_pairs(members).count() / size == pytest.approx(2 * REACH, rel=0.1)
+
+
+def test_a_single_block_is_sent_to_its_queries_without_a_shuffle(spark):
+    members = dense(spark, np.eye(3)).toDF("candidate", "vector")
+    requests = members.toDF("query", "vector").withColumn("excluded", blocks.nobody())
+    matches = blocks.search_one_block(requests, members, 1)
+    assert lists_of(matches) == {at: [(at, 1.0)] for at in range(3)} and "Exchange" not in physical_plan(matches)
