@@ -1,5 +1,6 @@
 """Constant arrays, built in one call to the JVM however long they are."""
 
+import itertools
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -12,6 +13,8 @@ def double_literals(values: Iterable[float]) -> Column:
 
 
 def string_literals(values: Iterable[str]) -> Column:
-    """An ``array<string>``. Written as bytes, the values need no escaping, whatever they hold."""
-    strings = (f"string(X'{value.encode().hex()}')" for value in values)
-    return F.expr(f"array({', '.join(strings)})").cast("array<string>")
+    """An ``array<string>``. The values are passed as one text, cut at a mark that none of them holds."""
+    values = list(values)
+    held = set("".join(values))
+    mark = next(chr(code) for code in itertools.count(0xE000) if chr(code) not in held)
+    return F.slice(F.split(F.lit(mark.join(values)), mark), 1, len(values))

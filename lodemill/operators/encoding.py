@@ -17,9 +17,6 @@ from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.local import collect_bounded, local_frame
 from lodemill.plans.numbering import number_rows
 
-# Every category is a slot in every row's vector, so a column of ids or free text cannot be encoded this way.
-MAX_CATEGORIES = 20_000
-
 _SLOT_SCHEMA = "slot int, field string, category string, mean double, stddev double"
 
 
@@ -68,7 +65,7 @@ class FeatureEncoding:
         def indicators() -> dict[str, list[Slot]]:
             if not categorical:
                 return {}
-            counts = collect_bounded(category_counts(rows, categorical), MAX_CATEGORIES, "categories")
+            counts = collect_bounded(category_counts(rows, categorical), "categories")
             per_field = {field: [row for row in counts if row.field == field] for field in categorical}
             return {field: _indicator_slots(found) for field, found in per_field.items() if found}
 
@@ -117,7 +114,7 @@ class FeatureEncoding:
 
     def vector(self) -> Column:
         """A row's scaled vector, as ``array<double>``."""
-        numbers = [f"{quoted(slot.field)} / {slot.stddev!r}D" if slot.stddev else "0D" for slot in self.numbers]
+        numbers = [f"{quoted(slot.field)} / double('{slot.stddev or math.inf!r}') + 0D" for slot in self.numbers]
         scaled_numbers = F.expr(f"array({', '.join(numbers)})").cast("array<double>")
         return F.concat(scaled_numbers, *[self.one_hot(field, scaled=True) for field in self.indicators])
 

@@ -17,6 +17,8 @@ from lodemill.plans.numbering import top_rows
 
 METRICS = ("count", "mean", "stddev", "min", "max")
 
+_EXTREME, _RESCALING = 2.0**400, 2.0**600
+
 # For each type that text can be inferred to have, narrowest first, the types that hold its values too.
 _ALSO_FITS = {"int": ("bigint", "double"), "bigint": ("double",), "double": (), "boolean": ()}
 
@@ -43,11 +45,25 @@ def top_values(frame: DataFrame, column: str, count: int, name: str = "count") -
 
 
 def summarize(frame: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``field``, the :data:`METRICS` of its finite values. ``stddev`` is the sample deviation."""
+    """Per group and ``field``, the :data:`METRICS` of its finite values. ``stddev`` is the sample deviation.
+
+    Squares of very large or very small values leave the range of a double, so such values are also summed at a
+    scale on which they do not. A field takes its moments from the scale that its largest magnitude calls for.
+    """
+    value, largest = F.col("value"), F.greatest(F.max("value"), -F.min("value"))
+    shrunk = F.when(F.abs(value) < _EXTREME**0.5, value * 0).otherwise(value / _RESCALING)
+    grown = F.when(F.abs(value) < 1 / _EXTREME, value * _RESCALING)
+    mean = F.coalesce(finite(F.mean(value)), F.mean(shrunk) * _RESCALING)
+    stddev = (
+        F.when(largest > _EXTREME, F.stddev(shrunk) * _RESCALING)
+        .when(largest < 1 / _EXTREME, F.stddev(grown) / _RESCALING)
+        .otherwise(F.stddev(value))
+    )
+    metrics = F.count(value), mean, stddev, F.min(value), F.max(value)
     return (
         _finite_values(frame, fields, by)
         .groupBy(*by, "position")
-        .agg(*[F.expr(f"{metric}(value) AS {metric}") for metric in METRICS])
+        .agg(*[metric.alias(name) for metric, name in zip(metrics, METRICS, strict=True)])
         .select(*by, _field_at_position(fields), *METRICS)
     )
 

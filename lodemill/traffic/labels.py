@@ -11,7 +11,7 @@ from lodemill import DEFAULT_SEED
 from lodemill.functions.literals import string_literals
 from lodemill.functions.vectors import dense_vector
 from lodemill.operators import clustering, evaluation
-from lodemill.operators.silhouette import MAX_GROUPS, measure_groups, with_silhouette
+from lodemill.operators.silhouette import measure_groups, with_silhouette
 from lodemill.operators.trees import ClassificationTask, Classifier, TreeSettings
 from lodemill.plans.local import collect_bounded, local_frame
 from lodemill.traffic.connections import EncodedTraffic, cached_features
@@ -57,7 +57,7 @@ class LabelClassifier:
         cls, traffic: EncodedTraffic, settings: TreeSettings = LABEL_TREE, seed: int = DEFAULT_SEED
     ) -> LabelClassifier:
         labelled, width = traffic.points.where(F.col("label").isNotNull()), len(traffic.encoding.slots)
-        labels = sorted(row.label for row in collect_bounded(labelled.select("label").distinct(), MAX_GROUPS, "labels"))
+        labels = sorted(row.label for row in collect_bounded(labelled.select("label").distinct(), "labels"))
         number = F.array_position(string_literals(labels), F.col("label")) - 1
         examples = labelled.select(dense_vector("features", width), number.alias("label"))
         task = ClassificationTask(["features"], "label", len(labels))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill.operators import profiling
+from lodemill.operators.drift import drift_report
 from lodemill.operators.encoding import FeatureEncoding, category_index
 from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.layout import spread
 from lodemill.plans.local import empty_without_training_rows
 from lodemill.plans.storage import output_path
 from lodemill.sources.lines import read_lines
-from lodemill.sources.tables import read_table, table_path, write_table, write_tables
+from lodemill.sources.tables import Tables, read_table, table_path, write_table, write_tables
 from lodemill.traffic import job, labels
 from lodemill.traffic.clusters import SWEEP_SCHEMA, TrafficClusters
 from lodemill.traffic.connections import (
@@ -36,8 +37,25 @@ def _traffic(spark: SparkSession, data_dir: str) -> EncodedTraffic:
     return EncodedTraffic.fit(_stored(spark, data_dir))
 
 
-def _traffic_and_delivery(spark: SparkSession, data_dir: str) -> list:
-    return run_concurrently(spark, lambda: _traffic(spark, data_dir), lambda: connections_ingest(spark, data_dir))
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_lines(spark, table_path(data_dir, "connection_lines"))
+
+
+def _traffic_and_delivery(spark: SparkSession, data_dir: str, output: str) -> list:
+    return run_concurrently(
+        spark,
+        lambda: _traffic(spark, data_dir),
+        lambda: CONNECTION_FORMAT.ingest(_lines(spark, data_dir), f"{output}/connections"),
+    )
+
+
+def _labelled_delivery(spark: SparkSession, data_dir: str, output: str) -> Tables:
+    """Write the ``predictions`` of a tree fitted on the stored connections, and their ``quality``."""
+    traffic, delivery = _traffic_and_delivery(spark, data_dir, output)
+    encoded = encode_with(traffic.encoding, delivery).where(F.col("status") == OK)
+    predicted = labels.LabelClassifier.fit(traffic).predict(encoded)
+    predictions = write_table(predicted.select("line_id", "label", "prediction"), f"{output}/predictions")
+    return {"predictions": predictions, **write_tables({"quality": labels.prediction_quality(predictions)}, output)}
 
 
 def _clusters(spark: SparkSession, data_dir: str) -> TrafficClusters:
@@ -47,13 +65,12 @@ def _clusters(spark: SparkSession, data_dir: str) -> TrafficClusters:
 @empty_without_training_rows(SWEEP_SCHEMA)
 def connection_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clustering job on the delivered files and return its cost and silhouette for eight values of k."""
-    return job.run(spark, table_path(data_dir, "connection_lines"), output_path(spark, "clustering"))["sweep"]
+    return job.run(spark, table_path(data_dir, "connection_lines"), output_path(spark, "connection_clustering_job"))["sweep"]
 
 
 def connections_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered connections into a typed table, with bad lines in quarantine."""
-    lines = read_lines(spark, table_path(data_dir, "connection_lines"))
-    return CONNECTION_FORMAT.ingest(lines, output_path(spark, "connections")).drop("file_name")
+    return CONNECTION_FORMAT.ingest(_lines(spark, data_dir), output_path(spark, "connections_ingest")).drop("file_name")
 
 
 def connection_top_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +83,12 @@ def connection_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return profiling.quantiles(spread(_stored(spark, data_dir)), NUMERIC, PROBABILITIES, QUANTILE_ACCURACY)
 
 
+def connection_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the delivery has moved from the stored traffic, to decide whether to fit anew."""
+    delivered = CONNECTION_FORMAT.ingest(_lines(spark, data_dir), output_path(spark, "connection_drift_report"))
+    return drift_report(_stored(spark, data_dir), delivered, NUMERIC, CATEGORICAL)
+
+
 def connection_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The protocols, services and flags of the complete connections, each numbered by falling frequency."""
     complete = _stored(spark, data_dir).where(is_complete())
@@ -88,14 +111,14 @@ def connection_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors that clustering works on. The encoding and the incomplete connections are written aside."""
     traffic = _traffic(spark, data_dir)
     side_tables = {"encoding": traffic.encoding.to_table(spark), "incomplete": traffic.incomplete}
-    write_tables(side_tables, output_path(spark, "features"))
+    write_tables(side_tables, output_path(spark, "connection_scaled_features"))
     return traffic.points.select("conn_id", "features")
 
 
 def connection_encode_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery under the saved encoding of the stored connections. What it cannot encode is quarantined too."""
-    traffic, delivery = _traffic_and_delivery(spark, data_dir)
-    output = output_path(spark, "delivery")
+    output = output_path(spark, "connection_encode_delivery")
+    traffic, delivery = _traffic_and_delivery(spark, data_dir, output)
     saved = write_table(traffic.encoding.to_table(spark), f"{output}/encoding")
     encoded = encode_with(FeatureEncoding.from_table(saved), delivery)
     write_table(encoded.where(F.col("status") != OK).drop("features"), f"{output}/rejected")
@@ -105,19 +128,14 @@ def connection_encode_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training_rows("line_id bigint, label string, prediction string")
 def connection_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of each delivered connection, by a tree fitted on the stored ones. Its quality is written beside it."""
-    traffic, delivery = _traffic_and_delivery(spark, data_dir)
-    output = output_path(spark, "labelling")
-    encoded = encode_with(traffic.encoding, delivery).where(F.col("status") == OK)
-    predicted = labels.LabelClassifier.fit(traffic).predict(encoded)
-    predictions = write_table(predicted.select("line_id", "label", "prediction"), f"{output}/predictions")
-    write_table(labels.prediction_quality(predictions), f"{output}/quality")
-    return predictions
+    return _labelled_delivery(spark, data_dir, output_path(spark, "connection_label_classifier"))["predictions"]
 
 
+@empty_without_training_rows("connections bigint, accuracy double, weighted_f1 double")
 def connection_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of :func:`connection_label_classifier` on the delivered connections with a label."""
-    predictions = connection_label_classifier(spark, data_dir)
-    return labels.prediction_quality(predictions).withColumnRenamed("rows", "connections")
+    quality = _labelled_delivery(spark, data_dir, output_path(spark, "connection_label_quality"))["quality"]
+    return quality.withColumnRenamed("rows", "connections")
 
 
 @empty_without_training_rows("cluster int, connections bigint, cost double, centre array<double>")

@@ -95,3 +95,28 @@ centres AS (
 SELECT conn_id, label, nearest_label, list_distance(features, centre) AS distance FROM points, centres
 QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY distance, nearest_label) = 1
 """
+
+
+def _drift(field: str) -> str:
+    usable, so_far, distance, unseen = "x IS NOT NULL", "PARTITION BY x", "sum(gap) / 2", "old = 0"
+    if field in NUMERIC:
+        usable, so_far, distance = "isfinite(x::double)", "ORDER BY x", "max(gap)"
+        unseen = "coalesce(x NOT BETWEEN min(x) FILTER (old > 0) OVER () AND max(x) FILTER (old > 0) OVER (), true)"
+    shares = [f"sum({side}) OVER ({so_far}) / nullif(sum({side}) OVER (), 0)" for side in ("old", "new")]
+    return f"""
+    SELECT '{field}' AS field, coalesce(sum(old), 0)::bigint AS stored_values,
+           coalesce(sum(new), 0)::bigint AS delivered_values, {distance} AS distance,
+           coalesce(sum(new) FILTER (unseen), 0)::bigint AS unseen_values
+    FROM (
+        SELECT *, abs({" - ".join(shares)}) AS gap, {unseen} AS unseen
+        FROM (
+            SELECT {field} AS x, count(conn_id) AS old, count(line_id) AS new FROM sides WHERE {usable} GROUP BY x
+        )
+    )
+    """
+
+
+FEATURE_DRIFT = f"""
+WITH sides AS MATERIALIZED (SELECT * FROM net_connections UNION ALL BY NAME {DELIVERED_CONNECTIONS})
+{" UNION ALL ".join(map(_drift, (*NUMERIC, *CATEGORICAL)))}
+"""

@@ -7,11 +7,13 @@ from lodemill.operators import clustering, silhouette
 from lodemill.operators.encoding import FeatureEncoding
 from lodemill.plans.local import local_frame
 from lodemill.sources.tables import read_table
-from lodemill.traffic import queries
+from lodemill.traffic import job, queries
 from lodemill.traffic.clusters import TrafficClusters
 from lodemill.traffic.connections import EncodedTraffic
+from lodemill.traffic.labels import nearest_labels, silhouettes
 from lodemill.traffic.sql import LABELLED_VECTORS
-from tests.support import rows_of, sql_rows
+from tests.odd_tables import connection_line
+from tests.support import export_files, rows_of, sql_rows
 
 
 def squared_distances(points, others):
@@ -48,6 +50,41 @@ def test_encoding_scales_without_centring_and_survives_saving(spark):
     assert rows_of(rows.select(encoding.one_hot("only")).distinct()) == [([],)]
 
 
+@pytest.mark.parametrize("scale", [1e160, 5e307, 1e-200])
+def test_any_finite_values_are_scaled_by_their_true_deviation(spark, scale):
+    rows = local_frame(spark, [(0.0,), (-scale,), (3 * scale,)], "x double")
+    vectors = sorted(vector for (vector,) in rows.select(FeatureEncoding.fit(rows, ["x"], []).vector()).collect())
+    np.testing.assert_allclose(vectors, np.array([[-1], [0], [3]]) / np.std([-1, 0, 3], ddof=1))
+
+
+def test_one_huge_rate_does_not_stop_the_sweep(spark, odd_dir, tmp_path):
+    source = export_files(odd_dir, "connection_lines", tmp_path / "traffic")
+    (tmp_path / "traffic" / "huge.csv").write_text(connection_line(at24="1e160"))
+    sweep = job.run(spark, source, f"{tmp_path}/out")["sweep"].collect()
+    assert len(sweep) == 8 and np.isfinite([(row.cost, row.silhouette) for row in sweep]).all()
+
+
+def test_tens_of_thousands_of_categories_and_labels(spark):
+    rows = spark.range(25_000).selectExpr("format_string('s%05d', id) AS service")
+    encoding = FeatureEncoding.fit(rows, [], ["service"])
+    [(vector,)] = rows.where("service = 's24000'").select(encoding.vector()).collect()
+    assert len(vector) == 24_999 and np.flatnonzero(vector).tolist() == [24_000]
+    points = spark.range(24_000).selectExpr("string(id div 2) AS label", "array(id div 2 + id % 2 / 10) AS features")
+    assert nearest_labels(points).where("nearest_label = label").count() == 24_000
+    assert silhouettes(points).where("silhouette > 0.9").count() == 12_000
+
+
+def test_published_clusters_are_converged_and_agree(spark, sample_dir):
+    _, _, points = labelled_vectors(sample_dir)
+    _, own, distances = map(np.array, zip(*sorted(queries.connection_cluster_assignments(spark, sample_dir).collect())))
+    to_means = sum(points[own == cluster].var(axis=0).sum() * (own == cluster).sum() for cluster in set(own))
+    assert len(set(own)) > 30 and (distances**2).sum() == pytest.approx(to_means, rel=0.01)
+    centres = queries.connection_kmeans_centres(spark, sample_dir).collect()
+    own = squared_distances(points, [row.centre for row in centres]).argmin(axis=1)
+    to_means = sum(points[own == at].var(axis=0).sum() * row.connections for at, row in enumerate(centres))
+    assert sum(row.cost for row in centres) == pytest.approx(to_means, rel=0.01)
+
+
 def test_nearest_centre_is_exact_far_from_the_origin_and_ties_go_to_the_first(spark):
     centres = 1e9 + np.array([[0.0], [2.0], [2.0]])
     assigned = clustering.assign(points_frame(spark, 1e9 + np.array([[0], [1], [1.25]])), centres)
