@@ -7,6 +7,7 @@ from lodemill.functions.numeric import all_present, as_doubles
 from lodemill.functions.sampling import TEST, TRAIN, split_side
 from lodemill.operators.evaluation import confusion_counts
 from lodemill.operators.profiling import summarize
+from lodemill.sources.csv import read_by_position
 from lodemill.sources.lines import read_lines
 from lodemill.sources.records import Field, LineFormat
 
@@ -30,7 +31,7 @@ LABEL = "cover_type"
 CLASSES = range(1, 8)
 
 PLOT_FORMAT = LineFormat(
-    fields=tuple(Field(name, "int") for name in (*FEATURES, LABEL)),
+    fields=tuple(Field(name, "double") for name in (*FEATURES, LABEL)),
     separator=",",
     nulls=("",),
 )
@@ -42,13 +43,27 @@ REPORT_NAMES = {"actual": LABEL, "rows": "plots"}
 
 
 def load(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Ingest a headerless CSV file or folder. A plot's id is the number of its line."""
+    """Ingest a headerless CSV file or folder. A plot's id is the number of its line, and any value may have decimals."""
     return PLOT_FORMAT.ingest(read_lines(spark, source), output).withColumnRenamed("line_id", "plot_id")
 
 
+def read_with_ids(spark: SparkSession, source: str) -> DataFrame:
+    """``(plot_id, features, label, usable)`` from clean headerless CSV files whose lines start with the plot's id.
+
+    Each column's type is inferred from all its values. ``features`` is null if any of them is missing.
+    """
+    plots = read_by_position(spark, source, ["plot_id", *PLOT_FORMAT.names])
+    return plots.select(
+        F.col("plot_id").cast("bigint"),
+        F.when(all_present(FEATURES), as_doubles(FEATURES)).alias("features"),
+        F.col(LABEL).cast("double").alias("label"),
+        is_usable().alias("usable"),
+    )
+
+
 def has_valid_class() -> Column:
     """Whether the class is one of :data:`CLASSES`. Null for an unlabelled plot."""
-    return F.col(LABEL).between(CLASSES[0], CLASSES[-1])
+    return F.col(LABEL).isin(*CLASSES)
 
 
 def is_usable() -> Column:

@@ -34,14 +34,14 @@ def cover_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cover_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete plot as a feature vector and a numeric label. Incomplete plots are written aside."""
     vectors, incomplete = plots.feature_vectors(_plots(spark, data_dir))
-    write_table(incomplete, output_path(spark, "incomplete_plots"))
+    write_table(incomplete, output_path(spark, "cover_feature_vectors/incomplete"))
     return vectors
 
 
 def cover_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and the test plots as two data sets, and tell which side each plot is on."""
     train, test = plots.train_and_test(_plots(spark, data_dir))
-    sides = write_tables({TRAIN: train, TEST: test}, output_path(spark, "plots"))
+    sides = write_tables({TRAIN: train, TEST: test}, output_path(spark, "cover_train_test_split"))
     return sides[TRAIN].unionByName(sides[TEST]).select("plot_id", "split")
 
 
@@ -99,14 +99,14 @@ def cover_tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = plots.train_and_test(_usable(spark, data_dir))
     tuning = models.Tuning.run(train)
     if tuning.classifier:
-        tuning.classifier.save(output_path(spark, "tuned_model"))
+        tuning.classifier.save(output_path(spark, "cover_tree_grid_search/tuned_model"))
     return tuning.report(test)
 
 
 @empty_without_training_rows("plot_id bigint, prediction int, confidence double")
 def cover_classify_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a tree on all usable plots and save it; then load it and publish a class for each unlabelled plot."""
-    output = output_path(spark, "classified")
+    output = output_path(spark, "cover_classify_unlabelled")
     COVER_TASK.fit(_usable(spark, data_dir)).save(f"{output}/model")
     predictions = models.classify_unlabelled(Classifier.load(f"{output}/model"), _plots(spark, data_dir))
     return write_table(predictions, f"{output}/predictions")

@@ -104,6 +104,14 @@ def test_reloaded_tree_predicts_the_same_whatever_the_column_order(spark, sample
     assert rows_of(reloaded) == rows_of(models.classify_unlabelled(tree, table)) != []
 
 
+def test_unlabelled_plots_mostly_get_the_class_of_their_elevation_band(spark, sample_dir):
+    bands = f"SELECT floor(elevation / 100) AS band, mode(cover_type) AS usual FROM ({USABLE_PLOTS}) GROUP BY band"
+    joined = f"SELECT plot_id, usual FROM cover_plots LEFT JOIN ({bands}) ON band = floor(elevation / 100)"
+    usual, rows = dict(sql_rows(sample_dir, joined)), cover.cover_classify_unlabelled(spark, sample_dir).collect()
+    assert np.mean([row.prediction == usual[row.plot_id] for row in rows]) >= 0.6
+    assert len({row[1:] for row in rows}) <= 32 and all(1 / 7 <= row.confidence <= 1 for row in rows)
+
+
 def test_forest_is_accurate_on_held_out_plots(spark, sample_dir):
     rows = cover.cover_forest_predictions(spark, sample_dir).collect()
     assert np.mean([row.prediction == row.cover_type for row in rows]) >= 0.78
