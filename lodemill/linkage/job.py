@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from lodemill.linkage import pairs
 from lodemill.operators import profiling
 from lodemill.plans.storage import materialize
-from lodemill.sources.lines import read_lines
+from lodemill.sources.lines import preview_lines, read_lines
 from lodemill.sources.tables import Tables, write_tables
 
 
@@ -19,6 +19,7 @@ def run(
     Writes these tables under ``output`` and returns them:
 
     - ``pairs``: the typed pairs, beside the quarantine of bad lines
+    - ``line_preview``: the first raw lines, before and after dropping headers
     - ``schema``, ``preview``: the types that the values suggest, and the first pairs
     - ``match_counts``: the number of pairs in all and per ``is_match``
     - ``profile_wide``, ``profile_long``: summary statistics of every numeric field
@@ -26,10 +27,12 @@ def run(
     - ``crosstab``: matches and non-matches above and below each threshold
     """
     lines = read_lines(spark, source)
-    loaded = pairs.PAIR_FORMAT.ingest(lines, f"{output}/pairs")
+    checked = pairs.PAIR_FORMAT.store(lines, f"{output}/pairs", spelling_of=pairs.SIMILARITIES)
+    loaded = pairs.PAIR_FORMAT.records(checked)
     summary = materialize(profiling.summarize(loaded, pairs.NUMERIC_FIELDS))
     reports = {
-        "schema": pairs.inferred_schema(lines),
+        "line_preview": preview_lines(lines, pairs.HEADER_MARKER),
+        "schema": pairs.stored_schema(checked),
         "preview": profiling.first_rows(loaded, "line_id"),
         "match_counts": pairs.match_counts(loaded),
         "profile_wide": profiling.summary_wide(summary, pairs.NUMERIC_FIELDS),

@@ -15,10 +15,12 @@ from lodemill.operators import profiling, thresholds
 from lodemill.operators.graphs import connected_components
 from lodemill.operators.merging import MergedTable, latest_per_key, replace_rows
 from lodemill.operators.trees import ClassificationTask
+from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.layout import with_column_once
 from lodemill.plans.lookup import Lookup
+from lodemill.plans.storage import materialize
 from lodemill.sources.lines import drop_header_lines
-from lodemill.sources.records import Field, LineFormat, id_field
+from lodemill.sources.records import GOOD, Field, LineFormat, bad_lines, id_field
 from lodemill.sources.versions import Versions
 
 # The columns of a pair: two record ids, name similarities from 0 to 1, and 0/1 agreement of other fields.
@@ -55,8 +57,23 @@ def match_score() -> Column:
 
 def inferred_schema(lines: DataFrame) -> DataFrame:
     """The type that each field's values actually have, over all data lines with the right number of fields."""
+    return profiling.infer_types(_data_cells(lines), PAIR_FORMAT.names)
+
+
+def stored_schema(checked: DataFrame) -> DataFrame:
+    """:func:`inferred_schema` for lines that were stored with the spelling of their :data:`SIMILARITIES`.
+
+    Only bad lines are cut up again. In good ones, the other fields are known to be of their narrowest type.
+    """
+    spelt = (f"if({name} IS NULL, NULL, {name}_text)" if name in SIMILARITIES else name for name in PAIR_FORMAT.names)
+    cells = F.expr(f"array({', '.join(f'string({cell})' for cell in spelt)}) AS cells")
+    good = checked.where(F.col("verdict") == GOOD).select(cells)
+    return profiling.infer_types(good.union(_data_cells(bad_lines(checked))), PAIR_FORMAT.names)
+
+
+def _data_cells(lines: DataFrame) -> DataFrame:
     rows = with_column_once(drop_header_lines(lines, HEADER_MARKER), "cells", PAIR_FORMAT.cells(F.col("line")))
-    return profiling.infer_types(rows.where(F.size("cells") == len(PAIR_FORMAT.fields)), PAIR_FORMAT.names)
+    return rows.where(F.size("cells") == len(PAIR_FORMAT.fields)).select("cells")
 
 
 def match_counts(pairs: DataFrame) -> DataFrame:
@@ -107,6 +124,28 @@ def entities(pairs: DataFrame, threshold: float = LINK_THRESHOLD) -> DataFrame:
     return sizes.join(members, "left").selectExpr("record_id", "entity_id", "coalesce(entity_size, 1) AS entity_size")
 
 
+def entity_review(pairs: DataFrame, threshold: float = LINK_THRESHOLD) -> DataFrame:
+    """Each of the :func:`entities` against the persons that chains of checked matches form.
+
+    Pairs of its records are ``correct_pairs`` or ``wrong_pairs``, and ``missed_pairs`` join one of its records with
+    the same person's record outside. All follow from the sizes of the overlaps, so no pair is ever formed.
+    """
+    linked, followers = run_concurrently(
+        pairs.sparkSession,
+        lambda: entities(pairs, threshold),
+        lambda: connected_components(pairs.where("is_match"), *IDS).toDF("record_id", "person"),
+    )
+    records = linked.join(followers, "record_id", "left").withColumn("person", F.coalesce("person", "record_id"))
+    overlaps = materialize(records.groupBy("entity_id", "entity_size", "person").agg(F.count("*").alias("shared")))
+    persons = Lookup.build(overlaps.groupBy("person").agg(F.sum("shared").alias("person_size")), "person")
+    return persons.join(overlaps).groupBy("entity_id", "entity_size").agg(
+        F.expr("count(*) AS persons"),
+        F.expr("sum(shared * (shared - 1)) div 2 AS correct_pairs"),
+        F.expr("sum(shared * (entity_size - shared)) div 2 AS wrong_pairs"),
+        F.expr("sum(shared * (person_size - shared)) AS missed_pairs"),
+    )
+
+
 def held_out_predictions(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Learn ``is_match`` with a decision tree, and predict it for the tenth of the pairs that was held out.
 

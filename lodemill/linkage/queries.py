@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from lodemill.linkage import job, pairs
 from lodemill.operators import profiling, thresholds
 from lodemill.plans.local import empty_without_training_rows
-from lodemill.plans.storage import output_path
-from lodemill.sources.lines import drop_header_lines, read_lines
-from lodemill.sources.tables import read_table, table_path
+from lodemill.plans.storage import materialize, output_path
+from lodemill.sources.lines import drop_header_lines, preview_lines, read_lines
+from lodemill.sources.tables import read_table, table_path, write_table
 from lodemill.sources.versions import Versions
 
 SWEPT_THRESHOLDS = tuple(quarter / 4 for quarter in range(4 * len(pairs.SCORED_FIELDS) + 1))
@@ -24,7 +24,7 @@ def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linkage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the linkage job on the delivered files and return its table of thresholds against the truth."""
-    return job.run(spark, table_path(data_dir, "pair_lines"), output_path(spark, "linkage"))["crosstab"]
+    return job.run(spark, table_path(data_dir, "pair_lines"), output_path(spark, "linkage_job"))["crosstab"]
 
 
 def pair_lines_without_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,11 @@ def pair_lines_without_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_header_lines(_delivered(spark, data_dir), pairs.HEADER_MARKER).select("file_name", "line")
 
 
+def pair_lines_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten delivered lines before and after dropping headers, to check the format before parsing."""
+    return preview_lines(_delivered(spark, data_dir), pairs.HEADER_MARKER)
+
+
 def pairs_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each delivered field really has, to spot a delivery that breaks the schema."""
     return pairs.inferred_schema(_delivered(spark, data_dir))
@@ -39,7 +44,7 @@ def pairs_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery into a typed table, with bad lines in quarantine."""
-    return pairs.PAIR_FORMAT.ingest(_delivered(spark, data_dir), output_path(spark, "pairs")).drop("file_name")
+    return pairs.PAIR_FORMAT.ingest(_delivered(spark, data_dir), output_path(spark, "pairs_ingest")).drop("file_name")
 
 
 def pair_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +53,10 @@ def pair_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation and range of every numeric field, one row per statistic and field."""
-    return profiling.summary_long(profiling.summarize(_stored(spark, data_dir), pairs.NUMERIC_FIELDS))
+    """Count, mean, deviation and range of every numeric field, in long form. The wide form is delivered beside it."""
+    summary = materialize(profiling.summarize(_stored(spark, data_dir), pairs.NUMERIC_FIELDS))
+    write_table(profiling.summary_wide(summary, pairs.NUMERIC_FIELDS), output_path(spark, "pair_profile/wide"))
+    return profiling.summary_long(summary)
 
 
 def pair_profile_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +88,7 @@ def pair_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair table after the delivery was merged into it, with what happened to each row."""
-    table = pairs.pair_table(Versions(spark, output_path(spark, "pair_table")))
+    table = pairs.pair_table(Versions(spark, output_path(spark, "pairs_upsert")))
     table.create(_stored(spark, data_dir))
     table.absorb(_delivered(spark, data_dir))
     return table.rows()
@@ -92,6 +99,11 @@ def linked_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.entities(_stored(spark, data_dir))
 
 
+def linked_entity_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every linked group against the checked truth, to find those that merge persons or hold only part of one."""
+    return pairs.entity_review(_stored(spark, data_dir))
+
+
 @empty_without_training_rows("id_1 bigint, id_2 bigint, is_match boolean, match_probability double, predicted boolean")
 def pair_match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree's verdict on the pairs that it was not trained on."""

@@ -32,6 +32,12 @@ FIRST_PAIRS = f"SELECT * EXCLUDE (line_id) FROM ({DELIVERED_PAIRS}) ORDER BY lin
 
 LINES_WITHOUT_HEADERS = "SELECT file_name, line FROM pair_lines WHERE NOT contains(line, 'id_1')"
 
+LINE_PREVIEW = """
+SELECT stage, row_number() OVER (PARTITION BY stage ORDER BY line_id)::int AS place, file_name, line
+FROM (SELECT *, unnest(['raw', 'without_headers']) AS stage FROM pair_lines WHERE line IS NOT NULL)
+WHERE stage = 'raw' OR NOT contains(line, 'id_1') QUALIFY place <= 10
+"""
+
 INFERRED_TYPES = f"""
 WITH names AS (SELECT unnest(range(1, 13))::int AS position, unnest({PAIR_FORMAT.names}) AS field),
 cells AS (
@@ -117,14 +123,31 @@ UNION ALL SELECT *, 'updated' FROM latest SEMI JOIN record_pairs USING (id_1, id
 UNION ALL SELECT *, 'inserted' FROM latest ANTI JOIN record_pairs USING (id_1, id_2)
 """
 
-ENTITIES = f"""
-WITH RECURSIVE links AS (
-    SELECT DISTINCT unnest([id_1, id_2]) AS one, unnest([id_2, id_1]) AS other FROM ({SCORES}) WHERE above
-),
-reachable(record_id, reached) AS (
-    SELECT id, id FROM (SELECT DISTINCT unnest([id_1, id_2]) AS id FROM record_pairs)
-    UNION
-    SELECT record_id, other FROM reachable JOIN links ON reached = one
+
+def _groups(linked: str) -> str:
+    return f"""
+    WITH RECURSIVE links AS (
+        SELECT DISTINCT unnest([id_1, id_2]) AS one, unnest([id_2, id_1]) AS other FROM ({SCORES}) WHERE {linked}
+    ),
+    reachable(record_id, reached) AS (
+        SELECT id, id FROM (SELECT DISTINCT unnest([id_1, id_2]) AS id FROM record_pairs)
+        UNION
+        SELECT record_id, other FROM reachable JOIN links ON reached = one
+    )
+    SELECT record_id, min(reached) AS entity_id, count(*) AS entity_size FROM reachable GROUP BY record_id
+    """
+
+
+ENTITIES = _groups("above")
+
+ENTITY_REVIEW = f"""
+WITH records AS MATERIALIZED (
+    SELECT linked.*, truth.entity_id AS person
+    FROM ({ENTITIES}) linked JOIN ({_groups("is_match")}) truth USING (record_id)
 )
-SELECT record_id, min(reached) AS entity_id, count(*) AS entity_size FROM reachable GROUP BY record_id
+SELECT one.entity_id, one.entity_size, count(DISTINCT person) AS persons,
+       count(*) FILTER (one.entity_id = other.entity_id AND one.record_id < other.record_id) AS correct_pairs,
+       one.entity_size * (one.entity_size - 1) // 2 - correct_pairs AS wrong_pairs,
+       count(*) FILTER (one.entity_id <> other.entity_id) AS missed_pairs
+FROM records one JOIN records other USING (person) GROUP BY 1, 2
 """

@@ -13,6 +13,7 @@ from lodemill.operators.factorization import FactorModel
 from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.storage import materialize
 from lodemill.sources.lines import read_lines
+from lodemill.sources.records import bad_lines
 from lodemill.sources.tables import Tables, write_tables
 
 # The user and the artists that the report looks at unless others are named.
@@ -50,17 +51,17 @@ def run(
 
     With ``strict``, a bad play or alias line fails the job. Bad catalogue lines never do.
     """
-    play_lines = read_lines(spark, f"{folder}/{names.plays}")
-    plays, artists, aliases = run_concurrently(
+    checked_plays, artists, aliases = run_concurrently(
         spark,
-        lambda: PLAY_FORMAT.ingest(play_lines, f"{output}/plays", strict),
+        lambda: PLAY_FORMAT.store(read_lines(spark, f"{folder}/{names.plays}"), f"{output}/plays", strict),
         lambda: ARTIST_FORMAT.ingest(read_lines(spark, f"{folder}/{names.artists}"), f"{output}/artists"),
         lambda: ALIAS_FORMAT.ingest(read_lines(spark, f"{folder}/{names.aliases}"), f"{output}/aliases", strict),
     )
+    plays = PLAY_FORMAT.records(checked_plays)
     canonical = catalogue.Aliases.from_records(aliases).apply(plays)
     model = recommender.feedback(canonical).fit(seed=seed, path=f"{output}/model")
     reports = {
-        "id_ranges": listening.id_ranges(play_lines),
+        "id_ranges": listening.id_ranges(bad_lines(checked_plays), plays),
         "artist_lookup": catalogue.rows_with_ids(artists, artist_ids),
         "user_report": user_report(canonical, artists, model, user_id),
     }

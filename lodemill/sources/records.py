@@ -1,7 +1,7 @@
 """Typed records from lines of text, with a verdict on every line."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,10 +66,11 @@ class LineFormat:
         """The text of a line's cells, null where they have no value."""
         return F.transform(self._split(self.tidy(line)), lambda cell: F.when(~cell.isin(*self.nulls), cell))
 
-    def check(self, lines: DataFrame) -> DataFrame:
+    def check(self, lines: DataFrame, spelling_of: Sequence[str] = ()) -> DataFrame:
         """Add to a batch or stream of lines a ``verdict``, and a ``reason`` if bad or the typed fields if good.
 
-        One pattern clears the everyday lines. Only the others are examined cell by cell.
+        One pattern clears the everyday lines. Only the others are examined cell by cell. For the fields named in
+        ``spelling_of``, good lines also keep the cell's text, as ``<field>_text``.
         """
         line, tidied = F.col("line"), F.col("_tidied")
         faults = self._faults(line)
@@ -79,7 +80,8 @@ class LineFormat:
         split = checked.withColumn("_cells", F.when(F.col("verdict") == GOOD, self._split(tidied)))
         # Beside the reason's loop, Spark generates the casts as small methods, not as one too large to be compiled.
         reason = F.when(F.col("verdict") == BAD, faults).alias("reason")
-        return split.select(*lines.columns, "verdict", reason, *map(self._typed_cell, range(len(self.fields))))
+        spelt = [F.get("_cells", self.names.index(name)).alias(f"{name}_text") for name in spelling_of]
+        return split.select(*lines.columns, "verdict", reason, *map(self._typed_cell, range(len(self.fields))), *spelt)
 
     def records(self, checked: DataFrame) -> DataFrame:
         """The good lines among checked ones, as ``line_id``, ``file_name`` and the fields."""
@@ -90,7 +92,11 @@ class LineFormat:
         return self.records(self.check(lines))
 
     def ingest(self, lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
-        """Write the typed table and its quarantine, and return the typed table.
+        """:meth:`store` the lines, and return the typed table."""
+        return self.records(self.store(lines, output, strict))
+
+    def store(self, lines: DataFrame, output: str, strict: bool = False, spelling_of: Sequence[str] = ()) -> DataFrame:
+        """Write the typed table and its quarantine, and return both as checked lines.
 
         They are the partitions ``verdict=good`` and ``verdict=bad`` of ``output``, so the delivery is parsed once
         and neither is committed without the other. With ``strict``, the first bad line fails the job instead.
@@ -98,8 +104,8 @@ class LineFormat:
         bad = F.col("verdict") == BAD
         complaint = F.format_string("bad line %d in %s: %s", "line_id", "file_name", "reason")
         kept_line = F.when(bad, F.raise_error(complaint).cast("string") if strict else F.col("line"))
-        checked = self.check(lines).where(F.col("verdict") != SKIPPED).withColumn("line", kept_line)
-        return self.records(write_table(checked, output, "verdict"))
+        checked = self.check(lines, spelling_of).where(F.col("verdict") != SKIPPED).withColumn("line", kept_line)
+        return write_table(checked, output, "verdict")
 
     def _split(self, tidied: Column) -> Column:
         return F.split(tidied, re.escape(self.separator), len(self.fields) if self.open_ended else -1)
