@@ -14,6 +14,7 @@ from lodemill.session import build_session
 from lodemill.streaming.inputs import Inbox
 from lodemill.traffic import job as traffic_job
 from lodemill.wiki import job as wiki_job
+from lodemill.wiki import search as wiki_search
 
 _SHOWN_ROWS = 20
 _SHOWN_WIDTH = 40
@@ -58,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("cover", cover_job.run, "source", "output", "--seed")
     add("cluster", traffic_job.run, "source", "output", "--cluster-counts", "--seed")
     add("tfidf", wiki_job.run, "dump", "stop_words", "output", "--dictionary", "--vocabulary-size")
+    add("search", wiki_search.run, "dump", "stop_words", "output", "--dictionary", "--vocabulary-size")
     add("query", commands.query, "name", "data_dir", "--output", name=list(commands.named_queries()))
     add("ingest", commands.ingest, "kind", "source", "output", "--strict", kind=list(FORMATS))
     add("classify", commands.classify, "model", "source", "output")
@@ -80,7 +82,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(build_parser().parse_args(argv))
     run = arguments.pop("run")
     if "inbox" in arguments:
-        pace = {name: arguments.pop(name, None) for name in ("interval", "files_per_batch")}
+        pace = {name: arguments.pop(name) for name in ("interval", "files_per_batch") if name in arguments}
         arguments["inbox"] = Inbox(arguments["inbox"], **pace)
     for name, table in run(spark or build_session(), **arguments).items():
         print(name)

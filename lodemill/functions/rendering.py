@@ -27,7 +27,6 @@ _BLOCK_TAGS = "br|hr|p|div|li|dt|dd|tr|blockquote|h[1-6]"
 _IMAGE_OPTIONS = r"thumb|thumbnail|frame|frameless|border|left|right|center|none|upright|[0-9x]+px|\w+=[^\[\]|]*"
 _ATTRIBUTE = r' *+[\w-]++ *+= *+(?:"[^"\n]*+"|[^\s|]++)'
 _LIST_MARK = "[*#:;]"
-_NUMBERED_LEVELS = 4
 
 
 def rendered_text(markup: Column) -> Column:
@@ -45,7 +44,7 @@ def _replace_all(text: Column, *rules: tuple[str, str]) -> Column:
     return text
 
 
-def _rewrite_matches(text: Column, mark: str, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
+def _rewrite_matches(text: Column, mark: str, pattern: Column | str, rewrite: Callable[[Column], Column]) -> Column:
     """Replace every match, which holds ``mark``, by an expression of it."""
 
     def rewritten(whole: Column) -> Column:
@@ -115,27 +114,31 @@ def _render_tables(text: Column) -> Column:
 
 def _render_lines(text: Column) -> Column:
     """Headings, rules, list items and paragraphs."""
-    for level in range(1, _NUMBERED_LEVELS + 1):
-        text = _number_items(text, level)
+
+    def number_all(whole: Column) -> Column:
+        marks = F.regexp_extract_all(whole, F.lit(rf"(?m)^{_LIST_MARK}++(?<=#)"), 0)
+        return F.aggregate(F.array_distinct(F.transform(marks, lambda found: F.length(found))), whole, _number_items)
+
     return _replace_all(
-        text,
+        if_present(text, "#", number_all),
         (r"(?m)^=++(.*[^=\n])=++[ \t]*+$", f"{_BREAK}$1{_BREAK}"),
-        (rf"(?m)^({_LIST_MARK}*\*|{_LIST_MARK}{{{_NUMBERED_LEVELS},}}#)(?!{_LIST_MARK})", "$1• "),
+        (rf"(?m)^({_LIST_MARK}*\*)(?!{_LIST_MARK})", "$1• "),
         (rf"(?m)^{_LIST_MARK}({_LIST_MARK}*+) *+(.*)", f"{_BREAK}$1$2{_BREAK}"),
         (rf"(?:(?<={_BREAK})|\G(?!\A)){_LIST_MARK}", _INDENT),
         (r"(?m)^-{4,}|\n[ \t]*+\n", _BREAK),
     )
 
 
-def _number_items(text: Column, level: int) -> Column:
+def _number_items(text: Column, level: Column) -> Column:
     """Number the ``#`` items that are ``level`` marks deep, starting again in every list."""
 
     def numbered(items: Column) -> Column:
-        pieces = F.split(items, rf"(?m)(?<=^{_LIST_MARK}{{{level}}})(?!{_LIST_MARK})")
+        pieces = F.split(items, F.format_string(rf"(?m)(?!{_LIST_MARK})(?<=^{_LIST_MARK}{{%d}})", level))
         pieces = F.transform(pieces, lambda piece, at: F.concat_ws(". ", F.when(at > 0, at.cast("string")), piece))
         return F.array_join(pieces, "")
 
-    return _rewrite_matches(text, "#", rf"(?m)^({_LIST_MARK}{{{level - 1}}}#).*+(?:\n\1.*+)*+", numbered)
+    one_list = F.format_string(rf"(?m)^({_LIST_MARK}{{%d}}#).*+(?:\n\1.*+)*+", level - 1)
+    return _rewrite_matches(text, "#", one_list, numbered)
 
 
 def _drop_marks(text: Column) -> Column:

@@ -1,117 +1,92 @@
-"""Lemmas chosen by part of speech in context, with a tagger that is trained on the corpus itself.
+"""Lemmas chosen by part of speech in context, with a hidden Markov model given as two tables of costs."""
 
-A word has one or more readings, each a lemma and a tag. Words with a single reading show which tags follow and
-precede which words; those counts then decide among the readings of the others, as a naive Bayes classifier.
-No annotated text is needed, only the dictionary.
-"""
+from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodemill.functions.text import lower_case, sentences, tokens
+from lodemill.operators.batches import to_lists
 from lodemill.operators.terms import page_identity
-from lodemill.plans.concurrency import run_concurrently
-from lodemill.plans.lookup import Lookup
-from lodemill.plans.numbering import top_per_group
-from lodemill.plans.storage import materialize
-
-# An unlisted word is read as stem plus ending if enough dictionary entries use that ending and the stem occurs.
-MIN_ENDING_ENTRIES = 3
-MAX_ENDING_LENGTH = 4
-MIN_STEM_LENGTH = 3
-
-# The three things that speak for a reading: its lemma, and the words on either side.
-_CLUES = "stack(3, 'lemma', lemma, 'before', before, 'after', after) AS (clue, word)"
+from lodemill.plans.local import collect_bounded
 
 
-def tag_sentences(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per ``sentence`` of each page's ``text``, from 0, with its ``tokens``, ``lemmas`` and ``tags``.
+@dataclass(frozen=True)
+class Tagger:
+    """For each of the ``forms`` and ``tags``, the cost and lemma of that reading, and the cost of each tag sequence.
 
-    ``dictionary`` has ``form``, ``lemma`` and optionally ``pos``. Without ``pos``, a tag names how the form is
-    inflected: ``base``, an ending such as ``-s``, or ``irregular``. A word without any reading keeps its spelling
-    and is tagged ``number`` or ``unknown``. The other columns of ``pages`` identify the page.
+    The last row of ``reading_costs`` serves all unlisted words, which may have any tag. The last row of
+    ``transition_costs`` is the start of a sentence. The model is as large as the dictionary, so it goes to the texts.
     """
-    sentence_keys = [*page_identity(pages), "sentence"]
-    words, listed = run_concurrently(pages.sparkSession, lambda: _words(pages), lambda: _listed_readings(dictionary))
-    read = _lexicon(listed, words).join(words, "left")
-    ambiguous = F.coalesce(F.array_size("readings"), F.lit(0)) > 1
-    settled = read.where(~ambiguous).select(*words.columns, F.inline_outer("readings"))
-    candidates = read.where(ambiguous).select(*words.columns, F.inline("readings"))
-    scored = (
-        _support(settled)
-        .join(candidates.selectExpr("*", _CLUES), "left")
-        .groupBy(candidates.columns)
-        .agg(F.sum("support").alias("score"))
-    )
-    chosen = top_per_group(scored, [*sentence_keys, "position"], [F.desc("score"), "lemma", "tag"], 1)
-    return _gather(settled.unionByName(chosen.select(settled.columns)), sentence_keys)
-
-
-def _words(pages: DataFrame) -> DataFrame:
-    """One row per token, with its lower-case ``form`` and those ``before`` and ``after`` it, empty at the ends."""
-    identity = page_identity(pages)
-    token_lists = F.filter(F.transform(sentences("text"), tokens), lambda found: F.size(found) > 0)
-    split = materialize(pages.select(*identity, F.posexplode(token_lists).alias("sentence", "token")))
-    shifted = split.withColumns(
-        {"before": F.array_prepend("token", ""), "after": F.slice(F.array_append("token", ""), 2, F.size("token"))}
-    )
-    in_context = F.slice(F.arrays_zip("before", "token", "after"), 1, F.size("token"))
-    return shifted.select(*identity, "sentence", F.posexplode(in_context).alias("position", "word")).select(
-        *identity,
-        "sentence",
-        "position",
-        "word.token",
-        lower_case("word.token").alias("form"),
-        lower_case("word.before").alias("before"),
-        lower_case("word.after").alias("after"),
-    )
-
-
-def _listed_readings(dictionary: DataFrame) -> DataFrame:
-    """The dictionary's entries, and each lemma as a form of itself, with their ``tag`` and ``ending``."""
-    form, lemma = F.col("form"), F.col("lemma")
-    entries = dictionary.dropna().withColumn("form", F.explode(F.array(lower_case(form), lower_case(lemma))))
-    ending = F.when(form.startswith(lower_case(lemma)), F.substr(form, F.length(lemma) + 1))
-    inflection = F.when(ending.isNull(), "irregular").when(ending == "", "base").otherwise(F.concat(F.lit("-"), ending))
-    tag = F.col("pos") if "pos" in dictionary.columns else inflection
-    return materialize(entries.select(form, lemma, tag.alias("tag"), ending.alias("ending")).distinct())
-
-
-def _lexicon(listed: DataFrame, words: DataFrame) -> Lookup:
-    """The ``readings`` of each form: those listed, or else those guessed from its ending."""
-    endings = listed.where("ending != ''").groupBy("ending", "tag").count().where(F.col("count") >= MIN_ENDING_ENTRIES)
-    forms = materialize(words.select("form").distinct())
-    splits = (
-        forms.join(listed, "form", "left_anti")
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(MAX_ENDING_LENGTH))))
-        .where(F.length("form") - F.col("cut") >= MIN_STEM_LENGTH)
-        .selectExpr("form", "left(form, length(form) - cut) AS lemma", "right(form, cut) AS ending")
-    )
-    guessed = Lookup.measure(endings, "ending").join(splits).join(forms.toDF("lemma"), "lemma", "left_semi")
-    readings = listed.drop("ending").unionByName(guessed.select("form", "lemma", "tag"))
-    per_form = readings.groupBy("form").agg(F.collect_list(F.struct("lemma", "tag")).alias("readings"))
-    return Lookup.build(per_form, "form")
-
-
-def _support(settled: DataFrame) -> Lookup:
-    """How strongly each clue speaks for a tag, on a logarithmic scale on which an unseen clue is 0.
-
-    A lemma counts by its frequency. A neighbour counts by P(tag | neighbour) / P(tag), smoothed by one example that
-    is spread over all tags.
-    """
-    clues = settled.where(F.col("tag").isNotNull()).selectExpr("tag", _CLUES)
-    counts = materialize(clues.groupBy("clue", "word", "tag").count())
-    share = F.sum("count") / F.lit(counts.agg(F.sum("count")).first()[0])
-    shares = Lookup.measure(counts.groupBy("tag").agg(share.alias("share")), "tag")
-    support = "log1p(if(clue = 'lemma', count, count / share)) AS support"
-    return Lookup.measure(shares.join(counts).selectExpr("clue", "word", "tag", support), "clue", "word", "tag")
-
-
-def _gather(words: DataFrame, sentence_keys: list[str]) -> DataFrame:
-    no_reading = F.when(F.col("token").rlike(r"\A\p{Nd}+\z"), "number").otherwise("unknown")
-    return (
-        words.withColumns({"lemma": F.coalesce("lemma", "token"), "tag": F.coalesce("tag", no_reading)})
-        .groupBy(*sentence_keys)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "token", "lemma", "tag"))).alias("words"))
-        .selectExpr(*sentence_keys, "words.token AS tokens", "words.lemma AS lemmas", "words.tag AS tags")
-    )
+
+    forms: pa.Array
+    tags: pa.Array
+    reading_costs: np.ndarray
+    lemmas: pa.Array
+    transition_costs: np.ndarray
+
+    @classmethod
+    def build(cls, readings: DataFrame, transitions: DataFrame) -> Tagger:
+        """From ``(form, pos, lemma, cost)`` and ``(previous_pos, pos, cost)``, where ``start`` opens a sentence.
+
+        Rows with a null are ignored, and forms are matched in lower case. Of rival rows the cheapest counts, and then
+        the first lemma. A transition that is not listed costs more than twice the dearest one that is.
+        """
+        cheapest = F.min(F.struct("cost", "lemma"))
+        entries = readings.dropna().groupBy(lower_case("form"), "pos").agg(cheapest)
+        entries = collect_bounded(entries, "word readings")
+        forms, tags = ({key: at for at, key in enumerate(sorted({row[side] for row in entries}))} for side in (0, 1))
+        shape = len(forms) + 1, max(len(tags), 1)
+        reading_costs, lemmas = np.full(shape, np.inf), np.full(shape, None)
+        reading_costs[-1] = 0
+        for form, tag, (cost, lemma) in entries:
+            reading_costs[forms[form], tags[tag]], lemmas[forms[form], tags[tag]] = cost, lemma
+
+        steps = collect_bounded(transitions.dropna().groupBy("previous_pos", "pos").min("cost"), "tag transitions")
+        transition_costs = np.full((shape[1] + 1, shape[1]), 1.0 + 2 * max((abs(row[2]) for row in steps), default=0))
+        for previous, tag, cost in steps:
+            if tag in tags and (previous in tags or previous == "start"):
+                transition_costs[tags.get(previous, -1), tags[tag]] = cost
+        names = [pa.array(values, pa.string()) for values in (list(forms), list(tags) or [None], lemmas.ravel())]
+        return cls(names[0], names[1], reading_costs, names[2], transition_costs)
+
+    def tag_sentences(self, pages: DataFrame) -> DataFrame:
+        """One row per ``sentence`` of each page's ``text``, from 0, with its ``tokens``, ``lemmas`` and ``tags``.
+
+        The tags are those of least total cost for the whole sentence. An unlisted word is its own lemma and takes its
+        tag from the context alone. The other columns of ``pages`` identify the page, and nothing is shuffled.
+        """
+
+        @F.arrow_udf("array<struct<lemma: string, tag: string>>")
+        def best_readings(words: pa.Array) -> pa.Array:
+            lengths = words.value_lengths().to_numpy()
+            rows = pc.index_in(words.flatten(), self.forms).fill_null(len(self.forms)).to_numpy()
+            chosen = self._cheapest_tags(self.reading_costs[rows], lengths)
+            fields = [self.lemmas.take(rows * len(self.tags) + chosen), self.tags.take(chosen)]
+            return to_lists(pa.StructArray.from_arrays(fields, ["lemma", "tag"]), lengths)
+
+        token_lists = F.filter(F.transform(sentences("text"), tokens), lambda found: F.size(found) > 0)
+        split = pages.select(*page_identity(pages), F.posexplode(token_lists).alias("sentence", "tokens"))
+        read = split.withColumn("readings", best_readings(F.transform("tokens", lower_case)))
+        lemmas = F.zip_with("readings.lemma", "tokens", lambda lemma, token: F.coalesce(lemma, token))
+        return read.select(*split.columns, lemmas.alias("lemmas"), F.col("readings.tag").alias("tags"))
+
+    def _cheapest_tags(self, costs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The Viterbi algorithm, advancing all sentences of a batch one word at a time. Ties go to the first tag."""
+        ends, came_from = np.cumsum(lengths), np.zeros(costs.shape, np.int32)
+        starts = ends - lengths
+        costs[starts] += self.transition_costs[-1]
+        later_words = [starts[lengths > position] + position for position in range(1, lengths.max())]
+        for words in later_words:
+            paths = costs[words - 1, :, None] + self.transition_costs[:-1]
+            came_from[words] = paths.argmin(axis=1)
+            costs[words] += paths.min(axis=1)
+        chosen = costs.argmin(axis=1)
+        for words in reversed(later_words):
+            chosen[words - 1] = came_from[words, chosen[words]]
+        return chosen

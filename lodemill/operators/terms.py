@@ -6,13 +6,13 @@ per page; if the pages are partitioned by part of their identity, no token is sh
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodemill.functions.text import lower_case, tokens
-from lodemill.plans.concurrency import run_concurrently
 from lodemill.plans.lookup import Lookup
 
 MIN_TERM_LENGTH = 3
@@ -24,15 +24,28 @@ def page_identity(pages: DataFrame) -> list[str]:
     return [name for name in pages.columns if name != "text"]
 
 
-def lemma_lookup(dictionary: DataFrame) -> Lookup:
-    """One ``lemma`` per ``form`` of a dictionary: of several, the first in code point order."""
-    entries = dictionary.dropna(subset=["form", "lemma"])
-    return Lookup.build(entries.groupBy("form").agg(F.min("lemma").alias("lemma")), "form")
+@dataclass(frozen=True)
+class Lemmatizer:
+    """Looks a token's lower case up among the ``listed`` forms, else tries the ``rules``, else leaves it as it is."""
+
+    listed: Lookup
+    rules: Callable[[Column], Column]
+
+    @classmethod
+    def build(cls, dictionary: DataFrame, rules: Callable[[Column], Column] = lambda _: F.lit(None)) -> Lemmatizer:
+        """From ``(form, lemma)``. Of several lemmas for one form, the first in code point order counts."""
+        entries = dictionary.dropna(subset=["form", "lemma"])
+        return cls(Lookup.build(entries.groupBy("form").agg(F.min("lemma").alias("lemma")), "form"), rules)
 
+    def lemma_lists(self, pages: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``lemmas``, one per token."""
+        return self.lemma_rows(pages).groupBy(*page_identity(pages)).agg(_in_text_order("lemma").alias("lemmas"))
 
-def lemmatize(pages: DataFrame, lemmas: Lookup) -> DataFrame:
-    """Replace ``text`` by ``lemmas``, one per token. A token whose lower case is not a listed form stays as it is."""
-    return _lemma_rows(pages, lemmas).groupBy(*page_identity(pages)).agg(_in_text_order("lemma").alias("lemmas"))
+    def lemma_rows(self, pages: DataFrame) -> DataFrame:
+        """One row per token, and one of nulls for a page without any."""
+        rows = pages.select(*page_identity(pages), F.posexplode_outer(tokens("text")).alias("position", "token"))
+        looked_up = self.listed.join(rows.withColumn("form", lower_case("token")), "left")
+        return looked_up.withColumn("lemma", F.coalesce("lemma", self.rules(F.col("form")), "token"))
 
 
 @dataclass(frozen=True)
@@ -43,17 +56,14 @@ class TermExtractor:
     with fewer than :data:`MIN_TERMS_PER_DOCUMENT` terms are not documents.
     """
 
-    lemmas: Lookup
+    lemmas: Lemmatizer
     stop_words: Lookup
     fold_stop_words: bool = False
 
     @classmethod
-    def build(cls, dictionary: DataFrame, stop_words: DataFrame, fold_stop_words: bool = False) -> TermExtractor:
+    def build(cls, lemmas: Lemmatizer, stop_words: DataFrame, fold_stop_words: bool = False) -> TermExtractor:
         words = stop_words.select(lower_case("word").alias("word")) if fold_stop_words else stop_words
-        lookups = run_concurrently(
-            words.sparkSession, lambda: lemma_lookup(dictionary), lambda: Lookup.build(words, "word")
-        )
-        return cls(*lookups, fold_stop_words)
+        return cls(lemmas, Lookup.measure(words, "word"), fold_stop_words)
 
     def term_lists(self, pages: DataFrame) -> DataFrame:
         """The documents, with their ``terms`` in text order."""
@@ -75,17 +85,10 @@ class TermExtractor:
 
     def _term_rows(self, pages: DataFrame) -> DataFrame:
         lemma = F.col("lemma")
-        words = _lemma_rows(pages, self.lemmas).where(lemma.rlike(rf"\A\p{{L}}{{{MIN_TERM_LENGTH},}}+\z"))
+        words = self.lemmas.lemma_rows(pages).where(lemma.rlike(rf"\A\p{{L}}{{{MIN_TERM_LENGTH},}}+\z"))
         words = words.withColumn("word", lower_case(lemma) if self.fold_stop_words else lemma)
         return self.stop_words.join(words, "left_anti").withColumn("term", lower_case(lemma))
 
 
-def _lemma_rows(pages: DataFrame, lemmas: Lookup) -> DataFrame:
-    """One row per token, and one of nulls for a page without any."""
-    rows = pages.select(*page_identity(pages), F.posexplode_outer(tokens("text")).alias("position", "token"))
-    looked_up = lemmas.join(rows.withColumn("form", lower_case("token")), "left")
-    return looked_up.withColumn("lemma", F.coalesce("lemma", "token"))
-
-
 def _in_text_order(name: str) -> Column:
     return F.sort_array(F.collect_list(F.when(F.col(name).isNotNull(), F.struct("position", name))))[name]

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodemill.functions.vectors import unit
+from lodemill.operators.batches import to_lists
 from lodemill.plans.lookup import Lookup
-from lodemill.plans.numbering import top_per_group, top_rows
+from lodemill.plans.numbering import top_rows
 from lodemill.plans.storage import materialize
 
 VOCABULARY_SIZE = 20_000
@@ -59,12 +63,12 @@ class Corpus:
 
     def entries(self) -> DataFrame:
         """The matrix in long form: ``term_id``, ``term``, ``tf`` and ``weight`` per document and vocabulary term."""
-        return self._entries("inner")
+        entries = self.vocabulary.join(self.bags.select(*self.identity, F.inline("bag")))
+        return entries.select(*self.identity, "term_id", "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
 
     def vectors(self) -> DataFrame:
         """The matrix by rows: ascending ``term_ids`` with their ``counts`` and ``weights``, possibly empty."""
-        entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf", "weight"))
-        rows = self._entries("left").groupBy(*self.identity).agg(F.sort_array(F.collect_list(entry)).alias("row"))
+        rows = self._rows(heaviest_first=False)
         return rows.selectExpr(*self.identity, "row.term_id AS term_ids", "row.tf AS counts", "row.weight AS weights")
 
     def unit_vectors(self) -> DataFrame:
@@ -75,8 +79,22 @@ class Corpus:
 
     def top_terms(self, count: int) -> DataFrame:
         """The ``count`` heaviest entries of every document with their ``place``, ties to the smaller ``term_id``."""
-        return top_per_group(self.entries(), self.identity, [F.desc("weight"), "term_id"], count)
-
-    def _entries(self, how: str) -> DataFrame:
-        entries = self.vocabulary.join(self.bags.select(*self.identity, F.inline("bag")), how)
-        return entries.select(*self.identity, "term_id", "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
+        heaviest = F.posexplode(F.slice("row", 1, count)).alias("place", "entry")
+        rows = self._rows(heaviest_first=True).select(*self.identity, heaviest)
+        return rows.select(*self.identity, "entry.*", (F.col("place") + 1).alias("place"))
+
+    def _rows(self, heaviest_first: bool) -> DataFrame:
+        """Each document's sorted ``row`` of entries, made where its bag lies, as the vocabulary is of bounded size."""
+        vocabulary = self.vocabulary.table.select("term_id", "term", "idf").toArrow().sort_by("term_id")
+
+        @F.arrow_udf("array<struct<term_id: int, term: string, tf: bigint, weight: double>>")
+        def row(bags: pa.Array) -> pa.Array:
+            term_ids = pc.index_in(bags.flatten().field("term"), vocabulary["term"].combine_chunks())
+            known, term_ids = term_ids.is_valid(), term_ids.drop_null().to_numpy()
+            owners, (terms, counts) = bags.value_parent_indices().filter(known), bags.flatten().filter(known).flatten()
+            weights = counts.to_numpy() * vocabulary["idf"].to_numpy()[term_ids]
+            entries = pa.StructArray.from_arrays([term_ids, terms, counts, weights], ["term_id", "term", "tf", "weight"])
+            order = np.lexsort((term_ids, -weights * heaviest_first, owners))
+            return to_lists(entries.take(order), np.bincount(owners, minlength=len(bags)))
+
+        return self.bags.select(*self.identity, row("bag").alias("row"))

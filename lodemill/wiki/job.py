@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodemill.functions import english
 from lodemill.functions.vectors import sparse_vector
-from lodemill.operators.terms import TermExtractor
+from lodemill.operators.terms import Lemmatizer, TermExtractor
 from lodemill.operators.tfidf import VOCABULARY_SIZE, Corpus
-from lodemill.plans.layout import spread_by
 from lodemill.plans.local import local_frame
-from lodemill.plans.numbering import stable_ids
+from lodemill.plans.numbering import bucketed_ids
 from lodemill.sources.lines import read_words
 from lodemill.sources.tables import Tables, is_table, write_tables
 from lodemill.sources.xml_records import RECORD_KEYS
@@ -16,16 +16,18 @@ from lodemill.wiki import pages
 _DICTIONARY_SCHEMA = "form string, lemma string"
 
 
-def read_dictionary(spark: SparkSession, path: str | None) -> DataFrame:
-    """Word forms and their lemmas, from a table or a tab-separated file. Without one, words stay as they are."""
-    if path is None:
-        return local_frame(spark, [], _DICTIONARY_SCHEMA)
-    return spark.read.parquet(path) if is_table(path) else spark.read.csv(path, _DICTIONARY_SCHEMA, sep="\t", quote="")
+def lemmatizer(spark: SparkSession, dictionary: str | None) -> Lemmatizer:
+    """The lemmas in a table or a tab-separated file of word forms or, without one, those of everyday English."""
+    if dictionary is None:
+        return Lemmatizer.build(local_frame(spark, english.EXCEPTIONS, _DICTIONARY_SCHEMA), english.regular_base_form)
+    if is_table(dictionary):
+        return Lemmatizer.build(spark.read.parquet(dictionary))
+    return Lemmatizer.build(spark.read.csv(dictionary, _DICTIONARY_SCHEMA, sep="\t", quote=""))
 
 
 def term_extractor(spark: SparkSession, stop_words: str, dictionary: str | None) -> TermExtractor:
     """The extractor for the stop-word file and the dictionary at these paths."""
-    return TermExtractor.build(read_dictionary(spark, dictionary), read_words(spark, stop_words))
+    return TermExtractor.build(lemmatizer(spark, dictionary), read_words(spark, stop_words))
 
 
 def run(
@@ -45,8 +47,8 @@ def run(
     - ``vectors``: per document, its term ``counts`` and TF-IDF ``weights`` as sparse MLlib vectors
     - ``matrix``: the same in long form, one row per document and term
     """
-    texts = pages.page_texts(spread_by(pages.read_dump(spark, dump), *RECORD_KEYS))
-    bags = stable_ids(term_extractor(spark, stop_words, dictionary).term_bags(texts), RECORD_KEYS, "doc_id")
+    texts = bucketed_ids(pages.page_texts(pages.read_dump(spark, dump)), RECORD_KEYS, "doc_id")
+    bags = term_extractor(spark, stop_words, dictionary).term_bags(texts.drop(*RECORD_KEYS))
     corpus = Corpus.build(bags.select("doc_id", "title", "bag"), vocabulary_size)
     terms = corpus.vocabulary.table.count()
     vectors = [sparse_vector(terms, "term_ids", name).alias(name) for name in ("counts", "weights")]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill.functions import wikitext, xml
-from lodemill.plans.layout import spread_by, with_column_once
+from lodemill.plans.layout import spread, with_column_once
 from lodemill.sources.tables import is_table
 from lodemill.sources.xml_records import read_xml_records, split_xml_pieces
 
@@ -17,14 +17,14 @@ LANDED_SCHEMA = "record_id bigint, file_name string, page_xml string"
 def read_dump(spark: SparkSession, path: str, tag: str = PAGE_TAG) -> DataFrame:
     """Every page of XML dump files, or of a ``.parquet`` table in which they were landed, as ``xml``."""
     if is_table(path):
-        return split_xml_pieces(spark.read.parquet(path).withColumnRenamed("page_xml", "xml"), tag)
-    return read_xml_records(spark, path, tag)
+        return split_xml_pieces(spread(spark.read.parquet(path)).withColumnRenamed("page_xml", "xml"), tag)
+    return spread(read_xml_records(spark, path, tag))
 
 
 def landed_pages(landed: DataFrame) -> DataFrame:
-    """``(record_id, xml)`` for the first page of each landed piece, partitioned for the work on its words."""
+    """``(record_id, xml)`` for the first page of each landed piece."""
     first_page = F.get(xml.records(F.col("page_xml"), PAGE_TAG), 0)
-    return spread_by(landed.select("record_id", "page_xml"), "record_id").select("record_id", first_page.alias("xml"))
+    return spread(landed.select("record_id", "page_xml")).select("record_id", first_page.alias("xml"))
 
 
 def page_fields(pages: DataFrame) -> DataFrame:

@@ -1,20 +1,24 @@
-"""Text questions about a data folder with the tables ``wiki_dump``, ``stop_words`` and ``lemma_forms``."""
+"""Text questions about a data folder with the tables ``wiki_dump``, ``stop_words`` and ``lemma_forms``.
+
+Tagging needs parts of speech, and so reads ``wiki_articles``, ``word_readings`` and ``tag_transitions`` instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill.functions.rendering import rendered_text
-from lodemill.operators import tagging, terms, tfidf, topics
+from lodemill.operators import terms, tfidf, topics
 from lodemill.operators.neighbours import best_by_sparse_cosine
+from lodemill.operators.tagging import Tagger
+from lodemill.plans.layout import spread_by
 from lodemill.plans.local import empty_without_training_rows
 from lodemill.plans.numbering import stable_ids
 from lodemill.plans.storage import materialize, output_path
 from lodemill.sources.tables import read_table, table_path
-from lodemill.wiki import job, pages
+from lodemill.wiki import job, pages, search
 
 TOP_TERMS = 10
 RELATED_PAGES = 5
-CONCEPTS = 10
 TOPICS = 10
 
 
@@ -23,7 +27,8 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.page_texts(_pages(spark, data_dir))
+    """The plain texts, partitioned for the work on their words."""
+    return spread_by(pages.page_texts(_pages(spark, data_dir)), "record_id")
 
 
 def _extractor(spark: SparkSession, data_dir: str) -> terms.TermExtractor:
@@ -41,7 +46,14 @@ def _corpus(spark: SparkSession, data_dir: str) -> tfidf.Corpus:
 def wiki_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the TF-IDF job on the dump and return its matrix in long form."""
     dump, stop_words, dictionary = (table_path(data_dir, name) for name in ("wiki_dump", "stop_words", "lemma_forms"))
-    return job.run(spark, dump, stop_words, output_path(spark, "tfidf"), dictionary)["matrix"].drop("doc_id")
+    return job.run(spark, dump, stop_words, output_path(spark, "wiki_tfidf_job"), dictionary)["matrix"].drop("doc_id")
+
+
+@empty_without_training_rows("term string, place int, record_id bigint, title string, score double, tf bigint")
+def wiki_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the dump by its latent concepts, and return the ten pages that best match each term."""
+    dump, stop_words, dictionary = (table_path(data_dir, name) for name in ("wiki_dump", "stop_words", "lemma_forms"))
+    return search.run(spark, dump, stop_words, output_path(spark, "wiki_search_job"), dictionary)["matches"]
 
 
 def wiki_dump_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +68,7 @@ def wiki_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's words, without markup."""
-    return _texts(spark, data_dir).withColumnRenamed("text", "plain_text")
+    return pages.page_texts(_pages(spark, data_dir)).withColumnRenamed("text", "plain_text")
 
 
 def wiki_rendered_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +79,18 @@ def wiki_rendered_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its list of dictionary base forms."""
-    return terms.lemmatize(_texts(spark, data_dir), terms.lemma_lookup(read_table(spark, data_dir, "lemma_forms")))
+    return job.lemmatizer(spark, table_path(data_dir, "lemma_forms")).lemma_lists(_texts(spark, data_dir))
+
+
+def wiki_default_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its list of base forms by the built-in rules for English, for a dump without a dictionary."""
+    return job.lemmatizer(spark, None).lemma_lists(_texts(spark, data_dir))
 
 
 def wiki_context_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence with the lemma and the tag that each of its words has in that context."""
-    return tagging.tag_sentences(_texts(spark, data_dir), read_table(spark, data_dir, "lemma_forms"))
+    tagger = Tagger.build(read_table(spark, data_dir, "word_readings"), read_table(spark, data_dir, "tag_transitions"))
+    return tagger.tag_sentences(pages.page_texts(pages.landed_pages(read_table(spark, data_dir, "wiki_articles"))))
 
 
 def wiki_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +132,7 @@ def wiki_related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training_rows(topics.CONCEPTS_SCHEMA)
 def wiki_latent_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten main concepts of the corpus, by singular value decomposition of its TF-IDF matrix."""
-    return topics.latent_concepts(_corpus(spark, data_dir), CONCEPTS, TOP_TERMS)
+    return topics.latent_concepts(_corpus(spark, data_dir), search.CONCEPTS, TOP_TERMS)
 
 
 @empty_without_training_rows("record_id bigint, title string, cluster int, distance double")

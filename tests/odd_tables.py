@@ -124,6 +124,9 @@ TABLES = {
     ],
     "stop_words": [{"word": "école"}, {"word": "here"}],
     "lemma_forms": [{"form": form, "lemma": lemma} for form, lemma in _FORMS],
+    "wiki_articles": [],
+    "word_readings": [],
+    "tag_transitions": [],
 }
 
 

@@ -1,5 +1,8 @@
 """Markup, terms, tagging and topics. The broken markup and the sentences are made up for the tests."""
 
+import itertools
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,18 +10,21 @@ from pyspark.sql import functions as F
 from lodemill.functions.rendering import rendered_text
 from lodemill.functions.text import sentences
 from lodemill.functions.wikitext import plain_text
-from lodemill.operators import tagging, topics
-from lodemill.operators.terms import TermExtractor
+from lodemill.operators import topics
+from lodemill.operators.tagging import Tagger
+from lodemill.operators.terms import Lemmatizer, TermExtractor
 from lodemill.operators.tfidf import Corpus
 from lodemill.plans.local import local_frame
-from lodemill.wiki import queries, sql
-from tests.support import data_folder, rows_of, sql_rows
+from lodemill.wiki import job, queries, sql
+from tests.test_neighbours import assert_mostly_best, lists_of
+from tests.support import data_folder, physical_plan, rows_of, settings, sql_rows
 
 RENDERINGS = {
     "One\nline.\n\n\nNext ''one'' '''here'''.": "One line.\nNext one here.",
     "Intro\n== Head = ing ==\nBody<br/>more\n----\n__TOC__End": "Intro\nHead = ing\nBody\nmore\nEnd",
     "* a\n** b\n* c\nafter": "• a\n  • b\n• c\nafter",
     "# a\n## b\n## c\n#* d\n# e\n## f\n\n# again": "1. a\n  1. b\n  2. c\n  • d\n2. e\n  1. f\n1. again",
+    "####### a\n####### b\n*****#c": "            1. a\n            2. b\n          1. c",
     "; term\n: meaning": "term\nmeaning",
     "a&nbsp;b &eacute; &#65;&#x1F332; &amp;lt; &bogus; &#xD800; R&D": "a\xa0b é A🌲 &lt; &bogus; &#xD800; R&D",
     "<nowiki>[[not]] {{a}} <!-- link --></nowiki> <!-- <nowiki> -->x": "[[not]] {{a}} <!-- link --> x",
@@ -41,7 +47,7 @@ def texts(spark, values):
 
 def extractor(spark, stop_words=(), **options):
     words = local_frame(spark, [(word,) for word in stop_words], "word string")
-    return TermExtractor.build(local_frame(spark, [], "form string, lemma string"), words, **options)
+    return TermExtractor.build(Lemmatizer.build(local_frame(spark, [], "form string, lemma string")), words, **options)
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +73,22 @@ def test_stop_words_are_tested_before_lower_casing_unless_folded(spark):
     assert extractor(spark, ["THE"], fold_stop_words=True).term_lists(pages).first().terms == ["café", "river"]
 
 
+def test_english_words_get_base_forms_without_a_dictionary(spark):
+    words = "Cities tried boxes glasses rivers stopped running created settled making hoped opened singing played was"
+    bases = "city try box glass river stop run create settle make hope open sing play be"
+    unchanged = "Paris this bus class king thing need red news 1990s cafés"
+    lemmas = job.lemmatizer(spark, None).lemma_lists(texts(spark, [f"{words} {unchanged}"])).first().lemmas
+    assert lemmas == f"{bases} {unchanged}".split()
+
+
+def test_pages_are_not_shuffled_for_row_by_row_work_nor_bags_for_their_vectors(spark, sample_dir):
+    corpus = Corpus.build(extractor(spark).term_bags(texts(spark, ["oak elm"])))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        row_by_row = queries.wiki_page_fields, queries.wiki_plain_text, queries.wiki_rendered_text
+        frames = [query(spark, sample_dir) for query in (*row_by_row, queries.wiki_context_lemmas)]
+        assert not any("Exchange" in physical_plan(frame) for frame in (*frames, corpus.vectors(), corpus.top_terms(1)))
+
+
 def test_terms_do_not_depend_on_the_locale(spark):
     locale = spark._jvm.java.util.Locale
     usual = locale.getDefault()
@@ -91,25 +113,43 @@ def test_sentences_do_not_end_at_initials_or_before_lower_case(spark):
     assert found == ["J. Doe left, e.g. early.", '"Why?"', "Because!", "終。", "次"]
 
 
+def tagger(spark, readings, transitions):
+    return Tagger.build(
+        local_frame(spark, readings, "form string, pos string, lemma string, cost int"),
+        local_frame(spark, transitions, "previous_pos string, pos string, cost int"),
+    )
+
+
 def test_context_decides_between_the_readings_of_a_word(spark):
-    entries = [("leaves", "leaf", "noun"), ("leaves", "leave", "verb"), ("saw", "saw", "noun"), ("saw", "see", "verb")]
-    entries += [(f"{noun}s", noun, "noun") for noun in ("tree", "dog", "road")]
-    entries += [("ran", "run", "verb"), (None, "x", None)]
-    dictionary = local_frame(spark, entries, "form string, lemma string, pos string")
-    ambiguous, plain = "The leaves. She leaves. The saw. She saw 2 owls.", "The trees. The dog. She ran. An owl."
-    pages = texts(spark, [ambiguous, plain, "..."])
-    tagged = rows_of(tagging.tag_sentences(pages, dictionary).where("id = 0").drop("id"))
-    assert [lemmas[1] for _, _, lemmas, _ in tagged] == ["leaf", "leave", "saw", "see"]
-    assert tagged[3][2:] == (["She", "see", "2", "owl"], ["unknown", "verb", "number", "noun"])
-
-
-def test_tagged_sentences_cover_every_token_in_order(spark, odd_dir):
-    found = {}
-    for row in sorted(queries.wiki_context_lemmas(spark, odd_dir).collect(), key=lambda row: row.sentence):
-        assert len(row.tokens) == len(row.lemmas) == len(row.tags)
-        found.setdefault(row.record_id, []).extend(row.tokens)
-    all_tokens = rf"SELECT record_id, regexp_extract_all(plain_text, '[\p{{L}}\p{{Nd}}]+') FROM ({sql.PLAIN_TEXTS})"
-    assert found == {record_id: tokens for record_id, tokens in sql_rows(odd_dir, all_tokens) if tokens}
+    readings = [("leaves", "noun", "leaf", 1), ("leaves", "verb", "leave", 2), ("leaves", "verb", "dearer", 3)]
+    readings += [("The", "determiner", "the", 0), ("she", "pronoun", "she", 0), ("she", None, "x", 0)]
+    transitions = [("determiner", "noun", 1), ("pronoun", "verb", 1), ("verb", "noun", 4), ("verb", "verb", None)]
+    tagged = tagger(spark, readings, transitions).tag_sentences(texts(spark, ["The leaves. She leaves Owls.", "..."]))
+    assert rows_of(tagged.drop("tokens")) == [
+        (0, 0, ["the", "leaf"], ["determiner", "noun"]),
+        (0, 1, ["she", "leave", "Owls"], ["pronoun", "verb", "noun"]),
+    ]
+
+
+def test_tags_are_the_cheapest_of_all_sequences(spark):
+    draw = random.Random(3)
+    reading = {(form, tag): draw.randrange(10**6) for form in "abcd" for tag in "xyz"}
+    step = {(previous, tag): draw.randrange(10**6) for previous in ("start", *"xyz") for tag in "xyz"}
+    model = tagger(spark, [(*key, "", reading[key]) for key in reading], [(*key, step[key]) for key in step])
+    pages = texts(spark, [" ".join(draw.choices("abcd?", k=draw.randint(1, 6))).replace("?", "e") for _ in range(60)])
+    for words, tags in rows_of(model.tag_sentences(pages).select("tokens", "tags")):
+        costs = {
+            path: sum(map(step.get, zip(("start", *path), path))) + sum(reading.get(key, 0) for key in zip(words, path))
+            for path in itertools.product("xyz", repeat=len(words))
+        }
+        assert costs[tuple(tags)] == min(costs.values())
+
+
+def test_articles_are_tagged_throughout_and_many_lemmas_depend_on_context(spark, sample_dir):
+    words = queries.wiki_context_lemmas(spark, sample_dir).select(F.inline(F.arrays_zip("tokens", "lemmas", "tags")))
+    words = words.toPandas()
+    assert words.notna().all(axis=None) and words.tags.nunique() == 8
+    assert (words.groupby("tokens").lemmas.transform("nunique") > 1).mean() > 0.05
 
 
 def tfidf_matrix(data_dir):
@@ -135,15 +175,14 @@ def test_a_matrix_of_low_rank_has_few_concepts(spark):
     assert len(concepts) == 2 and concepts[1].top_terms == ["oak"]
 
 
-@pytest.fixture(scope="module")
-def unit_documents(sample_dir):
-    ids, matrix = tfidf_matrix(sample_dir)
+def unit_documents(data_dir):
+    ids, matrix = tfidf_matrix(data_dir)
     lengths = np.linalg.norm(matrix, axis=1)
     return np.array(ids)[lengths > 0].tolist(), matrix[lengths > 0] / lengths[lengths > 0, None]
 
 
-def test_page_clusters_are_coherent_and_converged(spark, sample_dir, unit_documents):
-    ids, units = unit_documents
+def test_page_clusters_are_coherent_and_converged(spark, sample_dir):
+    ids, units = unit_documents(sample_dir)
     rows = sorted(queries.wiki_page_clusters(spark, sample_dir).collect())
     assert [row.record_id for row in rows] == ids
     own, cosines, others = np.array([row.cluster for row in rows]), units @ units.T, ~np.eye(len(ids), dtype=bool)
@@ -153,13 +192,23 @@ def test_page_clusters_are_coherent_and_converged(spark, sample_dir, unit_docume
     np.testing.assert_allclose([row.distance for row in rows], distances.min(axis=0), atol=1e-6)
 
 
-def test_related_pages_are_the_exact_best(spark, sample_dir, unit_documents):
-    ids, units = unit_documents
-    cosines = units @ units.T - np.eye(len(ids)) * 2
-    best = -np.sort(-cosines, axis=1)[:, :5]
-    rows = queries.wiki_related_pages(spark, sample_dir).collect()
-    assert len(rows) == (best > 0).sum()
-    for record_id, place, related_id, similarity in rows:
-        page = ids.index(record_id)
-        assert similarity == pytest.approx(best[page, place - 1], abs=1e-12)
-        assert similarity == pytest.approx(cosines[page, ids.index(related_id)], abs=1e-12)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_related_pages_are_mostly_the_exact_best(spark, size):
+    ids, units = unit_documents(data_folder(size))
+    place = {record_id: at for at, record_id in enumerate(ids)}
+    lists = lists_of(queries.wiki_related_pages(spark, data_folder(size)).toDF("query", "place", "candidate", "score"))
+    by_place = {place[page]: [(place[other], score) for other, score in found] for page, found in lists.items()}
+    assert_mostly_best(by_place, units @ units.T)
+
+
+def test_search_lists_the_closest_pages_in_the_latent_space(spark, sample_dir):
+    ids, matrix = tfidf_matrix(sample_dir)
+    concepts = np.linalg.svd(matrix, full_matrices=False).Vh[:10].T
+    terms, pages = (side / np.linalg.norm(side, axis=1)[:, None] for side in (concepts, matrix @ concepts))
+    cosines, term_ids = terms @ pages.T, dict(sql_rows(sample_dir, f"SELECT term, term_id FROM ({sql.VOCABULARY})"))
+    found = queries.wiki_search_job(spark, sample_dir).toPandas()
+    term, page = found.term.map(term_ids), np.searchsorted(ids, found.record_id)
+    assert len(found) == len(set(zip(term, page))) == 10 * (np.linalg.norm(concepts, axis=1) >= 1e-9).sum()
+    np.testing.assert_allclose(found.score, cosines[term, page], atol=1e-3)
+    np.testing.assert_allclose(found.score, -np.sort(-cosines, axis=1)[term, found.place - 1], atol=1e-3)
+    assert ((found.tf > 0) == (matrix[page, term] > 0)).all() and (found.tf > 0).mean() >= 3 * (matrix > 0).mean()
