@@ -6,16 +6,18 @@ from pathlib import Path
 import pytest
 
 from lodemill.cli import build_parser, main
-from lodemill.commands import named_queries
+from lodemill.commands import merge_plays, named_queries
 from lodemill.cover import job as cover_job
 from lodemill.cover import sql as cover_sql
+from lodemill.errors import ChangedFile
 from lodemill.linkage import sql as linkage_sql
 from lodemill.linkage.pairs import pair_table
 from lodemill.music import sql as music_sql
 from lodemill.operators.trees import TreeSettings
 from lodemill.sources.versions import Versions
 from lodemill.wiki import sql as wiki_sql
-from tests.support import assert_matches_sql, data_folder, rows_of, sql_rows
+from tests.odd_tables import page
+from tests.support import assert_matches_sql, data_folder, export_files, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -23,20 +25,11 @@ def small_dir():
     return data_folder("sf0.001")
 
 
-def export_files(data_dir: str, table: str, folder: Path) -> str:
-    """Write a table of ``(id, file name, text)`` as the files that it was landed from."""
-    folder.mkdir()
-    for _, name, text in sorted(sql_rows(data_dir, f"SELECT * FROM {table}")):
-        if text is not None:
-            with (folder / name).open("a") as file:
-                print(text, file=file)
-    return str(folder)
-
-
 def test_linkage_from_csv_files(spark, small_dir, tmp_path, capsys):
     main(["linkage", export_files(small_dir, "pair_lines", tmp_path / "pairs"), f"{tmp_path}/out"], spark)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/crosstab"), small_dir, linkage_sql.DELIVERED_CROSSTAB)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/schema"), small_dir, linkage_sql.INFERRED_TYPES)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/line_preview"), small_dir, linkage_sql.LINE_PREVIEW)
     preview = spark.read.parquet(f"{tmp_path}/out/preview").drop("line_id", "file_name")
     assert_matches_sql(preview, small_dir, linkage_sql.FIRST_PAIRS)
     assert "non_matches" in capsys.readouterr().out
@@ -63,7 +56,7 @@ def test_recommender_from_text_files(spark, small_dir, tmp_path):
 def test_cover_from_a_headerless_csv_and_classifying_with_its_model(spark, small_dir, tmp_path):
     plots = sql_rows(small_dir, "SELECT * EXCLUDE (plot_id) FROM cover_plots")
     source = tmp_path / "plots.csv"
-    source.write_text("".join(",".join("" if cell is None else str(cell) for cell in plot) + "\n" for plot in plots))
+    source.write_text("".join(",".join("" if cell is None else f"{cell}.0" for cell in plot) + "\n" for plot in plots))
     reports = cover_job.run(spark, str(source), f"{tmp_path}/out", grid=TreeSettings.grid(max_depth=(1, 6)))
     assert reports["predictions"].count() + reports["unusable"].count() == len(plots)
     evaluation = {(row.model, row.split): row for row in reports["evaluation"].collect()}
@@ -106,14 +99,38 @@ def test_merging_the_same_files_again_changes_nothing(spark, small_dir, tmp_path
     for _ in range(2):
         main(["merge-pairs", source, f"{tmp_path}/table", "--initial", f"{small_dir}/record_pairs.parquet"], spark)
     table = pair_table(Versions(spark, f"{tmp_path}/table"))
-    assert table.versions.numbers() == [0, 1]
+    assert table.versions.numbers() == range(2)
     assert_matches_sql(table.rows(), small_dir, linkage_sql.MERGED_PAIRS)
 
 
+def test_merges_tell_files_apart_by_path_and_refuse_changed_ones(spark, tmp_path):
+    (tmp_path / "aliases.txt").write_text("11\t10\n")
+
+    def merge(day: str, plays: str) -> list[tuple]:
+        (tmp_path / day).mkdir(exist_ok=True)
+        (tmp_path / day / "user_artist_data.txt").write_text(plays)
+        merged = merge_plays(spark, f"{tmp_path}/{day}", f"{tmp_path}/aliases.txt", f"{tmp_path}/table")
+        return rows_of(merged["totals"].drop("action"))
+
+    assert merge("monday", "1 10 2\n") == [(1, 10, 2)]
+    assert merge("tuesday", "1 11 5\n") == merge("tuesday", "1 11 5\n") == [(1, 10, 7)]
+    with pytest.raises(ChangedFile, match="monday/user_artist_data.txt"):
+        merge("monday", "1 10 3\n")
+
+
+def test_search_from_xml_files_with_the_default_lemmas(spark, tmp_path):
+    texts = ["oaks elms", "elms ashes", "cods eels", "eels rays"]
+    (tmp_path / "dump.xml").write_text("".join(page(text, text) for text in texts))
+    (tmp_path / "stop.txt").write_text("the\n")
+    main(["search", f"{tmp_path}/dump.xml", f"{tmp_path}/stop.txt", f"{tmp_path}/out"], spark)
+    found = rows_of(spark.read.parquet(f"{tmp_path}/out/matches").where("term = 'oak'").select("place", "title", "tf"))
+    assert found[0] == (1, "oaks elms", 1) and [tf for *_, tf in found[1:]] == [0, 0, 0]
+
+
 def test_watching_an_inbox_a_few_files_at_a_time(spark, small_dir, tmp_path):
     inbox = export_files(small_dir, "play_lines", tmp_path / "inbox")
     main(["watch-plays", inbox, f"{tmp_path}/out", f"{small_dir}/alias_lines.parquet", "--files-per-batch", "3"], spark)
-    assert len(list(tmp_path.glob("out/batches/*/changes"))) == 2
+    assert len(list(tmp_path.glob("out/batches/*/*/changes"))) == 2
 
 
 @pytest.mark.parametrize(
@@ -139,7 +156,7 @@ def test_other_commands_write_and_show_rows(spark, small_dir, tmp_path, capsys,
 def test_a_named_query_delivers_its_tables_beside_its_result(spark, small_dir, tmp_path):
     main(["query", "cover_train_test_split", small_dir, "--output", f"{tmp_path}/out"], spark)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/result"), small_dir, cover_sql.SPLIT)
-    test_side = spark.read.parquet(f"{tmp_path}/out/plots/test").select("plot_id", "split")
+    test_side = spark.read.parquet(f"{tmp_path}/out/cover_train_test_split/test").select("plot_id", "split")
     assert_matches_sql(test_side, small_dir, f"SELECT * FROM ({cover_sql.SPLIT}) WHERE split = 'test'")
     with pytest.raises(SystemExit):
         build_parser().parse_args(["query", "no_such_query", small_dir])

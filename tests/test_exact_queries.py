@@ -22,6 +22,7 @@ from tests.support import assert_matches_sql, physical_plan, settings
 EXPECTED = {
     linkage.linkage_job: linkage_sql.DELIVERED_CROSSTAB,
     linkage.pair_lines_without_headers: linkage_sql.LINES_WITHOUT_HEADERS,
+    linkage.pair_lines_preview: linkage_sql.LINE_PREVIEW,
     linkage.pairs_schema_report: linkage_sql.INFERRED_TYPES,
     linkage.pairs_ingest: linkage_sql.DELIVERED_PAIRS,
     linkage.pair_match_counts: linkage_sql.MATCH_COUNTS,
@@ -33,6 +34,7 @@ EXPECTED = {
     linkage.pair_threshold_sweep: linkage_sql.THRESHOLD_SWEEP,
     linkage.pairs_upsert: linkage_sql.MERGED_PAIRS,
     linkage.linked_entities: linkage_sql.ENTITIES,
+    linkage.linked_entity_review: linkage_sql.ENTITY_REVIEW,
     music.plays_ingest: music_sql.DELIVERED_PLAYS,
     music.play_id_ranges: music_sql.ID_RANGES,
     music.artists_ingest: music_sql.CATALOGUE,
@@ -51,6 +53,7 @@ EXPECTED = {
     cover.cover_baseline_metrics: cover_sql.BASELINE_METRICS,
     traffic.connections_ingest: traffic_sql.DELIVERED_CONNECTIONS,
     traffic.connection_top_labels: traffic_sql.TOP_LABELS,
+    traffic.connection_drift_report: traffic_sql.FEATURE_DRIFT,
     traffic.connection_category_index: traffic_sql.CATEGORY_INDEX,
     traffic.connection_one_hot: traffic_sql.ONE_HOT,
     traffic.connection_feature_scales: traffic_sql.FEATURE_SCALES,
@@ -90,6 +93,11 @@ def test_query_agrees_with_sql_when_nothing_can_be_broadcast(spark, sample_dir,
         assert_matches_sql(query(spark, sample_dir), sample_dir, EXPECTED[query])
 
 
+def test_drift_is_the_same_when_a_field_spans_many_partitions(spark, odd_dir):
+    with settings(spark, {"spark.sql.shuffle.partitions": 60, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert_matches_sql(traffic.connection_drift_report(spark, odd_dir), odd_dir, traffic_sql.FEATURE_DRIFT)
+
+
 def test_hours_do_not_shift_with_the_session_time_zone(spark, odd_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         assert_matches_sql(streaming.stream_hourly_labels(spark, odd_dir), odd_dir, streaming_sql.HOURLY_LABELS)
