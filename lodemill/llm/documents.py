@@ -7,6 +7,7 @@ empty. Ids may be null or repeated: every row is a document of its own, so a rep
 import os
 import string
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +15,23 @@ from lodemill.plans.layout import spread
 from lodemill.plans.lookup import Lookup
 from lodemill.sources.tables import read_table
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` of a data folder, with a share for every core."""
-    return spread(read_table(spark, data_dir, "documents"))
+    """The ``documents`` of a data folder, :func:`prepared` for the work on their texts."""
+    return prepared(read_table(spark, data_dir, "documents"))
+
+
+def prepared(documents: DataFrame) -> DataFrame:
+    """Give every core a share of a scan, and limit the session's Arrow batches to 8 MiB unless it has its own limit.
+
+    Spark's default batches suit short rows. A batch of documents exists several times over, outside the heap.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, "8m")
+    return spread(documents)
 
 
 def tokenizer_path(file_name: str) -> str:
@@ -50,6 +64,12 @@ def boxed(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("row"))
 
 
+def bounded_sample(frame: DataFrame, count: int, *keys: Column | str) -> pa.Table:
+    """Up to ``count`` rows, chosen by the hash of ``keys``. About twice as many leave their tasks in all."""
+    rows, draw = max(frame.count(), 1), F.xxhash64(*keys)
+    return frame.where(F.pmod(draw, F.lit(rows)) < 2 * count).orderBy(draw).limit(count).toArrow()
+
+
 def marked_texts(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """``(text, marked)`` for every document, where ``marked`` says whether ``chosen`` lists its ``doc_id``."""
     marks = Lookup.build(chosen.select("doc_id", F.lit(True).alias("marked")).distinct(), "doc_id")

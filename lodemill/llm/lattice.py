@@ -44,22 +44,22 @@ class Lattice:
         self._pieces = Lookup.build(local_frame(spark, edges, "piece string, edge bigint"), "piece")
 
     def segment(self, words: DataFrame) -> DataFrame:
-        """``(word, ids)`` for each distinct ``word`` of 1 to :data:`MAX_WORD_BYTES` bytes.
+        """Add the ``ids`` of each ``word`` of 1 to :data:`MAX_WORD_BYTES` bytes. The rows must be distinct.
 
-        Words that are already partitioned by ``word`` are not shuffled, and neither are their edges.
+        If they are already partitioned by some of their columns, no edge is shuffled.
         """
         substrings = (
-            words.sortWithinPartitions("word")
-            .select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
+            words.sortWithinPartitions(words.columns)
+            .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
             .withColumn("length", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(self._longest)))))
             .withColumn("piece", F.col("word").substr(F.col("end") - F.col("length") + 1, F.col("length")))
         )
         edges = self._pieces.join(substrings, "left").where("edge IS NOT NULL OR length = 1")
         edge = F.shiftleft(F.col("end").cast("bigint"), _END[0]) + F.coalesce("edge", F.lit(self._unknown_edge))
-        lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        lattices = edges.groupBy(words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
         survivors = (_cheapest_edges if self._model.is_unigram else _merged_edges)(F.col("edges"))
-        paths = lattices.select("word", _trace_back(survivors, F.length("word")).alias("path"))
-        return paths.select("word", self._ids(F.col("path"), F.col("word")).alias("ids"))
+        paths = lattices.select(*words.columns, _trace_back(survivors, F.length("word")).alias("path"))
+        return paths.select(*words.columns, self._ids(F.col("path"), F.col("word")).alias("ids"))
 
     def _ids(self, path: Column, word: Column) -> Column:
         """The ids along a path, with unknown characters spelt in bytes if the model has pieces for those."""

@@ -1,13 +1,15 @@
 """SentencePiece ids for a corpus, and the texts that ids stand for.
 
-Each distinct word is segmented once, by the :mod:`~lodemill.llm.lattice`. Joining every occurrence to that result
-would shuffle a row per word of the corpus, most of them under a few hot keys. So the ids of a bounded number of common
-words are sent to every task, and only the occurrences of the rare words are joined.
+Words are segmented by the :mod:`~lodemill.llm.lattice`. Doing that for every occurrence would repeat nearly all of
+the work, and joining the occurrences to a table of distinct words would shuffle a row per word of the corpus, most of
+them under a few hot keys. So a bounded number of common words are segmented once and sent to every task, and only the
+few occurrences of other words go through the lattice themselves.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,10 @@ from lodemill.plans.lookup import Lookup
 from lodemill.plans.storage import materialize
 
 _IDS = pa.list_(pa.int32())
-_BATCH_BYTES = 1 << 24
-_WORDS_PER_TASK = 20_000
+_BATCH_BYTES = 1 << 23
+_WORDS_PER_TASK = 25_000
+# A text's outline has a number for each word: one of these two, or the word's place among the common ones after them.
+_RARE, _OVERLONG, _FIRST_COMMON = range(3)
 
 
 def encode(documents: DataFrame, model: PieceModel, common_bytes: int = 1 << 23) -> DataFrame:
@@ -39,25 +43,27 @@ def encode(documents: DataFrame, model: PieceModel, common_bytes: int = 1 << 23)
     corpus = documents.select(document_key(), whole_text().alias("text"))
     lattice = Lattice(documents.sparkSession, model)
     model = replace(model, pieces={})
-    common = _common_words(corpus, model, lattice, common_bytes)
-
-    @F.arrow_udf("array<string>")
-    def rare_words(batch: pa.Array) -> pa.Array:
-        parts = [_rare_words(batch[rows], model, common) for rows in text_portions(batch, _BATCH_BYTES)]
-        return pa.concat_arrays(parts)
-
-    rare = materialize(corpus.select("document", rare_words("text").alias("words")))
-    occurrences = rare.select("document", F.posexplode("words").alias("place", "word"))
-    lexicon = materialize(lattice.segment(_dealt_out(occurrences.select("word"), occurrences.count()).distinct()))
-    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids")
-    rare_ids = Lookup.build(occurrences.join(lexicon, "word").groupBy("document").agg(in_order), "document")
-
-    # Should the texts have to be shuffled to meet their rare words, they travel compressed.
-    packed = corpus.select("document", F.arrow_udf(_compress, "binary")("text").alias("text"))
-    encoded = rare_ids.join(packed, "left").mapInArrow(
-        lambda batches: _assemble(batches, model, common),
-        f"document {corpus.schema['document'].dataType.simpleString()}, ids array<int>",
-    )
+    common, rare_count = _common_words(corpus, model, lattice, common_bytes)
+    common_words, common_ids = (column.combine_chunks() for column in common.columns)
+    key = f"document {corpus.schema['document'].dataType.simpleString()}"
+
+    def over_words(emit: Callable[[_Words], dict], columns: str) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in _bounded(batches):
+                yield pa.record_batch({"document": part["document"], **emit(_Words(part["text"], model, common_words))})
+
+        return corpus.mapInArrow(run, f"{key}, {columns}")
+
+    rare = over_words(_Words.rare, "words array<string>").select("document.text_hash", "document.id", "words")
+    rare = _dealt_out(rare, rare_count, "text_hash", "id").dropDuplicates(["text_hash", "id"])
+    segmented = lattice.segment(rare.select("text_hash", "id", F.posexplode("words").alias("place", "word")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("rare_ids")
+    rare_ids = segmented.groupBy("text_hash", "id").agg(in_order).selectExpr("(id, text_hash) AS document", "rare_ids")
+
+    # Should the documents have to be shuffled to meet their rare words, they travel as compressed outlines.
+    outlines = over_words(_Words.outlines, "outline binary, overlong_ids array<array<int>>")
+    joined = Lookup.build(rare_ids, "document").join(outlines, "left", salted=False)
+    encoded = joined.mapInArrow(lambda batches: _fill_in(batches, model, common_ids), f"{key}, ids array<int>")
     return encoded.select(F.col("document.id").alias("doc_id"), "document.text_hash", "ids")
 
 
@@ -82,80 +88,79 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return decoded(ids)
 
 
-def _dealt_out(words: DataFrame, count: int) -> DataFrame:
-    """Partition words so finely that the edges of one task's lattices fit in its memory."""
-    fewest = min(shuffle_partitions(words.sparkSession), words.sparkSession.sparkContext.defaultParallelism)
-    return words.repartition(max(fewest, math.ceil(count / _WORDS_PER_TASK)), "word")
+class _Words:
+    """The words of a batch of texts, each as a place in ``distinct``, and what each distinct word is in an outline."""
 
+    def __init__(self, texts: pa.Array, model: PieceModel, common_words: pa.Array):
+        words, bounds = zip(*(model.words(texts[rows]) for rows in text_portions(texts, 1 << 19)), strict=True)
+        numbered = pa.concat_arrays(words).dictionary_encode()
+        self.distinct, self.places = numbered.dictionary.view(pa.string()), numbered.indices.to_numpy()
+        self._model, self._bounds = model, bounds_of(np.concatenate([*map(np.diff, bounds)]))
+        self._codes = np.where(pc.binary_length(self.distinct).to_numpy() > MAX_WORD_BYTES, _OVERLONG, _RARE)
+        found = pc.index_in(common_words, self.distinct).fill_null(-1).to_numpy()
+        self._codes[found[found >= 0]] = _FIRST_COMMON + np.flatnonzero(found >= 0)
 
-def _common_words(corpus: DataFrame, model: PieceModel, lattice: Lattice, max_bytes: int) -> pa.Table:
-    """``(word, ids)`` for the most frequent words among those that recur within a batch, up to ``max_bytes``."""
+    def rare(self) -> dict[str, pa.Array]:
+        """Per text and in order, the ``words`` that still need the lattice."""
+        return {"words": pa.ListArray.from_arrays(*self._occurrences(_RARE))}
 
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[0][rows] for batch in batches for rows in text_portions(batch[0], _BATCH_BYTES)):
-            distinct, numbers, _ = _numbered_words(part, model)
-            counts = np.bincount(numbers, minlength=len(distinct))
-            yield pa.record_batch({"word": distinct.view(pa.string()), "count": counts}).filter(counts > 1)
+    def outlines(self) -> dict[str, pa.Array]:
+        """Per text its ``outline``, compressed byte plane by byte plane, and the ids of its overlong words."""
+        compressor, planes = zstandard.ZstdCompressor(1), self._codes.astype("<u4")[self.places, None].view(np.uint8)
+        outlines = [compressor.compress(planes[start:end].T.tobytes()) for start, end in pairwise(self._bounds)]
+        bounds, overlong = self._occurrences(_OVERLONG)
+        ids = self._model.plain_processor().encode(overlong.to_pylist(), num_threads=1) if len(overlong) else []
+        return {"outline": pa.array(outlines), "overlong_ids": pa.ListArray.from_arrays(bounds, pa.array(ids, _IDS))}
+
+    def _occurrences(self, code: int) -> tuple[np.ndarray, pa.Array]:
+        chosen = np.flatnonzero((self._codes == code)[self.places])
+        return np.searchsorted(chosen, self._bounds), self.distinct.take(self.places[chosen])
+
+
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in text_portions(batch["text"], _BATCH_BYTES))
+
+
+def _dealt_out(rows: DataFrame, words: int, *keys: str) -> DataFrame:
+    """Partition rows that hold so many ``words`` finely enough for one task's edges to fit in its memory."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(words / _WORDS_PER_TASK)), *keys)
+
+
+def _common_words(corpus: DataFrame, model: PieceModel, lattice: Lattice, max_bytes: int) -> tuple[pa.Table, int]:
+    """``(word, ids)`` for up to ``max_bytes`` of recurring words, commonest first, and how often others occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in (_Words(part["text"], model, pa.array([], pa.string())) for part in _bounded(batches)):
+            yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.places)})
 
-    counts = corpus.select("text").mapInArrow(recurring, "word string, count bigint")
     size = F.octet_length("word")
-    tier = F.floor(4 * F.log2(F.sum("count"))).alias("tier")
-    counts = materialize(counts.where(size <= MAX_WORD_BYTES).groupBy("word").agg(tier))
-    tiers = sorted(counts.groupBy("tier").agg(F.sum(size), F.count("*")).collect(), reverse=True)
-    fitting = tiers[: np.searchsorted(np.cumsum([tier[1] for tier in tiers]), max_bytes, side="right")]
-    chosen = counts.where(F.col("tier").isin([tier[0] for tier in fitting])).select("word")
-    table = lattice.segment(_dealt_out(chosen, sum(tier[2] for tier in fitting))).toArrow()
-    return table.cast(pa.schema({"word": pa.binary(), "ids": _IDS})).combine_chunks()
-
-
-def _numbered_words(texts: pa.Array, model: PieceModel) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of some texts, all their words as places among those, and each text's bounds."""
-    words, bounds = zip(*(model.words(texts[rows]) for rows in text_portions(texts, 1 << 19)), strict=True)
-    numbered = pa.concat_arrays(words).dictionary_encode()
-    return numbered.dictionary, numbered.indices.to_numpy(), bounds_of(np.concatenate([*map(np.diff, bounds)]))
-
-
-def _classify(distinct: pa.Array, common: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, its place among the common ones or -1, and whether it is too long for the lattice."""
-    found = pc.index_in(common["word"], distinct).fill_null(-1).to_numpy()
-    places = np.full(len(distinct), -1, np.int32)
-    places[found[found >= 0]] = np.flatnonzero(found >= 0)
-    return places, pc.binary_length(distinct).to_numpy() > MAX_WORD_BYTES
-
-
-def _rare_words(texts: pa.Array, model: PieceModel, common: pa.Table) -> pa.ListArray:
-    """Per text and in order, the words that still need the lattice."""
-    distinct, numbers, bounds = _numbered_words(texts, model)
-    places, too_long = _classify(distinct, common)
-    rare = np.flatnonzero(((places < 0) & ~too_long)[numbers])
-    return pa.ListArray.from_arrays(np.searchsorted(rare, bounds), distinct.take(numbers[rare]).view(pa.string()))
-
-
-def _compress(texts: pa.Array) -> pa.Array:
-    compressor = zstandard.ZstdCompressor(level=1)
-    return pa.array([compressor.compress(text.as_buffer()) for text in texts], pa.binary())
-
-
-def _assemble(batches: Iterator[pa.RecordBatch], model: PieceModel, common: pa.Table) -> Iterator[pa.RecordBatch]:
-    """String together the ids of each text's common, rare and overlong words."""
-    decompressor, processor = zstandard.ZstdDecompressor(), model.plain_processor()
-    for batch in batches:
-        sizes = np.array([zstandard.frame_content_size(text.as_buffer()) for text in batch["text"]])
-        for part in (batch[rows] for rows in portions(sizes, _BATCH_BYTES)):
-            texts = pa.array([decompressor.decompress(text.as_buffer()) for text in part["text"]]).view(pa.string())
-            distinct, numbers, bounds = _numbered_words(texts, model)
-            places, too_long = _classify(distinct, common)
-            long_ids = pa.array([processor.encode(word.as_py().decode()) for word in distinct.filter(too_long)], _IDS)
-            places[too_long] = len(common) + np.arange(len(long_ids))
-            entries = places[numbers]
-            rare_ids = part["rare_ids"].flatten().cast(_IDS)
-            entries[entries < 0] = len(common) + len(long_ids) + np.arange(len(rare_ids))
-            word_ids = pa.concat_arrays([*common["ids"].chunks, long_ids, rare_ids])
-            for rows in text_portions(texts, 1 << 20):
-                own = bounds[rows.start : rows.stop + 1]
-                ids, lengths = entries_of(word_ids.take(entries[own[0] : own[-1]]))
-                id_lists = _without_repeated_unknowns(ids, bounds_of(lengths)[own - own[0]], model)
-                yield pa.record_batch({"document": part["document"][rows], "ids": id_lists})
+    counts = corpus.select("text").mapInArrow(count, "word string, count bigint").where(size <= MAX_WORD_BYTES)
+    counts = counts.groupBy("word").agg(F.sum("count").alias("count")).withColumn("tier", F.floor(4 * F.log2("count")))
+    counts = materialize(counts.withColumn("word", F.when(F.col("count") > 1, F.col("word"))))
+    totals = F.sum(size).alias("bytes"), F.count("*").alias("words"), F.sum("count").alias("occurrences")
+    tiers = counts.groupBy("tier").agg(*totals).toArrow().to_pandas().sort_values("tier", ascending=False)
+    fits = tiers["bytes"].cumsum() <= max_bytes
+    chosen = counts.where(F.col("tier").isin(tiers.tier[fits].tolist())).select("word", "tier")
+    table = lattice.segment(_dealt_out(chosen, tiers.words[fits].sum(), "word")).toArrow()
+    return table.sort_by([("tier", "descending")]).select(["word", "ids"]), tiers.occurrences[~fits].sum()
+
+
+def _fill_in(batches: Iterator[pa.RecordBatch], model: PieceModel, common_ids: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Replace every number in the outlines by the ids of its word."""
+    decompressor = zstandard.ZstdDecompressor()
+    for part in (batch[rows] for batch in batches for rows in text_portions(batch["outline"], 1 << 19)):
+        outlines = [decompressor.decompress(outline.as_buffer()) for outline in part["outline"]]
+        planes = np.hstack([np.frombuffer(outline, np.uint8).reshape(4, -1) for outline in outlines])
+        codes = np.ascontiguousarray(planes.T).view("<i4").ravel()
+        kinds = codes.clip(max=_FIRST_COMMON).astype(np.uint8)
+        common = common_ids.take(codes[kinds == _FIRST_COMMON] - _FIRST_COMMON)
+        by_kind = [ids.cast(_IDS) for ids in (part["rare_ids"].flatten(), part["overlong_ids"].flatten(), common)]
+        places = np.empty(len(codes), np.int64)
+        places[np.argsort(kinds, kind="stable")] = np.arange(len(codes))
+        ids, lengths = entries_of(pa.concat_arrays(by_kind).take(places))
+        bounds = bounds_of(lengths)[bounds_of([len(outline) // 4 for outline in outlines])]
+        yield pa.record_batch({"document": part["document"], "ids": _without_repeated_unknowns(ids, bounds, model)})
 
 
 def _without_repeated_unknowns(ids: np.ndarray, bounds: np.ndarray, model: PieceModel) -> pa.ListArray:

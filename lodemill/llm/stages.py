@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from lodemill.llm import queries
 from lodemill.llm.decontamination import drop_contaminated
+from lodemill.llm.documents import prepared
 from lodemill.llm.lines import drop_frequent_lines
 from lodemill.llm.simhash import drop_near_copies
-from lodemill.plans.layout import spread
 from lodemill.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that score below the toxic threshold, by a model learned from the folder's ``labels``."""
-    documents = spread(documents)
+    documents = prepared(documents)
     return documents.where(queries.toxicity(documents, read_table(spark, data_dir, "labels")) < queries.TOXIC_SCORE)
 
 
@@ -30,19 +30,19 @@ def strip_boilerplate(spark: SparkSession, documents: DataFrame, data_dir: str)
         if name in changed:
             column = F.when(F.col("n_dropped") > 0, changed[name].cast(data_type)).otherwise(column)
         columns.append(column.alias(name))
-    return drop_frequent_lines(spread(documents), queries.BOILERPLATE_DOCUMENTS).select(columns)
+    return drop_frequent_lines(prepared(documents), queries.BOILERPLATE_DOCUMENTS).select(columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of SimHash near copies. Empty texts are one group."""
-    return drop_near_copies(spread(documents), queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
+    return drop_near_copies(prepared(documents), queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that hold no item of the folder's ``benchmark``."""
-    return drop_contaminated(spread(documents), read_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(prepared(documents), read_table(spark, data_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, round_trip)`` for every document: its SentencePiece ids, checked by decoding them."""
-    return queries.checked_piece_ids(spread(documents))
+    return queries.checked_piece_ids(prepared(documents))
