@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lodemill.llm.arrays import bounds_of, entries_of, portions, text_portions
-from lodemill.llm.documents import texts
+from lodemill.llm.documents import bounded_sample, texts
 from lodemill.operators.batches import to_lists
 from lodemill.plans.local import local_frame
 from lodemill.plans.lookup import Lookup
@@ -147,7 +147,7 @@ class TokenStore:
         """
         spark, corpus = documents.sparkSession, texts(documents).withColumn("doc_id", F.col("doc_id").cast("bigint"))
         short = corpus.where(F.octet_length("text").between(1, _SHORT_DOCUMENT_BYTES))
-        sample = short.orderBy(F.xxhash64("doc_id"), "text").limit(training_documents).toArrow()["text"]
+        sample = bounded_sample(short, training_documents, "doc_id", "text")["text"]
         codec = FrameCodec.train(encoder.encode(sample.combine_chunks()), encoder.id_bytes(), dictionary_bytes)
 
         shards = to_uri(spark, f"{folder}/shards")
