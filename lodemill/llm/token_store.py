@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -42,7 +43,7 @@ _HEADER_SCHEMA = "dictionary binary, id_bytes int, dictionary_sha256 string, end
 _INDEX_SCHEMA = "doc_id bigint, shard string, offset bigint, size bigint, start_in_shard bigint, n_tokens bigint"
 # The magic number and the length of a skippable zstandard frame that holds a SHA-256.
 _HASH_FRAME = bytes.fromhex("502a4d18 20000000")
-_SPACING_PROBE = " It's  a\tspacing probe ,\r\n\nwith 1 23 é 字 .\v\f! "
+_SPACING_PROBE = " It's  a\tspacing probe ,\r\n\nof. the, and; a: to! in? 1 23 é 字 .\v\f! "
 _WORDS_PER_CALL = 1024
 _SHORT_DOCUMENT_BYTES = 8192
 
@@ -66,26 +67,18 @@ class DocumentEncoder:
     def encode(self, batch: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each whole text, with no special token but the end id.
 
-        A tokenizer that drops white space sees the words of a text one by one anyway, so it is asked only once for
-        each distinct word of the batch.
+        A tokenizer that drops white space and sets punctuation apart sees the words of a text one by one anyway. If a
+        probe shows that, it is asked only once for each distinct word of the batch.
         """
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        by_word = _encode_words(tokenizer, pa.array(_SPACING_PROBE.split())).flatten().to_pylist()
-        if by_word != tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids:
-            for text in batch:
-                yield np.array([*tokenizer.encode(text.as_py(), add_special_tokens=False).ids, self.end_id])
-            return
-        words = pc.ascii_split_whitespace(batch)
-        numbered = words.flatten().dictionary_encode()
-        words = pa.ListArray.from_arrays(words.offsets, numbered.indices)
-        word_ids = _encode_words(tokenizer, numbered.dictionary)
-        for rows in text_portions(batch):
-            numbers, counts = entries_of(words[rows])
-            ids, lengths = entries_of(word_ids.take(numbers))
-            for start, end in pairwise(bounds_of(lengths)[bounds_of(counts)]):
-                yield np.append(ids[start:end], self.end_id)
+        [by_word] = _encode_by_word(tokenizer, pa.array([_SPACING_PROBE]))
+        if by_word.flatten().to_pylist() == tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids:
+            documents = (ids.values.to_numpy() for part in _encode_by_word(tokenizer, batch) for ids in part)
+        else:
+            documents = (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in batch)
+        return (np.append(np.asarray(ids, np.int64), self.end_id) for ids in documents)
 
 
 @dataclass(frozen=True)
@@ -191,15 +184,38 @@ class TokenStore:
         )
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """The ids of each word, as if it stood between spaces."""
-    ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return to_lists(np.concatenate(ids), np.concatenate(lengths))
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
+    """The ids of each text, a portion of the texts at a time."""
+
+    def encode_punctuated(words: pa.Array) -> pa.ListArray:
+        apart = pc.replace_substring_regex(words, r"([A-Za-z])([.,;:!?])$", r"\1 \2")
+        return _concatenated(_by_distinct_word(apart, lambda bare: _concatenated(_encode_words(tokenizer, bare))))
+
+    return _by_distinct_word(texts, encode_punctuated)
+
+
+def _by_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> Iterator[pa.ListArray]:
+    """Cut texts at white space, ``encode`` each distinct word once, and string the ids together again."""
+    words = pc.ascii_split_whitespace(texts)
+    numbered = words.flatten().dictionary_encode()
+    words, word_ids = pa.ListArray.from_arrays(words.offsets, numbered.indices), encode(numbered.dictionary)
+    for rows in text_portions(texts):
+        numbers, counts = entries_of(words[rows])
+        ids, lengths = entries_of(word_ids.take(numbers))
+        yield pa.ListArray.from_arrays(bounds_of(lengths)[bounds_of(counts)], ids)
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.ListArray]:
+    """Have the tokenizer encode many words as one text, and divide the ids among them by their offsets."""
+    for some in (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL)):
+        encoding = tokenizer.encode(" ".join(some.to_pylist()), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        word_starts = bounds_of(pc.utf8_length(some).to_numpy() + 1)
+        yield pa.ListArray.from_arrays(np.searchsorted(token_starts, word_starts - 1), np.array(encoding.ids, np.int32))
+
+
+def _concatenated(parts: Iterator[pa.ListArray]) -> pa.ListArray:
+    return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
 
 def _write_shard(
