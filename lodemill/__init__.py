@@ -4,9 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 DEFAULT_SEED = 7
 
-# The few NumPy helpers that run in tasks travel with their task, so executors need not install this package.
+# The NumPy helpers that run in tasks travel with their task, so executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -43,7 +43,7 @@ REPORT_NAMES = {"actual": LABEL, "rows": "plots"}
 
 
 def load(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Ingest a headerless CSV file or folder. A plot's id is the number of its line, and any value may have decimals."""
+    """Ingest a headerless CSV file or folder. A plot's id is its line's number, and values may have decimals."""
     return PLOT_FORMAT.ingest(read_lines(spark, source), output).withColumnRenamed("line_id", "plot_id")
 
 

@@ -67,7 +67,7 @@ _RULES = (
     (r"(.+(?:ss|sh|ch|x|zz))es", "$1"),
     (r"(..+[^siu])s", "$1"),
     (r"(.*[^aeiou][aeiou]([bdgmnprt]))\2(?:ed|ing)", "$1"),
-    (r"(.+(?:[^aeo]at|reat(?<=creat)|[^aeiourlw]l|[^z]z|[cvu]|[^nga]g|[^s]s|[^aeiou][iu][rd]|[^aeiou]ag))(?:ed|ing)", "$1e"),
+    (r"(creat|.+(?:[^aeo]at|[^aeiourlw]l|[^z]z|[cvu]|[^nga]g|[^s]s|[^aeiou](?:[iu][rd]|ag)))(?:ed|ing)", "$1e"),
     (r"([^aeiou]+[aeiou][^aeiouwxy])(?:ed|ing)", "$1e"),
     (r"(?=.*[aeiouy].*(?:ed|ing))(...+)(?:(?<!e)ed|ing)", "$1"),
 )

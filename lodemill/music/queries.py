@@ -51,7 +51,8 @@ def recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered play counts into a typed table, with bad lines in quarantine."""
-    return PLAY_FORMAT.ingest(_lines(spark, data_dir, "play_lines"), output_path(spark, "plays_ingest")).drop("file_name")
+    lines = _lines(spark, data_dir, "play_lines")
+    return PLAY_FORMAT.ingest(lines, output_path(spark, "plays_ingest")).drop("file_name")
 
 
 def play_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from lodemill.plans.storage import materialize
 _SIDES = ("stored", "delivered")
 
 
-def drift_report(stored: DataFrame, delivered: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+def drift_report(
+    stored: DataFrame, delivered: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+) -> DataFrame:
     """Per ``field``: the values on each side, their ``distance`` from 0 to 1, and the delivered ``unseen_values``.
 
     Numbers are compared by the exact Kolmogorov-Smirnov statistic, and are unseen outside the stored range. Categories
@@ -57,8 +59,8 @@ def _number_drift(both: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _side_counts(values: DataFrame, *keys: str) -> DataFrame:
-    is_stored = F.col("is_stored")
-    return values.groupBy("field", *keys).agg(F.count_if(is_stored), F.count_if(~is_stored)).toDF("field", *keys, *_SIDES)
+    sides = F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("delivered")
+    return values.groupBy("field", *keys).agg(*sides)
 
 
 def _with_totals(counts: DataFrame) -> DataFrame:

@@ -93,8 +93,8 @@ class Corpus:
             known, term_ids = term_ids.is_valid(), term_ids.drop_null().to_numpy()
             owners, (terms, counts) = bags.value_parent_indices().filter(known), bags.flatten().filter(known).flatten()
             weights = counts.to_numpy() * vocabulary["idf"].to_numpy()[term_ids]
-            entries = pa.StructArray.from_arrays([term_ids, terms, counts, weights], ["term_id", "term", "tf", "weight"])
+            entries = pa.record_batch({"term_id": term_ids, "term": terms, "tf": counts, "weight": weights})
             order = np.lexsort((term_ids, -weights * heaviest_first, owners))
-            return to_lists(entries.take(order), np.bincount(owners, minlength=len(bags)))
+            return to_lists(entries.take(order).to_struct_array(), np.bincount(owners, minlength=len(bags)))
 
         return self.bags.select(*self.identity, row("bag").alias("row"))

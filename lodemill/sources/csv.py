@@ -16,7 +16,7 @@ def read_with_header(spark: SparkSession, path: str, null: str = "?", schema: st
 def read_by_position(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Read headerless files, inferring the types and naming the columns by position. Empty files give no rows."""
     table = spark.read.csv(path, inferSchema=True)
-    return table.toDF(*names) if table.columns else table.withColumns(dict.fromkeys(names, F.lit(None).cast("string")))
+    return (table if table.columns else table.selectExpr(*["string(NULL)"] * len(names))).toDF(*names)
 
 
 def conform(frame: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -30,7 +30,8 @@ def stream_pair_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's totals after the play files have streamed in."""
     aliases = Aliases.read(spark, table_path(data_dir, "alias_lines"))
-    return PlayTotals(spark, _inbox(data_dir, "play_lines"), output_path(spark, "stream_play_totals"), aliases).run()
+    output = output_path(spark, "stream_play_totals")
+    return PlayTotals(spark, _inbox(data_dir, "play_lines"), output, aliases).run()
 
 
 def stream_hourly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +50,5 @@ def stream_connection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_wiki_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's frequencies and IDF after the dump has streamed in."""
     extractor = term_extractor(spark, table_path(data_dir, "stop_words"), table_path(data_dir, "lemma_forms"))
-    return TermCounts(spark, _inbox(data_dir, "wiki_dump"), output_path(spark, "stream_wiki_term_counts"), extractor).run()
+    output = output_path(spark, "stream_wiki_term_counts")
+    return TermCounts(spark, _inbox(data_dir, "wiki_dump"), output, extractor).run()

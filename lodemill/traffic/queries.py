@@ -70,7 +70,8 @@ def connection_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connections_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered connections into a typed table, with bad lines in quarantine."""
-    return CONNECTION_FORMAT.ingest(_lines(spark, data_dir), output_path(spark, "connections_ingest")).drop("file_name")
+    lines = _lines(spark, data_dir)
+    return CONNECTION_FORMAT.ingest(lines, output_path(spark, "connections_ingest")).drop("file_name")
 
 
 def connection_top_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,8 @@ def test_recommender_from_text_files(spark, small_dir, tmp_path):
     main(["recommend", str(tmp_path), f"{tmp_path}/out", "--user-id", "2093760", "--seed", "1"], spark)
     looked_up = spark.read.parquet(f"{tmp_path}/out/artist_lookup").select("artist_id", "name")
     assert_matches_sql(looked_up, small_dir, music_sql.SAMPLE_ARTIST_ROWS)
+    ranges = spark.read.parquet(f"{tmp_path}/out/id_ranges").drop("bad_lines")
+    assert_matches_sql(ranges, small_dir, f"SELECT * EXCLUDE (bad_lines) FROM ({music_sql.ID_RANGES})")
     report = spark.read.parquet(f"{tmp_path}/out/user_report")
     history = f"""
         SELECT artist_id, coalesce(list(name ORDER BY line_id) FILTER (name IS NOT NULL), []) AS names
@@ -162,6 +164,11 @@ def test_a_named_query_delivers_its_tables_beside_its_result(spark, small_dir, t
         build_parser().parse_args(["query", "no_such_query", small_dir])
 
 
+def test_the_profile_is_also_delivered_in_wide_form(spark, small_dir, tmp_path):
+    main(["query", "pair_profile", small_dir, "--output", str(tmp_path)], spark)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/pair_profile/wide"), small_dir, linkage_sql.WIDE_PROFILE)
+
+
 def test_readme_lists_every_named_query():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert set(named_queries()) <= set(re.findall(r"`(\w+)`", readme))

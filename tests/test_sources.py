@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from lodemill.cover.plots import read_with_ids
 from lodemill.linkage.pairs import PAIR_FORMAT, pair_table
 from lodemill.music.catalogue import Aliases
 from lodemill.music.formats import ALIAS_FORMAT, ARTIST_FORMAT, PLAY_FORMAT
@@ -98,6 +99,11 @@ def test_headerless_csv_is_named_by_position(spark, tmp_path):
     assert (table.dtypes, table.count()) == ([("duration", "int"), ("protocol", "string")], 2)
 
 
+def test_an_empty_csv_has_its_columns_and_no_rows(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("")
+    assert read_with_ids(spark, str(tmp_path)).collect() == []
+
+
 def test_catalogue_names_lose_only_their_padding(spark):
     lines = lines_frame(spark, ["10\t Blue Owls ", "11\tA\tB", "12\t", "13", " 14\tName"])
     names = rows_of(ARTIST_FORMAT.parse(lines).select("artist_id", "name"))

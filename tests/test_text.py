@@ -152,6 +152,13 @@ def test_articles_are_tagged_throughout_and_many_lemmas_depend_on_context(spark,
     assert (words.groupby("tokens").lemmas.transform("nunique") > 1).mean() > 0.05
 
 
+def test_every_document_has_an_id_of_its_own(spark, odd_dir):
+    rows = queries.wiki_document_ids(spark, odd_dir).collect()
+    documents = sql_rows(odd_dir, f"SELECT record_id, title FROM ({sql.TERM_LISTS})")
+    assert sorted((row.record_id, row.title) for row in rows) == sorted(documents)
+    assert len({row.doc_id for row in rows if row.doc_id >= 0}) == len(documents)
+
+
 def tfidf_matrix(data_dir):
     idf = [row[-1] for row in sorted(sql_rows(data_dir, sql.INVERSE_DOCUMENT_FREQUENCIES))]
     documents = sorted(sql_rows(data_dir, sql.TERM_FREQUENCIES))
