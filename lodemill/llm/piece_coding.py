@@ -23,7 +23,6 @@ from lodemill.llm.documents import document_key, whole_text
 from lodemill.llm.lattice import MAX_WORD_BYTES, Lattice
 from lodemill.llm.pieces import PieceModel
 from lodemill.plans.layout import shuffle_partitions
-from lodemill.plans.lookup import Lookup
 from lodemill.plans.storage import materialize
 
 _IDS = pa.list_(pa.int32())
@@ -60,9 +59,9 @@ def encode(documents: DataFrame, model: PieceModel, common_bytes: int = 1 << 23)
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("rare_ids")
     rare_ids = segmented.groupBy("text_hash", "id").agg(in_order).selectExpr("(id, text_hash) AS document", "rare_ids")
 
-    # Should the documents have to be shuffled to meet their rare words, they travel as compressed outlines.
+    # To meet their rare words, documents are shuffled as outlines, which are half the size of their shuffled texts.
     outlines = over_words(_Words.outlines, "outline binary, overlong_ids array<array<int>>")
-    joined = Lookup.build(rare_ids, "document").join(outlines, "left", salted=False)
+    joined = outlines.join(rare_ids.hint("merge"), "document", "left")
     encoded = joined.mapInArrow(lambda batches: _fill_in(batches, model, common_ids), f"{key}, ids array<int>")
     return encoded.select(F.col("document.id").alias("doc_id"), "document.text_hash", "ids")
 
