@@ -8,6 +8,7 @@ import os
 import string
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from lodemill.plans.lookup import Lookup
 from lodemill.sources.tables import read_table
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SPARK_HASH_SEED = 42
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64(whole_text()).alias("text_hash")).alias("document")
 
 
+def text_hash(text: str) -> int:
+    """The hash in a :func:`document_key`, computed inside a task."""
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), _SPARK_HASH_SEED), signed=True)
+
+
 def boxed(documents: DataFrame) -> DataFrame:
     """``(document, row)``. Inside the struct ``row``, a caller's columns cannot clash with an operator's."""
     return documents.select(document_key(), F.struct("*").alias("row"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodemill.llm.arrays import bounds_of, bytes_of, cut_bytes, entries_of, opens_run, portions, text_portions
-from lodemill.llm.documents import document_key, whole_text
+from lodemill.llm.documents import document_key, text_hash, whole_text
 from lodemill.llm.lattice import MAX_WORD_BYTES, Lattice
 from lodemill.llm.pieces import PieceModel
 from lodemill.plans.layout import shuffle_partitions
@@ -33,9 +33,9 @@ _RARE, _OVERLONG, _FIRST_COMMON = range(3)
 
 
 def encode(documents: DataFrame, model: PieceModel, common_bytes: int = 1 << 23) -> DataFrame:
-    """``(doc_id, text_hash, ids)`` for every document, with the ids that the model's own encoder gives.
+    """``(doc_id, n_tokens, ids, round_trip)`` for every document, with the ids that the model's own encoder gives.
 
-    A null or empty text has no ids. ``text_hash`` is the text's XXH64, against which a decoded text can be checked.
+    A null or empty text has no ids. ``round_trip`` says whether :func:`decode` gives the very text back.
     At most ``common_bytes`` of words are sent to every task, which affects only the cost. A word of more than
     :data:`MAX_WORD_BYTES`, such as a long row of dashes, is segmented whole by the library instead of the lattice.
     """
@@ -62,8 +62,9 @@ def encode(documents: DataFrame, model: PieceModel, common_bytes: int = 1 << 23)
     # To meet their rare words, documents are shuffled as outlines, which are half the size of their shuffled texts.
     outlines = over_words(_Words.outlines, "outline binary, overlong_ids array<array<int>>")
     joined = outlines.join(rare_ids.hint("merge"), "document", "left")
-    encoded = joined.mapInArrow(lambda batches: _fill_in(batches, model, common_ids), f"{key}, ids array<int>")
-    return encoded.select(F.col("document.id").alias("doc_id"), "document.text_hash", "ids")
+    columns = f"{key}, ids array<int>, round_trip boolean"
+    encoded = joined.mapInArrow(lambda batches: _fill_in(batches, model, common_ids), columns)
+    return encoded.selectExpr("document.id AS doc_id", "bigint(size(ids)) AS n_tokens", "ids", "round_trip")
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -72,17 +73,11 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     Control ids, null ids and ids outside the vocabulary give no text, and a null array gives an empty one. Bytes that
     are no valid UTF-8 become U+FFFD. The mark U+2581 in an encoded text comes back as the space it stands for.
     """
-    surfaces, prefix = model.surfaces, " " * model.adds_space
+    model = replace(model, pieces={})
 
     @F.arrow_udf("string")
     def decoded(id_lists: pa.Array) -> pa.Array:
-        texts = []
-        for rows in portions(id_lists.value_lengths().fill_null(0).to_numpy() + 1, 1 << 17):
-            numbers = id_lists[rows].flatten().fill_null(-1).to_numpy()
-            data, bounds = bytes_of(surfaces.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(surfaces)))))
-            joined = cut_bytes(data, bounds[bounds_of(id_lists[rows].value_lengths().fill_null(0).to_numpy())])
-            texts += [text.decode(errors="replace").removeprefix(prefix) for text in joined.to_pylist()]
-        return pa.array(texts, pa.string())
+        return pa.array(_texts(id_lists, model), pa.string())
 
     return decoded(ids)
 
@@ -159,7 +154,19 @@ def _fill_in(batches: Iterator[pa.RecordBatch], model: PieceModel, common_ids: p
         places[np.argsort(kinds, kind="stable")] = np.arange(len(codes))
         ids, lengths = entries_of(pa.concat_arrays(by_kind).take(places))
         bounds = bounds_of(lengths)[bounds_of([len(outline) // 4 for outline in outlines])]
-        yield pa.record_batch({"document": part["document"], "ids": _without_repeated_unknowns(ids, bounds, model)})
+        id_lists = _without_repeated_unknowns(ids, bounds, model)
+        decoded_hashes = np.array([text_hash(text) for text in _texts(id_lists, model)])
+        round_trip = decoded_hashes == part["document"].field("text_hash").to_numpy()
+        yield pa.record_batch({"document": part["document"], "ids": id_lists, "round_trip": round_trip})
+
+
+def _texts(id_lists: pa.Array, model: PieceModel) -> Iterator[str]:
+    lengths, surfaces = id_lists.value_lengths().fill_null(0).to_numpy(), model.surfaces
+    for rows in portions(lengths + 1, 1 << 17):
+        ids = id_lists[rows].flatten().fill_null(-1).to_numpy()
+        data, bounds = bytes_of(surfaces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(surfaces)))))
+        for text in cut_bytes(data, bounds[bounds_of(lengths[rows])]).to_pylist():
+            yield text.decode(errors="replace").removeprefix(" " * model.adds_space)
 
 
 def _without_repeated_unknowns(ids: np.ndarray, bounds: np.ndarray, model: PieceModel) -> pa.ListArray:

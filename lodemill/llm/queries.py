@@ -85,7 +85,7 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    return checked_piece_ids(read_documents(spark, data_dir))
+    return piece_coding.encode(read_documents(spark, data_dir), piece_model())
 
 
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +106,6 @@ def piece_model() -> PieceModel:
     return PieceModel.from_file(tokenizer_path(PIECE_MODEL_FILE))
 
 
-def checked_piece_ids(documents: DataFrame) -> DataFrame:
-    """``(doc_id, n_tokens, ids, round_trip)``, where the last says whether decoding the ids gives the text back."""
-    model = piece_model()
-    round_trip = F.xxhash64(piece_coding.decode("ids", model)) == F.col("text_hash")
-    return piece_coding.encode(documents, model).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", round_trip.alias("round_trip")
-    )
-
-
 def _share(documents: DataFrame, labels: DataFrame, name: str, default: float) -> float:
     """The share of ones in a label, among the ``documents`` that have it."""
     present = labels.join(documents.select("doc_id"), "doc_id", "left_semi")

@@ -7,7 +7,7 @@ as empty, repeated rows as copies, and an empty input gives an empty output.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodemill.llm import queries
+from lodemill.llm import piece_coding, queries
 from lodemill.llm.decontamination import drop_contaminated
 from lodemill.llm.documents import prepared
 from lodemill.llm.lines import drop_frequent_lines
@@ -45,4 +45,4 @@ def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: st
 
 def tokenize(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, round_trip)`` for every document: its SentencePiece ids, checked by decoding them."""
-    return queries.checked_piece_ids(prepared(documents))
+    return piece_coding.encode(prepared(documents), queries.piece_model())

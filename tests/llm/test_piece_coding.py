@@ -24,7 +24,7 @@ def model():
 def unigram_model():
     """A unigram model made up for the test: random scores, trimmed white space and no byte pieces."""
     def piece(text, score, kind):
-        body = bytes([0x0A, len(text.encode())]) + text.encode() + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        body = bytes([0x0A, len(text.encode())]) + text.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
         return bytes([0x0A, len(body)]) + body
 
     chooser = random.Random(3)
@@ -42,7 +42,8 @@ def assert_library_ids(spark, documents, model, **options):
 
 def test_query_gives_the_library_ids_and_decodes_to_the_texts(spark, sample_dir, model):
     processor = SentencePieceProcessor(model_proto=model.serialized)
-    encoded = [(doc_id, processor.encode(text)) for doc_id, text in sql_rows(sample_dir, "FROM documents SELECT doc_id, text")]
+    documents = sql_rows(sample_dir, "SELECT doc_id, text FROM documents")
+    encoded = [(doc_id, processor.encode(text)) for doc_id, text in documents]
     expected = [(doc_id, len(ids), ids, True) for doc_id, ids in encoded]
     assert_same_rows(rows_of(queries.sentencepiece_ids(spark, sample_dir)), expected)
 
@@ -65,11 +66,17 @@ def test_cheapest_paths_agree_with_the_library_on_a_unigram_model(spark):
 def test_decoding_reverses_encoding_and_forgives_odd_ids(spark, model):
     processor = SentencePieceProcessor(model_proto=model.serialized)
     cases = [(processor.encode(text or ""), text or "") for _, text in odd_documents()]
-    cases += [(None, ""), ([1, *processor.encode("hi"), None, -5, 99_999, 2], "hi"), ([model.first_byte_id + 0xFF], "\ufffd")]
+    cases += [(None, ""), ([1, *processor.encode("hi"), None, -5, 99_999, 2], "hi")]
+    cases += [([model.first_byte_id + 0xFF], "\ufffd")]
     frame = local_frame(spark, cases, "ids array<int>, text string")
     assert all(found == text for found, text in rows_of(frame.select(piece_coding.decode("ids", model), "text")))
 
 
+def test_a_text_that_cannot_come_back_is_flagged(spark, model):
+    encoded = piece_coding.encode(documents_frame(spark, [(1, "a b"), (2, "a\u2581b"), (3, None)]), model)
+    assert rows_of(encoded.select("doc_id", "n_tokens", "round_trip")) == [(1, 2, True), (2, 2, False), (3, 0, True)]
+
+
 def test_lattice_runs_in_the_jvm_and_shuffles_only_words(spark, model):
     words = local_frame(spark, [(" lattice",)], "word string").repartition(2, "word")
     plan = physical_plan(Lattice(spark, model).segment(words))
