@@ -130,7 +130,8 @@ def _cheapest_part_count(total: int, max_distance: int) -> int:
 
     def cost(parts: int) -> float:
         width, reaches = _BITS // parts, map(len, np.array_split(range(max_distance + 1), parts))
-        return sum(math.comb(width, far) for reach in reaches for far in range(reach)) * (_PROBE_COST + total / 2**width)
+        probes = sum(math.comb(width, far) for reach in reaches for far in range(reach))
+        return probes * (_PROBE_COST + total / 2**width)
 
     return min(range(1, min(max_distance + 1, _BITS) + 1), key=cost)
 

@@ -1,4 +1,4 @@
-"""Latent semantic analysis of a corpus's passages: TF-IDF weights, and a randomised SVD that never stores the matrix."""
+"""Latent semantic analysis of passages: TF-IDF weights, and a randomised SVD that never stores the matrix."""
 
 from __future__ import annotations
 

@@ -11,14 +11,15 @@ level has ``fanout`` runs, they are compacted into one of the next level, so the
 
 from __future__ import annotations
 
+import string
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodemill.llm.documents import ascii_lower, boxed, document_key, whole_text
+from lodemill.llm.documents import boxed, document_key, whole_text
 from lodemill.plans.layout import shuffle_partitions
 from lodemill.plans.local import local_frame
 from lodemill.plans.lookup import Lookup
@@ -27,13 +28,14 @@ from lodemill.sources.tables import write_table
 from lodemill.sources.versions import Versions
 
 _RUN_SCHEMA = "hash binary, documents bigint"
-_MANIFEST_SCHEMA = "min_documents int, fanout int, buckets int, runs array<struct<level: int, name: string>>"
-_WHITE_SPACE = " \t\n\v\f\r"
+_MANIFEST_SCHEMA = (
+    "min_documents int, fanout int, buckets int, runs array<struct<level: int, name: string>>, batches array<string>"
+)
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """The state of an index after ``batches`` batches, with its ``runs`` as (level, subfolder), oldest first.
+    """The state of an index after the named ``batches``, with its ``runs`` as (level, subfolder), oldest first.
 
     A run is a Parquet table in a fixed number of ``buckets``, each sorted by hash. So runs are joined and compacted
     bucket by bucket and are never shuffled. Nothing is overwritten: a batch counts once its manifest is committed,
@@ -46,7 +48,7 @@ class LineIndex:
     fanout: int
     buckets: int
     runs: tuple[tuple[int, str], ...] = ()
-    batches: int = 0
+    batches: tuple[str, ...] = ()
 
     @classmethod
     def open(
@@ -54,19 +56,21 @@ class LineIndex:
     ) -> LineIndex:
         """The index in ``folder``, with the settings it was started with, or a new one with the given settings."""
         manifests = Versions(spark, f"{folder}/manifests")
-        if not (numbers := manifests.numbers()):
+        if 0 not in manifests:
             if min_documents < 1 or fanout < 2:
                 raise ValueError("min_documents must be at least 1, and fanout at least 2")
             return cls(spark, folder, min_documents, fanout, buckets or shuffle_partitions(spark))
-        *settings, runs = manifests.latest("manifest").first()
-        return cls(spark, folder, *settings, tuple(map(tuple, runs)), numbers[-1] + 1)
+        *settings, runs, batches = manifests.latest("manifest").first()
+        return cls(spark, folder, *settings, tuple(map(tuple, runs)), tuple(batches))
 
-    def add(self, documents: DataFrame) -> LineIndex:
-        """The index after counting a new batch of documents."""
-        return self.add_hashes(line_hashes(documents))
+    def add(self, documents: DataFrame, batch: str) -> LineIndex:
+        """The index after counting some documents, unless a ``batch`` of that name has been counted before."""
+        return self.add_hashes(line_hashes(documents), batch)
 
-    def add_hashes(self, hashed: DataFrame) -> LineIndex:
-        """The index after counting a new batch, given as its :func:`line_hashes`."""
+    def add_hashes(self, hashed: DataFrame, batch: str) -> LineIndex:
+        """Like :meth:`add`, for documents that are given as their :func:`line_hashes`."""
+        if batch in self.batches:
+            return self
         keys = hashed.select(F.explode(F.array_distinct("hashes")).alias("hex")).where("hex IS NOT NULL")
         counts = keys.groupBy(F.unhex("hex").alias("hash")).agg(F.count("*").alias("documents"))
         stored = [self._read(name).withColumnRenamed("documents", "before") for _, name in self.runs]
@@ -79,9 +83,10 @@ class LineIndex:
         runs = [*self.runs, (0, self._write(counts.select("hash", F.col("total").alias("documents"))))]
         while len(runs) >= self.fanout and runs[-self.fanout][0] == runs[-1][0]:
             runs[-self.fanout :] = [(runs[-1][0] + 1, self._write(self._merge(runs[-self.fanout :])))]
-        manifest = local_frame(self.spark, [(self.min_documents, self.fanout, self.buckets, runs)], _MANIFEST_SCHEMA)
-        Versions(self.spark, f"{self.folder}/manifests").commit(self.batches, {"manifest": manifest})
-        return replace(self, runs=tuple(runs), batches=self.batches + 1)
+        state = self.min_documents, self.fanout, self.buckets, tuple(runs), (*self.batches, batch)
+        manifest = local_frame(self.spark, [state], _MANIFEST_SCHEMA)
+        Versions(self.spark, f"{self.folder}/manifests").commit(len(self.batches), {"manifest": manifest})
+        return LineIndex(self.spark, self.folder, *state)
 
     def settled(self) -> DataFrame:
         """The ``hash`` of every key that at least ``min_documents`` of the documents so far hold."""
@@ -141,8 +146,10 @@ class LineIndex:
 
 def line_hashes(documents: DataFrame) -> DataFrame:
     """``(document, hashes)``: the MD5 of every line's key in hexadecimal, or null where the key is empty."""
-    keys = F.transform(F.split(ascii_lower(whole_text()), "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    return documents.select(document_key(), F.transform(keys, lambda key: F.when(key != "", F.md5(key))).alias("hashes"))
+    lines = F.split(F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase), "\n")
+    keys = F.transform(lines, lambda line: F.btrim(line, F.lit(string.whitespace)))
+    hashes = F.transform(keys, lambda key: F.when(key != "", F.md5(key)))
+    return documents.select(document_key(), hashes.alias("hashes"))
 
 
 def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, batches: int = 4) -> DataFrame:
@@ -155,5 +162,5 @@ def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, batches:
     hashed = write_table(line_hashes(documents).withColumn("batch", batch), scratch_path(spark, "lines"), "batch")
     index = LineIndex.open(spark, scratch_path(spark, "line-index"), min_documents)
     for number in range(batches):
-        index = index.add_hashes(hashed.where(F.col("batch") == number))
+        index = index.add_hashes(hashed.where(F.col("batch") == number), str(number))
     return index.clean(documents, hashed)

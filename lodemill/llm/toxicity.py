@@ -9,12 +9,14 @@ Features say whether a text holds a word or word beginning, and whether it repea
 insult counts the same in a text of any length, and harmless text around it cannot dilute it.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill import DEFAULT_SEED
@@ -22,6 +24,7 @@ from lodemill.llm.arrays import HashIndex, entries_of, opens_run, owners_of, tex
 from lodemill.llm.documents import marked_texts
 from lodemill.llm.words import Words
 from lodemill.operators.batches import to_lists
+from lodemill.plans.local import local_frame
 
 _STEM_LENGTHS = (4, 5, 6)
 _MIN_CONFIRMED_HOLDERS = 3
@@ -66,6 +69,17 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> ToxicityModel:
+        """The model that :meth:`to_table` described."""
+        features, weights, intercept = table.first()
+        return cls(np.array(features, np.int64).view(np.uint64), np.array(weights), intercept)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The whole model as one row to be saved."""
+        row = self.features.view(np.int64), self.weights, self.intercept
+        return local_frame(spark, [row], "features array<bigint>, weights array<double>, intercept double")
+
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic. One that is null, empty or without any feature gets the lowest."""
 

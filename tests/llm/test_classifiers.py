@@ -28,7 +28,8 @@ def insulting_corpus():
 
 def test_toxicity_query_on_held_out_labels(spark):
     folder = data_folder("sf0.1")
-    scored = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id", "left").toPandas()
+    labels = read_table(spark, folder, "labels")
+    scored = queries.toxicity_scores(spark, folder).join(labels, "doc_id", "left").toPandas()
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.3)).all()
     assert 0.2 < scored.held_out.mean() < 0.3
     flagged = scored[scored.held_out].groupby("toxic").predicted.mean()
@@ -68,12 +69,13 @@ def test_quality_query_prefers_well_rated_documents(spark, sample_dir):
 
 def test_resampling_leaves_out_junk_that_the_target_never_showed(spark):
     junk = [(number, prose(number, 100).upper().replace(" ", "!! ")) for number in range(400, 500)]
-    documents = documents_frame(spark, [*[(number, prose(number, 100)) for number in range(400)], *junk, *odd_documents()])
+    sound = [(number, prose(number, 100)) for number in range(400)]
+    documents = documents_frame(spark, [*sound, *junk, *odd_documents()])
     model = fit_importance(documents, ids_frame(spark, range(0, 400, 2)))
     drawn = resample(documents, model, 410).orderBy("draw").collect()
     assert [row.draw for row in drawn] == [*range(1, documents.count() + 1)]
     assert {row.doc_id for row in drawn if row.selected} & set(range(500)) == set(range(400))
-    assert [(row.doc_id, row.log_weight) for row in drawn[-4:]] == [(key, -math.inf) for key in (None, 9001, 9002, 9003)]
+    assert [row[:2] for row in drawn[-4:]] == [(key, -math.inf) for key in (None, 9001, 9002, 9003)]
     assert resample(documents.repartition(5), model, 410).orderBy("draw").collect() == drawn
 
 

@@ -47,7 +47,8 @@ def test_index_is_reopened_compacted_and_never_shuffled(spark, tmp_path):
     folder, documents = str(tmp_path / "line's index"), corpus()
     levels = []
     for number in range(5):
-        index = LineIndex.open(spark, folder, min_documents=3, fanout=2).add(documents_frame(spark, documents[number::5]))
+        batch = documents_frame(spark, documents[number::5])
+        index = LineIndex.open(spark, folder, min_documents=3, fanout=2).add(batch, f"day {number}")
         levels.append([level for level, _ in index.runs])
     assert levels == [[0], [1], [1, 0], [2], [2, 0]]
     assert_same_rows(found(index.clean(documents_frame(spark, documents))), brute_force(documents, 3))
@@ -56,6 +57,6 @@ def test_index_is_reopened_compacted_and_never_shuffled(spark, tmp_path):
 
 def test_settled_lines_are_not_stored_again(spark, tmp_path):
     batch = documents_frame(spark, [(1, "footer\nfirst"), (2, "footer")])
-    index = LineIndex.open(spark, str(tmp_path), min_documents=2).add(batch).add(batch)
+    index = LineIndex.open(spark, str(tmp_path), min_documents=2).add(batch, "first").add(batch, "second")
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for _, name in index.runs] == [2, 1]
     assert index.settled().count() == 2
