@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 
 def double_literals(values: Iterable[float]) -> Column:
-    """An ``array<double>`` that keeps every bit of the finite ``values``."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})").cast("array<double>")
+    """An ``array<double>`` that keeps every bit of the ``values``."""
+    return string_literals(repr(float(value)) for value in values).cast("array<double>")
 
 
 def string_literals(values: Iterable[str]) -> Column:

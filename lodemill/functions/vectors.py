@@ -2,7 +2,7 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,12 +34,15 @@ def one_hot(index: Column, length: int, value: Column) -> Column:
     return F.slice(F.concat(F.array_repeat(zero, index), F.array(value), F.array_repeat(zero, length)), 1, length)
 
 
-def dense_vector(name: str, size: int) -> Column:
-    """An array column as an MLlib vector of the same name. Declaring its size saves MLlib a look at the data."""
-    return array_to_vector(F.col(name)).alias(name, metadata={"ml_attr": {"num_attrs": size}})
+def mllib_vector(points: DataFrame, name: str = "features") -> Column:
+    """A column of arrays, or of ``struct<size, slots, values>``, as MLlib vectors of the same name."""
+    if not isinstance(points.schema[name].dataType, StructType):
+        return array_to_vector(F.col(name)).alias(name)
+    slots, values = (f"filter({name}.{part}, (entry, at) -> {name}.values[at] != 0)" for part in ("slots", "values"))
+    return sparse_vector(f"{name}.size", slots, values).alias(name)
 
 
-def sparse_vector(size: int, indices: str, values: str) -> Column:
+def sparse_vector(size: int | str, indices: str, values: str) -> Column:
     """An MLlib sparse vector from two array columns, of which ``indices`` ascends.
 
     No cast leads to MLlib's vector type, but the JSON reader builds it from its stored form without leaving the JVM.

@@ -6,7 +6,9 @@ expressions do. These helpers run inside tasks and see only the batch that Spark
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,9 @@ _ZERO_DISTANCE = 1e-24
 _CELLS_PER_STEP = 1 << 16
 
 
-def to_matrix(vectors: pa.Array) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix of doubles."""
-    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
+def to_matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix."""
+    return vectors.flatten().to_numpy().astype(dtype, copy=False).reshape(len(vectors), -1)
 
 
 def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -73,6 +75,15 @@ class DensePoints:
         parts = (DensePoints(self.matrix[rows]) for rows in steps(len(self.matrix), len(centres)))
         return np.concatenate([part._nearest(centres) for part in parts])
 
+    def nearest_other(self, centres: np.ndarray, handicaps: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Apart from its ``own``, each point's centre with the least sum of squared distance and handicap."""
+        rivals = []
+        for rows in steps(len(own), len(centres)):
+            ranking = DensePoints(self.matrix[rows]).distance_ranking(centres) + handicaps
+            ranking[np.arange(len(ranking)), own[rows]] = np.inf
+            rivals.append(ranking.argmin(axis=1))
+        return np.concatenate(rivals)
+
     def sums(self, chosen: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
         """Per centre, the sum of the points that chose it."""
         return add_into(shape, (chosen[:, None] * shape[1] + np.arange(shape[1])).ravel(), self.matrix.ravel())
@@ -90,6 +101,52 @@ class DensePoints:
         return chosen
 
 
+@dataclass(frozen=True)
+class SlotPoints:
+    """Points given as ``struct<slots, values>`` with equally many entries each, such as numbers and one-hot fields.
+
+    However many slots there are, some hundred points use only few. Each such part is worked on as dense points over
+    its used slots, with all the other slots of a centre folded into one coordinate of the same length.
+    """
+
+    slots: np.ndarray
+    values: np.ndarray
+
+    def nearest(self, centres: np.ndarray) -> np.ndarray:
+        """Each point's nearest centre, the first on a tie."""
+        return np.concatenate([part.nearest(folded) for _, part, folded in self._against(centres)])
+
+    def nearest_other(self, centres: np.ndarray, handicaps: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Apart from its ``own``, each point's centre with the least sum of squared distance and handicap."""
+        parts = self._against(centres)
+        return np.concatenate([part.nearest_other(folded, handicaps, own[rows]) for rows, part, folded in parts])
+
+    def squared_distances(self, centres: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """To each point's chosen centre."""
+        parts = self._against(centres)
+        return np.concatenate([part.squared_distances(folded, chosen[rows]) for rows, part, folded in parts])
+
+    def sums(self, chosen: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """Per centre, the sum of the points that chose it."""
+        return add_into(shape, (chosen[:, None] * shape[1] + self.slots).ravel(), self.values.ravel())
+
+    @cached_property
+    def _parts(self) -> list[tuple[slice, DensePoints, np.ndarray]]:
+        parts = []
+        for rows in steps(*self.slots.shape):
+            is_used = np.bincount(self.slots[rows].ravel()) > 0
+            shape = rows.stop - rows.start, np.count_nonzero(is_used) + 1
+            cells = np.arange(shape[0])[:, None] * shape[1] + np.cumsum(is_used)[self.slots[rows]]
+            dense = add_into(shape, cells.ravel(), self.values[rows].ravel())
+            parts.append((rows, DensePoints(dense), np.flatnonzero(is_used)))
+        return parts
+
+    def _against(self, centres: np.ndarray) -> Iterator[tuple[slice, DensePoints, np.ndarray]]:
+        for rows, part, used in self._parts:
+            rest = np.sqrt(squared_lengths(np.delete(centres, used, axis=1)))
+            yield rows, part, np.column_stack([rest, centres[:, used]])
+
+
 @dataclass(frozen=True)
 class SparsePoints:
     """``count`` points given as ``struct<indices, values>``, flattened to one entry per stored value."""
@@ -129,13 +186,15 @@ class SparsePoints:
         return add_into((1, self.count), self.owners, terms)[0]
 
 
-Points = DensePoints | SparsePoints
+Points = DensePoints | SlotPoints | SparsePoints
 
 
 def to_points(vectors: pa.Array) -> Points:
-    """A non-empty column of dense or sparse vectors."""
+    """A non-empty column of vectors in any of the three forms."""
     if not pa.types.is_struct(vectors.type):
         return DensePoints(to_matrix(vectors))
+    if "slots" in vectors.type.names:
+        return SlotPoints(to_matrix(vectors.field("slots"), np.intp), to_matrix(vectors.field("values")))
     indices, values = vectors.field("indices"), vectors.field("values")
     owners = indices.value_parent_indices().to_numpy()
     return SparsePoints(len(vectors), owners, indices.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy())

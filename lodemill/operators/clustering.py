@@ -13,11 +13,11 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill import DEFAULT_SEED
+from lodemill.functions.vectors import mllib_vector
 from lodemill.operators.batches import Points, add_into, squared_lengths, to_points
 from lodemill.plans.local import local_frame
 
@@ -29,10 +29,10 @@ _MAX_COLLECTED_NUMBERS = 2_000_000
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int = DEFAULT_SEED, max_iterations: int = MAX_ITERATIONS) -> np.ndarray:
-    """At most ``k`` centres for dense points, of which there must be some, by MLlib from a k-means|| start."""
+    """At most ``k`` centres for the points, of which there must be some, by MLlib from a k-means|| start."""
     # MLlib's block solver fails when the start has fewer than k centres.
     estimator = KMeans(k=k, maxIter=max_iterations, tol=TOLERANCE, seed=seed, solver="row")
-    return np.array(estimator.fit(points.select(array_to_vector("features").alias("features"))).clusterCenters())
+    return np.array(estimator.fit(points.select(mllib_vector(points))).clusterCenters())
 
 
 def fit_many(points: DataFrame, cluster_counts: Sequence[int], seed: int = DEFAULT_SEED) -> list[np.ndarray]:

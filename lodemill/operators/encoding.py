@@ -108,15 +108,36 @@ class FeatureEncoding:
 
     def one_hot(self, field: str, scaled: bool = False) -> Column:
         """The indicators of one categorical field."""
-        slots, index = self.indicators.get(field, []), self.index(field)
-        heights = double_literals(1 / slot.stddev if slot.stddev else 0 for slot in slots)
-        return vectors.one_hot(index, len(slots[:-1]), F.get(heights, index) if scaled else F.lit(1.0))
+        length = len(self.indicators.get(field, [])[:-1])
+        return vectors.one_hot(self.index(field), length, self._height(field) if scaled else F.lit(1.0))
 
     def vector(self) -> Column:
         """A row's scaled vector, as ``array<double>``."""
-        numbers = [f"{quoted(slot.field)} / double('{slot.stddev or math.inf!r}') + 0D" for slot in self.numbers]
-        scaled_numbers = F.expr(f"array({', '.join(numbers)})").cast("array<double>")
-        return F.concat(scaled_numbers, *[self.one_hot(field, scaled=True) for field in self.indicators])
+        return F.concat(self._scaled_numbers(), *[self.one_hot(field, scaled=True) for field in self.indicators])
+
+    def point(self) -> Column:
+        """The same vector as ``struct<size, slots, values>``, with one entry per field however many categories it has.
+
+        A field's last category, which has no slot, adds zero to the slot before.
+        """
+        slots, size = [], len(self.numbers)
+        for field, indicators in self.indicators.items():
+            slots.append(F.least(size + self.index(field), F.lit(max(size + len(indicators) - 2, 0))))
+            size += len(indicators) - 1
+        number_slots = F.slice(F.sequence(F.lit(0), F.lit(len(self.numbers))), 1, len(self.numbers))
+        return F.struct(
+            F.lit(size).alias("size"),
+            F.concat(number_slots, F.array(*slots)).alias("slots"),
+            F.concat(self._scaled_numbers(), F.array(*map(self._height, self.indicators))).alias("values"),
+        )
+
+    def _scaled_numbers(self) -> Column:
+        scaled = (f"{quoted(slot.field)} / double('{slot.stddev!r}')" if slot.stddev else "0D" for slot in self.numbers)
+        return F.expr(f"array({', '.join(scaled)})").cast("array<double>")
+
+    def _height(self, field: str) -> Column:
+        heights = [1 / slot.stddev for slot in self.indicators[field][:-1]]
+        return F.get(double_literals([*heights, 0]), self.index(field))
 
 
 def _number_slot(summary: Row) -> Slot:

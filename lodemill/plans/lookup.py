@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from lodemill.functions.literals import double_literals
 from lodemill.plans.layout import shuffle_partitions
 from lodemill.plans.storage import materialize
 
@@ -78,7 +79,7 @@ class Lookup:
         counts = dict(facts.groupBy(cell).count().collect())
         fair_share = max(sum(counts.values()) / partitions, 1)
         needed = (math.ceil(counts.get(number, 1) / fair_share) for number in range(_CELLS_PER_PARTITION * partitions))
-        salts = F.get(F.split(F.lit(",".join(map(str, needed))), ",").cast("array<int>"), cell)
+        salts = F.get(double_literals(needed).cast("array<int>"), cell)
         # Salting by input partition separates even equal rows, and a retried task repeats its choice.
         salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
         salted_table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodemill import DEFAULT_SEED
 from lodemill.operators import clustering
-from lodemill.operators.batches import DensePoints
 from lodemill.operators.encoding import FeatureEncoding
 from lodemill.plans.local import local_frame
 from lodemill.plans.numbering import number_rows
@@ -131,17 +130,16 @@ def _faded_totals(
     points: DataFrame, centres: np.ndarray, half_life: float
 ) -> tuple[np.ndarray, clustering.ClusterTotals]:
     """How many points choose each centre, and their totals with each point weighted by its age in the batch."""
-
-    def batch_totals(batch: DensePoints, centres: np.ndarray) -> np.ndarray:
-        weights, vectors = batch.matrix[:, :1], batch.matrix[:, 1:]
-        terms = np.hstack([np.ones_like(weights), weights, weights * vectors])
-        return DensePoints(terms).sums(DensePoints(vectors).nearest(centres), (len(centres), terms.shape[1]))
-
     newest_first = number_rows(points.select("line_id", "features"), [F.desc("line_id")], "place")
-    weight = F.pow(F.lit(0.5), (F.col("place") - 1) / half_life)
-    weighted = newest_first.select(F.array_prepend("features", weight).alias("features"))
-    totals = clustering.sum_over_points(weighted, batch_totals, centres, (len(centres), 2 + centres.shape[1]))
-    return totals[:, 0].astype(int), clustering.ClusterTotals(centres, totals[:, 1], totals[:, 2:])
+    weight, width = F.pow(F.lit(0.5), (F.col("place") - 1) / half_life), centres.shape[1]
+    # A further slot that is 1 in every point sums the weights themselves.
+    entries = F.arrays_zip(F.array_append("features.slots", width), F.array_append("features.values", 1.0))
+    cells = clustering.assign(newest_first, centres).select("*", F.inline(entries).alias("slot", "value"))
+    summed = cells.groupBy("cluster", "slot").agg(F.count("*"), F.sum(weight * F.col("value"))).toArrow()
+    cluster, slot, *totals = (column.to_numpy() for column in summed.columns)
+    counts, sums = np.zeros((2, len(centres), width + 1))
+    counts[cluster, slot], sums[cluster, slot] = totals
+    return counts[:, width].astype(int), clustering.ClusterTotals(centres, sums[:, width], sums[:, :width])
 
 
 def _per_cluster(clusters: DataFrame, *columns: str) -> list[np.ndarray]:

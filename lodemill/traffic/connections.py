@@ -84,7 +84,7 @@ def is_complete() -> Column:
 
 @dataclass(frozen=True)
 class EncodedTraffic:
-    """An encoding fitted on the complete connections, and those as ``points`` with one ``features`` vector."""
+    """An encoding fitted on the complete connections, and those as ``points`` with their compact ``features``."""
 
     encoding: FeatureEncoding
     points: DataFrame
@@ -94,7 +94,7 @@ class EncodedTraffic:
     def fit(cls, connections: DataFrame) -> EncodedTraffic:
         complete = connections.where(is_complete())
         encoding = FeatureEncoding.fit(complete, NUMERIC, CATEGORICAL)
-        points = complete.withColumn("features", encoding.vector()).drop(*FEATURES)
+        points = complete.withColumn("features", encoding.point()).drop(*FEATURES)
         return cls(encoding, points, connections.where(~is_complete()))
 
 
@@ -106,5 +106,5 @@ def cached_features(points: DataFrame) -> AbstractContextManager[DataFrame]:
 def encode_with(encoding: FeatureEncoding, connections: DataFrame) -> DataFrame:
     """Add to a batch or stream of new connections their ``status``, and their ``features`` where that is ``ok``."""
     status = F.when(~is_complete(), INCOMPLETE).when(encoding.knows_categories(), OK).otherwise(UNSEEN_CATEGORY)
-    features = F.when(F.col("status") == OK, encoding.vector())
+    features = F.when(F.col("status") == OK, encoding.point())
     return connections.withColumn("status", status).withColumn("features", features)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodemill import DEFAULT_SEED
 from lodemill.functions.literals import string_literals
-from lodemill.functions.vectors import dense_vector
+from lodemill.functions.vectors import mllib_vector
 from lodemill.operators import clustering, evaluation
 from lodemill.operators.silhouette import measure_groups, with_silhouette
 from lodemill.operators.trees import ClassificationTask, Classifier, TreeSettings
@@ -59,17 +59,22 @@ class LabelClassifier:
         labelled, width = traffic.points.where(F.col("label").isNotNull()), len(traffic.encoding.slots)
         labels = sorted(row.label for row in collect_bounded(labelled.select("label").distinct(), "labels"))
         number = F.array_position(string_literals(labels), F.col("label")) - 1
-        examples = labelled.select(dense_vector("features", width), number.alias("label"))
+        examples = labelled.select(_sized_vector(labelled, width), number.alias("label"))
         task = ClassificationTask(["features"], "label", len(labels))
         return cls(labels, width, task.fit(examples, settings, seed))
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Replace ``features`` by the predicted label, as ``prediction``."""
         others = points.drop("features").columns
-        predicted = self.tree.predict(points.select(*others, dense_vector("features", self.width)))
+        predicted = self.tree.predict(points.select(*others, _sized_vector(points, self.width)))
         return predicted.select(*others, F.get(string_literals(self.labels), "prediction").alias("prediction"))
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """Accuracy and weighted F1 over the predictions for connections that have a label."""
     return evaluation.overall_metrics(evaluation.confusion_counts(predictions.dropna(subset="label"), "label"))
+
+
+def _sized_vector(points: DataFrame, width: int) -> Column:
+    """Declaring the size of the vectors saves MLlib a look at the data."""
+    return mllib_vector(points).alias("features", metadata={"ml_attr": {"num_attrs": width}})

@@ -113,17 +113,17 @@ def connection_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     traffic = _traffic(spark, data_dir)
     side_tables = {"encoding": traffic.encoding.to_table(spark), "incomplete": traffic.incomplete}
     write_tables(side_tables, output_path(spark, "connection_scaled_features"))
-    return traffic.points.select("conn_id", "features")
+    return _stored(spark, data_dir).where(is_complete()).select("conn_id", traffic.encoding.vector().alias("features"))
 
 
 def connection_encode_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery under the saved encoding of the stored connections. What it cannot encode is quarantined too."""
     output = output_path(spark, "connection_encode_delivery")
     traffic, delivery = _traffic_and_delivery(spark, data_dir, output)
-    saved = write_table(traffic.encoding.to_table(spark), f"{output}/encoding")
-    encoded = encode_with(FeatureEncoding.from_table(saved), delivery)
+    saved = FeatureEncoding.from_table(write_table(traffic.encoding.to_table(spark), f"{output}/encoding"))
+    encoded = encode_with(saved, delivery)
     write_table(encoded.where(F.col("status") != OK).drop("features"), f"{output}/rejected")
-    return encoded.select("line_id", "status", "features")
+    return encoded.select("line_id", "status", F.when(F.col("status") == OK, saved.vector()).alias("features"))
 
 
 @empty_without_training_rows("line_id bigint, label string, prediction string")

@@ -69,6 +69,8 @@ def test_tens_of_thousands_of_categories_and_labels(spark):
     encoding = FeatureEncoding.fit(rows, [], ["service"])
     [(vector,)] = rows.where("service = 's24000'").select(encoding.vector()).collect()
     assert len(vector) == 24_999 and np.flatnonzero(vector).tolist() == [24_000]
+    clusters = TrafficClusters.fit(rows.select(encoding.point().alias("features")), k=2)
+    assert clusters.centres.shape == (2, 24_999) and clusters.assigned.where("distance < 160").count() == 25_000
     points = spark.range(24_000).selectExpr("string(id div 2) AS label", "array(id div 2 + id % 2 / 10) AS features")
     assert nearest_labels(points).where("nearest_label = label").count() == 24_000
     assert silhouettes(points).where("silhouette > 0.9").count() == 12_000
