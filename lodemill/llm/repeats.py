@@ -41,24 +41,24 @@ _SORTED_AT_ONCE = 1 << 14
 _WIDEST_DIGIT = 128
 
 
-def remove_repeats(documents: DataFrame, depth: int = 400, bucket_windows: int = 200_000) -> DataFrame:
+def remove_repeats(documents: DataFrame, depth: int = 400, bucket_bytes: int = 1 << 19) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` for every document, taken as UTF-8 bytes.
 
     A byte is removed if it lies in a string of ``depth`` bytes that also starts anywhere else, in the same or another
     document. Occurrences may overlap, all of them go, and none crosses the end of a document. ``spans`` are the
     maximal removed runs as (start, end), and ``kept`` is the remaining bytes, which may end inside a character. Null
-    texts are empty, and repeated rows are copies of each other. No task sorts much more than ``bucket_windows``
-    suffixes together, whatever the corpus repeats.
+    texts are empty, and repeated rows are copies of each other. No bucket that is sorted has more than
+    ``bucket_bytes``, whatever the corpus repeats.
     """
     if depth < 1:
         raise ValueError("depth must be at least one byte")
     contents = documents.select(document_key(), whole_text().cast("binary").alias("content"))
-    found = _repeated_runs(contents, depth, bucket_windows)
+    found = _repeated_runs(contents, depth, bucket_bytes)
     extent = F.struct("start", (F.col("start") + F.col("windows") + (depth - 1)).alias("end"))
     extents = found.groupBy("document").agg(F.sort_array(F.collect_set(extent)).alias("extents"))
     merge = F.arrow_udf(_merge_overlaps, "array<struct<start: int, end: int>>")
     spans = Lookup.build(extents.select("document", merge("extents").alias("spans")), "document")
-    rows = spans.join(contents, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    rows = spans.join(contents, "left", salted=False).withColumn("spans", F.coalesce("spans", F.array()))
     gap_starts, gap_ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("content"))
     gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: _bytes_at(start, end - start).cast("string"))
     return rows.select(
@@ -93,7 +93,7 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray,
     return alive
 
 
-def _repeated_runs(contents: DataFrame, depth: int, bucket_windows: int) -> DataFrame:
+def _repeated_runs(contents: DataFrame, depth: int, bucket_bytes: int) -> DataFrame:
     """``(document, start, windows)``: stretches of consecutive repeated windows, which may overlap."""
     place = f"document {contents.schema['document'].dataType.simpleString()}, start int, windows int"
     first_width, *later_widths = _minimizer_widths(depth)
@@ -108,7 +108,7 @@ def _repeated_runs(contents: DataFrame, depth: int, bucket_windows: int) -> Data
     runs = materialize(pieces.mapInArrow(partial(split, width=first_width, with_bytes=False), runs_schema))
 
     # Most runs are alone in their bucket. They are dropped here, before any of their bytes is moved.
-    is_crowded = (F.sum("windows") > bucket_windows).alias("crowded")
+    is_crowded = (F.sum(F.col("windows") + depth) > bucket_bytes).alias("crowded")
     sizes = runs.groupBy("bucket").agg(((F.count("*") > 1) | F.bool_or("periodic")).alias("shared"), is_crowded)
     buckets = Lookup.build(sizes.where("shared").drop("shared"), "bucket")
     shared = buckets.join(runs)
@@ -151,7 +151,7 @@ def _with_bytes(runs: DataFrame, contents: DataFrame, depth: int) -> DataFrame:
     wanted = runs.groupBy("document").agg(F.collect_set(F.struct("start", "windows", "bucket")).alias("runs"))
     return (
         Lookup.build(wanted, "document")
-        .join(contents)
+        .join(contents, salted=False)
         .select("document", "content", F.inline("runs"))
         .withColumn("bytes", _bytes_at(F.col("start"), F.col("windows") + (depth - 1)))
         .drop("content")

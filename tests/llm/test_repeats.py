@@ -69,7 +69,7 @@ def test_crowded_buckets_are_divided_without_loss(spark, depth, broadcast_bytes)
     noise = ["".join(chooser.choices("ab\x00", k=chooser.randrange(60))) for _ in range(200)]
     documents = [(number, noise[number] + shared[number % 5 :] + noise[-number]) for number in range(100)]
     with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
-        assert_exact(spark, [*documents, (200, "xy" * 500), (201, "z")], depth, bucket_windows=30)
+        assert_exact(spark, [*documents, (200, "xy" * 500), (201, "z")], depth, bucket_bytes=30 + 2 * depth)
 
 
 @pytest.mark.parametrize("depth", [3, 8, 13, 37, 300])
