@@ -57,8 +57,9 @@ def remove_repeats(documents: DataFrame, depth: int = 400, bucket_bytes: int = 1
     extent = F.struct("start", (F.col("start") + F.col("windows") + (depth - 1)).alias("end"))
     extents = found.groupBy("document").agg(F.sort_array(F.collect_set(extent)).alias("extents"))
     merge = F.arrow_udf(_merge_overlaps, "array<struct<start: int, end: int>>")
-    spans = Lookup.build(extents.select("document", merge("extents").alias("spans")), "document")
-    rows = spans.join(contents, "left", salted=False).withColumn("spans", F.coalesce("spans", F.array()))
+    # This join reuses the shuffle of the texts that gave the runs their bytes.
+    rows = contents.join(extents.select("document", merge("extents").alias("spans")).hint("merge"), "document", "left")
+    rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
     gap_starts, gap_ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("content"))
     gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: _bytes_at(start, end - start).cast("string"))
     return rows.select(
@@ -112,11 +113,12 @@ def _repeated_runs(contents: DataFrame, depth: int, bucket_bytes: int) -> DataFr
     sizes = runs.groupBy("bucket").agg(((F.count("*") > 1) | F.bool_or("periodic")).alias("shared"), is_crowded)
     buckets = Lookup.build(sizes.where("shared").drop("shared"), "bucket")
     shared = buckets.join(runs)
-    sortable, repeated = [_with_bytes(shared.where("NOT crowded"), contents, depth)], []
+    sortable = [_with_bytes(contents.join(_per_document(shared.where("NOT crowded")).hint("merge"), "document"), depth)]
 
-    crowd = None
+    crowd, repeated = None, []
     if not buckets.table.where("crowded").isEmpty():
-        crowd = materialize(_with_bytes(shared.where("crowded"), contents, depth))
+        holders = Lookup.build(_per_document(shared.where("crowded")), "document")
+        crowd = materialize(_with_bytes(holders.join(contents, salted=False), depth))
     while crowd is not None:
         copies, distinct = _collapse_equal_runs(crowd)
         repeated.append(copies)
@@ -146,16 +148,14 @@ def _bytes_at(start: Column, length: Column) -> Column:
     return F.col("content").substr(start + 1, length)
 
 
-def _with_bytes(runs: DataFrame, contents: DataFrame, depth: int) -> DataFrame:
-    """Add the ``bytes`` that each run's windows cover."""
-    wanted = runs.groupBy("document").agg(F.collect_set(F.struct("start", "windows", "bucket")).alias("runs"))
-    return (
-        Lookup.build(wanted, "document")
-        .join(contents, salted=False)
-        .select("document", "content", F.inline("runs"))
-        .withColumn("bytes", _bytes_at(F.col("start"), F.col("windows") + (depth - 1)))
-        .drop("content")
-    )
+def _per_document(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("document").agg(F.collect_set(F.struct("start", "windows", "bucket")).alias("runs"))
+
+
+def _with_bytes(documents: DataFrame, depth: int) -> DataFrame:
+    """Each of the documents' ``runs`` with the ``bytes`` of their ``content`` that its windows cover."""
+    runs = documents.select("document", "content", F.inline("runs"))
+    return runs.withColumn("bytes", _bytes_at(F.col("start"), F.col("windows") + (depth - 1))).drop("content")
 
 
 def _collapse_equal_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:

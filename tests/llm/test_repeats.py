@@ -12,7 +12,7 @@ from lodemill.llm import queries
 from lodemill.llm.repeats import remove_repeats, repeated_suffixes
 from lodemill.plans.lookup import BROADCAST_SETTING
 from tests.llm.support import documents_frame, odd_documents, prose
-from tests.support import assert_same_rows, data_folder, rows_of, settings, sql_rows
+from tests.support import assert_same_rows, data_folder, physical_plan, rows_of, settings, sql_rows
 
 
 def brute_force(documents, depth):
@@ -43,6 +43,12 @@ def test_query_agrees_with_brute_force(spark):
     assert_same_rows(rows_of(queries.repeated_span_removal(spark, folder)), expected)
 
 
+def test_texts_are_shuffled_once(spark):
+    result = queries.repeated_span_removal(spark, data_folder("sf0.001"))
+    result.collect()
+    assert re.search(r"ReusedExchange \[document#\d+, content#\d+\]", physical_plan(result))
+
+
 def test_thresholds_characters_overlaps_and_odd_rows(spark):
     passage = prose(1, 200)
     documents = [
