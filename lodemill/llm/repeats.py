@@ -13,10 +13,11 @@ minimizers of longer substrings. Hashes only route suffixes: that two windows ar
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodemill.llm.arrays import (
@@ -56,17 +57,15 @@ def remove_repeats(documents: DataFrame, depth: int = 400, bucket_bytes: int = 1
     found = _repeated_runs(contents, depth, bucket_bytes)
     extent = F.struct("start", (F.col("start") + F.col("windows") + (depth - 1)).alias("end"))
     extents = found.groupBy("document").agg(F.sort_array(F.collect_set(extent)).alias("extents"))
-    merge = F.arrow_udf(_merge_overlaps, "array<struct<start: int, end: int>>")
     # This join reuses the shuffle of the texts that gave the runs their bytes.
-    rows = contents.join(extents.select("document", merge("extents").alias("spans")).hint("merge"), "document", "left")
-    rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
-    gap_starts, gap_ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("content"))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: _bytes_at(start, end - start).cast("string"))
-    return rows.select(
+    rows = contents.join(extents.hint("merge"), "document", "left")
+    cut = F.arrow_udf(_cut_out, "spans array<struct<start: int, end: int>>, kept binary")
+    is_affected = F.col("extents").isNotNull()
+    return rows.withColumn("cut", cut(F.when(is_affected, F.col("content")), "extents")).select(
         F.col("document.id").alias("doc_id"),
         F.length("content").cast("bigint").alias("n_bytes"),
-        "spans",
-        F.concat_ws("", gaps).cast("binary").alias("kept"),
+        "cut.spans",
+        F.when(is_affected, F.col("cut.kept")).otherwise(F.col("content")).alias("kept"),
     )
 
 
@@ -96,13 +95,13 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray,
 
 def _repeated_runs(contents: DataFrame, depth: int, bucket_bytes: int) -> DataFrame:
     """``(document, start, windows)``: stretches of consecutive repeated windows, which may overlap."""
-    place = f"document {contents.schema['document'].dataType.simpleString()}, start int, windows int"
+    place = _place_columns(contents)
     first_width, *later_widths = _minimizer_widths(depth)
     last_start = F.length("content") - depth
     pieces = (
         contents.where(last_start >= 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(_PIECE_WINDOWS))))
-        .select("document", "start", _bytes_at(F.col("start"), F.lit(_PIECE_WINDOWS + depth - 1)).alias("bytes"))
+        .selectExpr("document", "start", f"substr(content, start + 1, {_PIECE_WINDOWS + depth - 1}) AS bytes")
     )
     split = partial(_split_into_runs, depth=depth)
     runs_schema = f"{place}, bucket bigint, periodic boolean"
@@ -144,18 +143,27 @@ def _minimizer_widths(depth: int) -> list[int]:
     return widths
 
 
-def _bytes_at(start: Column, length: Column) -> Column:
-    return F.col("content").substr(start + 1, length)
-
-
 def _per_document(runs: DataFrame) -> DataFrame:
     return runs.groupBy("document").agg(F.collect_set(F.struct("start", "windows", "bucket")).alias("runs"))
 
 
 def _with_bytes(documents: DataFrame, depth: int) -> DataFrame:
     """Each of the documents' ``runs`` with the ``bytes`` of their ``content`` that its windows cover."""
-    runs = documents.select("document", "content", F.inline("runs"))
-    return runs.withColumn("bytes", _bytes_at(F.col("start"), F.col("windows") + (depth - 1))).drop("content")
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in text_portions(batch["content"], 1 << 20)):
+            runs, contents = pa.RecordBatch.from_struct_array(part["runs"].flatten()), part["content"].to_pylist()
+            owners = owners_of(part["runs"].value_lengths().to_numpy())
+            places = zip(owners.tolist(), runs["start"].to_pylist(), runs["windows"].to_pylist(), strict=True)
+            covered = [contents[owner][start : start + windows + depth - 1] for owner, start, windows in places]
+            runs = runs.add_column(0, "document", part["document"].take(owners))
+            yield runs.append_column("bytes", pa.array(covered))
+
+    return documents.mapInArrow(fetch, f"{_place_columns(documents)}, bucket bigint, bytes binary")
+
+
+def _place_columns(frame: DataFrame) -> str:
+    return f"document {frame.schema['document'].dataType.simpleString()}, start int, windows int"
 
 
 def _collapse_equal_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -225,12 +233,16 @@ def _places(part: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray, windows
     }
 
 
-def _merge_overlaps(extent_lists: pa.Array) -> pa.Array:
-    """Join the sorted extents of each list that overlap or touch."""
-    extents, owners = extent_lists.flatten(), owners_of(extent_lists.value_lengths().to_numpy())
+def _cut_out(contents: pa.Array, extent_lists: pa.Array) -> pa.Array:
+    """Per document, its sorted extents joined into ``spans`` where they overlap or touch, and the bytes ``kept``."""
+    extents, owners = extent_lists.flatten(), owners_of(extent_lists.value_lengths().fill_null(0).to_numpy())
     starts, ends = (owners << 32 | extents.field(name).to_numpy() for name in ("start", "end"))
     reach = np.maximum.accumulate(ends)
     opens = starts > np.append(-1, reach[:-1])
-    spans = [starts[opens].astype(np.int32), reach[np.roll(opens, -1)].astype(np.int32)]
-    counts = np.bincount(owners[opens], minlength=len(extent_lists))
-    return pa.ListArray.from_arrays(bounds_of(counts), pa.StructArray.from_arrays(spans, ["start", "end"]))
+    starts, ends = starts[opens].astype(np.int32), reach[np.roll(opens, -1)].astype(np.int32)
+    bounds, kept = bounds_of(np.bincount(owners[opens], minlength=len(contents))), []
+    for content, (first, last) in zip(contents.fill_null(b"").to_pylist(), pairwise(bounds), strict=True):
+        gaps = zip([0, *ends[first:last]], [*starts[first:last], None], strict=True)
+        kept.append(b"".join(content[start:end] for start, end in gaps))
+    spans = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
+    return pa.StructArray.from_arrays([spans, pa.array(kept, pa.binary())], ["spans", "kept"])

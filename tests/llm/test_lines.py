@@ -55,6 +55,11 @@ def test_index_is_reopened_compacted_and_never_shuffled(spark, tmp_path):
     assert not re.search("Exchange", physical_plan(index.settled()))
 
 
+def test_a_new_index_drops_nothing(spark, tmp_path):
+    cleaned = LineIndex.open(spark, str(tmp_path)).clean(documents_frame(spark, [(1, "a\nb")]))
+    assert found(cleaned) == [(1, "a\nb", 2, 0)]
+
+
 def test_settled_lines_are_not_stored_again(spark, tmp_path):
     batch = documents_frame(spark, [(1, "footer\nfirst"), (2, "footer")])
     index = LineIndex.open(spark, str(tmp_path), min_documents=2).add(batch, "first").add(batch, "second")
