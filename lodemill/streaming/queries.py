@@ -43,8 +43,8 @@ def stream_hourly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_connection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered connection scored against clusters of the stored ones, with an alert if it is unusual."""
     history = read_table(spark, data_dir, "net_connections")
-    job = ConnectionAlerts(spark, _inbox(data_dir, "connection_lines"), output_path(spark, "stream_connection_alerts"), history)
-    return job.run().drop("file_name")
+    output = output_path(spark, "stream_connection_alerts")
+    return ConnectionAlerts(spark, _inbox(data_dir, "connection_lines"), output, history).run().drop("file_name")
 
 
 def stream_wiki_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def _clusters(spark: SparkSession, data_dir: str) -> TrafficClusters:
 @empty_without_training_rows(SWEEP_SCHEMA)
 def connection_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clustering job on the delivered files and return its cost and silhouette for eight values of k."""
-    return job.run(spark, table_path(data_dir, "connection_lines"), output_path(spark, "connection_clustering_job"))["sweep"]
+    output = output_path(spark, "connection_clustering_job")
+    return job.run(spark, table_path(data_dir, "connection_lines"), output)["sweep"]
 
 
 def connections_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
