@@ -9,6 +9,7 @@ of least total cost. BPE scores only say in which order pieces are merged, and t
 edge that the merges would leave at the end of that prefix. Both rules give the ids of the model's own encoder.
 """
 
+import math
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +32,10 @@ _UNKNOWN_PENALTY = 10
 
 
 class Lattice:
-    """Segments words with the pieces of one model."""
+    """Segments words with the pieces of one model, about ``task_words`` in a task."""
 
-    def __init__(self, spark: SparkSession, model: PieceModel):
-        self._model = model
+    def __init__(self, spark: SparkSession, model: PieceModel, task_words: int):
+        self._model, self._task_words = model, task_words
         self._longest = max(map(len, model.pieces))
         if self._longest >> _LENGTH[1] or len(model.surfaces) >> _ID[1]:
             raise ValueError("the model's pieces are too long or too many")
@@ -43,6 +44,11 @@ class Lattice:
         edges = [(text, len(text) << _LENGTH[0] | weight | model.pieces[text][0]) for text, weight in weights.items()]
         self._pieces = Lookup.build(local_frame(spark, edges, "piece string, edge bigint"), "piece")
 
+    def dealt_out(self, rows: DataFrame, words: int, *keys: str) -> DataFrame:
+        """Partition rows that hold so many ``words`` finely enough for one task's edges to fit in its memory."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(cores, math.ceil(words / self._task_words)), *keys)
+
     def segment(self, words: DataFrame) -> DataFrame:
         """Add the ``ids`` of each ``word`` of 1 to :data:`MAX_WORD_BYTES` bytes. The rows must be distinct.
 

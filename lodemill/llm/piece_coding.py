@@ -6,7 +6,6 @@ them under a few hot keys. So a bounded number of common words are segmented onc
 few occurrences of other words go through the lattice themselves.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from itertools import pairwise
@@ -22,25 +21,25 @@ from lodemill.llm.arrays import bounds_of, bytes_of, cut_bytes, entries_of, open
 from lodemill.llm.documents import document_key, text_hash, whole_text
 from lodemill.llm.lattice import MAX_WORD_BYTES, Lattice
 from lodemill.llm.pieces import PieceModel
-from lodemill.plans.layout import shuffle_partitions
 from lodemill.plans.storage import materialize
 
 _IDS = pa.list_(pa.int32())
 _BATCH_BYTES = 1 << 23
-_WORDS_PER_TASK = 25_000
 # A text's outline has a number for each word: one of these two, or the word's place among the common ones after them.
 _RARE, _OVERLONG, _FIRST_COMMON = range(3)
 
 
-def encode(documents: DataFrame, model: PieceModel, common_bytes: int = 1 << 23) -> DataFrame:
+def encode(documents: DataFrame, model: PieceModel, common_bytes: int = 1 << 23, task_words: int = 25_000) -> DataFrame:
     """``(doc_id, n_tokens, ids, round_trip)`` for every document, with the ids that the model's own encoder gives.
 
-    A null or empty text has no ids. ``round_trip`` says whether :func:`decode` gives the very text back.
-    At most ``common_bytes`` of words are sent to every task, which affects only the cost. A word of more than
-    :data:`MAX_WORD_BYTES`, such as a long row of dashes, is segmented whole by the library instead of the lattice.
+    A null or empty text has no ids. ``round_trip`` says whether :func:`decode` gives the very text back. A word of more
+    than :data:`MAX_WORD_BYTES`, such as a long row of dashes, is segmented whole by the library instead of the lattice.
+
+    Two settings affect only the cost. At most ``common_bytes`` of words are sent to every task, and a task holds the
+    lattices of about ``task_words``, each of some 2 KB.
     """
     corpus = documents.select(document_key(), whole_text().alias("text"))
-    lattice = Lattice(documents.sparkSession, model)
+    lattice = Lattice(documents.sparkSession, model, task_words)
     model = replace(model, pieces={})
     common, rare_count = _common_words(corpus, model, lattice, common_bytes)
     common_words, common_ids = (column.combine_chunks() for column in common.columns)
@@ -54,7 +53,7 @@ def encode(documents: DataFrame, model: PieceModel, common_bytes: int = 1 << 23)
         return corpus.mapInArrow(run, f"{key}, {columns}")
 
     rare = over_words(_Words.rare, "words array<string>").select("document.text_hash", "document.id", "words")
-    rare = _dealt_out(rare, rare_count, "text_hash", "id").dropDuplicates(["text_hash", "id"])
+    rare = lattice.dealt_out(rare, rare_count, "text_hash", "id").dropDuplicates(["text_hash", "id"])
     segmented = lattice.segment(rare.select("text_hash", "id", F.posexplode("words").alias("place", "word")))
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("rare_ids")
     rare_ids = segmented.groupBy("text_hash", "id").agg(in_order).selectExpr("(id, text_hash) AS document", "rare_ids")
@@ -115,12 +114,6 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in text_portions(batch["text"], _BATCH_BYTES))
 
 
-def _dealt_out(rows: DataFrame, words: int, *keys: str) -> DataFrame:
-    """Partition rows that hold so many ``words`` finely enough for one task's edges to fit in its memory."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(words / _WORDS_PER_TASK)), *keys)
-
-
 def _common_words(corpus: DataFrame, model: PieceModel, lattice: Lattice, max_bytes: int) -> tuple[pa.Table, int]:
     """``(word, ids)`` for up to ``max_bytes`` of recurring words, commonest first, and how often others occur."""
 
@@ -136,7 +129,7 @@ def _common_words(corpus: DataFrame, model: PieceModel, lattice: Lattice, max_by
     tiers = counts.groupBy("tier").agg(*totals).toArrow().to_pandas().sort_values("tier", ascending=False)
     fits = tiers["bytes"].cumsum() <= max_bytes
     chosen = counts.where(F.col("tier").isin(tiers.tier[fits].tolist())).select("word", "tier")
-    table = lattice.segment(_dealt_out(chosen, tiers.words[fits].sum(), "word")).toArrow()
+    table = lattice.segment(lattice.dealt_out(chosen, tiers.words[fits].sum(), "word")).toArrow()
     return table.sort_by([("tier", "descending")]).select(["word", "ids"]), tiers.occurrences[~fits].sum()
 
 

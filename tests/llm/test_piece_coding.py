@@ -78,7 +78,7 @@ def test_a_text_that_cannot_come_back_is_flagged(spark, model):
 
 
 def test_lattice_runs_in_the_jvm_and_shuffles_only_words(spark, model):
-    words = local_frame(spark, [(" lattice",)], "word string").repartition(2, "word")
-    plan = physical_plan(Lattice(spark, model).segment(words))
+    lattice, words = Lattice(spark, model, task_words=10), local_frame(spark, [(" lattice",)], "word string")
+    plan = physical_plan(lattice.segment(lattice.dealt_out(words, 1, "word")))
     assert plan.count("Exchange hashpartitioning") == 1
     assert not re.search("Python|Arrow", plan)
