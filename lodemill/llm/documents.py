@@ -71,10 +71,10 @@ def boxed(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("row"))
 
 
-def bounded_sample(frame: DataFrame, count: int, *keys: Column | str) -> pa.Table:
-    """Up to ``count`` rows, chosen by the hash of ``keys``. About twice as many leave their tasks in all."""
-    rows, draw = max(frame.count(), 1), F.xxhash64(*keys)
-    return frame.where(F.pmod(draw, F.lit(rows)) < 2 * count).orderBy(draw).limit(count).toArrow()
+def bounded_sample(frame: DataFrame, rows: int, count: int, *keys: Column | str) -> pa.Table:
+    """Up to ``count`` of so many ``rows``, chosen by the hash of ``keys``. About twice as many leave their tasks."""
+    draw = F.xxhash64(*keys)
+    return frame.where(F.pmod(draw, F.lit(max(rows, 1))) < 2 * count).orderBy(draw).limit(count).toArrow()
 
 
 def marked_texts(documents: DataFrame, chosen: DataFrame) -> DataFrame:

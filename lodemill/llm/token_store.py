@@ -15,8 +15,9 @@ Every task attempt writes a shard under a new name, and only what the committed
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
 from operator import itemgetter
@@ -64,21 +65,52 @@ class DocumentEncoder:
         """How many bytes the largest id needs: 2 or 4."""
         return 2 if max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values()) < 1 << 16 else 4
 
-    def encode(self, batch: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each whole text, with no special token but the end id.
+    def load(self) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+        """A function from texts to the ids of each, with no special token but the end id, for use within one task.
 
         A tokenizer that drops white space and sets punctuation apart sees the words of a text one by one anyway. If a
-        probe shows that, it is asked only once for each distinct word of the batch.
+        probe shows that, it is asked only once for each distinct word that the function ever meets.
         """
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        [by_word] = _encode_by_word(tokenizer, pa.array([_SPACING_PROBE]))
-        if by_word.flatten().to_pylist() == tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids:
-            documents = (ids.values.to_numpy() for part in _encode_by_word(tokenizer, batch) for ids in part)
-        else:
-            documents = (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in batch)
-        return (np.append(np.asarray(ids, np.int64), self.end_id) for ids in documents)
+
+        def whole(texts: pa.Array) -> Iterator[list[int]]:
+            return (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
+
+        by_word, probe = _WordMemory(tokenizer).encode_texts, pa.array([_SPACING_PROBE])
+        encode = by_word if np.array_equal(*by_word(probe), *whole(probe)) else whole
+        return lambda texts: (np.append(np.asarray(ids, np.int64), self.end_id) for ids in encode(texts))
+
+
+class _WordMemory:
+    """Encodes texts word by word, and remembers the ids of every word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._words, self._ids = tokenizer, pa.array([], pa.string()), _concatenated([])
+
+    def encode_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        return (ids.values.to_numpy() for part in _by_distinct_word(texts, self._punctuated) for ids in part)
+
+    def _punctuated(self, words: pa.Array) -> pa.ListArray:
+        apart = pc.replace_substring_regex(words, r"([A-Za-z])([.,;:!?])$", r"\1 \2")
+        return _concatenated(_by_distinct_word(apart, self._recalled))
+
+    def _recalled(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        parts = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = _concatenated([self._ids, *map(self._tokenized, parts)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
+
+    def _tokenized(self, words: pa.Array) -> pa.ListArray:
+        """Have the tokenizer encode many words as one text, and divide the ids among them by their offsets."""
+        encoding = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        spaces = bounds_of(pc.utf8_length(words).to_numpy() + 1) - 1
+        return pa.ListArray.from_arrays(np.searchsorted(token_starts, spaces), np.array(encoding.ids, np.int32))
 
 
 @dataclass(frozen=True)
@@ -130,21 +162,25 @@ class TokenStore:
         documents: DataFrame,
         encoder: DocumentEncoder,
         folder: str,
+        shard_bytes: int = 1 << 26,
         dictionary_bytes: int = 1 << 16,
         training_documents: int = 2000,
     ) -> TokenStore:
-        """Encode all documents into a new store, with the shards written side by side.
+        """Encode all documents into a new store, in shards of about ``shard_bytes`` of text or one per core.
 
         The dictionary is trained on at most ``training_documents`` short documents, chosen by hash. A null or empty
         text is stored as the end id alone. Null ids come first, and rows of equal id are ordered by their text's hash.
         """
         spark, corpus = documents.sparkSession, texts(documents).withColumn("doc_id", F.col("doc_id").cast("bigint"))
-        short = corpus.where(F.octet_length("text").between(1, _SHORT_DOCUMENT_BYTES))
-        sample = bounded_sample(short, training_documents, "doc_id", "text")["text"]
-        codec = FrameCodec.train(encoder.encode(sample.combine_chunks()), encoder.id_bytes(), dictionary_bytes)
+        is_short = F.octet_length("text").between(1, _SHORT_DOCUMENT_BYTES)
+        text_bytes, short_count = corpus.agg(F.sum(F.octet_length("text")), F.count_if(is_short)).first()
+        sample = bounded_sample(corpus.where(is_short), short_count, training_documents, "doc_id", "text")["text"]
+        codec = FrameCodec.train(encoder.load()(sample.combine_chunks()), encoder.id_bytes(), dictionary_bytes)
 
         shards = to_uri(spark, f"{folder}/shards")
-        ordered = corpus.withColumn("tie", F.xxhash64("text")).orderBy("doc_id", "tie")
+        count = max(spark.sparkContext.defaultParallelism, math.ceil((text_bytes or 0) / shard_bytes))
+        order = "doc_id", F.xxhash64("text")
+        ordered = corpus.repartitionByRange(count, *order).sortWithinPartitions(*order)
         entries = ordered.select("doc_id", "text", F.spark_partition_id().alias("number")).mapInArrow(
             lambda batches: _write_shard(batches, encoder, codec, shards), _INDEX_SCHEMA
         )
@@ -184,16 +220,6 @@ class TokenStore:
         )
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
-    """The ids of each text, a portion of the texts at a time."""
-
-    def encode_punctuated(words: pa.Array) -> pa.ListArray:
-        apart = pc.replace_substring_regex(words, r"([A-Za-z])([.,;:!?])$", r"\1 \2")
-        return _concatenated(_by_distinct_word(apart, lambda bare: _concatenated(_encode_words(tokenizer, bare))))
-
-    return _by_distinct_word(texts, encode_punctuated)
-
-
 def _by_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> Iterator[pa.ListArray]:
     """Cut texts at white space, ``encode`` each distinct word once, and string the ids together again."""
     words = pc.ascii_split_whitespace(texts)
@@ -205,16 +231,7 @@ def _by_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray
         yield pa.ListArray.from_arrays(bounds_of(lengths)[bounds_of(counts)], ids)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.ListArray]:
-    """Have the tokenizer encode many words as one text, and divide the ids among them by their offsets."""
-    for some in (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL)):
-        encoding = tokenizer.encode(" ".join(some.to_pylist()), add_special_tokens=False)
-        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-        word_starts = bounds_of(pc.utf8_length(some).to_numpy() + 1)
-        yield pa.ListArray.from_arrays(np.searchsorted(token_starts, word_starts - 1), np.array(encoding.ids, np.int32))
-
-
-def _concatenated(parts: Iterator[pa.ListArray]) -> pa.ListArray:
+def _concatenated(parts: Iterable[pa.ListArray]) -> pa.ListArray:
     return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
 
@@ -226,11 +243,12 @@ def _write_shard(
         return
     system, folder = FileSystem.from_uri(shards)
     system.create_dir(folder)
+    encode = encoder.load()
     name, ids_before = f"{first['number'][0].as_py():09d}-{uuid.uuid4().hex}.zst", 0
     with system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as shard:
         offset = shard.write(_HASH_FRAME + codec.digest)
         for batch in chain([first], batches):
-            written = [(shard.write(frame), count) for frame, count in codec.compress(encoder.encode(batch["text"]))]
+            written = [(shard.write(frame), count) for frame, count in codec.compress(encode(batch["text"]))]
             sizes, counts = np.array(written, np.int64).T
             offsets, starts = offset + bounds_of(sizes), ids_before + bounds_of(counts)
             offset, ids_before = offsets[-1], starts[-1]

@@ -1,10 +1,13 @@
 """Token stores against the tokenizer itself, through their files."""
 
 import json
+import random
+import unicodedata
 import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.errors import PythonException
@@ -46,11 +49,21 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, file_name, end_id):
     assert [row[1] for row in rows] == np.cumsum([0, *(row[2] for row in rows[:-1])]).tolist()
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    """The texts are made up of characters that normalization composes, reorders, expands or drops."""
+    chooser, encode = random.Random(1), encoder().load()
+    odd = [one for one in map(chr, range(0x3100)) if unicodedata.combining(one) or unicodedata.decomposition(one)]
+    pool = [*odd, *" .,'sa!İ\n\x1c\u1100\u1161" * 300, *["<|endoftext|>"] * 50]
+    for _ in range(3):
+        texts = ["".join(chooser.choices(pool, k=chooser.randrange(30))) for _ in range(3000)]
+        assert [ids.tolist() for ids in encode(pa.array(texts))] == library_ids(enumerate(texts), encoder())
+
+
 def test_dictionary_shrinks_short_documents_and_guards_its_shards(spark, tmp_path):
     documents = [(number, prose(number, 40)) for number in range(1500)]
     store = TokenStore.write(documents_frame(spark, documents), encoder(), str(tmp_path / "store"))
     serialized = [np.array(ids, "<u2").tobytes() for ids in library_ids(documents, encoder())]
-    assert store.index().groupBy().sum("size").first()[0] < 0.8 * sum(len(zstandard.compress(one)) for one in serialized)
+    assert store.index().groupBy().sum("size").first()[0] < 0.8 * sum(map(len, map(zstandard.compress, serialized)))
 
     [(_, _, _, ids)] = rows_of(store.read(store.index().where("doc_id = 777")))
     assert np.array(ids, "<u2").tobytes() == serialized[777]
