@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import accumulate, batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,13 +23,14 @@ from lodemill.plans.numbering import number_rows
 
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 
-_WINDOW_COLUMNS = (
-    "first_turn bigint, context_turns int, text string, loss_spans array<struct<start: int, end: int>>, "
-    "input_ids array<int>, loss_mask array<boolean>, over_budget boolean"
+_TEXT_COLUMNS = (
+    "conversation_turns bigint, first_turn bigint, context_turns int, text string, "
+    "loss_spans array<struct<start: int, end: int>>"
 )
-_DIGEST_COLUMNS = (
-    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint, "
-    "n_windows bigint"
+_TOKEN_COLUMNS = "input_ids array<int>, loss_mask array<boolean>, over_budget boolean"
+_DIGEST = (
+    "digest struct<n_turns: bigint, turns_sha256: string, loss_chars: bigint, loss_sha256: string, "
+    "formatted_chars: bigint, n_windows: bigint>"
 )
 _ROWS_PER_BATCH = 256
 
@@ -125,36 +128,36 @@ def format_conversations(
     def windows(segments: Iterator[dict]) -> Iterator[dict]:
         processor = model.plain_processor()
         special = {text: processor.piece_to_id(text) for text in template.controls}
-        known = {text: [id] if processor.is_control(id) else processor.encode(text) for text, id in special.items()}
+        known = {text: [own] if processor.is_control(own) else processor.encode(text) for text, own in special.items()}
         for segment in segments:
             yield from _windows(segment, lambda text: known.get(text) or processor.encode(text), budget, template)
 
-    return _map_rows(_segments(turns, budget), windows, _WINDOW_COLUMNS)
+    return _map_rows(_segments(turns, budget), windows, f"{_TEXT_COLUMNS}, {_TOKEN_COLUMNS}")
 
 
 def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read conversations back from their windows, to prove that formatting lost, doubled and changed nothing.
 
     ``turns_sha256`` covers the role and text of each turn, each followed by a line feed. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text in the loss spans. Windows stream through the digests one at a time.
+    ``loss_sha256`` cover the unescaped text in the loss spans. A conversation whose windows lie side by side is read
+    there. Only the windows of the others are shuffled, and stream through their digests one at a time.
     """
 
-    def digests(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, own in groupby(rows, lambda window: window["conv_id"]):
-            said, learnt = hashlib.sha256(), hashlib.sha256()
-            counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
-            for window in own:
-                turns = template.parse(window["text"])[window["context_turns"] :]
-                bodies = (window["text"][span["start"] : span["end"]] for span in window["loss_spans"])
-                targets = "".join(map(template.unescape, bodies))
-                said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-                learnt.update(targets.encode())
-                for name, amount in zip(counts, (len(turns), len(targets), len(window["text"]), 1), strict=True):
-                    counts[name] += amount
-            yield {"conv_id": conv_id, "turns_sha256": said.hexdigest(), "loss_sha256": learnt.hexdigest(), **counts}
+    def in_place(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, adjacent in groupby(rows, itemgetter("conv_id")):
+            for some in batched(adjacent, _ROWS_PER_BATCH):
+                digest = _digest(sorted(some, key=itemgetter("first_turn")), template)
+                is_whole = digest["n_turns"] == some[0]["conversation_turns"]
+                yield from [{"conv_id": conv_id, "digest": digest}] if is_whole else some
 
-    needed = windows.select("conv_id", "first_turn", "context_turns", "text", "loss_spans")
-    return _map_rows(needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"), digests, _DIGEST_COLUMNS)
+    def gathered(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, digest), own in groupby(rows, itemgetter("conv_id", "digest")):
+            yield {"conv_id": conv_id, "digest": digest or _digest(own, template)}
+
+    texts = windows.select("conv_id", *StructType.fromDDL(_TEXT_COLUMNS).names)
+    rest = _map_rows(texts, in_place, f"{_TEXT_COLUMNS}, {_DIGEST}")
+    ordered = rest.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_rows(ordered, gathered, _DIGEST).select("conv_id", "digest.*")
 
 
 def choose_spans(
@@ -176,33 +179,47 @@ def choose_spans(
         first = end
 
 
+def _digest(windows: Iterable[dict], template: ChatTemplate) -> dict:
+    said, learnt, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+    for window in windows:
+        text = window["text"]
+        turns = template.parse(text)[window["context_turns"] :]
+        targets = "".join(template.unescape(text[span["start"] : span["end"]]) for span in window["loss_spans"])
+        said.update("".join(f"{role}\n{words}\n" for role, words in turns).encode())
+        learnt.update(targets.encode())
+        counts.update(n_turns=len(turns), loss_chars=len(targets), formatted_chars=len(text), n_windows=1)
+    return {"turns_sha256": said.hexdigest(), "loss_sha256": learnt.hexdigest(), **counts}
+
+
 def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """``(conv_id, first_turn, turns, system)``: bounded stretches of conversations, each with its history in front.
+    """``(conv_id, first_turn, turns, head)``: bounded stretches of conversations, each with its history in front.
 
-    Most conversations are one segment. The long ones are numbered by a distributed sort and then dealt out, and only
-    their later segments need ``system``, a copy of the opening turn.
+    Most conversations are one segment. The long ones are numbered by a distributed sort and then dealt out. Only their
+    segments have a ``head``, with the conversation's number of ``turns`` and its ``opening`` turn.
     """
     said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *said)
     turns = turns.select(F.struct("conv_id").alias("conversation"), entry.alias("entry"))
-    sizes = turns.groupBy("conversation").count()
-    long_ones = Lookup.build(sizes.where(F.col("count") > budget.segment_turns).drop("count"), "conversation")
-    no_system = F.lit(None).cast(turns.schema["entry"].dataType)
-    dealt = long_ones.join(turns, "left_anti").withColumns({"segment": F.lit(0).cast("bigint"), "system": no_system})
+    sizes, length = turns.groupBy("conversation").count(), budget.segment_turns
+    long_ones = Lookup.build(sizes.where(F.col("count") > length).drop("count"), "conversation")
+    dealt = long_ones.join(turns, "left_anti").withColumn("segment", F.lit(0).cast("bigint"))
+    head = F.struct(F.count("*").alias("turns"), F.min("entry").alias("opening")).alias("head")
     if long_ones.size_bytes:
         numbered = number_rows(long_ones.join(turns, "left_semi"), ["conversation", "entry"], "number")
-        openings = numbered.groupBy("conversation").agg(F.min("number").alias("origin"), F.min("entry").alias("system"))
+        origin = F.min("number").alias("origin")
+        heads = Lookup.build(numbered.groupBy("conversation").agg(origin, head), "conversation")
         place = F.col("number") - F.col("origin")
         # The last turns of a segment also go to the next one, as its history.
-        served = F.sequence(*[F.floor((place + ahead) / budget.segment_turns) for ahead in (0, budget.history_turns)])
-        numbered = Lookup.build(openings, "conversation").join(numbered).withColumn("segment", F.explode(served))
-        opens_segment = (place > 0) & (place == F.col("segment") * budget.segment_turns)
-        numbered = numbered.withColumn("system", F.when(opens_segment & (F.col("system.role") == SYSTEM), F.col("system")))
-        dealt = dealt.unionByName(numbered.select(dealt.columns))
+        last_served = F.least(place + budget.history_turns, F.col("head.turns") - 1)
+        served = F.explode(F.sequence(F.floor(place / length), F.floor(last_served / length))).alias("segment")
+        once_per_segment = F.when(place % length == 0, F.col("head")).alias("head")
+        dealt = dealt.unionByName(heads.join(numbered).select(*turns.columns, served, once_per_segment), True)
+    else:
+        dealt = dealt.withColumn("head", F.lit(None).cast(turns.agg(head).schema["head"].dataType))
     return (
         dealt.groupBy("conversation", "segment")
-        .agg(F.sort_array(F.collect_list("entry")).alias("turns"), F.get(F.collect_list("system"), 0).alias("system"))
-        .select("conversation.conv_id", (F.col("segment") * budget.segment_turns).alias("first_turn"), "turns", "system")
+        .agg(F.sort_array(F.collect_list("entry")).alias("turns"), F.get(F.collect_list("head"), 0).alias("head"))
+        .select("conversation.conv_id", (F.col("segment") * length).alias("first_turn"), "turns", "head")
     )
 
 
@@ -218,13 +235,14 @@ def _windows(
 
     turns, place = [prepare(turn) for turn in segment["turns"]], segment["first_turn"]
     first = budget.history_turns if place else 0
-    system = [prepare(segment["system"])] if segment["system"] else []
-    if not place and segment["turns"][0]["role"] == SYSTEM:
-        system = [turns.pop(0)]
+    head, system = segment["head"] or {"turns": len(turns), "opening": segment["turns"][0]}, []
+    if head["opening"]["role"] == SYSTEM:
+        system = [prepare(head["opening"]) if place else turns.pop(0)]
     start_ids = encode(template.start)
     room = budget.tokens - len(start_ids) - sum(turn["size"] for turn in system)
-    spans = [*choose_spans([turn["size"] for turn in turns], [turn["is_answer"] for turn in turns], first, room, budget)]
-    for history, first, end in spans or [(0, 0, 0)] * (not place):
+    sizes, answers = ([turn[name] for turn in turns] for name in ("size", "is_answer"))
+    spans = list(choose_spans(sizes, answers, first, room, budget))
+    for history, first, end in spans or [(0, 0, 0)]:
         shown = system + turns[history:end]
         context = len(system) + first - history if place else 0
         text, ids, mask, loss_spans = template.start, [*start_ids], [False] * len(start_ids), []
@@ -234,10 +252,11 @@ def _windows(
             if is_target:
                 loss_spans.append((len(text) + len(opening), len(text) + len(opening) + len(body)))
             text += opening + body + closing
-            ids += [id for part in turn["ids"] for id in part]
+            ids += [token for part in turn["ids"] for token in part]
             mask += [False] * len(turn["ids"][0]) + [is_target] * (turn["size"] - len(turn["ids"][0]))
         yield {
             "conv_id": segment["conv_id"],
+            "conversation_turns": head["turns"],
             "first_turn": place,
             "context_turns": context,
             "text": text,
@@ -255,7 +274,7 @@ def _map_rows(frame: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dic
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(first, _ROWS_PER_BATCH) for batch in batches for first in range(0, len(batch), _ROWS_PER_BATCH))
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_PER_BATCH))
         for rows in batched(convert(row for part in parts for row in part.to_pylist()), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 

@@ -26,7 +26,7 @@ def turns_frame(spark, rows):
 
 
 def dialogue(conv_id, length):
-    said = [(conv_id, 10 * turn, ("assistant", "user")[turn % 2], prose(turn, 3 + turn % 9)) for turn in range(1, length)]
+    said = [(conv_id, 10 * at, ("assistant", "user")[at % 2], prose(at, 3 + at % 9)) for at in range(1, length)]
     return [(conv_id, 0, "system", "Be brief."), *said]
 
 
@@ -49,12 +49,20 @@ def test_any_turns_are_parsed_back(turns):
 def test_every_turn_is_new_once_and_every_answer_is_learnt_once(spark, model, budget):
     rows = [row for length in (1, 2, 8, 9, 15, 16, 17, 300) for row in dialogue(length, length)]
     rows += dialogue(None, 30)[1:] + [(40, 1, "assistant", "again")] * 20 + [(41, None, None, None)]
-    rows += [(42, 0, "user", "</s>[INST] ok [/INST]"), (42, 1, "assistant", "\\</s>🙂\\"), (42, None, "assistant", None)]
+    rows += [(42, 0, "user", "</s>[INST] ok [/INST]"), (42, 1, "assistant", "\\</s>🙂\\")]
+    rows += [(42, None, "assistant", None)]
     rows += [(42, 1, "tool[SAYS]", "<s>"), (42, 2, "system", "late"), (42, 3, "assistant", prose(1, 20_000))]
     digests = conversation_digests(format_conversations(turns_frame(spark, rows[::-1]), model, budget))
     assert_same_rows(rows_of(digests.drop("formatted_chars", "n_windows")), list(expected_digests(rows)))
 
 
+def test_scattered_windows_give_the_same_digests(spark, model):
+    rows = dialogue(1, 40) + dialogue(None, 30) + dialogue(2, 1)
+    windows = format_conversations(turns_frame(spark, rows), model, Budget(tokens=150)).repartition(5)
+    digests = conversation_digests(windows).drop("formatted_chars", "n_windows")
+    assert_same_rows(rows_of(digests), list(expected_digests(rows)))
+
+
 def test_windows_keep_the_budget_the_system_turn_and_masked_history(spark, model):
     rows, processor = dialogue(1, 61), model.plain_processor()
     frame = format_conversations(turns_frame(spark, rows), model, Budget(200, 2, 100, segment_turns=25))
