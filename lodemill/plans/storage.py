@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lodemill-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
 
 

@@ -34,8 +34,8 @@ class ChangingTable:
         numbers = self.batches.numbers()
         if not numbers:
             return local_frame(self.batches.spark, [], self.schema)
-        since = max(filter(self._has_snapshot, numbers), default=0)
-        rows = self.batches.read("changes", [number for number in numbers if number >= since])
+        since = numbers[-1] - numbers[-1] % self.snapshot_every
+        rows = self.batches.read("changes", numbers[since:])
         return self.combine(rows.unionByName(self.batches.read("snapshot", [since])) if since else rows)
 
     def _has_snapshot(self, batch_id: int) -> bool:
