@@ -7,6 +7,7 @@ takes place in a group of bounded size, so a crowd of similar vectors costs no m
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from lodemill.operators.batches import to_lists, to_matrix
 from lodemill.plans.local import local_frame
 from lodemill.plans.lookup import Lookup
 from lodemill.plans.numbering import top_per_group
-from lodemill.plans.storage import materialize
+from lodemill.plans.storage import RollingTable, materialize
 
 _PROPOSALS = "node bigint, other bigint, cosine double"
 _CODE_BITS = 48
@@ -57,6 +58,7 @@ class NeighbourGraph:
 
     def __init__(self, nodes: DataFrame, settings: Descent):
         self._nodes, self._settings, self._steps = nodes, settings, 0
+        self._passes = RollingTable(nodes.sparkSession)
         self._vectors = Lookup.measure(nodes.select("node", "vector", "length"), "node")
         self._ties = local_frame(nodes.sparkSession, [], "node bigint, other bigint")
         self.edges = local_frame(nodes.sparkSession, [], f"{_PROPOSALS}, fresh boolean, links bigint, worst double")
@@ -76,6 +78,7 @@ class NeighbourGraph:
     def seed(self) -> None:
         """Offer every node its neighbours in some new random orders, in which close vectors tend to be adjacent."""
         settings, seed = self._settings, (self._settings.seed, self._steps)
+        per_table = math.ceil(2 * settings.neighbours / settings.tables)
 
         @F.arrow_udf("array<bigint>")
         def sides(vectors: pa.Array) -> pa.Array:
@@ -86,7 +89,7 @@ class NeighbourGraph:
                 firsts = np.flatnonzero(opens_run(batch["space"].to_numpy()) | opens_run(batch["table"].to_numpy()))
                 runs = np.split(np.arange(len(batch)), firsts[1:])
                 blocks = [block for run in runs for block in np.array_split(run, -(-len(run) // settings.block_size))]
-                yield from _compare(batch, np.array([*map(len, blocks)]), settings)
+                yield from _compare(batch, np.array([*map(len, blocks)]), per_table, settings)
 
         ordered = self._nodes.select("node", "space", "vector", "length", F.posexplode(sides("vector")))
         ordered = ordered.withColumnRenamed("pos", "table").orderBy("space", "table", "col", "node")
@@ -118,7 +121,7 @@ class NeighbourGraph:
         def compare_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lists in (batch["members"] for batch in batches):
                 members = pa.RecordBatch.from_struct_array(lists.flatten())
-                yield from _compare(members, lists.value_lengths().to_numpy(), settings)
+                yield from _compare(members, lists.value_lengths().to_numpy(), settings.neighbours, settings)
 
         return groups.mapInArrow(compare_members, _PROPOSALS)
 
@@ -135,7 +138,7 @@ class NeighbourGraph:
         room = F.least(settings.neighbours * F.pow(F.lit(2), doublings), F.lit(settings.max_neighbours))
         listed = ranked.withColumn("links", F.count_if(F.col("cosine") >= settings.threshold).over(per_node))
         worst = F.when(F.max("place").over(per_node) == room, F.min("cosine").over(per_node)).otherwise(_BELOW_ALL)
-        self.edges = materialize(listed.where(F.col("place") <= room).withColumn("worst", worst).drop("place"))
+        self.edges = self._passes.store(listed.where(F.col("place") <= room).withColumn("worst", worst).drop("place"))
         self._steps += 1
 
 
@@ -155,11 +158,11 @@ def _hyperplane_codes(vectors: pa.Array, tables: int, seed: tuple[int, int]) ->
     return to_lists(codes.ravel(), np.full(len(vectors), tables))
 
 
-def _compare(members: pa.RecordBatch, sizes: np.ndarray, settings: Descent) -> Iterator[pa.RecordBatch]:
+def _compare(members: pa.RecordBatch, sizes: np.ndarray, offers: int, settings: Descent) -> Iterator[pa.RecordBatch]:
     """Compare the members of consecutive groups, those of one size and dimension as a stack of matrix products.
 
-    Each member is proposed the closest others that beat its ``worst``. As a list may lack room for a link, further
-    rows without a cosine, at most one per member, record what the group's links connect.
+    Each member is proposed its links, or else its ``offers`` closest, if they beat its ``worst``. As a list may lack
+    room for a link, further rows without a cosine, at most one per member, record what the group's links connect.
     """
     firsts = bounds_of(sizes)[:-1]
     shapes = np.column_stack([sizes, members["vector"].value_lengths().to_numpy()[firsts]])
@@ -172,7 +175,7 @@ def _compare(members: pa.RecordBatch, sizes: np.ndarray, settings: Descent) -> I
             cosines = units @ units.transpose(0, 2, 1)
             cosines[np.eye(size, dtype=bool) | ~(fresh[:, :, None] | fresh[:, None, :])] = _BELOW_ALL
             linked = cosines >= settings.threshold
-            quotas = linked.sum(axis=2).clip(settings.neighbours, settings.max_neighbours).clip(max=size)
+            quotas = linked.sum(axis=2).clip(offers, settings.max_neighbours).clip(max=size)
             bars = np.take_along_axis(np.sort(cosines, axis=2), size - quotas[:, :, None], axis=2)
             wanted = (cosines >= bars) & (cosines > worst[:, :, None])
             group, own, other = np.nonzero(wanted & (wanted.cumsum(axis=2, dtype=np.int32) <= settings.max_neighbours))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodemill.llm.descent import Descent, NeighbourGraph, unit_vectors
+from lodemill.llm.documents import bounded_sample
 from lodemill.operators.batches import steps
 from lodemill.operators.graphs import connected_components
 from lodemill.plans.lookup import Lookup
@@ -56,9 +57,11 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent(), au
     rows = embeddings.select("vec_id", "label", F.col("embedding").alias("vector"), length.alias("length"))
     usable = F.col("label").isNotNull() & (F.col("length") > 0) & (F.col("length") < math.inf)
     content = F.struct(F.xxhash64("space", "vector").alias("hash"), F.col("length"))
-    rows = rows.withColumn("space", F.xxhash64("label", F.size("vector"))).withColumn("content", F.when(usable, content))
+    rows = rows.withColumn("space", F.xxhash64("label", F.size("vector")))
+    rows = rows.withColumn("content", F.when(usable, content))
     shared = [F.any_value(name).alias(name) for name in ("space", "vector", "length")]
-    nodes = rows.where(usable).groupBy("content").agg(*shared, F.count("*").alias("copies"), F.min("vec_id").alias("id"))
+    counted = F.count("*").alias("copies"), F.min("vec_id").alias("id")
+    nodes = rows.where(usable).groupBy("content").agg(*shared, *counted)
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     graph = NeighbourGraph(nodes, descent)
@@ -93,7 +96,7 @@ def _length(vector: Column) -> Column:
 def _recall(members: DataFrame, threshold: float, sample: int, seed: int) -> float:
     """Compare a sample with all members of its spaces. Only a count per sampled vector and batch is moved."""
     members = members.selectExpr("node", "space", "vector", "length", "copies", "reached - copies AS found")
-    queries = members.orderBy(F.xxhash64("vector", F.lit(seed)), "node").limit(sample).toArrow()
+    queries = bounded_sample(members, members.count(), sample, "space", "vector", F.lit(seed))
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
