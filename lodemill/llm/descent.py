@@ -72,8 +72,11 @@ class NeighbourGraph:
         return self.links().drop("cosine").unionByName(self._ties)
 
     def saturated(self) -> DataFrame:
-        """Each ``node`` whose list holds only links even at its largest, and so may have more."""
-        return self.edges.where(F.col("links") >= self._settings.max_neighbours).select("node").distinct()
+        """Each ``node`` whose links may not all be listed, as they fill its own largest list or that of a partner."""
+        is_full = F.col("links") >= self._settings.max_neighbours
+        full = Lookup.build(self.edges.where(is_full).select("node").distinct(), "node")
+        beside_full = full.renamed(node="other").join(self.links(), "left_semi")
+        return full.table.union(beside_full.select("node")).distinct()
 
     def seed(self) -> None:
         """Offer every node its neighbours in some new random orders, in which close vectors tend to be adjacent."""

@@ -32,7 +32,7 @@ def brute_force(rows):
 
 def clouds(random, shapes, dimensions=32):
     """For each (size, spread), a cloud of that many vectors around a random centre."""
-    vectors = [random.standard_normal(dimensions) + spread * random.standard_normal((size, dimensions)) for size, spread in shapes]
+    vectors = [random.normal(random.standard_normal(dimensions), spread, (size, dimensions)) for size, spread in shapes]
     return [(number, vector, 1) for number, vector in enumerate(random.permutation(np.vstack(vectors)).tolist())]
 
 
@@ -47,13 +47,25 @@ def test_crowds_beyond_the_longest_list_copies_and_odd_rows(spark):
     rows += [(5000 + number, vector, 1) for number in range(20)] + [(5019, vector, 1), (None, vector, 1)]
     rows += [(6000, vector, 2), (6001, vector, None), (6002, vector, None), (6003, vector[:5], 1), (None, None, None)]
     rows += [(6004, [value * 1e200 for value in vector], 1), (6005, [value * 1e-200 for value in vector], 1)]
-    for number, odd in enumerate([None, [], [0.0] * 32, *([value, *vector[1:]] for value in (None, math.nan, math.inf))]):
+    broken = [[value, *vector[1:]] for value in (None, math.nan, math.inf)]
+    for number, odd in enumerate([None, [], [0.0] * 32, *broken]):
         rows += [(7000 + number, odd, 1), (7100 + number, odd, 1)]
     found = embedding_duplicates(frame_of(spark, rows))
     assert found.recall == 1
     assert_same_rows(rows_of(found.groups), brute_force(rows))
 
 
+def test_vectors_at_the_rim_of_a_crowd_count_all_their_links(spark):
+    random = np.random.default_rng(3)
+    aside = random.standard_normal((2040, 63))
+    cosines = np.repeat([0.997, 0.925], [2000, 40])[:, None]
+    vectors = np.hstack([cosines, np.sqrt(1 - cosines**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)])
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors.tolist())]
+    found = dict(rows_of(embedding_duplicates(frame_of(spark, rows)).groups.select("vec_id", "n_links")))
+    true_links = (vectors[2000:] @ vectors.T >= 0.93).sum(axis=1) - 1
+    assert np.mean([found[2000 + at] == links for at, links in enumerate(true_links)]) >= 0.9
+
+
 def test_descent_finds_what_a_poor_seeding_missed_and_the_audit_notices(spark):
     rows = clouds(np.random.default_rng(2), [(1, 0)] * 1500, dimensions=6)
     poor, one_round = {"tables": 2, "block_size": 12}, Audit(max_rounds=1)
