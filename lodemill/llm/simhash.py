@@ -1,12 +1,14 @@
 """Near copies found by SimHash: documents whose fingerprints differ in only a few bits belong together."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodemill.llm.arrays import entries_of, owners_of, portions
-from lodemill.llm.documents import ascii_lower, boxed, document_key, whole_text
+from lodemill.llm.documents import boxed, document_key, whole_text
 from lodemill.llm.hamming import hamming_components
 from lodemill.plans.lookup import Lookup
 from lodemill.plans.storage import materialize
@@ -21,9 +23,13 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame
     of a shorter text, is joined by spaces and hashed by XXH64 with seed 42. A bit is set if more than half of these
     hashes have it. A text that is null or has no words gets zero.
     """
-    words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(r"[^\x20\x09-\x0D]+"), 0)
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - (shingle_words - 1), F.lit(1)))
-    hashes = F.transform(firsts, lambda first: F.xxhash64(F.concat_ws(" ", F.slice("words", first, shingle_words))))
+    spaced = F.translate(whole_text(), string.ascii_uppercase + "\t\n\v\f\r", string.ascii_lowercase + " " * 5)
+    words = F.array_remove(F.split(spaced, " "), "")
+
+    def shingle_hash(first: Column) -> Column:
+        return F.xxhash64(F.concat_ws(" ", *[F.get("words", first + step) for step in range(shingle_words)]))
+
+    hashes = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0))), shingle_hash)
     return documents.select(document_key(), F.explode(F.array(words)).alias("words")).select(
         "document", F.arrow_udf(_majority_bits, "bigint")(F.when(F.size("words") > 0, hashes)).alias("fingerprint")
     )
@@ -48,7 +54,8 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     stays = F.col("document") == F.col("first")
     fates = materialize(grouped.groupBy("document", stays.alias("stays")).agg((F.count("*") > 1).alias("repeats")))
     rows = boxed(documents)
-    kept = Lookup.measure(fates.where("repeats OR NOT stays").select("document"), "document").join(rows, "left_anti")
+    surplus = Lookup.measure(fates.where("repeats OR NOT stays").select("document"), "document")
+    kept = surplus.join(rows, "left_anti", salted=False)
     repeated = Lookup.measure(fates.where("repeats AND stays").select("document"), "document")
     if repeated.size_bytes:
         kept = kept.unionByName(repeated.join(rows, "left_semi").dropDuplicates(["document"]))
