@@ -54,8 +54,9 @@ class Matching:
     Passages whose cosine in a latent space of ``rank`` dimensions reaches ``min_cosine`` are candidates. One is a
     ``copy`` if the common subsequence covers ``copy_share`` of the item's words, and shared words as much of its IDF
     weight. It is a ``paraphrase`` if these reach only ``paraphrase_order`` and ``paraphrase_weight``, but the answer
-    is there. Items of fewer than ``min_item_words`` would match by chance, and are not searched. A benchmark of more
-    than ``block_passages`` passages is searched in blocks of that size, each with a latent space of its own.
+    is there, and else an ``excerpt`` if it quotes ``excerpt_words`` in a row. Items of fewer than ``min_item_words``
+    would match by chance, and are not searched. A benchmark of more than ``block_passages`` passages is searched in
+    blocks of that size, each with a latent space of its own.
     """
 
     rank: int = 256
@@ -64,6 +65,7 @@ class Matching:
     copy_share: float = 0.65
     paraphrase_order: float = 0.35
     paraphrase_weight: float = 0.5
+    excerpt_words: int = 13
     min_item_words: int = 8
     block_passages: int = 2048
     seed: int = DEFAULT_SEED
@@ -127,7 +129,8 @@ class LatentIndex:
             of_corpus = sum_over(corpus, dense.shape, np.float32, add)
             return of_corpus / max(corpus_passages, 1) + item_matrix.gram_times(dense) / len(items)
 
-        _, self._basis = randomized_svd(gram_times, self._width, matching.rank, matching.power_iterations, matching.seed)
+        passes = matching.power_iterations
+        _, self._basis = randomized_svd(gram_times, self._width, matching.rank, passes, matching.seed)
         directions = item_matrix.times(self._basis)
         self._directions = directions / np.sqrt(squared_lengths(directions)).clip(min=1e-12)[:, None]
 
@@ -194,20 +197,29 @@ class LatentIndex:
         """The leak, if the words around the passage that starts at ``first`` bear the candidate out."""
         reach, weights, rules = len(item["words"]), item["weights"], self._matching
         around = text[max(first - reach, 0) : first + _PASSAGE_WORDS + reach].tolist()
-        weight_share = sum(map(weights.get, weights.keys() & around)) / sum(weights.values())
-        if weight_share < min(rules.paraphrase_weight, rules.copy_share):
+        in_order = common_subsequence_length(item["words"], around)
+        if in_order < min(rules.excerpt_words, rules.paraphrase_order * reach, rules.copy_share * reach):
             return None
-        order_share = common_subsequence_length(item["words"], around) / reach
+        order_share = in_order / reach
+        weight_share = sum(map(weights.get, weights.keys() & around)) / sum(weights.values())
         reach += _PASSAGE_WORDS + len(item["answer"])
         nearby = text[max(first - reach, 0) : first + _PASSAGE_WORDS + reach]
-        answer_found = np.array(item["answer"]).tobytes() in nearby.tobytes()
+        answer_found = _quotes(nearby, item["answer"], len(item["answer"]))
         if min(order_share, weight_share) >= rules.copy_share:
             return item["item_id"], "copy", cosine, order_share, answer_found
         if answer_found and order_share >= rules.paraphrase_order and weight_share >= rules.paraphrase_weight:
             return item["item_id"], "paraphrase", cosine, order_share, answer_found
+        if _quotes(nearby, item["words"], rules.excerpt_words):
+            return item["item_id"], "excerpt", cosine, order_share, answer_found
         return None
 
 
+def _quotes(text: np.ndarray, words: list[int], count: int) -> bool:
+    """Whether ``count`` consecutive ones of the ``words`` follow each other in the text too."""
+    whole, source = text.tobytes(), np.array(words)
+    return any(source[first : first + count].tobytes() in whole for first in range(len(words) - count + 1))
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, answer: str | None, matching: Matching) -> Column:
     """The leaks in the column ``text``, over all blocks of the benchmark."""
     corpus = documents.select("text")

@@ -31,7 +31,7 @@ def test_query_finds_exactly_the_items_that_a_scan_of_all_pairs_finds(spark, sam
 
 
 def test_paraphrases_count_only_with_their_answer(spark):
-    reworded = "After the great herring storm, Oskel Brandt, a Velmorian cartographer, had to repaint a copper lighthouse"
+    reworded = "After the great herring storm, Oskel Brandt, a Velmorian cartographer, did repaint a copper lighthouse"
     documents = [
         *[(number, prose(number, 300)) for number in range(10, 60)],
         (1, f"{prose(1, 500)} {QUESTION.upper().replace(' ', ',\n')} {prose(2, 500)}"),
@@ -63,6 +63,13 @@ def test_recall_holds_with_edits_long_items_and_more_items_than_dimensions(spark
     assert len(found) >= 0.95 * 200
 
 
+def test_half_an_item_word_for_word_is_an_excerpt(spark):
+    item = prose(77, 60).split()
+    documents = [(number, f"{prose(number, 200)} {' '.join(item[10 : 10 + number])}") for number in (0, 5, 9, 25, 30)]
+    leaks = find_leaks(documents_frame(spark, documents), benchmark_frame(spark, [(1, " ".join(item), None)]))
+    assert rows_of(leaks.select("doc_id", "kind")) == [(25, "excerpt"), (30, "excerpt")]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     documents = documents_frame(spark, odd_documents())
     assert drop_contaminated(documents, benchmark_frame(spark, [])).count() == len(odd_documents())
