@@ -5,7 +5,6 @@ empty. Ids may be null or repeated: every row is a document of its own, so a rep
 """
 
 import os
-import string
 
 import pyarrow as pa
 import xxhash
@@ -46,11 +45,6 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case, and no other letter changed."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def texts(documents: DataFrame) -> DataFrame:
     """Only ``(doc_id, text)``, without null texts."""
     return documents.select("doc_id", whole_text().alias("text"))
@@ -78,6 +72,6 @@ def bounded_sample(frame: DataFrame, rows: int, count: int, *keys: Column | str)
 
 
 def marked_texts(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``(text, marked)`` for every document, where ``marked`` says whether ``chosen`` lists its ``doc_id``."""
+    """``(doc_id, text, marked)`` for every document, where ``marked`` says whether ``chosen`` lists its id."""
     marks = Lookup.build(chosen.select("doc_id", F.lit(True).alias("marked")).distinct(), "doc_id")
-    return marks.join(texts(documents), "left").select("text", F.col("marked").isNotNull().alias("marked"))
+    return marks.join(texts(documents), "left", salted=False).fillna(False, ["marked"])

@@ -64,7 +64,7 @@ def fit_importance(
         for rows, buckets, owners in _ngrams(batch["text"], len(totals)):
             np.add.at(totals.ravel(), 2 * buckets + in_target[rows][owners], 1)
 
-    counts = sum_over(marked_texts(documents, target), (1 << bucket_bits, 2), np.int64, count)
+    counts = sum_over(marked_texts(documents, target).drop("doc_id"), (1 << bucket_bits, 2), np.int64, count)
     in_target, raw_model = counts[:, 1], counts.sum(axis=1) + 0.5
     raw_model /= raw_model.sum()
     target_model = raw_model * (in_target + smoothing) / (raw_model * in_target.sum() + smoothing)
