@@ -108,8 +108,15 @@ def fit_toxicity(
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     features = _telling_features(corpus, marked / total, training)
     examples = _examples(corpus, features, training.max_confirmed / marked, training.max_unlabelled / total, training)
-    random = np.random.default_rng(training.seed)
-    fits = [_minimize_risk(examples, len(features), prior, training, random) for _ in range(training.classifiers)]
+    size = len(features)
+
+    def fit_one(sample: pa.Table) -> pa.Table:
+        random = np.random.default_rng((training.seed, sample["classifier"][0].as_py()))
+        return pa.table({"fit": [_minimize_risk(sample.sort_by("order"), size, prior, training, random)]})
+
+    copies = examples.withColumn("classifier", F.explode(F.sequence(F.lit(0), F.lit(training.classifiers - 1))))
+    tasks = copies.repartitionById(training.classifiers, "classifier").groupBy("classifier")
+    fits = sorted(row.fit for row in tasks.applyInArrow(fit_one, "fit array<double>").collect())
     *weights, intercept = np.mean(fits, axis=0)
     return ToxicityModel(features, np.array(weights), float(intercept))
 
@@ -140,23 +147,23 @@ def _telling_features(corpus: DataFrame, marked_share: float, training: Training
 
 def _examples(
     corpus: DataFrame, features: np.ndarray, confirmed_rate: float, unlabelled_rate: float, training: Training
-) -> pa.Table:
+) -> DataFrame:
     """Each set of ``features`` in the samples, and how many ``confirmed`` and ``unlabelled`` documents have it."""
 
     @F.arrow_udf("array<int>")
     def held_features(texts: pa.Array) -> pa.Array:
         return _feature_lists(texts, features)
 
-    draw = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(_HASH_RANGE)) / _HASH_RANGE
+    draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id", "text"), F.lit(_HASH_RANGE)) / _HASH_RANGE
     confirmed, unlabelled = F.col("marked") & (draw < confirmed_rate), draw < unlabelled_rate
     return (
         corpus.where(confirmed | unlabelled)
         .select(held_features("text").alias("features"), confirmed.alias("confirmed"), unlabelled.alias("unlabelled"))
         .groupBy("features")
         .agg(F.count_if("confirmed").alias("confirmed"), F.count_if("unlabelled").alias("unlabelled"))
-        .orderBy(F.desc("unlabelled"), F.xxhash64("features"))
+        .withColumn("order", F.xxhash64("features"))
+        .orderBy(F.desc("unlabelled"), "order")
         .limit(training.max_confirmed + training.max_unlabelled)
-        .toArrow()
     )
 
 
