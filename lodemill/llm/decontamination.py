@@ -197,11 +197,12 @@ class LatentIndex:
         """The leak, if the words around the passage that starts at ``first`` bear the candidate out."""
         reach, weights, rules = len(item["words"]), item["weights"], self._matching
         around = text[max(first - reach, 0) : first + _PASSAGE_WORDS + reach].tolist()
-        in_order = common_subsequence_length(item["words"], around)
-        if in_order < min(rules.excerpt_words, rules.paraphrase_order * reach, rules.copy_share * reach):
+        shared = weights.keys() & around
+        weight_share = sum(map(weights.get, shared)) / sum(weights.values())
+        may_quote = b"\1" * rules.excerpt_words in bytes(map(shared.__contains__, item["words"]))
+        if weight_share < min(rules.paraphrase_weight, rules.copy_share) and not may_quote:
             return None
-        order_share = in_order / reach
-        weight_share = sum(map(weights.get, weights.keys() & around)) / sum(weights.values())
+        order_share = common_subsequence_length(item["words"], around) / reach
         reach += _PASSAGE_WORDS + len(item["answer"])
         nearby = text[max(first - reach, 0) : first + _PASSAGE_WORDS + reach]
         answer_found = _quotes(nearby, item["answer"], len(item["answer"]))
