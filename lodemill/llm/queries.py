@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodemill.llm import piece_coding
 from lodemill.llm.decontamination import find_leaks
 from lodemill.llm.descent import Descent
-from lodemill.llm.documents import read_documents, tokenizer_path
+from lodemill.llm.documents import prepared, read_documents, tokenizer_path
 from lodemill.llm.embeddings import embedding_duplicates
 from lodemill.llm.lines import drop_frequent_lines
 from lodemill.llm.pieces import PieceModel
@@ -15,7 +15,6 @@ from lodemill.llm.repeats import remove_repeats
 from lodemill.llm.simhash import simhash_groups
 from lodemill.llm.token_store import DocumentEncoder, TokenStore
 from lodemill.llm.toxicity import fit_toxicity
-from lodemill.plans.layout import spread
 from lodemill.plans.storage import output_path
 from lodemill.sources.tables import read_table
 
@@ -32,7 +31,7 @@ END_OF_DOCUMENT_ID = 2
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding, its links and its component among the near duplicates of its label."""
-    embeddings = spread(read_table(spark, data_dir, "embeddings"))
+    embeddings = prepared(read_table(spark, data_dir, "embeddings"))
     found = embedding_duplicates(embeddings, Descent(threshold=DUPLICATE_COSINE))
     return found.groups.withColumn("audited_recall", F.lit(found.recall))
 
@@ -91,7 +90,7 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver all documents as a token store, and report each one's place, length and checksum as read from there."""
     encoder = DocumentEncoder.from_file(tokenizer_path(TOKENIZER_FILE), END_OF_DOCUMENT_ID)
-    store = TokenStore.write(read_table(spark, data_dir, "documents"), encoder, output_path(spark, "token_store"))
+    store = TokenStore.write(read_documents(spark, data_dir), encoder, output_path(spark, "token_store_round_trip"))
     return store.read(packed=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
