@@ -36,7 +36,8 @@ class Descent:
 
     A list starts with room for ``neighbours`` and doubles whenever links fill it, up to ``max_neighbours``. A seeding
     sorts the vectors by ``tables`` random sets of hyperplanes and compares them in blocks of ``block_size``. Refining
-    stops after ``max_iterations``, or once an iteration adds no more than ``min_gain`` of the links.
+    stops after ``max_iterations``, or once an iteration adds no more than ``min_gain`` of all links, and no more than
+    that share of the links outside saturated crowds.
     """
 
     threshold: float = 0.93
@@ -105,9 +106,16 @@ class NeighbourGraph:
         for _ in range(self._settings.max_iterations):
             self._absorb(self._local_joins())
             before, links = links, self.links().count()
-            if links - before <= self._settings.min_gain * links:
+            if links - before <= self._settings.min_gain * links and self._settled_outside_crowds():
                 return
 
+    def _settled_outside_crowds(self) -> bool:
+        """Whether the last step added hardly any links to unsaturated nodes, which a crowd's links far outnumber."""
+        links = self.edges.where(F.col("cosine") >= self._settings.threshold)
+        outside = Lookup.build(self.saturated(), "node").join(links, "left_anti")
+        gained, total = outside.agg(F.count_if("fresh"), F.count("*")).first()
+        return gained <= self._settings.min_gain * total
+
     def _local_joins(self) -> DataFrame:
         """At each pivot, compare a sample of the nodes that it lists or that list it, links and fresh ones first."""
         settings = self._settings

@@ -1,6 +1,7 @@
 """Near duplicates among embeddings: vectors of one label whose cosine reaches a threshold."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodemill.llm.descent import Descent, NeighbourGraph, unit_vectors
-from lodemill.llm.documents import bounded_sample
 from lodemill.operators.batches import steps
 from lodemill.operators.graphs import connected_components
 from lodemill.plans.lookup import Lookup
 from lodemill.plans.storage import materialize
 
 _TILE_VECTORS = 512
+# Audited vectors are sent to the tasks in blocks of about this many components.
+_AUDIT_BLOCK_VALUES = 1 << 20
 
 
 class RecallTooLow(RuntimeError):
@@ -25,24 +27,33 @@ class RecallTooLow(RuntimeError):
 
 @dataclass(frozen=True)
 class Audit:
-    """After each round of seeding and refining, ``sample`` vectors are compared with all others by brute force.
+    """After each round of seeding and refining, a new draw of vectors is compared with all others by brute force.
 
-    Recall is the share of a sampled vector's links to different vectors that were found, averaged over those with any.
-    Rounds go on until it reaches ``target``. If it is below ``minimum`` after ``max_rounds``, the search fails.
+    The draw is a ``share`` of all vectors, and at least about ``sample``. Where duplicates are rare, it is widened
+    until it holds ``linked`` vectors that have a link outside the crowds, or every vector outside them.
+
+    Recall is the share of a drawn vector's links to different vectors that were found. It is averaged separately over
+    members of crowds, vectors with a single partner and the others with any, and the lowest average counts. Rounds go
+    on until that reaches ``target``. If it is below ``minimum`` after ``max_rounds``, the search fails.
     """
 
     sample: int = 2000
     target: float = 0.99
     minimum: float = 0.9
     max_rounds: int = 10
+    share: float = 0.02
+    linked: int = 500
 
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """``groups`` has ``(vec_id, n_links, component_id, kept)`` for every row, and ``recall`` is the last audit's."""
+    """``groups`` has ``(vec_id, n_links, component_id, kept)`` for every row.
+
+    ``recall`` is the last audit's, or None if that saw no link to measure it by.
+    """
 
     groups: DataFrame
-    recall: float
+    recall: float | None
 
 
 def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent(), audit: Audit = Audit()) -> NearDuplicates:
@@ -70,10 +81,13 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent(), au
         graph.refine()
         roots = Lookup.measure(connected_components(graph.connections(), "node", "other"), "node")
         members = roots.join(nodes, "left").withColumn("component", F.coalesce("component", "node"))
-        members = materialize(members.join(_vectors_in_reach(graph, members, descent.threshold), "node"))
-        if (recall := _recall(members, descent.threshold, audit.sample, attempt)) >= audit.target:
+        saturated = Lookup.build(graph.saturated().withColumn("saturated", F.lit(True)), "node")
+        reached = _vectors_in_reach(graph, members, saturated, descent.threshold)
+        members = materialize(saturated.join(members, "left").join(reached, "node"))
+        recall = _recall(members, descent.threshold, audit, attempt)
+        if recall is None or recall >= audit.target:
             break
-    if recall < audit.minimum:
+    if recall is not None and recall < audit.minimum:
         raise RecallTooLow(f"only {recall:.1%} of the links were found in {audit.max_rounds} rounds")
 
     firsts = Lookup.build(members.groupBy("component").agg(F.min("id").alias("component_id")), "component")
@@ -93,33 +107,58 @@ def _length(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda length, value: F.hypot(length, value))
 
 
-def _recall(members: DataFrame, threshold: float, sample: int, seed: int) -> float:
-    """Compare a sample with all members of its spaces. Only a count per sampled vector and batch is moved."""
-    members = members.selectExpr("node", "space", "vector", "length", "copies", "reached - copies AS found")
-    queries = bounded_sample(members, members.count(), sample, "space", "vector", F.lit(seed))
+def _recall(members: DataFrame, threshold: float, audit: Audit, seed: int) -> float | None:
+    """The recall of the kind of vector that fares worst, so that many easy links cannot hide the loss of a few."""
+    found, crowded = "reached - copies AS found", "saturated IS NOT NULL AS crowded"
+    members = members.selectExpr("node", "space", "vector", "length", "copies", found, crowded)
+    count, dimensions = members.agg(F.count("*"), F.avg(F.size("vector"))).first()
+    draw = F.pmod(F.xxhash64("space", "vector", F.lit(seed)), F.lit(count))
+    least = max(audit.sample, math.ceil(audit.share * count), 1)
+    drawn, linked, shares = 0, Counter(), Counter()
+    while drawn < count and (drawn < least or linked.total() - linked["crowd"] < audit.linked):
+        pool, wanted = (members, least - drawn) if drawn < least else (members.where("NOT crowded"), drawn)
+        size = min(wanted, math.ceil(_AUDIT_BLOCK_VALUES / dimensions))
+        queries = pool.where(draw.between(drawn, drawn + size - 1)).toArrow()
+        for kind, vectors, share in _found_shares(members, queries, threshold).collect() if len(queries) else []:
+            linked[kind] += vectors
+            shares[kind] += share
+        drawn += size
+    return min((shares[kind] / linked[kind] for kind in linked), default=None)
+
+
+def _found_shares(members: DataFrame, queries: pa.Table, threshold: float) -> DataFrame:
+    """Per kind of vector, how many ``queries`` have links, and the sum of the shares of those that were found.
+
+    The queries are compared with all members of their spaces. Only counts per query and batch are moved.
+    """
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space in np.intersect1d(batch["space"], queries["space"]):
                 asking = queries.filter(queries["space"].to_numpy() == space).combine_chunks().to_batches()[0]
-                others, directions = batch.filter(batch["space"].to_numpy() == space), unit_vectors(asking)
-                links = np.zeros(len(asking), np.int64)
-                for some in (others[rows] for rows in steps(len(others), len(asking))):
-                    linked = directions @ unit_vectors(some).T >= threshold
-                    links += (linked & np.not_equal.outer(asking["node"], some["node"])) @ some["copies"].to_numpy()
-                yield asking.select(["node", "found"]).append_column("links", pa.array(links)).filter(links > 0)
-
-    counts = members.mapInArrow(count_links, "node bigint, found bigint, links bigint")
-    shares = counts.groupBy("node", "found").agg((F.col("found") / F.sum("links")).alias("share"))
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
-
-
-def _vectors_in_reach(graph: NeighbourGraph, members: DataFrame, threshold: float) -> DataFrame:
+                others = batch.filter(batch["space"].to_numpy() == space)
+                directions, asked = unit_vectors(asking), asking["node"].to_numpy()
+                units, nodes, copies = unit_vectors(others), others["node"].to_numpy(), others["copies"].to_numpy()
+                links, partners = np.zeros((2, len(asking)), np.int64)
+                for rows in steps(len(others), len(asking)):
+                    other, own = np.divmod(np.flatnonzero(units[rows] @ directions.T >= threshold), len(asking))
+                    differ = nodes[rows][other] != asked[own]
+                    np.add.at(links, own[differ], copies[rows][other[differ]])
+                    partners += np.bincount(own[differ], minlength=len(asking))
+                counts = asking.select(["node", "found", "crowded"]).append_column("links", pa.array(links))
+                yield counts.append_column("partners", pa.array(partners)).filter(links > 0)
+
+    counts = members.mapInArrow(count_links, "node long, found long, crowded boolean, links long, partners long")
+    kind = F.when(F.col("crowded"), "crowd").when(F.sum("partners") == 1, "pair").otherwise("group").alias("kind")
+    shares = counts.groupBy("node", "found", "crowded").agg(kind, (F.col("found") / F.sum("links")).alias("share"))
+    return shares.groupBy("kind").agg(F.count("*"), F.sum("share"))
+
+
+def _vectors_in_reach(graph: NeighbourGraph, members: DataFrame, saturated: Lookup, threshold: float) -> DataFrame:
     """``(node, reached)``: how many rows are the node's own copies or are linked to it."""
     partners = graph.links().selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
     copies = Lookup.measure(members.select(F.col("node").alias("other"), "copies"), "other")
     listed = copies.join(partners).select("node", "copies").union(members.select("node", "copies"))
-    saturated = Lookup.build(graph.saturated().withColumn("saturated", F.lit(True)), "node")
     if saturated.size_bytes:
         counted = _count_exactly(saturated.join(members, "left"), threshold)
         listed = saturated.join(listed, "left_anti").union(counted)

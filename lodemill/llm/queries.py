@@ -33,7 +33,7 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding, its links and its component among the near duplicates of its label."""
     embeddings = prepared(read_table(spark, data_dir, "embeddings"))
     found = embedding_duplicates(embeddings, Descent(threshold=DUPLICATE_COSINE))
-    return found.groups.withColumn("audited_recall", F.lit(found.recall))
+    return found.groups.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:

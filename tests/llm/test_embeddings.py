@@ -76,3 +76,28 @@ def test_descent_finds_what_a_poor_seeding_missed_and_the_audit_notices(spark):
     found_links = dict(rows_of(found.groups.select("vec_id", "n_links")))
     assert all(found_links[vec_id] <= links for vec_id, links in true_links.items())
     assert sum(found_links.values()) >= 0.98 * sum(true_links.values())
+
+
+def test_a_crowd_does_not_hide_the_loss_of_isolated_pairs(spark):
+    random = np.random.default_rng(4)
+    rows = clouds(random, [(2500, 0.02), *[(1, 0)] * 1500])
+    for number in range(10):
+        own, aside = np.linalg.qr(random.standard_normal((32, 2))).Q.T
+        partner = 0.935 * own + math.sqrt(1 - 0.935**2) * aside
+        rows += [(5000 + number, own.tolist(), 1), (6000 + number, partner.tolist(), 1)]
+    # Small blocks make one seeding miss pairs, as it does in a large table.
+    found = embedding_duplicates(frame_of(spark, rows), Descent(tables=2, block_size=70, max_iterations=1))
+    pairs = rows_of(found.groups.where("vec_id >= 6000 AND n_links = 1 AND component_id = vec_id - 1000"))
+    assert (len(pairs), found.recall) == (10, 1)
+
+
+def test_the_audit_widens_until_it_meets_rare_duplicates(spark):
+    rows = clouds(np.random.default_rng(5), [*[(2, 0.2)] * 5, *[(1, 0)] * 2000])
+    poor = Descent(tables=1, block_size=2, max_iterations=0)
+    with pytest.raises(RecallTooLow):
+        embedding_duplicates(frame_of(spark, rows), poor, Audit(sample=20, max_rounds=1))
+
+
+def test_recall_is_unmeasured_without_any_link(spark):
+    found = embedding_duplicates(frame_of(spark, clouds(np.random.default_rng(6), [(1, 0)] * 50)))
+    assert found.recall is None
