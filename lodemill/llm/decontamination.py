@@ -4,6 +4,9 @@ Documents and items are cut into overlapping passages and weighted by TF-IDF. An
 latent space, in which every passage of the corpus is compared by cosine with those of the benchmark. Retrieval ignores
 word order and forgives changed words, so each candidate is then verified on the words around it: by the longest common
 subsequence with the item, and by whether the item's answer stands there too.
+
+A short quote hardly moves a cosine, so runs of an item's words are also looked up by their hashes. That finds every
+quote, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lodemill import DEFAULT_SEED
-from lodemill.llm.arrays import entries_of, owners_of, text_portions
+from lodemill.llm.arrays import HashIndex, SpanHasher, bounds_of, entries_of, owners_of, ranges, text_portions
 from lodemill.llm.latent import TERMS, SparseMatrix, inverse_frequencies, passage_numbers, randomized_svd, terms_of
 from lodemill.llm.sums import sum_over
 from lodemill.llm.words import Words
@@ -51,12 +54,17 @@ _LEAKS = pa.list_(
 class Matching:
     """How leaks are searched and judged.
 
-    Passages whose cosine in a latent space of ``rank`` dimensions reaches ``min_cosine`` are candidates. One is a
-    ``copy`` if the common subsequence covers ``copy_share`` of the item's words, and shared words as much of its IDF
-    weight. It is a ``paraphrase`` if these reach only ``paraphrase_order`` and ``paraphrase_weight``, but the answer
-    is there, and else an ``excerpt`` if it quotes ``excerpt_words`` in a row. Items of fewer than ``min_item_words``
-    would match by chance, and are not searched. A benchmark of more than ``block_passages`` passages is searched in
-    blocks of that size, each with a latent space of its own.
+    Passages whose cosine in a latent space of ``rank`` dimensions reaches ``min_cosine`` are candidates. So are,
+    whatever their cosine, those that quote ``excerpt_words`` of an item in a row, or the whole of a shorter one.
+
+    A candidate is a ``copy`` if the common subsequence covers ``copy_share`` of the item's words, and shared words as
+    much of its IDF weight. It is a ``paraphrase`` if these reach only ``paraphrase_order`` and ``paraphrase_weight``,
+    but the answer is there, and else an ``excerpt`` if it quotes ``excerpt_words`` in a row.
+
+    Items of fewer than ``min_item_words`` would match by chance, and are not searched.
+
+    A benchmark of more than ``block_passages`` passages is searched in blocks of that size, each with a latent space
+    of its own.
     """
 
     rank: int = 256
@@ -102,6 +110,31 @@ def common_subsequence_length(left: Sequence[int], right: Sequence[int]) -> int:
     return len(left) - unmatched.bit_count()
 
 
+class QuoteIndex:
+    """Every run of ``width`` words in some item passages, and every shorter passage as a whole, by its hash."""
+
+    def __init__(self, hashes: np.ndarray, lengths: np.ndarray, width: int):
+        hasher, firsts, widths = SpanHasher(hashes), bounds_of(lengths), lengths.clip(max=width)
+        self._tables = {}
+        for size in np.unique(widths).tolist():
+            places = np.flatnonzero(widths == size)
+            counts = lengths[places] - size + 1
+            runs = hasher.sliding(size)[ranges(firsts[places], counts)]
+            known, holders = np.unique(runs, return_counts=True)
+            self._tables[size] = HashIndex(known), bounds_of(holders), np.repeat(places, counts)[np.argsort(runs)]
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``words`` each quote starts, once for every item passage that has it, and that passage."""
+        hasher, starts, quoted = SpanHasher(words.hashes), [], []
+        for size, (index, bounds, places) in self._tables.items():
+            firsts, runs = index.find(hasher.sliding(size))
+            in_one_text = words.owners[firsts] == words.owners[firsts + size - 1]
+            holders = (bounds[runs + 1] - bounds[runs]) * in_one_text
+            starts.append(np.repeat(firsts, holders))
+            quoted.append(places[ranges(bounds[runs], holders)])
+        return np.concatenate(starts), np.concatenate(quoted)
+
+
 class LatentIndex:
     """One block of benchmark passages, and the latent space in which the corpus is searched for them.
 
@@ -112,6 +145,7 @@ class LatentIndex:
     def __init__(self, items: pa.Table, corpus: DataFrame, idf: np.ndarray, corpus_passages: int, matching: Matching):
         self._items, self._idf, self._matching = items, idf, matching
         hashes, lengths = entries_of(items["words"].combine_chunks())
+        self._quoted = QuoteIndex(hashes.view(np.uint64), lengths, matching.excerpt_words)
         terms = terms_of(hashes.view(np.uint64))
         vocabulary = np.unique(np.concatenate([*map(self._heaviest, np.split(terms, np.cumsum(lengths)[:-1]))]))
         self._width = min(len(vocabulary), _MAX_COLUMNS)
@@ -172,26 +206,39 @@ class LatentIndex:
         return SparseMatrix(matrix.rows, matrix.columns, scaled, matrix.shape)
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
-        """(text, first word, item passage, cosine) for all passages that lie close enough to an item's.
+        """(text, first word, item passage, cosine) for all passages that lie close enough to an item's, or quote it.
 
         The latent cosine is scaled by the part of a passage's length that has columns at all. Otherwise a single
         shared word would make a perfect match.
         """
         halves, bounds = passage_numbers(words, _STRIDE)
         # An empty half after every text keeps a passage, the sum of two halves, from reaching into the next text.
-        bounds = bounds + np.arange(len(bounds))
-        matrix, squares = self._weighted(terms_of(words.hashes), halves + words.owners, bounds[-1])
+        halves, bounds = halves + words.owners, bounds + np.arange(len(bounds))
+        matrix, squares = self._weighted(terms_of(words.hashes), halves, bounds[-1])
         known, latent = matrix.squared_lengths(), matrix.times(self._basis)
         shares = np.sqrt((known[:-1] + known[1:]) / (squares[:-1] + squares[1:]).clip(min=1e-12))
-        possible = np.flatnonzero(shares >= self._matching.min_cosine)
-        for passages in (possible[some] for some in steps(len(possible), self._basis.shape[1])):
+
+        def directions(passages: np.ndarray) -> np.ndarray:
             vectors = latent[passages] + latent[passages + 1]
             scales = shares[passages] / np.sqrt(squared_lengths(vectors)).clip(min=1e-12)
-            cosines = vectors @ self._directions.T * scales.astype(np.float32)[:, None]
-            close, places = np.divmod(np.flatnonzero(cosines >= self._matching.min_cosine), cosines.shape[1])
-            owners = np.searchsorted(bounds, passages[close], side="right") - 1
-            found = owners, (passages[close] - bounds[owners]) * _STRIDE, places, cosines[close, places]
-            yield from zip(*(column.tolist() for column in found), strict=True)
+            return vectors * scales.astype(np.float32)[:, None]
+
+        def located(passages: np.ndarray, places: np.ndarray, cosines: np.ndarray) -> Iterator[tuple]:
+            owners = np.searchsorted(bounds, passages, side="right") - 1
+            found = owners, (passages - bounds[owners]) * _STRIDE, places, cosines
+            return zip(*(column.tolist() for column in found), strict=True)
+
+        items, retrieved = len(self._items), [np.zeros(0, np.int64)]
+        possible = np.flatnonzero(shares >= self._matching.min_cosine)
+        for passages in (possible[some] for some in steps(len(possible), self._basis.shape[1])):
+            cosines = directions(passages) @ self._directions.T
+            close, places = np.divmod(np.flatnonzero(cosines >= self._matching.min_cosine), items)
+            retrieved.append(passages[close] * items + places)
+            yield from located(passages[close], places, cosines[close, places])
+        starts, places = self._quoted.find(words)
+        quotes = np.setdiff1d(halves[starts] * items + places, np.concatenate(retrieved))
+        for passages, places in (np.divmod(quotes[some], items) for some in steps(len(quotes), self._basis.shape[1])):
+            yield from located(passages, places, np.vecdot(directions(passages), self._directions[places]))
 
     def _verify(self, item: dict, text: np.ndarray, first: int, cosine: float) -> tuple | None:
         """The leak, if the words around the passage that starts at ``first`` bear the candidate out."""

@@ -70,6 +70,30 @@ def test_half_an_item_word_for_word_is_an_excerpt(spark):
     assert rows_of(leaks.select("doc_id", "kind")) == [(25, "excerpt"), (30, "excerpt")]
 
 
+def test_every_quote_is_found_in_a_large_benchmark(spark):
+    chooser = random.Random(3)
+    items = [prose(5000 + number, chooser.randrange(45, 60)).split() for number in range(2000)]
+    documents = [(number, prose(number, 400)) for number in range(3000, 3200)]
+    for number, words in enumerate(items[:400]):
+        first = chooser.randrange(25)
+        quote = " ".join(words[first : first + 13 + number % 8])
+        documents.append((number, f"{prose(number, chooser.randrange(90))} {quote} {prose(1000 + number, 60)}"))
+    benchmark = benchmark_frame(spark, [(number, " ".join(words), None) for number, words in enumerate(items)])
+    leaks = rows_of(find_leaks(documents_frame(spark, documents), benchmark).select("doc_id", "item_id"))
+    assert len(leaks) == 400
+    assert_same_rows(leaks, [(number, number) for number in range(400)])
+
+
+def test_quotes_need_no_cosine_and_name_every_item_that_has_them(spark):
+    quote, brief = prose(1, 13).split(), prose(2, 9)
+    items = [(1, f"{prose(3, 150)} {' '.join(quote)}", None), (2, f"{' '.join(quote)} {prose(4, 40)}", None)]
+    documents = [(1, " ".join(quote)), (2, " ".join(quote[:12])), (3, quote[12]), (4, f"{prose(5, 70)} {brief}")]
+    frame = local_frame(spark, documents, "doc_id bigint, text string").coalesce(1)
+    leaks = find_leaks(frame, benchmark_frame(spark, [*items, (3, brief, None)]), matching=Matching(min_cosine=2))
+    expected = [(1, 1, "excerpt"), (1, 2, "excerpt"), (4, 3, "copy")]
+    assert_same_rows(rows_of(leaks.select("doc_id", "item_id", "kind")), expected)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     documents = documents_frame(spark, odd_documents())
     assert drop_contaminated(documents, benchmark_frame(spark, [])).count() == len(odd_documents())
