@@ -59,7 +59,8 @@ class Matching:
 
     A candidate is a ``copy`` if the common subsequence covers ``copy_share`` of the item's words, and shared words as
     much of its IDF weight. It is a ``paraphrase`` if these reach only ``paraphrase_order`` and ``paraphrase_weight``,
-    but the answer is there, and else an ``excerpt`` if it quotes ``excerpt_words`` in a row.
+    but the answer is there, and else an ``excerpt`` if it quotes ``excerpt_words`` in a row. A paraphrase may put the
+    end of the item before its beginning.
 
     Items of fewer than ``min_item_words`` would match by chance, and are not searched.
 
@@ -255,13 +256,20 @@ class LatentIndex:
         answer_found = _quotes(nearby, item["answer"], len(item["answer"]))
         if min(order_share, weight_share) >= rules.copy_share:
             return item["item_id"], "copy", cosine, order_share, answer_found
-        if answer_found and order_share >= rules.paraphrase_order and weight_share >= rules.paraphrase_weight:
+        may_paraphrase = answer_found and weight_share >= rules.paraphrase_weight
+        if may_paraphrase and _keeps_order(around, item["words"], rules.paraphrase_order):
             return item["item_id"], "paraphrase", cosine, order_share, answer_found
         if _quotes(nearby, item["words"], rules.excerpt_words):
             return item["item_id"], "excerpt", cosine, order_share, answer_found
         return None
 
 
+def _keeps_order(text: list[int], words: list[int], share: float) -> bool:
+    """Whether the text has a ``share`` of the ``words`` in order, as they stand or cut in two parts and swapped."""
+    swaps = (words[cut:] + words[:cut] for cut in range(len(words)))
+    return any(common_subsequence_length(swapped, text) / len(words) >= share for swapped in swaps)
+
+
 def _quotes(text: np.ndarray, words: list[int], count: int) -> bool:
     """Whether ``count`` consecutive ones of the ``words`` follow each other in the text too."""
     whole, source = text.tobytes(), np.array(words)

@@ -38,15 +38,15 @@ def test_paraphrases_count_only_with_their_answer(spark):
         (2, f"{prose(3, 90)} {reworded}: the Tower of Quillan. {prose(4, 90)}"),
         (3, f"{prose(5, 90)} {reworded}, but nobody knows which. {prose(6, 90)}"),
         (4, f"{prose(7, 90)} We saw the Tower of Quillan in a storm. {prose(8, 90)}"),
+        (5, f"{prose(9, 90)} {' '.join(reversed(QUESTION.split()))}: the Tower of Quillan."),
         *odd_documents(),
     ]
     items = [(7, QUESTION, "Tower of Quillan")] * 2 + [(8, None, None), (None, "", "x"), (9, "one", None)]
     frame, benchmark = documents_frame(spark, documents), benchmark_frame(spark, items)
-    matching = Matching(paraphrase_order=0.3)
-    leaks = find_leaks(frame, benchmark, "solution", matching).select("doc_id", "item_id", "kind", "answer_found")
+    leaks = find_leaks(frame, benchmark, "solution").select("doc_id", "item_id", "kind", "answer_found")
     assert rows_of(leaks) == [(1, 7, "copy", False), (2, 7, "paraphrase", True)]
     clean = [row for row in rows_of(frame) if row[0] not in (1, 2)]
-    assert_same_rows(rows_of(drop_contaminated(frame, benchmark, "solution", matching)), clean)
+    assert_same_rows(rows_of(drop_contaminated(frame, benchmark, "solution")), clean)
 
 
 def test_recall_holds_with_edits_long_items_and_more_items_than_dimensions(spark):
