@@ -11,6 +11,7 @@ quote, however large the benchmark is.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -62,7 +63,9 @@ class Matching:
     but the answer is there, and else an ``excerpt`` if it quotes ``excerpt_words`` in a row. A paraphrase may put the
     end of the item before its beginning.
 
-    Items of fewer than ``min_item_words`` would match by chance, and are not searched.
+    Items of fewer than ``min_item_words`` easily match by chance, so they count only as a ``copy`` of all their words
+    in a row. Either the answer must stand beside it, or the words must be so rare that less than one passage of the
+    corpus would hold them all by chance.
 
     A benchmark of more than ``block_passages`` passages is searched in blocks of that size, each with a latent space
     of its own.
@@ -86,8 +89,8 @@ def find_leaks(
     """``(doc_id, item_id, kind, cosine, subsequence_share, answer_found)`` for each document and item that it holds.
 
     ``benchmark`` has ``(item_id, text)``, and the column that ``answer`` names, if any. Where there is no answer, a
-    passage's closing words stand in for it. Case and punctuation are ignored. Null and empty texts match nothing,
-    repeated items count once, and a repeated document is reported once per row.
+    passage's closing words stand in for it, unless the item is short. Case and punctuation are ignored. Null and empty
+    texts match nothing, repeated items count once, and a repeated document is reported once per row.
     """
     return documents.select("doc_id", F.inline(_leaks(documents, benchmark, answer, matching)))
 
@@ -145,6 +148,7 @@ class LatentIndex:
 
     def __init__(self, items: pa.Table, corpus: DataFrame, idf: np.ndarray, corpus_passages: int, matching: Matching):
         self._items, self._idf, self._matching = items, idf, matching
+        self._chance_rarity = math.log(corpus_passages + 1)
         hashes, lengths = entries_of(items["words"].combine_chunks())
         self._quoted = QuoteIndex(hashes.view(np.uint64), lengths, matching.excerpt_words)
         terms = terms_of(hashes.view(np.uint64))
@@ -244,6 +248,8 @@ class LatentIndex:
     def _verify(self, item: dict, text: np.ndarray, first: int, cosine: float) -> tuple | None:
         """The leak, if the words around the passage that starts at ``first`` bear the candidate out."""
         reach, weights, rules = len(item["words"]), item["weights"], self._matching
+        if reach < rules.min_item_words:
+            return self._verify_short(item, text, first, cosine)
         around = text[max(first - reach, 0) : first + _PASSAGE_WORDS + reach].tolist()
         shared = weights.keys() & around
         weight_share = sum(map(weights.get, shared)) / sum(weights.values())
@@ -263,6 +269,19 @@ class LatentIndex:
             return item["item_id"], "excerpt", cosine, order_share, answer_found
         return None
 
+    def _verify_short(self, item: dict, text: np.ndarray, first: int, cosine: float) -> tuple | None:
+        """The leak, if the whole item stands near ``first``, and its answer or its rare words rule out chance."""
+        reach = len(item["words"]) + _PASSAGE_WORDS + len(item["answer"])
+        nearby = text[max(first - reach, 0) : first + _PASSAGE_WORDS + reach]
+        question, answer = (np.array(item[name], np.int64).tobytes() for name in ("words", "answer"))
+        beside = nearby.tobytes().split(question)
+        answer_found = bool(answer) and any(answer in part for part in beside)
+        # An IDF less one is the negative logarithm of the share of passages that hold the word.
+        rarity = sum(weight - 1 for weight in item["weights"].values())
+        if len(beside) > 1 and (answer_found or rarity > self._chance_rarity):
+            return item["item_id"], "copy", cosine, 1.0, answer_found
+        return None
+
 
 def _keeps_order(text: list[int], words: list[int], share: float) -> bool:
     """Whether the text has a ``share`` of the ``words`` in order, as they stand or cut in two parts and swapped."""
@@ -304,8 +323,8 @@ def _item_passages(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterato
         passages = []
         for item_id, text, answer in zip(part["item_id"].to_pylist(), texts, answers, strict=True):
             last = max(len(text) - _ITEM_WORDS, 0)
-            for first in [*range(0, last, _PASSAGE_WORDS), last] if len(text) >= max(min_words, 1) else []:
+            for first in [*range(0, last, _PASSAGE_WORDS), last] if len(text) else []:
                 words = text[first : first + _ITEM_WORDS]
-                closing = answer if len(answer) else words[-_CLOSING_WORDS:]
+                closing = answer if len(answer) or len(words) < min_words else words[-_CLOSING_WORDS:]
                 passages.append({"item_id": item_id, "words": words, "answer": closing})
         yield pa.RecordBatch.from_pylist(passages, schema)

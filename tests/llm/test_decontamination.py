@@ -94,6 +94,20 @@ def test_quotes_need_no_cosine_and_name_every_item_that_has_them(spark):
     assert_same_rows(rows_of(leaks.select("doc_id", "item_id", "kind")), expected)
 
 
+def test_short_items_count_whole_and_with_rare_words_or_their_answer(spark):
+    # Questions and answers are made up for the test.
+    items = [(1, "Who repainted Velmoria's copper lighthouse?", None), (2, "Is it red or blue?", "deep green")]
+    items += [(3, "Is it red", "red"), (4, "Quillan", None)]
+    inserts = ["WHO repainted Velmoria's copper lighthouse", "Who repainted Velmoria's old copper lighthouse?"]
+    inserts += ["Is it red or blue? Deep green.", "Is it red or blue? Quillan", "It is red or blue or deep green."]
+    inserts += ["blue or red it is"] * 100
+    documents = [(at, f"{prose(at, 14)} {insert} {prose(500 + at, 40)}") for at, insert in enumerate(inserts)]
+    frame, benchmark = documents_frame(spark, documents), benchmark_frame(spark, items)
+    leaks = find_leaks(frame, benchmark, "solution").select("doc_id", "item_id", "kind", "answer_found")
+    assert rows_of(leaks) == [(0, 1, "copy", False), (2, 2, "copy", True)]
+    assert drop_contaminated(frame, benchmark, "solution").count() == len(documents) - 2
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     documents = documents_frame(spark, odd_documents())
     assert drop_contaminated(documents, benchmark_frame(spark, [])).count() == len(odd_documents())
