@@ -223,3 +223,12 @@ def test_listener_estimates_are_close(spark, sample_dir, stored, delivered):
     estimates = rows_of(queries.artist_listeners_approx(spark, sample_dir))
     assert {artist: play_rows for artist, play_rows, _ in estimates} == rows
     assert all(abs(listeners - exact[artist]) <= max(2, 0.05 * exact[artist]) for artist, _, listeners in estimates)
+
+
+def test_a_fit_collects_no_table_of_factors(spark, monkeypatch):
+    training = recommender.feedback(local_frame(spark, two_tastes(), PLAYS_SCHEMA))
+    with monkeypatch.context() as patch:
+        for method in ("toArrow", "toPandas", "collect"):
+            patch.setattr(type(training.rows), method, lambda _: pytest.fail("a table was collected"))
+        model = training.fit(AlsSettings(iterations=1))
+    assert_users_minimize_the_loss(two_tastes(), factors_of(model.users), factors_of(model.items))
