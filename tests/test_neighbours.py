@@ -1,10 +1,13 @@
 """The pruned searches against comparing everything with everything. Small blocks force all their steps to run."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from lodemill.operators.batches import DensePoints
 from lodemill.operators.neighbours import best_by_cosine, best_by_dot_product, best_by_sparse_cosine, blocks
 from lodemill.operators.neighbours.sparse_cosine import REACH, scored_pairs
+from lodemill.operators.neighbours.tiles import Tiles
 from lodemill.plans.local import local_frame
 from tests.support import physical_plan
 
@@ -108,3 +111,36 @@ def test_a_single_block_is_sent_to_its_queries_without_a_shuffle(spark):
     requests = members.toDF("query", "vector").withColumn("excluded", blocks.nobody())
     matches = blocks.search_one_block(requests, members, 1)
     assert lists_of(matches) == {at: [(at, 1.0)] for at in range(3)} and "Exchange" not in physical_plan(matches)
+
+
+def assert_tiles_match_brute_force(queries, candidates, excluded):
+    asked = {"query": np.arange(len(queries)), "vector": queries.tolist(), "excluded": excluded}
+    tiles = Tiles(pa.table({"candidate": np.arange(len(candidates)), "member_vector": candidates.tolist()}))
+    expected = []
+    for query, row in enumerate((queries @ candidates.T).astype(np.float32)):
+        row[excluded[query]] = -np.inf
+        best = [item for item in np.argsort(-row, kind="stable")[:COUNT] if row[item] > -np.inf]
+        expected += [(query, item, row[item], place) for place, item in enumerate(best, 1)]
+    assert [tuple(row.values()) for row in tiles.matches(pa.table(asked), COUNT).to_pylist()] == expected
+
+
+@pytest.mark.parametrize(("rank", "lowest"), [(1, 1), (1, -2), (3, 0), (3, -2), (10, -2)])
+def test_tiles_are_exact_with_ties_zeros_negative_scores_and_exclusions(rank, lowest):
+    draw = np.random.default_rng(10)
+    queries = draw.integers(-3, 4, (200, rank)).astype(float)
+    candidates = (draw.integers(lowest, 3, (5000, rank)) * draw.choice([1, 1, 1, 2, 9], (5000, 1))).astype(float)
+    queries[:8] = 0
+    excluded = [draw.permutation(5000)[:size].tolist() for size in [0, 300, 4998, 5000] * 50]
+    assert_tiles_match_brute_force(queries, candidates, excluded)
+
+
+def test_equally_long_members_are_ruled_out_by_their_direction(monkeypatch):
+    draw, scored, dot_products = np.random.default_rng(11), [], DensePoints.dot_products
+
+    def counted(points, others):
+        scored.append(len(points.matrix) * len(others.matrix))
+        return dot_products(points, others)
+
+    monkeypatch.setattr(DensePoints, "dot_products", counted)
+    assert_tiles_match_brute_force(draw.normal(size=(100, 4)), unit_rows(draw.normal(size=(30_000, 4))), [[0]] * 100)
+    assert sum(scored) < 0.2 * 100 * 30_000
