@@ -17,9 +17,11 @@ from lodemill.plans.layout import shuffle_partitions
 from lodemill.plans.lookup import Lookup
 from lodemill.plans.storage import materialize
 
+_FEW_BLOCKS = 32
+
 
 def best_by_cosine(
-    vectors: DataFrame, count: int, tolerance: float = 0.005, block_size: int = blocks.BLOCK_SIZE
+    vectors: DataFrame, count: int, tolerance: float = 0.005, block_size: int | None = None
 ) -> DataFrame:
     """For every ``(id, vector)``, the ``count`` others with the largest cosine, which is 0 for an all-zero vector.
 
@@ -27,13 +29,15 @@ def best_by_cosine(
 
     The sphere is divided into cells around sampled vectors. A query searches one block of its own cell, then all
     other blocks of every cell whose border is near enough to hide a better match. The denser the data, the more
-    queries end after the first step.
+    queries end after the first step. Unless a ``block_size`` is given, cells grow with the data until their blocks are
+    full, as a query is shuffled once for every cell that it visits.
     """
     vectors = vectors.toDF("candidate", "vector")
     units = vectors.withColumns({"length": F.signum(norm("vector")), "vector": unit("vector")})
     total = vectors.count()
     if not total:
         return blocks.no_lists(vectors.sparkSession)
+    block_size = block_size or min(max(total // _FEW_BLOCKS, blocks.BLOCK_SIZE), blocks.MAX_BLOCK_SIZE)
     cells = _Cells.sample(units, math.ceil(2 * total / block_size))
     located = materialize(units.withColumn("cell", F.arrow_udf(cells.nearest, "bigint")("vector")))
     sizes = located.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))

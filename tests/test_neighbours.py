@@ -144,3 +144,18 @@ def test_equally_long_members_are_ruled_out_by_their_direction(monkeypatch):
     monkeypatch.setattr(DensePoints, "dot_products", counted)
     assert_tiles_match_brute_force(draw.normal(size=(100, 4)), unit_rows(draw.normal(size=(30_000, 4))), [[0]] * 100)
     assert sum(scored) < 0.2 * 100 * 30_000
+
+
+def test_cosine_cells_grow_in_size_before_they_grow_in_number(spark, monkeypatch):
+    draw, visited, search = np.random.default_rng(12), [], blocks.search_visited_blocks
+
+    def counted(visits, members, *options):
+        visited.append(members.select("cell").distinct().count())
+        return search(visits, members, *options)
+
+    monkeypatch.setattr(blocks, "search_visited_blocks", counted)
+    monkeypatch.setattr(blocks, "BLOCK_SIZE", 8)
+    vectors = draw.normal(size=(640, 4))
+    lists = lists_of(best_by_cosine(dense(spark, vectors), COUNT))
+    assert visited == [64]
+    assert_best_cosines(lists, unit_rows(vectors) @ unit_rows(vectors).T, 0.005)
