@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lodemill.functions.numeric import all_present, as_doubles, finite
 from lodemill.operators.encoding import FeatureEncoding
+from lodemill.plans.layout import divided
 from lodemill.plans.storage import cached_for_fit
 from lodemill.sources.records import Field, LineFormat
 
@@ -75,6 +76,9 @@ OK = "ok"
 INCOMPLETE = "incomplete"
 UNSEEN_CATEGORY = "unseen_category"
 
+# A point takes over 500 bytes in memory, some 25 times its size in a file.
+POINTS_PER_TASK = 100_000
+
 
 def is_complete() -> Column:
     """Whether no feature of a connection is null, NaN or infinite. Never null."""
@@ -99,8 +103,8 @@ class EncodedTraffic:
 
 
 def cached_features(points: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Only the vectors of ``points``, held on all cores for the length of a fit."""
-    return cached_for_fit(points.select("features"), "complete connections")
+    """Only the vectors of ``points``, held on all cores in parts of bounded size for the length of a fit."""
+    return cached_for_fit(divided(points.select("features"), POINTS_PER_TASK), "complete connections")
 
 
 def encode_with(encoding: FeatureEncoding, connections: DataFrame) -> DataFrame:

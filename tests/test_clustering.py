@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lodemill.operators import clustering, silhouette
 from lodemill.operators.encoding import FeatureEncoding
@@ -9,7 +10,7 @@ from lodemill.plans.local import local_frame
 from lodemill.sources.tables import read_table
 from lodemill.traffic import job, queries
 from lodemill.traffic.clusters import TrafficClusters
-from lodemill.traffic.connections import EncodedTraffic
+from lodemill.traffic.connections import POINTS_PER_TASK, EncodedTraffic, cached_features
 from lodemill.traffic.labels import nearest_labels, silhouettes
 from lodemill.traffic.sql import LABELLED_VECTORS
 from tests.odd_tables import connection_line
@@ -178,3 +179,10 @@ def test_equally_distant_anomalies_come_in_id_order(spark):
     nearer, farther = rows_of(assigned.select("conn_id", "distance"))
     assert 0 < farther[1] - nearer[1] < 1e-15
     assert rows_of(TrafficClusters(centres, assigned).anomalies(2).select("place", "conn_id")) == [(1, 1), (2, 2)]
+
+
+def test_a_large_split_is_cached_in_parts_of_bounded_size(spark):
+    points = spark.range(0, 7 * POINTS_PER_TASK, 1, 4).selectExpr("array(double(id)) AS features")
+    with cached_features(points) as features:
+        sizes = [size for _, size in features.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 7 * POINTS_PER_TASK and max(sizes) <= POINTS_PER_TASK
