@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodemill.functions.vectors import norm, unit
-from lodemill.operators.batches import to_lists, to_matrix, to_points
+from lodemill.operators.batches import list_steps, to_lists, to_matrix, to_points
 from lodemill.operators.neighbours import best_for_few_queries
 from lodemill.operators.tfidf import VOCABULARY_SIZE, Corpus
 from lodemill.operators.topics import latent_concepts
@@ -48,7 +48,7 @@ class SearchIndex:
 
         @F.arrow_udf("array<double>")
         def position(vectors: pa.Array) -> pa.Array:
-            return to_lists(to_points(vectors).times(weights).ravel(), np.full(len(vectors), len(weights)))
+            return positions(vectors, weights)
 
         vector = F.struct(F.col("term_ids").alias("indices"), F.col("weights").alias("values"))
         documents = corpus.vectors().withColumn("position", position(vector)).drop("weights")
@@ -99,5 +99,11 @@ def run(
     return {"matches": write_table(SearchIndex.load(spark, f"{output}/index").best_pages(), f"{output}/matches")}
 
 
+def positions(vectors: pa.Array, concepts: np.ndarray) -> pa.Array:
+    """A batch of sparse vectors times each of the ``concepts``, worked out for a bounded number of entries at once."""
+    parts = [to_points(vectors[rows]).times(concepts) for rows in list_steps(vectors.field("indices"))]
+    return to_lists(np.concatenate(parts).ravel(), np.full(len(vectors), len(concepts)))
+
+
 def _directions(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(norm("position") >= _SHORTEST_POSITION).select(key, unit("position"))

@@ -2,8 +2,10 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from lodemill.functions.rendering import rendered_text
 from lodemill.functions.text import sentences
 from lodemill.functions.wikitext import plain_text
 from lodemill.operators import topics
+from lodemill.operators.batches import to_lists
 from lodemill.operators.tagging import Tagger
 from lodemill.operators.terms import Lemmatizer, TermExtractor
 from lodemill.operators.tfidf import Corpus
 from lodemill.plans.local import local_frame
-from lodemill.wiki import job, queries, sql
+from lodemill.wiki import job, queries, search, sql
 from tests.test_neighbours import assert_mostly_best, lists_of
 from tests.support import data_folder, physical_plan, rows_of, settings, sql_rows
 
@@ -219,3 +222,20 @@ def test_search_lists_the_closest_pages_in_the_latent_space(spark, sample_dir):
     np.testing.assert_allclose(found.score, cosines[term, page], atol=1e-3)
     np.testing.assert_allclose(found.score, -np.sort(-cosines, axis=1)[term, found.place - 1], atol=1e-3)
     assert ((found.tf > 0) == (matrix[page, term] > 0)).all() and (found.tf > 0).mean() >= 3 * (matrix > 0).mean()
+
+
+def with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_batch_of_long_documents_is_positioned_in_little_memory():
+    lengths, concepts = np.full(2000, 1000), np.random.default_rng(3).normal(size=(2, 1000))
+    indices, values = np.tile(np.arange(1000), 2000), np.repeat(np.arange(2000.0), 1000)
+    vectors = pa.StructArray.from_arrays([to_lists(indices, lengths), to_lists(values, lengths)], ["indices", "values"])
+    positions, peak = with_peak_bytes(lambda: search.positions(vectors, concepts))
+    np.testing.assert_allclose(positions.to_pylist(), np.outer(np.arange(2000), concepts.sum(axis=1)))
+    assert peak < 8 << 20
