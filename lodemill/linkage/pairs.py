@@ -137,12 +137,12 @@ def entity_review(pairs: DataFrame, threshold: float = LINK_THRESHOLD) -> DataFr
     )
     records = linked.join(followers, "record_id", "left").withColumn("person", F.coalesce("person", "record_id"))
     overlaps = materialize(records.groupBy("entity_id", "entity_size", "person").agg(F.count("*").alias("shared")))
-    persons = Lookup.build(overlaps.groupBy("person").agg(F.sum("shared").alias("person_size")), "person")
-    return persons.join(overlaps).groupBy("entity_id", "entity_size").agg(
+    persons = Lookup.build(followers.groupBy("person").agg((F.count("*") + 1).alias("person_size")), "person")
+    return persons.join(overlaps, "left").groupBy("entity_id", "entity_size").agg(
         F.expr("count(*) AS persons"),
         F.expr("sum(shared * (shared - 1)) div 2 AS correct_pairs"),
         F.expr("sum(shared * (entity_size - shared)) div 2 AS wrong_pairs"),
-        F.expr("sum(shared * (person_size - shared)) AS missed_pairs"),
+        F.expr("sum(shared * (coalesce(person_size, 1) - shared)) AS missed_pairs"),
     )
 
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodemill.operators.graphs import connected_components, follow_pointers
 from lodemill.plans.local import local_frame
@@ -49,3 +50,11 @@ def test_pointers_are_followed_to_their_end_or_into_a_loop(spark):
 
     found = follow_pointers(local_frame(spark, pointers.items(), "node bigint, target bigint"))
     assert sorted(rows_of(found)) == sorted(map(walk, pointers))
+
+
+def test_passes_do_not_each_use_up_the_broadcast_limit(spark, monkeypatch):
+    edges = [(node, node + 1) for node in range(4)]
+    monkeypatch.setattr(F, "broadcast", lambda _: pytest.fail("a table near the limit was broadcast"))
+    with settings(spark, {BROADCAST_SETTING: 500}):
+        components = connected_components(local_frame(spark, edges, "a bigint, b bigint"), "a", "b")
+    assert dict(rows_of(components)) == smallest_connected(edges)
