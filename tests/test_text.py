@@ -232,6 +232,16 @@ def with_peak_bytes(action):
         tracemalloc.stop()
 
 
+def test_a_batch_of_long_documents_is_weighted_in_little_memory(spark, monkeypatch):
+    bag = [(f"term{number}", 1 + number % 3) for number in range(1000)]
+    corpus = Corpus.build(local_frame(spark, [(1, bag)], "id bigint, bag array<struct<term: string, tf: bigint>>"))
+    [batch] = corpus.bags.toArrow().take([0] * 2000).to_batches()
+    monkeypatch.setattr(type(corpus.bags), "mapInArrow", lambda _, function, schema: function)
+    weigh = corpus._rows(heaviest_first=False)
+    entries, peak = with_peak_bytes(lambda: sum(len(part["row"].flatten()) for part in weigh([batch])))
+    assert entries == 2000 * 1000 and peak < 8 << 20
+
+
 def test_a_batch_of_long_documents_is_positioned_in_little_memory():
     lengths, concepts = np.full(2000, 1000), np.random.default_rng(3).normal(size=(2, 1000))
     indices, values = np.tile(np.arange(1000), 2000), np.repeat(np.arange(2000.0), 1000)
