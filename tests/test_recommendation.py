@@ -232,3 +232,12 @@ def test_a_fit_collects_no_table_of_factors(spark, monkeypatch):
             patch.setattr(type(training.rows), method, lambda _: pytest.fail("a table was collected"))
         model = training.fit(AlsSettings(iterations=1))
     assert_users_minimize_the_loss(two_tastes(), factors_of(model.users), factors_of(model.items))
+
+
+def test_more_blocks_for_the_same_cores_ask_for_no_more_vectors(spark):
+    rows = spark.range(1600).selectExpr("id div 40 AS user", "id % 40 AS item", "1 AS amount")
+
+    def vectors_asked(rows_per_block):
+        return Feedback(rows, rows_per_block).by_item._requests.map(lambda request: len(request[1][-1])).sum()
+
+    assert vectors_asked(100) == vectors_asked(1600) == 40 * spark.sparkContext.defaultParallelism
