@@ -9,7 +9,7 @@ from lodemill.operators.neighbours import best_by_cosine, best_by_dot_product, b
 from lodemill.operators.neighbours.sparse_cosine import REACH, scored_pairs
 from lodemill.operators.neighbours.tiles import Tiles
 from lodemill.plans.local import local_frame
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of, settings
 
 COUNT = 5
 
@@ -159,3 +159,36 @@ def test_cosine_cells_grow_in_size_before_they_grow_in_number(spark, monkeypatch
     lists = lists_of(best_by_cosine(dense(spark, vectors), COUNT))
     assert visited == [64]
     assert_best_cosines(lists, unit_rows(vectors) @ unit_rows(vectors).T, 0.005)
+
+
+def test_only_the_best_pairs_of_each_member_leave_the_scoring(spark):
+    draw = np.random.default_rng(2)
+    matrix = unit_rows(draw.random((150, 40)) * (draw.random((150, 40)) < 0.4)).repeat(2, axis=0)
+    vectors = [(np.flatnonzero(row).tolist(), row[row > 0].tolist()) for row in matrix]
+    rows = [(group, 1.0, at, vector) for at, vector in enumerate(vectors) for group in (0, 1 + at // 5)]
+    schema = "group int, closeness double, member bigint, vector struct<indices: array<int>, values: array<double>>"
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        pairs = rows_of(scored_pairs(local_frame(spark, rows, schema), COUNT))
+    scores, expected = (matrix[:, None] * matrix).sum(axis=2), []
+    for at in range(len(matrix)):
+        near = [other for other in range(len(matrix)) if 0 < abs(other - at) <= REACH]
+        best = sorted(sorted(near, key=lambda other: (-scores[at, other], other))[:COUNT])
+        expected += [(at, other, pytest.approx(scores[at, other])) for other in best]
+    assert sorted(pairs) == expected
+
+
+def test_counts_with_weights_score_as_their_unit_vectors(spark):
+    draw = np.random.default_rng(4)
+    counts, weights = draw.integers(0, 4, (6, 30)), draw.random(30) * (np.arange(30) > 0)
+    rows = [(at, (np.flatnonzero(row).tolist(), row[row > 0].tolist())) for at, row in enumerate(counts)]
+    vectors = local_frame(spark, rows, "id bigint, vector struct<indices: array<smallint>, values: array<int>>")
+    matches, units = best_by_sparse_cosine(vectors, COUNT, weights).collect(), unit_rows(counts * weights)
+    assert len(matches) == 6 * COUNT
+    assert all(match.score == pytest.approx(units[match.query] @ units[match.candidate]) for match in matches)
+
+
+def test_counts_meet_under_their_heaviest_indices_not_their_most_frequent(spark):
+    rows = [(at, ([0, *range(30 * at + 1, 30 * at + 31)], [1] + [2] * 30)) for at in range(2)]
+    vectors = local_frame(spark, rows, "id bigint, vector struct<indices: array<smallint>, values: array<int>>")
+    matches = best_by_sparse_cosine(vectors, COUNT, np.array([10.0] + [1.0] * 60))
+    assert lists_of(matches) == {at: [(1 - at, pytest.approx(100 / 220))] for at in range(2)}
