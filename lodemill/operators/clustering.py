@@ -13,12 +13,14 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodemill import DEFAULT_SEED
 from lodemill.functions.vectors import mllib_vector
-from lodemill.operators.batches import Points, add_into, squared_lengths, to_points
+from lodemill.operators.batches import Points, add_into, squared_lengths, to_lists, to_points
 from lodemill.plans.local import local_frame
 
 MAX_ITERATIONS = 40
@@ -32,7 +34,23 @@ def fit_kmeans(points: DataFrame, k: int, seed: int = DEFAULT_SEED, max_iteratio
     """At most ``k`` centres for the points, of which there must be some, by MLlib from a k-means|| start."""
     # MLlib's block solver fails when the start has fewer than k centres.
     estimator = KMeans(k=k, maxIter=max_iterations, tol=TOLERANCE, seed=seed, solver="row")
-    return np.array(estimator.fit(points.select(mllib_vector(points))).clusterCenters())
+    return np.array(estimator.fit(mllib_points(points)).clusterCenters())
+
+
+def mllib_points(points: DataFrame) -> DataFrame:
+    """Only the ``features``, as the vectors of :func:`mllib_vector`, but without printing and parsing every number."""
+    if not isinstance(points.schema["features"].dataType, StructType):
+        return points.select(mllib_vector(points))
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for features in (batch["features"] for batch in batches):
+            batch = to_points(features)
+            stored = batch.values != 0
+            lists = [to_lists(part[stored], stored.sum(axis=1)) for part in (batch.slots.astype("i4"), batch.values)]
+            fields = [np.zeros(len(features), np.int8), features.field("size"), *lists]
+            yield pa.record_batch({"features": pa.StructArray.from_arrays(fields, VectorUDT.sqlType().names)})
+
+    return points.select("features").mapInArrow(vectors, StructType().add("features", VectorUDT()))
 
 
 def fit_many(points: DataFrame, cluster_counts: Sequence[int], seed: int = DEFAULT_SEED) -> list[np.ndarray]:

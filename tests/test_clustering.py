@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lodemill.functions.vectors import mllib_vector
 from lodemill.operators import clustering, silhouette
 from lodemill.operators.encoding import FeatureEncoding
 from lodemill.plans.local import local_frame
@@ -14,7 +15,7 @@ from lodemill.traffic.connections import POINTS_PER_TASK, EncodedTraffic, cached
 from lodemill.traffic.labels import nearest_labels, silhouettes
 from lodemill.traffic.sql import LABELLED_VECTORS
 from tests.odd_tables import connection_line
-from tests.support import export_files, rows_of, sql_rows
+from tests.support import export_files, physical_plan, rows_of, sql_rows
 
 
 def squared_distances(points, others):
@@ -186,3 +187,11 @@ def test_a_large_split_is_cached_in_parts_of_bounded_size(spark):
     with cached_features(points) as features:
         sizes = [size for _, size in features.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 7 * POINTS_PER_TASK and max(sizes) <= POINTS_PER_TASK
+
+
+def test_points_reach_mllib_unchanged_and_not_as_text(spark):
+    rows = [((4, [0, 1, 3], [0.1, -1e-200, 2.5]),), ((4, [0, 1, 1], [0.0, 7.0, 0.0]),), ((4, [0, 1, 2], [0.0] * 3),)]
+    points = local_frame(spark, rows, "features struct<size: int, slots: array<int>, values: array<double>>")
+    vectors = clustering.mllib_points(points)
+    assert vectors.collect() == points.select(mllib_vector(points)).collect()
+    assert "json" not in physical_plan(vectors).lower()
