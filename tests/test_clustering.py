@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lodemill.functions.vectors import mllib_vector
 from lodemill.operators import clustering, silhouette
+from lodemill.operators.batches import to_points
 from lodemill.operators.encoding import FeatureEncoding
 from lodemill.plans.local import local_frame
 from lodemill.sources.tables import read_table
@@ -195,3 +196,17 @@ def test_points_reach_mllib_unchanged_and_not_as_text(spark):
     vectors = clustering.mllib_points(points)
     assert vectors.collect() == points.select(mllib_vector(points)).collect()
     assert "json" not in physical_plan(vectors).lower()
+
+
+def test_neighbourhoods_rule_out_most_centres_and_give_the_same_totals(spark):
+    draw = np.random.default_rng(3)
+    anchors = 10.0 * draw.integers(0, 9, (30, 5))
+    matrix = np.vstack([anchors[draw.integers(30, size=3000)] + draw.integers(-2, 3, (3000, 5)), np.zeros((5, 5))])
+    # Whole numbers and repeated centres make many exact ties.
+    centres = np.vstack([anchors + 1, anchors - 1, anchors[:5] + 1])
+    points = local_frame(spark, [(row,) for row in matrix.tolist()], "features array<double>")
+    nearby = clustering.neighbourhoods(points, np.vstack([anchors, np.zeros(5)]))
+    [totals], own = clustering.cluster_totals(nearby, [centres]), squared_distances(matrix, centres).argmin(axis=1)
+    np.testing.assert_array_equal(totals.sizes, np.bincount(own, minlength=len(centres)))
+    np.testing.assert_array_equal(totals.sums, [matrix[own == at].sum(axis=0) for at in range(len(centres))])
+    assert max(map(len, to_points(nearby.toArrow()["features"].combine_chunks()).rivals(centres))) < 10
