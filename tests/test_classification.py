@@ -135,3 +135,31 @@ def test_match_classifier_is_accurate_on_held_out_pairs(spark, sample_dir):
 
 def test_attack_classifier_is_accurate_on_a_later_delivery(spark, sample_dir):
     assert connection_label_quality(spark, sample_dir).first().accuracy >= 0.9
+
+
+def noisy_rows(spark, count):
+    label = "if(id % 3 = 0, pmod(hash(id, 4), 3), int(x > 0) + z) AS label"
+    features = ["hash(id, 1) % 500 AS x", "pmod(hash(id, 2), 90) / 7 AS y", "pmod(hash(id, 3), 2) AS z", "0 AS flat"]
+    return spark.range(0, count, 1, 4).selectExpr("id", *features).selectExpr("*", label)
+
+
+@pytest.mark.parametrize(
+    ("count", "settings"),
+    [(25_000, TreeSettings("gini", 14, 40)), (25_000, TreeSettings("entropy", 9, 300, 0.0005)), (1, TreeSettings())],
+)
+def test_a_tree_grown_in_subtrees_is_the_one_that_mllib_fits(spark, count, settings):
+    task, rows = ClassificationTask(["x", "y", "z", "flat"], "label", 3), noisy_rows(spark, count)
+    grown, fitted = task.grow(rows, settings), task.fit(rows, settings)
+    assert rows_of(grown.nodes(spark)) == rows_of(fitted.nodes(spark))
+    np.testing.assert_allclose(*(tree.pipeline.stages[-1].featureImportances.toArray() for tree in (grown, fitted)))
+
+
+def test_a_deep_tree_takes_fewer_passes_than_it_has_levels(spark):
+    task, context = ClassificationTask(["x", "y", "z"], "label", 3), spark.sparkContext
+    with task.examples(noisy_rows(spark, 3000)) as examples:
+        context.setLocalProperty("spark.jobGroup.id", "deep tree")
+        try:
+            tree = task.tree(examples, TreeSettings(max_depth=20), seed=1)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("deep tree")) < tree.depth == 20
