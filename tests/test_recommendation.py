@@ -241,3 +241,27 @@ def test_more_blocks_for_the_same_cores_ask_for_no_more_vectors(spark):
         return Feedback(rows, rows_per_block).by_item._requests.map(lambda request: len(request[1][-1])).sum()
 
     assert vectors_asked(100) == vectors_asked(1600) == 40 * spark.sparkContext.defaultParallelism
+
+
+def counting_reads(frame):
+    """The same rows, and an accumulator of how many have been read."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(counted, frame.schema), read
+
+
+def test_a_fit_and_its_holdout_share_one_pass_over_the_plays(spark):
+    plays = two_tastes() + [(5, artist, 1) for artist in range(100, 1400)] * 2
+    rows, read = counting_reads(local_frame(spark, plays, "user bigint, item bigint, amount int"))
+    training = Feedback(rows, rows_per_block=600)
+    later = [(5, 1399, 1), (5, 70, 1), (0, 0, 1), (0, 100, 1), (0, 100, 2), (0, -1, 1), (-1, 0, 1)]
+    holdout = Holdout.build(training, local_frame(spark, later, PLAYS_SCHEMA))
+    training.fit(AlsSettings(rank=3, iterations=1))
+    assert rows_of(holdout.discoveries) == [(0, 100), (5, 70)]
+    assert dict(rows_of(holdout.listeners)) == Counter(artist for _, artist in {play[:2] for play in plays})
+    assert read.value == len(plays)
