@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodemill.music import queries, recommender, sql
 from lodemill.music.holdout import Holdout
 from lodemill.operators.factorization import AlsSettings, FactorModel, Feedback
+from lodemill.operators.neighbours import best_by_dot_product
 from lodemill.plans.local import local_frame
 from lodemill.plans.lookup import BROADCAST_SETTING
 from tests.support import rows_of, settings, sql_rows
@@ -265,3 +266,16 @@ def test_a_fit_and_its_holdout_share_one_pass_over_the_plays(spark):
     assert rows_of(holdout.discoveries) == [(0, 100), (5, 70)]
     assert dict(rows_of(holdout.listeners)) == Counter(artist for _, artist in {play[:2] for play in plays})
     assert read.value == len(plays)
+
+
+def test_unheard_lists_take_long_histories_from_the_blocks_and_not_the_rows(spark):
+    plays = [(1, artist, 1) for artist in range(3, 3000)] * 2 + [(2, 2999, 0), (2, 2997, 1)]
+    training = recommender.feedback(local_frame(spark, plays, PLAYS_SCHEMA))
+    del training.rows
+    users, artists = (spark.range(1, end).selectExpr("id", "array(float(id)) AS factors") for end in (3, 3000))
+    catalogue = artists.selectExpr("id AS line_id", "id AS artist_id", "string(id) AS name")
+    expected = [(1, 1, 2), (1, 2, 1), (2, 1, 2998), (2, 2, 2996), (2, 3, 2995), (2, 4, 2994), (2, 5, 2993)]
+    lists = recommender.best_unheard(training, FactorModel(users, artists), catalogue)
+    assert rows_of(lists.select("user_id", "place", "artist_id")) == expected
+    in_waves = best_by_dot_product(users, artists, 5, training.by_user.partners(), block_size=1000)
+    assert rows_of(in_waves.select("query", "place", "candidate")) == expected
