@@ -279,3 +279,12 @@ def test_unheard_lists_take_long_histories_from_the_blocks_and_not_the_rows(spar
     assert rows_of(lists.select("user_id", "place", "artist_id")) == expected
     in_waves = best_by_dot_product(users, artists, 5, training.by_user.partners(), block_size=1000)
     assert rows_of(in_waves.select("query", "place", "candidate")) == expected
+
+
+def test_pairs_are_read_once_when_factors_are_too_many_to_broadcast(spark):
+    factors = spark.range(1, 4).selectExpr("id", "array(float(id)) AS factors")
+    pairs, read = counting_reads(local_frame(spark, [(2, 3, 1), (2, 3, 1), (2, 9, 2), (None, 3, 3)], PLAYS_SCHEMA))
+    with settings(spark, {BROADCAST_SETTING: 0}):
+        scored = rows_of(FactorModel(factors, factors).score(pairs, "user_id", "artist_id").drop("user_id"))
+    assert sorted(scored, key=lambda row: row[1]) == [(3, 1, 6.0), (3, 1, 6.0), (9, 2, None), (3, 3, None)]
+    assert read.value == 4
