@@ -4,11 +4,13 @@ import heapq
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lodemill.music import queries, recommender, sql
 from lodemill.music.holdout import Holdout
+from lodemill.operators import batches, factor_blocks
 from lodemill.operators.factorization import AlsSettings, FactorModel, Feedback
 from lodemill.operators.neighbours import best_by_dot_product
 from lodemill.plans.local import local_frame
@@ -288,3 +290,21 @@ def test_pairs_are_read_once_when_factors_are_too_many_to_broadcast(spark):
         scored = rows_of(FactorModel(factors, factors).score(pairs, "user_id", "artist_id").drop("user_id"))
     assert sorted(scored, key=lambda row: row[1]) == [(3, 1, 6.0), (3, 1, 6.0), (9, 2, None), (3, 3, None)]
     assert read.value == 4
+
+
+def test_a_block_solves_its_ids_side_by_side(monkeypatch):
+    draw = np.random.default_rng(4)
+    users = draw.permutation(np.append(draw.integers(1, 3000, 9000), [0, 3000] + [1500] * 7000))
+    items, amounts = np.arange(len(users)) % 50, draw.choice([-2, 0, 1, 5, 300_000], len(users))
+    known = draw.normal(size=(50, 10)).astype(np.float32).astype(np.float64)
+    packed = factor_blocks._pack(pa.record_batch({"id": users, "other": items, "amount": amounts}))
+    inputs = [np.ones(50, bool), (0, (0, known)), *factor_blocks._arrange(0, [(0, (0, packed))])]
+    monkeypatch.setattr(np.linalg, "solve", lambda *_: pytest.fail("the systems were solved one by one"))
+    [(ids, factors, _)] = factor_blocks._solve_block(known.T @ known, 1.0, 0.01, iter(inputs))
+    inner = [play for play in zip(users, items, amounts, strict=True) if 0 < play[0] < 3000]
+    assert_users_minimize_the_loss(inner, dict(zip(ids[1:-1], factors[1:-1], strict=True)), dict(enumerate(known)))
+
+
+def test_a_system_without_a_positive_pivot_is_still_solved():
+    systems = np.array([[[4.0, 2], [2, 3], [8, 8]], [[0, 1], [1, 0], [2, 3]]]).transpose(1, 2, 0)
+    np.testing.assert_allclose(batches.solve_positive_definite(systems).T, [[1, 2], [3, 2]])
